@@ -1,0 +1,40 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+from __future__ import annotations
+
+from functools import cache
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
+    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into shared storage and return them without their lineage.
+
+    Unlike a checkpoint, Parquet lets each reader prune columns and gives the planner the true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return _folder_of_this_process().name
+
+
+@cache
+def _folder_of_this_process() -> TemporaryDirectory:
+    """Only for local mode, where one machine is the whole cluster. It is removed when the process ends."""
+    return TemporaryDirectory(prefix="tenantry-", ignore_cleanup_errors=True)
