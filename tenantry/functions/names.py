@@ -36,14 +36,17 @@ def name_norm(folded_name: Expr, legal_forms: Sequence[str] = LEGAL_FORMS) -> Co
     return squeeze(folded_name, legal_forms)
 
 
-def is_generic(folded_name: Expr) -> Column:
-    """Whether the whole name is a placeholder. Never null."""
-    return is_true(squeeze(folded_name, GENERIC_LEGAL_FORMS).isin(*GENERIC_NAMES))
+def is_generic(folded_name: Expr, norm: Expr) -> Column:
+    """Whether the whole name is a placeholder. Never null. Its ``name_norm`` rules most names out cheaply."""
+    candidate = as_column(norm).isin(*GENERIC_NAMES)
+    return is_true(candidate & squeeze(folded_name, GENERIC_LEGAL_FORMS).isin(*GENERIC_NAMES))
 
 
 def is_test_name(folded_name: Expr, keywords: Sequence[str]) -> Column:
     """Whether the name holds a test keyword, even one broken up by white space. Never null."""
-    return is_true(contains_any(squeeze(folded_name), map(str.lower, keywords)))
+    keywords = [keyword.lower() for keyword in keywords]
+    candidate = contains_any(folded_name, [keyword[:1] for keyword in keywords])
+    return is_true(candidate & contains_any(squeeze(folded_name), keywords))
 
 
 def has_test_keyword(text: Expr, keywords: Sequence[str]) -> Column:

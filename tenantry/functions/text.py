@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -31,10 +32,14 @@ def non_empty(text: Expr) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
-def squeeze(text: Expr, tokens: Iterable[str] = ()) -> Column:
+def squeeze(text: Expr, tokens: Sequence[str] = ()) -> Column:
     """Delete all white space and, in the same left-to-right pass, each of the literal tokens."""
-    alternatives = [rf"\Q{token}\E" for token in tokens] + [r"\p{IsWhite_Space}+"]
-    return F.regexp_replace(as_column(text), "|".join(alternatives), "")
+    pattern = space = r"\p{IsWhite_Space}"
+    if tokens:
+        # Looking at one character first spares most positions the whole list of alternatives.
+        initials = re.escape("".join(sorted({token[0] for token in tokens})))
+        pattern = f"(?=[{initials}{space}])(?:{'|'.join(map(re.escape, tokens))}|{space})"
+    return F.regexp_replace(as_column(text), pattern, "")
 
 
 def digits(text: Expr) -> Column:

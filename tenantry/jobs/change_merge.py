@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tenantry.functions.columns import derive, named
-from tenantry.jobs.concurrency import side_by_side
+from tenantry.concurrency import side_by_side
 from tenantry.operators.joins import stack, stack_labelled
 from tenantry.operators.versions import Keep, contenders, current_rows
 from tenantry.sources.landing import Uploads, dt_range
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
 from tenantry.sources.schemas import CORE_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
-from tenantry.sources.scratch import materialize
+from tenantry.scratch import materialize
 from tenantry.sources.source import apply_tombstones
 from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import Warehouse

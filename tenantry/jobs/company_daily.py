@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tenantry.plans import companies, company_daily
+from tenantry.plans.companies import with_departments, with_users
+from tenantry.plans.company_daily import trip_totals, with_totals
 from tenantry.plans.layers import CompanyLayers
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry
 from tenantry.sources.schemas import DEPARTMENT, LOGIN_ADMIN, LOGIN_APP, PAYMENT, declare
-from tenantry.sources.scratch import materialize
+from tenantry.scratch import materialize
 from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import Warehouse
 
@@ -49,12 +50,9 @@ def store_company_day(warehouse: Warehouse, layers: CompanyLayers, day: date) ->
     """
     table = company_daily_table(warehouse)
     with warehouse.run_log.logging_failure(day, "store_company_day", table.name):
-        state = companies.with_departments(
-            companies.with_users(layers.profile(day), layers.users),
-            layers.source.current(DEPARTMENT, "company_seq", "depth"),
-        )
-        rows = company_daily.with_totals(
-            state,
+        departments = layers.source.current(DEPARTMENT, "company_seq", "depth")
+        rows = with_totals(
+            with_departments(with_users(layers.profile(day), layers.users), departments),
             trips=layers.trips("distance", "is_admin_created"),
             users=layers.users,
             admin_logins=layers.events(LOGIN_ADMIN, "company_seq", "is_success"),
@@ -66,14 +64,16 @@ def store_company_day(warehouse: Warehouse, layers: CompanyLayers, day: date) ->
     return table.read([str(day)])
 
 
-def store_trip_totals(warehouse: Warehouse, layers: CompanyLayers, days: Sequence[date]) -> None:
+def store_trip_totals(warehouse: Warehouse, companies: DataFrame, trips: DataFrame, days: Sequence[date]) -> None:
     """Build the running trip totals of the given days."""
     table = trip_totals_table(warehouse)
     with warehouse.run_log.logging_failure(max(days), "store_trip_totals", table.name):
-        _replace_days(warehouse, table, _trip_totals(layers, days), days, "store_trip_totals")
+        _replace_days(warehouse, table, trip_totals(companies, trips, days), days, "store_trip_totals")
 
 
-def restate_trip_totals(warehouse: Warehouse, layers: CompanyLayers, days: Sequence[date]) -> DataFrame:
+def restate_trip_totals(
+    warehouse: Warehouse, companies: DataFrame, trips: DataFrame, days: Sequence[date]
+) -> DataFrame:
     """Build exactly the given days again from all trips known now, and return the totals that changed.
 
     A company that a day did not have before counts as having had no trips.
@@ -82,7 +82,7 @@ def restate_trip_totals(warehouse: Warehouse, layers: CompanyLayers, days: Seque
     key = ["snapshot_date", "company_seq"]
     with warehouse.run_log.logging_failure(max(days), "restate_trip_totals", table.name):
         before = table.read([str(day) for day in days]).toDF(*key, "trips_before", "distance_before")
-        after = _trip_totals(layers, days).toDF(*key, "trips_after", "distance_after")
+        after = trip_totals(companies, trips, days).toDF(*key, "trips_after", "distance_after")
         compared = materialize(before.join(after, key, "full"))
         restated = compared.where("trips_after IS NOT NULL").select(*after.columns).toDF(*table.columns)
         _replace_days(warehouse, table, restated, days, "restate_trip_totals")
@@ -90,10 +90,6 @@ def restate_trip_totals(warehouse: Warehouse, layers: CompanyLayers, days: Seque
     return changed.select(*key, "trips_before", "trips_after", "distance_before", "distance_after")
 
 
-def _trip_totals(layers: CompanyLayers, days: Sequence[date]) -> DataFrame:
-    return company_daily.trip_totals(layers.companies(), layers.trips("distance"), sorted(set(days)))
-
-
 def _replace_days(warehouse: Warehouse, table: StoredTable, rows: DataFrame, days: Sequence[date], job: str) -> None:
     inserted = table.replace([str(day) for day in days], rows)["rows"]
     warehouse.run_log.append(LogEntry(max(days), job, table.name, SUCCESS if inserted else EMPTY, inserted))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import named
 from tenantry.functions.dates import on_days
-from tenantry.jobs.concurrency import side_by_side
+from tenantry.concurrency import side_by_side
 from tenantry.operators.joins import stack_labelled
+from tenantry.operators.sizing import cluster_for_writing
 from tenantry.sources import paths
 from tenantry.sources.landing import LandingZone
 from tenantry.sources.projection import project
@@ -73,7 +74,7 @@ def extract_full(
         folder = landing.folder(table, dt)
         finished = paths.partition_values(landing.spark, folder, "year")
         pieces = rows.withColumn("year", F.coalesce(F.year("trip_date").cast("string"), F.lit(_UNDATED)))
-        remaining = pieces.where(~F.col("year").isin(*finished)).hint("rebalance", "year")
+        remaining = cluster_for_writing(pieces.where(~F.col("year").isin(*finished)), "year")
         remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(folder)
 
     side_by_side(landing.spark, extract, declared)

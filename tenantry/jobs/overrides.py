@@ -13,7 +13,7 @@ from tenantry.sources import paths
 from tenantry.sources.literals import literal_rows
 from tenantry.sources.rulings import override_lines, standing_overrides
 from tenantry.sources.schemas import SIDE_TABLES
-from tenantry.sources.scratch import materialize
+from tenantry.scratch import materialize
 from tenantry.sources.warehouse import OVERRIDE_TABLE, Warehouse
 
 logger = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.sources.scratch import materialize
+from tenantry.scratch import materialize
 
 EDGES_PER_TASK = 1_000_000
 MAX_PASSES = 60
@@ -36,7 +36,7 @@ def connected_components(
         tasks = max(1, ceil(edges.count() / edges_per_task))
         pieces = _contract_within_tasks(edges.repartition(tasks, "a", "b"))
         if tasks == 1:
-            return _unwind(merges, materialize(pieces))
+            return _unwind(merges, pieces)
         # A node seen by several tasks joins one of its pieces. Choosing by hash rather than by name keeps
         # a chain of ascending names from shrinking by just one node per pass.
         choice = F.min_by("component", F.struct(F.xxhash64("component", F.lit(attempt)), "component"))

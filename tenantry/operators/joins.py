@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantry.operators.sizing import shuffle_partitions
+
 # How many members of a group one task pairs with the rows that ask for that group.
 MEMBERS_PER_BLOCK = 256
 
@@ -35,7 +37,7 @@ def expand_to_members(rows: DataFrame, members: DataFrame, keys: Sequence[str],
     """
     blocks = F.ceil(F.col(size) / MEMBERS_PER_BLOCK)
     cell = [*keys, "_block"]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows)
     asking = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     offered = members.withColumn("_block", F.pmod(F.xxhash64(member), blocks)).drop(size)
     return asking.repartition(tasks, *cell).join(offered.repartition(tasks, *cell), cell).drop("_block")

@@ -15,12 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import Expr, as_column, named
-from tenantry.sources.scratch import materialize
+from tenantry.operators.sizing import is_small
+from tenantry.scratch import materialize
 
 # The most rows of one group that a single task is asked to sort.
 TASK_ROWS = 2_000_000
-# Input this small is less than one scan task's share, so its groups need not be counted.
-TASK_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -64,17 +63,16 @@ def scan_groups(
     ties can be sliced too. Unless the input is small, this counts the groups before it returns.
     """
     totals = totals or {}
-    if _input_bytes(rows) > TASK_BYTES:
+    if not is_small(rows):
         sizes = rows.groupBy(*keys).count().agg(*named(largest="max(count)", total="sum(count)")).first()
         if (sizes.largest or 0) > TASK_ROWS:
             return _scan_in_slices(rows, keys, order, running, totals, ceil(sizes.total / TASK_ROWS))
     return _scan(rows, keys, order, running, totals)
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of all sources behind the rows, by the statistic that Spark checks before a broadcast."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+def with_group_totals(rows: DataFrame, keys: Sequence[str], member: str, **totals: Measure) -> DataFrame:
+    """Add measures over each row's whole group. ``member`` is a column that tells a group's rows apart."""
+    return scan_groups(rows, keys, [member], running={}, totals=totals)
 
 
 def _scan(

@@ -35,7 +35,7 @@ def contenders(deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[st
     fields = ", ".join([*version, f"{arrival} AS _arrival", *(f"`{name}`" for name in columns)])
     standing = challenger = "max(delivery)"
     if keep is Keep.NEWEST:
-        unversioned = "(max(delivery) FILTER (WHERE delivery._version IS NULL))"
+        unversioned = "max(if(delivery._version IS NULL, delivery, NULL))"
         standing = f"if({unversioned}._arrival = max(delivery._arrival), {unversioned}, {challenger})"
     packed = deliveries.selectExpr(key, f"struct({fields}) AS delivery")
     return packed.groupBy(key).agg(*named(standing=standing, challenger=challenger))

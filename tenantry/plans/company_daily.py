@@ -81,6 +81,7 @@ def trip_totals(companies: DataFrame, trips: DataFrame, days: Sequence[date]) ->
         .groupBy("company_seq", F.greatest("trip_date", first_day).alias("counts_from"))
         .agg(*named(trips="count(*)", distance="sum(distance)"))
     )
-    daily = derive(companies.select("company_seq").join(steps, "company_seq", "left"), snapshot_date=F.explode(F.lit(list(days))))
+    everyone = companies.select("company_seq").join(steps, "company_seq", "left")
+    daily = derive(everyone, snapshot_date=F.explode(F.lit(sorted(set(days)))))
     totals = {name: f"coalesce(sum(if(counts_from <= snapshot_date, {name}, 0)), 0)" for name in ("trips", "distance")}
     return daily.groupBy("snapshot_date", "company_seq").agg(*named(**totals))

@@ -13,6 +13,7 @@ from tenantry.functions.dates import on_days
 from tenantry.functions.text import digits, non_empty, trim
 from tenantry.operators.components import connected_components
 from tenantry.operators.joins import expand_to_members, lookup
+from tenantry.operators.running import count, smallest, with_group_totals
 from tenantry.plans.accounts import with_plan
 from tenantry.settings import Settings
 from tenantry.sources.rulings import judged_pairs
@@ -23,15 +24,16 @@ SIGNUP_TYPES = {"PC": "pc", "PC(데모)": "pc", "Mobile": "mobile", "AOS": "aos"
 
 def name_forms(rows: DataFrame, settings: Settings) -> DataFrame:
     """One row per spelling of ``company_name``, with its comparable forms and its placeholder and test marks."""
-    return names.with_folded_name(rows.select("company_name").dropna().distinct()).select(
-        "company_name",
-        *named(
-            name_norm=names.name_norm("folded_name"),
-            full_name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS),
-            is_generic=names.is_generic("folded_name"),
-            is_test_name=names.is_test_name("folded_name", settings.test_keywords),
-        ),
+    spellings = derive(
+        names.with_folded_name(rows.select("company_name").dropna().distinct()),
+        name_norm=names.name_norm("folded_name"),
+        full_name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS),
     )
+    return derive(
+        spellings,
+        is_generic=names.is_generic("folded_name", "name_norm"),
+        is_test_name=names.is_test_name("folded_name", settings.test_keywords),
+    ).drop("folded_name")
 
 
 def with_identity(snapshots: DataFrame, settings: Settings) -> DataFrame:
@@ -43,8 +45,7 @@ def with_identity(snapshots: DataFrame, settings: Settings) -> DataFrame:
         names.with_folded_name(with_plan(snapshots)),
         number_norm=digits("corporate_number"),
         name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS),
-        is_generic=names.is_generic("folded_name"),
-    )
+    ).withColumn("is_generic", names.is_generic("folded_name", "name_norm"))
     listed = F.col("number_norm").isin(*settings.test_numbers) | F.col("company_code").isin(*settings.test_codes)
     return derive(
         rows,
@@ -76,8 +77,8 @@ def resolve_companies(accounts: DataFrame, logins: DataFrame, rulings: DataFrame
     """
     components = connected_components(_links(accounts, logins, rulings)).toDF("company_code", "company_id")
     placed = derive(accounts.join(components, "company_code", "left"), company_id="coalesce(company_id, company_code)")
-    companies = placed.groupBy("company_id").agg(*named(account_count="count(*)", first_signup="min(signup_date)"))
-    return lookup(placed, companies, ["company_id"])
+    totals = {"account_count": count(), "first_signup": smallest("signup_date")}
+    return with_group_totals(placed, ["company_id"], "company_code", **totals)
 
 
 def _links(accounts: DataFrame, logins: DataFrame, rulings: DataFrame) -> DataFrame:
@@ -96,9 +97,8 @@ def _links(accounts: DataFrame, logins: DataFrame, rulings: DataFrame) -> DataFr
         .join(accounts, "company_code", "left_semi")
     )
     claims = from_data.unionByName(from_people)
-    hubs = claims.groupBy("evidence").agg(*named(hub="min(company_code)", holders="count(*)")).where("holders > 1")
-    spokes = lookup(claims, hubs, ["evidence"], "inner").where("company_code != hub")
-    return spokes.selectExpr("hub AS a", "company_code AS b")
+    spokes = with_group_totals(claims, ["evidence"], "company_code", hub=smallest("company_code"))
+    return spokes.where("company_code != hub").selectExpr("hub AS a", "company_code AS b")
 
 
 def review_queue(companies: DataFrame, rulings: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 from functools import cached_property
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive
 from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
@@ -16,7 +18,7 @@ from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources import csv_files, schemas
 from tenantry.sources.csv_files import Paths
 from tenantry.sources.schemas import FULL, RECENT, ChangeTable
-from tenantry.sources.scratch import materialize
+from tenantry.scratch import materialize
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 from tenantry.sources.warehouse import open_source
@@ -86,9 +88,9 @@ class AccountLayers:
 
     @cached_property
     def companies(self) -> DataFrame:
-        """The real accounts of the report date, each placed in its company."""
+        """The real accounts of the report date, each placed in its company; stored likewise."""
         real = self.report_accounts.where("NOT is_test")
-        return identity.resolve_companies(real, self.logins, self.source.side_table("account_rulings"))
+        return materialize(identity.resolve_companies(real, self.logins, self.source.side_table("account_rulings")))
 
     def classified(self, first_day: date, last_day: date) -> DataFrame:
         """The signups of a period, classed under the current policy."""
@@ -114,8 +116,8 @@ class AccountLayers:
 
     @cached_property
     def daily_changes(self) -> DataFrame:
-        """Overnight changes of payment and fleet size in the all-accounts feed."""
-        return conversion.daily_changes(self.source.snapshots(FULL), self.settings)
+        """Overnight changes of payment and fleet size. They are few and cost a pass over the full feed, so stored."""
+        return materialize(conversion.daily_changes(self.source.snapshots(FULL), self.settings))
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -150,6 +152,11 @@ class AccountLayers:
             max_ages={scope: settings.recent_feed_days if scope in young else None for scope in scopes},
         )
 
+    def companies_and_payments(self, *scopes: str) -> list[DataFrame]:
+        """``companies`` and ``first_payments``, computed side by side since neither needs the other."""
+        payments = self.first_payments(*scopes)
+        return side_by_side(self.source.spark, call, [lambda: self.companies, lambda: materialize(payments)])
+
 
 class CompanyLayers:
     """Layers over the operational tables. Each asks the source only for the columns that it reads."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tenantry.functions.columns import derive, flag, named
 from tenantry.plans.adoption import STAGES, TRIP_THRESHOLDS
 from tenantry.settings import Settings
-from tenantry.sources.scratch import materialize
+from tenantry.scratch import materialize
 
 FOLDS = 5
 MILESTONES = (*STAGES, "first_payment", *(f"trip_{n}" for n in TRIP_THRESHOLDS))

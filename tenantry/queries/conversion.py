@@ -55,7 +55,7 @@ def reconciled_first_payments(
 
 def daily_account_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that start paying overnight, and paying accounts whose fleet changes."""
-    return AccountLayers.open(spark, data_dir, settings).daily_changes
+    return conversion.daily_changes(open_source(spark, data_dir).snapshots(FULL), settings)
 
 
 def weekly_expansion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,8 +90,8 @@ def weekly_funnel(
     """Twelve weeks of new signups, trial starts and first payments, with trial-to-paid conversion."""
     settings = settings.using(report_date=report_date)
     layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
-    payments, ledger_weeks = layers.first_payments("funnel"), conversion.covered_weeks(layers.ledger)
-    funnel = weekly.funnel(layers.companies, layers.recent_fleets(), payments, ledger_weeks, settings)
+    companies, payments = layers.companies_and_payments("funnel")
+    funnel = weekly.funnel(companies, layers.recent_fleets(), payments, conversion.covered_weeks(layers.ledger), settings)
     return write_report(funnel, f"{report_folder(spark, out_dir)}/funnel", "week_start")
 
 
@@ -106,7 +106,8 @@ def signup_cohorts(
     """Each week's new signups followed to their first payment within 7, 14, 28 and 56 days."""
     settings = settings.using(report_date=report_date)
     layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
-    cohorts = weekly.cohorts(layers.companies, layers.recent_fleets(), layers.first_payments("funnel"), settings)
+    companies, payments = layers.companies_and_payments("funnel")
+    cohorts = weekly.cohorts(companies, layers.recent_fleets(), payments, settings)
     return write_report(cohorts, f"{report_folder(spark, out_dir)}/cohorts", "week_start")
 
 
@@ -122,8 +123,7 @@ def weekly_year_to_date(
     settings = settings.using(report_date=report_date)
     layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
     weeks = weekly.year_to_date(
-        layers.companies,
-        layers.first_payments("recent", "all"),
+        *layers.companies_and_payments("recent", "all"),
         conversion.weekly_expansion(layers.daily_changes),
         conversion.covered_weeks(layers.ledger),
         settings,

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive
 from tenantry.functions.dates import week_days, week_of
-from tenantry.jobs.concurrency import side_by_side
+from tenantry.concurrency import side_by_side
 from tenantry.jobs.frozen_reports import FrozenReport
 from tenantry.plans import signups, weekly
 from tenantry.plans.layers import AccountLayers
+from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.csv_files import report_folder, write_report
 from tenantry.sources.warehouse import Warehouse
@@ -101,7 +102,7 @@ def weekly_signup_report(
     settings = settings.using(report_date=snapshot_date)
     week, last_day = week_days(week or settings.report_week)
     layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
-    classified = layers.classified(week - timedelta(weeks=1), last_day)
+    classified = materialize(layers.classified(week - timedelta(weeks=1), last_day))
     figures = derive(
         signups.week_over_week(classified, layers.logins, week),
         snapshot_date=F.lit(settings.report_date),

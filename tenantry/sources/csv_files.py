@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tenantry.operators.running import count, scan_groups
+from tenantry.operators.sizing import is_small
 from tenantry.sources.schemas import SIDE_TABLES, ddl
-from tenantry.sources.scratch import materialize, new_folder
+from tenantry.scratch import materialize, new_folder
 
 # Quoting as spreadsheets do it: doubled quotes, and line breaks allowed inside quoted fields.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True}
@@ -69,7 +70,8 @@ def write_report(rows: DataFrame, path: str, *order: str | Column) -> DataFrame:
     """
     rows = materialize(rows)
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.orderBy(*order).write.mode("overwrite").options(**_DIALECT, **keep_padding).csv(str(path))
+    ordered = rows.coalesce(1).sortWithinPartitions(*order) if is_small(rows) else rows.orderBy(*order)
+    ordered.write.mode("overwrite").options(**_DIALECT, **keep_padding).csv(str(path))
     return rows
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import named
+from tenantry.operators.sizing import cluster_for_writing
 from tenantry.sources import paths
 from tenantry.sources.literals import no_rows
 from tenantry.sources.schemas import Columns, ddl
@@ -82,12 +83,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, mode: str, measures: dict[str, str]) -> dict:
         column = self.partitioning.column
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks. Measures
-        # are taken after it, in the final stage, where a retried task is not counted twice.
+        # Measures are taken after the last shuffle, where a retried task is not counted twice.
         observation = Observation()
         arranged = (
-            rows.withColumn(column, F.expr(self.partitioning.expression))
-            .hint("rebalance", column)
+            cluster_for_writing(rows.withColumn(column, F.expr(self.partitioning.expression)), column)
             .observe(observation, *named(rows="count(*)", **measures))
             .selectExpr(*dict.fromkeys([*self.columns, column]))
             .sortWithinPartitions(column, *self.cluster_by)

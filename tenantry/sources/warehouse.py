@@ -13,7 +13,7 @@ from tenantry.sources.landing import LandingZone
 from tenantry.sources.literals import no_rows
 from tenantry.sources.run_log import RunLog
 from tenantry.sources.schemas import ChangeTable, Columns, Feed, SnapshotFeed
-from tenantry.sources.scratch import new_folder
+from tenantry.scratch import new_folder
 from tenantry.sources.snapshots import conform
 from tenantry.sources.source import Source, wanted_columns
 from tenantry.sources.table import Partitioning, StoredTable
