@@ -18,6 +18,6 @@ def register_functions(spark: SparkSession) -> None:
 
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
-    """Expose the rows as a view of the session and return that view."""
+    """Expose the rows as a view of the session and return them."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows

@@ -6,19 +6,22 @@ the changes meet, and only partitions in which something really changes are writ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tenantry.functions.columns import derive, named
 from tenantry.concurrency import side_by_side
+from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import stack, stack_labelled
+from tenantry.operators.sizing import is_small
 from tenantry.operators.versions import Keep, contenders, current_rows
-from tenantry.sources.landing import Uploads, dt_range
+from tenantry.scratch import materialize
+from tenantry.sources.landing import Uploads, dt_range, nothing_landed
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
 from tenantry.sources.schemas import CORE_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
-from tenantry.scratch import materialize
 from tenantry.sources.source import apply_tombstones
 from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import Warehouse
@@ -36,40 +39,37 @@ def merge_changes(
 ) -> list[LogEntry]:
     """Merge one upload day, or an inclusive range, into each table, and log one entry per table.
 
-    A table in which nothing changed is EMPTY. An error is logged once, without a table name, and raised;
-    running the merge again then finishes what is left.
+    An error is logged once, without a table name, and raised; merging again then finishes what is left.
     """
     first_dt, last_dt = dt_range(first_dt, last_dt)
+    with warehouse.run_log.logging_failure(last_dt, "merge_changes", None):
+        landed = {table: uploads.read(table, first_dt, last_dt) for table in tables}
+        return merge_landed(warehouse, landed, "merge_changes", last_dt)
 
-    def merge_in_turn(chain: Sequence[ChangeTable]) -> list[LogEntry]:
-        return [
-            merge_table(warehouse, uploads.read(table, first_dt, last_dt), table, "merge_changes", last_dt)
-            for table in chain
-        ]
 
-    # Tombstones are stored first, so that the merged trips can be marked before they are written.
-    trip_chain = [table for table in (TRIP_DELETED, TRIP) if table in tables]
-    chains = [trip_chain, *([table] for table in tables if table not in trip_chain)]
-    with warehouse.run_log.logging_failure(last_dt, "merge_changes", None):
-        entries = [entry for chain in side_by_side(warehouse.spark, merge_in_turn, chains) for entry in chain]
+def merge_landed(
+    warehouse: Warehouse, landed: Mapping[ChangeTable, DataFrame], job_name: str, target_date: date | None
+) -> list[LogEntry]:
+    """Merge each table's landed rows as if their folders came one by one. An unchanged table is logged EMPTY."""
+
+    def rows_of(table: ChangeTable) -> DataFrame:
+        return landed[table] if table in landed else nothing_landed(warehouse.spark, table)
+
+    def merge(table: ChangeTable) -> LogEntry:
+        tombstones = _Tombstones(warehouse.current(TRIP_DELETED), rows_of(TRIP_DELETED)) if table is TRIP else None
+        deliveries = rows_of(table).withColumnRenamed("dt", "source_dt")
+        inserted, updated = _Merge(table, warehouse.change_table(table), deliveries, tombstones).run()
+        return LogEntry(target_date, job_name, table.name, SUCCESS if inserted or updated else EMPTY, inserted, updated)
+
+    # Tombstones apply to the merged trips. Storing them first lets one rewrite do both.
+    trip_chain = (TRIP_DELETED, TRIP)
+    chains = list(dict.fromkeys(trip_chain if table in trip_chain else (table,) for table in landed))
+    results = side_by_side(warehouse.spark, lambda chain: [merge(table) for table in chain], chains)
+    entries = [entry for chain in results for entry in chain]
     warehouse.run_log.append(*entries)
     return entries
 
 
-def merge_table(
-    warehouse: Warehouse, landed: DataFrame, table: ChangeTable, job_name: str, target_date: date | None
-) -> LogEntry:
-    """Merge landed rows into one table as if their folders came one by one, and say what to log."""
-    stored = warehouse.change_table(table)
-    deliveries = landed.withColumnRenamed("dt", "source_dt")
-    tombstones = warehouse.current(TRIP_DELETED, "trip_id") if table is TRIP else None
-    if table.keep is Keep.FIRST or not stored.partitions():
-        inserted, updated = _append_unseen(stored, deliveries, table, tombstones), 0
-    else:
-        inserted, updated = _upsert(stored, deliveries, table, tombstones)
-    return LogEntry(target_date, job_name, table.name, SUCCESS if inserted or updated else EMPTY, inserted, updated)
-
-
 def merge_report(warehouse: Warehouse, entries: Sequence[LogEntry]) -> DataFrame:
     """What a merge did to each table, beside the table's size and newest version afterwards."""
     versions = {entry.table_name: warehouse.current(change_table(entry.table_name), "updated_at") for entry in entries}
@@ -82,70 +82,96 @@ def merge_report(warehouse: Warehouse, entries: Sequence[LogEntry]) -> DataFrame
     return outcomes.join(states, "table_name", "left").fillna({"rows_after": 0})
 
 
-def _append_unseen(stored: StoredTable, deliveries: DataFrame, table: ChangeTable, tombstones: DataFrame | None) -> int:
-    """Append the ids that are not stored yet, and return their number."""
-    known = stored.read().select(table.key).join(deliveries.select(table.key), table.key, "left_semi")
-    unseen = current_rows(deliveries, table.key, table.keep).join(known, table.key, "left_anti")
-    return stored.append(_marked(derive(unseen, loaded_at="current_timestamp()"), tombstones))["rows"]
-
-
-def _upsert(
-    stored: StoredTable, deliveries: DataFrame, table: ChangeTable, tombstones: DataFrame | None
-) -> tuple[int, int]:
-    """Rewrite the partitions that rows enter, leave or get marked in; return the inserted and updated counts."""
-    everything = stored.read()
-    changes = materialize(_changes(everything, stored, deliveries, table))
-    enters = f"cast({stored.partitioning.expression} AS string)"
-    touches = changes.selectExpr("is_new", f"posexplode(array_prepend(leaves, {enters})) AS (place, partition)")
-    if tombstones is not None:
-        unmarked = everything.where("NOT is_deleted").join(tombstones, table.key, "left_semi")
-        touches = stack(touches, unmarked.selectExpr(f"cast({stored.partitioning.column} AS string) AS partition"))
-    # One row per partition comes back, however many rows change.
-    per_partition = (
-        touches.groupBy("partition")
-        .agg(*named(inserted="count_if(place = 0 AND is_new)", updated="count_if(place = 0 AND NOT is_new)"))
-        .collect()
-    )
-
-    if touched := {row.partition for row in per_partition}:
-        unchanged = stored.only(everything, touched).join(changes.select(table.key), table.key, "left_anti")
-        merged = unchanged.selectExpr(*stored.columns).unionByName(changes.selectExpr(*stored.columns))
-        stored.replace(touched, _marked(merged, tombstones))
-    return sum(row.inserted for row in per_partition), sum(row.updated for row in per_partition)
-
-
-def _changes(everything: DataFrame, stored: StoredTable, deliveries: DataFrame, table: ChangeTable) -> DataFrame:
-    """The delivered rows that will be stored, with ``is_new`` and the partitions that each ``leaves``.
-
-    Stored rows are found by id and not by date, because an edit may have moved a row to another month. If
-    a stopped run left an id in two months, the older copy makes it change again, which heals the table.
-    """
-    key = table.key
-    matches = (
-        everything.join(deliveries.select(key), key, "left_semi")
-        .groupBy(key)
-        .agg(
-            *named(
-                stored_version="min(updated_at)",
-                stored_dt="min(source_dt)",
-                homes=f"collect_list(struct(cast({stored.partitioning.column} AS string) AS partition))",
-            )
+@dataclass(frozen=True)
+class _Tombstones:
+    """Arriving trips are checked against all ``known`` tombstones, stored trips only against ``arriving`` ones."""
+
+    known: DataFrame
+    arriving: DataFrame
+
+
+@dataclass(frozen=True)
+class _Merge:
+    """The merge of some deliveries into one table."""
+
+    table: ChangeTable
+    stored: StoredTable
+    deliveries: DataFrame
+    tombstones: _Tombstones | None
+
+    def run(self) -> tuple[int, int]:
+        """Merge, and return the numbers of inserted and updated rows."""
+        self.stored.recover()
+        if self.table.keep is Keep.FIRST or not self.stored.partitions():
+            return self._append_unseen(), 0
+        return self._upsert()
+
+    def _append_unseen(self) -> int:
+        key = self.table.key
+        known = self._met(self.stored.read())
+        unseen = current_rows(self.deliveries, key, self.table.keep).join(known, key, "left_anti")
+        return self.stored.append(self._ready_to_store(unseen))["rows"]
+
+    def _upsert(self) -> tuple[int, int]:
+        """Rewrite the partitions that rows enter, leave or get marked in."""
+        key, stored, everything = self.table.key, self.stored, self.stored.read()
+        changes = materialize(self._ready_to_store(self._changes(everything)))
+        enters = f"cast({stored.partitioning.expression} AS string)"
+        touches = changes.selectExpr("is_new", f"posexplode(array_prepend(leaves, {enters})) AS (place, partition)")
+        if self.tombstones:
+            unmarked = everything.where("NOT is_deleted").join(self.tombstones.arriving, key, "left_semi")
+            touches = stack(touches, unmarked.selectExpr(f"cast({stored.partitioning.column} AS string) AS partition"))
+        # One row per partition comes back, however many rows change.
+        per_partition = (
+            touches.groupBy("partition")
+            .agg(*named(inserted="count_if(place = 0 AND is_new)", updated="count_if(place = 0 AND NOT is_new)"))
+            .collect()
         )
-    )
-    columns = [name for name in deliveries.columns if name != key]
-    winners = (
-        contenders(deliveries, key, table.keep, columns)
-        .join(matches, key, "left")
-        .where(f"homes IS NULL OR {_REPLACES[table.keep]}")
-    )
-    return derive(winners, row="if(homes IS NULL, standing, challenger)").selectExpr(
-        key,
-        *(f"row.`{name}`" for name in columns),
-        "current_timestamp() AS loaded_at",
-        "homes IS NULL AS is_new",
-        "coalesce(homes.partition, array()) AS leaves",
-    )
 
+        if touched := {row.partition for row in per_partition}:
+            staying = stored.only(everything, touched).join(changes.select(key), key, "left_anti")
+            if self.tombstones:
+                staying = apply_tombstones(staying, self.tombstones.arriving)
+            stored.replace(touched, stack(staying, changes).selectExpr(*stored.columns))
+        return sum(row.inserted for row in per_partition), sum(row.updated for row in per_partition)
+
+    def _changes(self, everything: DataFrame) -> DataFrame:
+        """The delivered rows that will be stored, with ``is_new`` and the partitions that each ``leaves``.
+
+        If a stopped run left an id in two months, the older copy makes it change again, which heals the table.
+        """
+        key = self.table.key
+        homes = f"collect_list(struct(cast({self.stored.partitioning.column} AS string) AS partition))"
+        matches = (
+            self._met(everything)
+            .groupBy(key)
+            .agg(*named(stored_version="min(updated_at)", stored_dt="min(source_dt)", homes=homes))
+        )
+        columns = [name for name in self.deliveries.columns if name != key]
+        winners = (
+            contenders(self.deliveries, key, self.table.keep, columns)
+            .join(matches, key, "left")
+            .where(f"homes IS NULL OR {_REPLACES[self.table.keep]}")
+        )
+        return derive(winners, row="if(homes IS NULL, standing, challenger)").selectExpr(
+            key,
+            *(f"row.`{name}`" for name in columns),
+            "homes IS NULL AS is_new",
+            "coalesce(homes.partition, array()) AS leaves",
+        )
 
-def _marked(rows: DataFrame, tombstones: DataFrame | None) -> DataFrame:
-    return rows if tombstones is None else apply_tombstones(rows, tombstones)
+    def _met(self, everything: DataFrame) -> DataFrame:
+        """The stored rows whose ids are delivered again.
+
+        They are found by id and not by date, because an edit may have moved a row to another month. In a
+        large table, the range of the delivered ids lets the scan skip the files that cannot hold any.
+        """
+        key = self.table.key
+        if not is_small(everything):
+            lowest, highest = self.deliveries.agg(F.min(key), F.max(key)).first()
+            everything = everything.where(F.col(key).between(lowest, highest))
+        return everything.join(self.deliveries.select(key).distinct(), key, "left_semi")
+
+    def _ready_to_store(self, rows: DataFrame) -> DataFrame:
+        stamped = derive(rows, loaded_at="current_timestamp()")
+        return apply_tombstones(stamped, self.tombstones.known) if self.tombstones else stamped

@@ -81,6 +81,7 @@ def restate_trip_totals(
     table = trip_totals_table(warehouse)
     key = ["snapshot_date", "company_seq"]
     with warehouse.run_log.logging_failure(max(days), "restate_trip_totals", table.name):
+        table.recover()
         before = table.read([str(day) for day in days]).toDF(*key, "trips_before", "distance_before")
         after = trip_totals(companies, trips, days).toDF(*key, "trips_after", "distance_after")
         compared = materialize(before.join(after, key, "full"))

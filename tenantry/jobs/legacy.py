@@ -11,7 +11,7 @@ from tenantry.functions.sql import publish
 from tenantry.jobs.snapshot_load import upsert_snapshots
 from tenantry.plans.accounts import legacy_view
 from tenantry.settings import DEFAULTS, Settings
-from tenantry.sources.schemas import LEGACY, Columns, ddl
+from tenantry.sources.schemas import LEGACY, LEGACY_DETAIL_COLUMNS, Columns, ddl
 from tenantry.sources.warehouse import Warehouse
 
 # A plain cast accepts too much for these types, such as a bare year as a time.
@@ -26,7 +26,7 @@ def load_legacy_year(warehouse: Warehouse, path: str, settings: Settings = DEFAU
     return publish(legacy_view(warehouse.snapshots(LEGACY), settings), "legacy_accounts")
 
 
-def load_legacy_detail(warehouse: Warehouse, path: str, columns: Columns) -> DataFrame:
+def load_legacy_detail(warehouse: Warehouse, path: str, columns: Columns = LEGACY_DETAIL_COLUMNS) -> DataFrame:
     """Copy a detail file into a table as it is, and publish it with fixed types as ``legacy_account_detail``.
 
     ``columns`` declares the view. A value that cannot be read as its type is null there and stops nothing.

@@ -78,6 +78,7 @@ def upsert_snapshots(
 
 def _upsert(table: StoredTable, deliveries: DataFrame, days: set[str | None], loaded_at: datetime) -> tuple[int, int]:
     """Merge the deliveries into the given days; return how many keys were new and how many were stored."""
+    table.recover()
     stamp = F.lit(loaded_at)
     rows = derive(deliveries, first_loaded_at=stamp, loaded_at=stamp, delivered="true").unionByName(
         derive(table.read(days), delivered="false")

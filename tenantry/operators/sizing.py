@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Input up to this size is less than Spark gives to a single scan task.
-SMALL_BYTES = 64 * 2**20
+# A quarter of what Spark gives to a single scan task.
+SMALL_BYTES = 32 * 2**20
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -192,9 +192,9 @@ def daily_view(snapshots: DataFrame, overrides: DataFrame, settings: Settings) -
     """
     spellings = names.with_folded_name(snapshots.select("company_name").distinct())
     judged = with_status(lookup(snapshots, spellings, ["company_name"]), overrides, settings).drop("folded_name")
-    described = with_signup_calendar(with_attribution(with_contract(with_admin_url(judged, settings))))
+    measured = with_lifecycle(with_usage(with_signup_calendar(with_contract(judged))))
     return derive(
-        with_lifecycle(with_usage(described)),
+        with_attribution(with_admin_url(measured, settings)),
         is_latest="snapshot_date = last_seen_date",
         paid_flag=flag("is_paid"),
         prepaid_flag=flag("is_prepaid"),

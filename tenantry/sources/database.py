@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from math import ceil
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -29,6 +31,11 @@ class Database:
     ids_per_task: int = 200_000
     max_connections: int = 16
 
+    @classmethod
+    def from_toml(cls, spark: SparkSession, path: str | Path) -> Database:
+        """The database described in a TOML file whose keys are this class's fields."""
+        return cls(spark, **tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
     def operational_table(self, table: ChangeTable) -> DataFrame:
         """The table under its declared column names, read in ranges of its key."""
         name = self.tables.get(table.name, table.name)

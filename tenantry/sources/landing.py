@@ -31,6 +31,11 @@ def dt_range(first_dt: date | None, last_dt: date | None) -> tuple[date, date]:
     return first_dt, last_dt or first_dt
 
 
+def nothing_landed(spark: SparkSession, feed: Feed) -> DataFrame:
+    """What a day without an upload holds."""
+    return no_rows(spark, {**feed.columns, "dt": "date"})
+
+
 class LandingZone:
     """Daily upload folders. ``dt`` is the day of the upload, not of the events in it."""
 
@@ -51,7 +56,7 @@ class LandingZone:
         first_dt, last_dt = dt_range(first_dt, last_dt)
         folders = [self.folder(feed, day) for day in self.days(feed) if first_dt <= day <= last_dt]
         if not folders:
-            return no_rows(self.spark, {**feed.columns, "dt": "date"})
+            return nothing_landed(self.spark, feed)
         files = self.spark.read.schema(ddl(feed.columns)).option("recursiveFileLookup", True).parquet(*folders)
         return files.selectExpr("*", _DT_OF_FILE)
 

@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -21,6 +21,20 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, the most recently changed first."""
+    file_system, location = _open(spark, pattern)
+    matches = sorted(file_system.globStatus(location) or [], key=lambda status: -status.getModificationTime())
+    return [status.getPath().toString() for status in matches]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, location = _open(spark, source)
+    if not file_system.rename(location, _open(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class StoredTable:
 
     Spark writes new files aside and swaps a partition only when the whole job has succeeded, so a job
     may read the partitions it replaces, and a failed job leaves them as they were. The swap itself goes
-    partition by partition and is not atomic.
+    partition by partition: readers can see it half done, and writers call ``recover`` first.
     """
 
     spark: SparkSession
@@ -65,6 +65,16 @@ class StoredTable:
         names = ", ".join(f"'{_folder_name(partition)}'" for partition in partitions)
         return rows.where(f"{self._folder_name_sql} IN ({names})")
 
+    def recover(self) -> None:
+        """Put back a partition that is missing because an application was killed in the middle of a swap.
+
+        Spark drops each old partition just before it moves the new one in from its finished staging folder.
+        """
+        for marker in paths.newest_first(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staged = replace(self, path=marker.removesuffix("/_SUCCESS"))
+            for partition in staged.partitions() - self.partitions():
+                paths.move(self.spark, staged._folder(partition), self._folder(partition))
+
     def append(self, rows: DataFrame, **measures: str) -> dict:
         """Add rows and return the given SQL aggregates over them."""
         return self._write(rows, "append", measures)

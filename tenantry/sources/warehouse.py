@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tenantry.sources import paths
 from tenantry.sources.archive import Archive
-from tenantry.sources.landing import LandingZone
-from tenantry.sources.literals import no_rows
+from tenantry.sources.landing import LandingZone, nothing_landed
 from tenantry.sources.run_log import RunLog
 from tenantry.sources.schemas import ChangeTable, Columns, Feed, SnapshotFeed
 from tenantry.scratch import new_folder
@@ -54,7 +53,7 @@ class Warehouse(Source):
 
     def snapshot_table(self, feed: SnapshotFeed) -> StoredTable:
         """A feed's typed snapshots, with the times at which each row was first and last loaded."""
-        typed = conform(no_rows(self.spark, {**feed.columns, "dt": "date"}), feed)
+        typed = conform(nothing_landed(self.spark, feed), feed)
         columns = {**dict(typed.dtypes), "first_loaded_at": "timestamp", "loaded_at": "timestamp"}
         return self.daily_table(feed.table_name, columns, "company_code")
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantry.jobs.change_merge import merge_table
+from tenantry.jobs.change_merge import merge_landed
 from tenantry.jobs.snapshot_load import upsert_snapshots
+from tenantry.operators.joins import stack_labelled
 from tenantry.sources.landing import LandingZone
 from tenantry.sources.schemas import ChangeTable, SnapshotFeed
 from tenantry.sources.warehouse import Warehouse
@@ -27,16 +30,17 @@ def ingest_snapshots(
 
 
 def ingest_changes(
-    warehouse: Warehouse, landing: LandingZone, table: ChangeTable, pacing: Pacing = UNTIL_CAUGHT_UP
+    warehouse: Warehouse, landing: LandingZone, tables: Sequence[ChangeTable], pacing: Pacing = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Merge each batch of change files and log it. Folders must land in the order of their ``dt``.
+    """Merge each batch of the tables' change files and log it. Folders must land in the order of their ``dt``.
 
-    Tombstones that their own stream has stored take effect with the next batch of trips.
+    Give trips and their tombstones to one stream, since both write to the trip table.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with warehouse.run_log.logging_failure(None, "ingest_changes", table.name):
-            last_dt = batch.agg(F.max("dt")).first()[0]
-            warehouse.run_log.append(merge_table(warehouse, batch, table, "ingest_changes", last_dt))
+        with warehouse.run_log.logging_failure(None, "ingest_changes", None):
+            landed = {table: batch.where(f"feed = '{table.name}'").select(*table.columns, "dt") for table in tables}
+            merge_landed(warehouse, landed, "ingest_changes", batch.agg(F.max("dt")).first()[0])
 
-    return start(landing.stream(table, pacing.files_per_batch), merge, warehouse, table.name, pacing)
+    files = stack_labelled("feed", {table.name: landing.stream(table, pacing.files_per_batch) for table in tables})
+    return start(files, merge, warehouse, "-".join(table.name for table in tables), pacing)
