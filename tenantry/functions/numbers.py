@@ -17,18 +17,19 @@ def parse_integer(text: Expr) -> Column:
     return F.when(trimmed.rlike(r"\A[+-]?[0-9]+\z"), trimmed.try_cast("bigint"))
 
 
-def rounded_ratio(numerator: Expr, denominator: Expr, decimals: int) -> Column:
-    """The quotient of two integers, halves rounded away from zero; null for a zero divisor.
+def rounded_ratio(total: str, count: str, decimals: int) -> Column:
+    """An integer over a count, halves rounded away from zero; null if the count is 0.
 
-    Dividing in decimal keeps a true half, such as 23 / 20, from landing just below it.
+    It stays in whole numbers until the end, since in floating point a true half such as 23 / 20 falls short.
     """
-    quotient = F.try_divide(as_column(numerator).cast("decimal(21,0)"), as_column(denominator))
-    return F.round(quotient, decimals).cast("double")
+    scaled, divisor = f"(cast({total} AS decimal(28,0)) * {10**decimals})", f"nullif({count}, 0)"
+    remainder = f"({scaled} % {divisor})"
+    return F.expr(f"cast(({scaled} - {remainder}) / {divisor} + 2 * {remainder} div {divisor} AS double)") / 10**decimals
 
 
-def percent(part: Expr, whole: Expr) -> Column:
+def percent(part: str, whole: str) -> Column:
     """One count as a percentage of another, to one decimal."""
-    return rounded_ratio(as_column(part) * 100, whole, 1)
+    return rounded_ratio(f"100 * {part}", whole, 1)
 
 
 def rounded_mean(integers: str, decimals: int = 0) -> Column:

@@ -62,6 +62,7 @@ class LandingZone:
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files as a stream, oldest first."""
+        paths.make_folder(self.spark, self.folder(feed))
         reader = self.spark.readStream.schema(ddl(feed.columns)).option("recursiveFileLookup", True)
         # By default Spark ignores files a week older than the newest one, which would drop late uploads.
         reader = reader.option("maxFileAge", "36500d")

@@ -11,6 +11,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder unless it exists."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly inside ``folder``, sorted; none if it is missing."""
     file_system, location = _open(spark, folder)
