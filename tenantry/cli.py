@@ -8,9 +8,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.jobs import change_merge, company_daily, extract, legacy, overrides, snapshot_load
+from tenantry.jobs.views import Views
 from tenantry.plans.layers import CompanyLayers
 from tenantry.queries import catalog
 from tenantry.session import build_session
@@ -19,7 +20,7 @@ from tenantry.sources.archive import Archive
 from tenantry.sources.database import Database
 from tenantry.sources.landing import Uploads
 from tenantry.sources.schemas import CORE_TABLES, DAILY_FEEDS, change_table
-from tenantry.sources.warehouse import Warehouse
+from tenantry.sources.warehouse import Warehouse, open_source
 from tenantry.streaming import ingest, signup_counts
 from tenantry.streaming.pacing import Pacing
 
@@ -45,11 +46,12 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
         raise SystemExit(f"The report {args.name} does not take {', '.join(map(_flag, unknown))}")
     if "settings" in accepted:
         options["settings"] = args.settings
-    rows = function(spark, args.data, **options)
-    if args.save:
-        rows.write.parquet(args.save)
-    else:
-        rows.show(args.rows, truncate=False)
+    _deliver(function(spark, args.data, **options), args)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a SQL statement on the views."""
+    _deliver(Views(open_source(spark, args.data), args.settings).sql(args.statement), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -122,14 +124,22 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, function in catalog().items():
-            print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
+        reports = {name: inspect.getdoc(function) for name, function in catalog().items()}
+        for name, description in (Views.descriptions() if args.views else reports).items():
+            print(f"{name}: {description.splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tenantry").setLevel(logging.INFO)
     args.run(build_session(args.local), args)
 
 
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        rows.show(args.rows, truncate=False)
+
+
 def _uploads(warehouse: Warehouse, args: argparse.Namespace) -> Uploads:
     return Archive(warehouse.spark, args.archive) if args.archive else warehouse.landing
 
@@ -141,7 +151,7 @@ def _flag(parameter: str) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tenantry", description="Account-lifecycle analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the reports.")
+    commands.add_parser("list", help="List the reports, or the views.").add_argument("--views", action="store_true")
 
     def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> Callable[..., argparse.Action]:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -151,12 +161,14 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         return sub.add_argument
 
-    option = command("report", report)
-    option("name", choices=catalog(), metavar="NAME")
-    option("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
-    option("--rows", type=int, default=50, help="how many rows to show")
+    report_option, sql_option = command("report", report), command("sql", sql)
+    report_option("name", choices=catalog(), metavar="NAME")
     for parameter, details in _REPORT_OPTIONS.items():
-        option(_flag(parameter), **details)
+        report_option(_flag(parameter), **details)
+    sql_option("statement")
+    for option in (report_option, sql_option):
+        option("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
+        option("--rows", type=int, default=50, help="how many rows to show")
 
     load_option, merge_option = command("load", load), command("merge", merge)
     load_option("feed", choices=_FEEDS)

@@ -1,20 +1,19 @@
-"""Running independent Spark jobs side by side, so that small tables do not leave the cluster idle."""
+"""Running independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """The job's result for each item, in order. All of them finish before the first error is raised."""
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The result of each job, in order. All of them finish before the first error is raised."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,17 +56,20 @@ def merge_landed(
     def rows_of(table: ChangeTable) -> DataFrame:
         return landed[table] if table in landed else nothing_landed(warehouse.spark, table)
 
-    def merge(table: ChangeTable) -> LogEntry:
-        tombstones = _Tombstones(warehouse.current(TRIP_DELETED), rows_of(TRIP_DELETED)) if table is TRIP else None
+    def merge(table: ChangeTable, tombstones: _Tombstones | None = None) -> list[LogEntry]:
         deliveries = rows_of(table).withColumnRenamed("dt", "source_dt")
         inserted, updated = _Merge(table, warehouse.change_table(table), deliveries, tombstones).run()
-        return LogEntry(target_date, job_name, table.name, SUCCESS if inserted or updated else EMPTY, inserted, updated)
+        status = SUCCESS if inserted or updated else EMPTY
+        return [LogEntry(target_date, job_name, table.name, status, inserted, updated)]
 
-    # Tombstones apply to the merged trips. Storing them first lets one rewrite do both.
-    trip_chain = (TRIP_DELETED, TRIP)
-    chains = list(dict.fromkeys(trip_chain if table in trip_chain else (table,) for table in landed))
-    results = side_by_side(warehouse.spark, lambda chain: [merge(table) for table in chain], chains)
-    entries = [entry for chain in results for entry in chain]
+    def merge_trips() -> list[LogEntry]:
+        # Tombstones apply to the merged trips. Storing them first lets one rewrite of the trips do both.
+        stored_first = merge(TRIP_DELETED)
+        return stored_first + merge(TRIP, _Tombstones(warehouse.current(TRIP_DELETED), rows_of(TRIP_DELETED)))
+
+    jobs = [merge_trips] if TRIP in landed or TRIP_DELETED in landed else []
+    jobs += [partial(merge, table) for table in landed if table not in (TRIP, TRIP_DELETED)]
+    entries = [entry for entries in side_by_side(warehouse.spark, *jobs) for entry in entries]
     warehouse.run_log.append(*entries)
     return entries
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ def extract_changes(
         changed = source.operational_table(table).where(on_days(table.changed_at, first_day, last_day))
         landing.write(table, project(changed, table), dt)
 
-    side_by_side(landing.spark, extract, declared)
+    side_by_side(landing.spark, *(partial(extract, table) for table in declared))
 
 
 def extract_full(
@@ -77,7 +78,7 @@ def extract_full(
         remaining = cluster_for_writing(pieces.where(~F.col("year").isin(*finished)), "year")
         remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(folder)
 
-    side_by_side(landing.spark, extract, declared)
+    side_by_side(landing.spark, *(partial(extract, table) for table in declared))
 
 
 def trip_manifest(landing: LandingZone, dt: date) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,10 @@ from tenantry.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class FrozenReport:
-    """One edition of a report: its name, the policy behind it and the snapshot that it was computed from."""
+    """One edition of a report: its name, the policy behind it and the snapshot that it was computed from.
+
+    Every write goes to a new folder, so nothing is ever replaced. The first attempt to finish is the edition.
+    """
 
     warehouse: Warehouse
     name: str
@@ -26,28 +30,32 @@ class FrozenReport:
 
     def is_published(self) -> bool:
         """Whether this edition has been stored completely."""
-        return paths.exists(self.warehouse.spark, f"{self._folder('published')}/_SUCCESS")
+        return bool(self._finished_attempts())
 
     def publish(self, rows: DataFrame) -> None:
-        """Store the edition with its policy and snapshot date. A published one is never replaced."""
+        """Store the edition with its policy and snapshot date. Publishing it again is refused."""
         if self.is_published():
             raise FileExistsError(f"Report {self.name!r} of {self.snapshot_date} is already published")
-        stamped = derive(
-            rows, policy=F.lit(self.policy), snapshot_date=F.lit(self.snapshot_date), published_at="current_timestamp()"
-        )
-        # Only the leftovers of a stopped attempt can be overwritten here.
-        stamped.write.mode("overwrite").parquet(self._folder("published"))
+        origin = {"policy": F.lit(self.policy), "snapshot_date": F.lit(self.snapshot_date)}
+        stamped = derive(rows, **origin, published_at=F.current_timestamp())
+        stamped.write.parquet(f"{self._folder}/published/{uuid4().hex}")
 
     def read(self) -> DataFrame:
         """The edition as it was published."""
-        return self.warehouse.spark.read.parquet(self._folder("published"))
+        if not self.is_published():
+            raise FileNotFoundError(f"Report {self.name!r} of {self.snapshot_date} has not been published")
+        return self.warehouse.spark.read.parquet(self._finished_attempts()[0])
 
     def record_differences(self, recomputed: DataFrame, recomputed_from: date) -> DataFrame:
         """Store, beside the edition, how a recomputation differs from it, and return the differences."""
         differences = report_diff(self.read(), recomputed, self.keys)
-        folder = self._folder(f"differences-{recomputed_from}")
-        differences.write.mode("overwrite").parquet(folder)
+        folder = f"{self._folder}/differences/{recomputed_from}-{uuid4().hex}"
+        differences.write.parquet(folder)
         return self.warehouse.spark.read.schema(differences.schema).parquet(folder)
 
-    def _folder(self, part: str) -> str:
-        return f"{self.warehouse.root}/reports/{self.name}/{self.policy}-{self.snapshot_date}/{part}"
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.root}/reports/{self.name}/{self.policy}-{self.snapshot_date}"
+
+    def _finished_attempts(self) -> list[str]:
+        return paths.finished_folders(self.warehouse.spark, f"{self._folder}/published/*")

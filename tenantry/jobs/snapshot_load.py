@@ -65,7 +65,7 @@ def upsert_snapshots(
     rejected = sum(row.rejected for row in per_day)
     target_date = target_date or max((row.last_dt for row in per_day if row.last_dt), default=None)
     if rejected:
-        logger.warning("%d rows of feed %s have no company_code and are not loaded", rejected, feed.name)
+        logger.warning("%d rows of feed %s have no company_code; see rejected_snapshot_rows", rejected, feed.name)
 
     inserted = updated = 0
     if days:

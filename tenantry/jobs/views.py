@@ -1,52 +1,140 @@
-"""The layers of the 90-day feed as named views, and lookups on them for people who write SQL."""
+"""Every layer as a named view with all of its columns, and lookups for people who write SQL."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.plans import accounts, duplicates
-from tenantry.plans.layers import AccountLayers
+from tenantry.functions.sql import register_functions
+from tenantry.plans import accounts, adoption, companies, duplicates, events, identity, monthly, search
+from tenantry.plans.layers import CompanyLayers
+from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.landing import dt_range
-from tenantry.sources.schemas import RECENT
+from tenantry.sources.schemas import COMPANY, FULL, PAY_SCHEDULE, PAY_STATE, PAYMENT, PURPOSE, RECENT, TRIP
+from tenantry.sources.snapshots import latest
+from tenantry.sources.source import Source
 
-LANDING_VIEW = "accounts_landing"
-LATEST_VIEW = "accounts_latest"
+# The layers of the 90-day feed, from raw to reported.
+ACCOUNT_VIEWS = ("accounts_landing", "accounts_loaded", "accounts_derived", "accounts_latest", "accounts_monthly")
 
 
-def publish_account_views(layers: AccountLayers) -> list[str]:
-    """Publish each layer as a view of the session, from raw to reported, and return their names."""
-    settings, loaded = layers.settings, layers.source.snapshots(RECENT)
-    latest = accounts.with_admin_url(duplicates.by_name(layers.latest_accounts(), settings), settings)
-    views = {
-        LANDING_VIEW: layers.source.uploads(RECENT),
-        "accounts_loaded": loaded,
-        "accounts_derived": accounts.daily_view(loaded, layers.source.overrides(), settings),
-        LATEST_VIEW: latest,
-        "accounts_monthly": layers.monthly_base(),
-    }
-    for name, rows in views.items():
-        rows.drop("folded_name").createOrReplaceTempView(name)
-    return list(views)
+class Views:
+    """The views over a source. Each cached property is one, and is planned only when it is published."""
+
+    def __init__(self, source: Source, settings: Settings = DEFAULTS) -> None:
+        self.source = source
+        self.settings = settings
+
+    @classmethod
+    def descriptions(cls) -> dict[str, str]:
+        """What each view holds, by name."""
+        return {name: view.__doc__ for name, view in vars(cls).items() if isinstance(view, cached_property)}
+
+    def publish(self, names: Iterable[str]) -> None:
+        """Make the named views available to SQL in this session."""
+        for name in names:
+            getattr(self, name).drop("folded_name").createOrReplaceTempView(name)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL with the rule functions and with the views that it mentions."""
+        register_functions(self.source.spark)
+        self.publish(self.descriptions().keys() & set(re.findall(r"\w+", statement.lower())))
+        return self.source.spark.sql(statement)
+
+    @cached_property
+    def accounts_landing(self) -> DataFrame:
+        """The 90-day feed as it was uploaded."""
+        return self.source.uploads(RECENT)
+
+    @cached_property
+    def accounts_loaded(self) -> DataFrame:
+        """The 90-day feed, typed, with one row per account and day."""
+        return self.source.snapshots(RECENT)
+
+    @cached_property
+    def accounts_derived(self) -> DataFrame:
+        """The loaded 90-day feed with plan, attribution, usage and lifecycle columns."""
+        return accounts.daily_view(self.accounts_loaded, self.source.overrides(), self.settings)
+
+    @cached_property
+    def accounts_latest(self) -> DataFrame:
+        """Each account's newest row with its duplicate verdict."""
+        return duplicates.by_name(self._with_status(latest(self.source.deliveries(RECENT))), self.settings)
+
+    @cached_property
+    def accounts_by_day(self) -> DataFrame:
+        """Every account and day with that day's duplicate verdict."""
+        return duplicates.by_name(self._with_status(self.accounts_loaded), self.settings, "snapshot_date")
+
+    @cached_property
+    def accounts_monthly(self) -> DataFrame:
+        """Every account at every month end, counted or excluded."""
+        month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT))
+        return monthly.account_base(self._with_status(month_ends), self.settings)
+
+    @cached_property
+    def all_accounts(self) -> DataFrame:
+        """The all-accounts feed with plans, company keys and test marks."""
+        return accounts.with_signup_calendar(identity.with_identity(self.source.snapshots(FULL), self.settings))
+
+    @cached_property
+    def all_accounts_judged(self) -> DataFrame:
+        """The real accounts of the all-accounts feed with each day's duplicate verdict."""
+        return duplicates.by_key(self.all_accounts.where("NOT is_test"), self.settings)
+
+    @cached_property
+    def company_details(self) -> DataFrame:
+        """Each company with its whole pay state and its churn signals."""
+        current = self.source.current
+        pay_states = current(PAY_STATE).drop("created_at", "updated_at")
+        return companies.profile(current(COMPANY), pay_states, self.settings.run_date, self.settings)
+
+    @cached_property
+    def company_adoption(self) -> DataFrame:
+        """Each company with its users, logins, milestones, n-th trips and adoption stage."""
+        layers = CompanyLayers(self.source, self.settings)
+        return layers.with_logins(adoption.with_nth_trips(layers.stages(), layers.trips_by_actor))
+
+    @cached_property
+    def trip_details(self) -> DataFrame:
+        """Every trip with its purpose, whether it counts, and the features that it used."""
+        return events.enrich_trips(self.source.current(TRIP), self.source.current(PURPOSE))
+
+    @cached_property
+    def payment_details(self) -> DataFrame:
+        """Every payment and scheduled charge, classified."""
+        return events.payment_events(self.source.current(PAYMENT), self.source.current(PAY_SCHEDULE))
+
+    @cached_property
+    def search_traffic(self) -> DataFrame:
+        """Daily page traffic with the site's year-over-year figures."""
+        return search.dashboard(self.source.side_table("search_impressions"))
+
+    def _with_status(self, snapshots: DataFrame) -> DataFrame:
+        linked = accounts.with_admin_url(snapshots, self.settings)
+        return accounts.with_status(linked, self.source.overrides(), self.settings)
 
 
 def look_up_landing(spark: SparkSession, dt: date, limit: int | None = None) -> DataFrame:
     """The landed rows of one upload day. A lookup without one is refused."""
     dt, _ = dt_range(dt, None)
-    return _select(spark, LANDING_VIEW, {"dt": dt}, [], limit)
+    return _select(spark, "accounts_landing", {"dt": dt}, [], limit)
 
 
 def look_up_accounts(
     spark: SparkSession,
-    view: str = LATEST_VIEW,
+    view: str = "accounts_latest",
     snapshot_date: date | None = None,
     company_code: str | None = None,
     booked: bool = False,
     limit: int | None = None,
 ) -> DataFrame:
     """Rows of a published view for a day, an account, or accounts with a booked charge, in any combination."""
-    if view == LANDING_VIEW:
+    if view == "accounts_landing":
         raise ValueError("Landed rows are looked up by dt; use look_up_landing")
     wanted = {"snapshot_date": snapshot_date, "company_code": company_code}
     equal_to = {column: value for column, value in wanted.items() if value is not None}

@@ -95,21 +95,27 @@ def with_departments(companies: DataFrame, departments: DataFrame) -> DataFrame:
     return with_rollup(companies, departments, {"departments": "count(*)", "max_depth": "max(depth)"})
 
 
-def uid_holders(users: DataFrame) -> DataFrame:
-    """Per ``user_uid`` and company, the number of users, ``holders``, that have that uid.
-
-    App logins name no company and count once for each such user.
-    """
-    return users.where("user_uid IS NOT NULL").groupBy("user_uid", "company_seq").agg(*named(holders="count(*)"))
-
-
 def login_summary(
-    companies: DataFrame, admin_logins: DataFrame, app_logins: DataFrame, users: DataFrame, as_of: date
+    companies: DataFrame, admin_logins: DataFrame, app_logins: DataFrame, users: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Console and app logins per company. A company that never logged in has been idle since 1970."""
-    lately = f"created_at >= DATE '{as_of - timedelta(days=30)}'"
+    """Add console and app logins as of the run date, and whether a company is admin-only or locked out."""
+    lately = f"created_at >= DATE '{settings.run_date - timedelta(days=30)}'"
+    # App logins name no company. They count once for each user, or holder, that has their uid.
+    holders = users.where("user_uid IS NOT NULL").groupBy("user_uid", "company_seq").agg(*named(holders="count(*)"))
+    rows = _with_app_logins(_with_console_logins(companies, admin_logins, lately), app_logins, holders, lately)
+    never = F.lit(EPOCH if settings.idle_since_epoch else None)
+    last_login = F.coalesce(F.greatest("admin_last_at", "app_last_at"), never)
+    return derive(
+        _with_app_devices(rows, app_logins, holders),
+        is_admin_only="admin_logins > 0 AND app_logins = 0",
+        is_blocked="admin_logins > 0 AND NOT last_attempt_success",
+        days_since_login=F.datediff(F.lit(settings.run_date), last_login),
+    )
+
+
+def _with_console_logins(companies: DataFrame, admin_logins: DataFrame, lately: str) -> DataFrame:
     in_order = "struct(created_at, login_id)"
-    rows = with_rollup(
+    return with_rollup(
         companies,
         admin_logins,
         counts={
@@ -124,7 +130,8 @@ def login_summary(
         last_error=f"max_by(error_message, if(error_message IS NULL, NULL, {in_order}))",
     )
 
-    holders = uid_holders(users)
+
+def _with_app_logins(companies: DataFrame, app_logins: DataFrame, holders: DataFrame, lately: str) -> DataFrame:
     per_uid = app_logins.groupBy("user_uid").agg(
         *named(
             first_at="min(created_at)",
@@ -136,8 +143,8 @@ def login_summary(
             last_versioned="max(if(app_version IS NULL, NULL, struct(created_at, login_id, app_version)))",
         )
     )
-    rows = with_rollup(
-        rows,
+    return with_rollup(
+        companies,
         lookup(holders, per_uid, ["user_uid"], "inner"),
         counts={
             "app_logins": "sum(logins * holders)",
@@ -150,12 +157,6 @@ def login_summary(
         app_last_at="max(last_at)",
         app_version="max(last_versioned).app_version",
     )
-    return derive(
-        _with_app_devices(rows, app_logins, holders),
-        is_admin_only="admin_logins > 0 AND app_logins = 0",
-        is_blocked="admin_logins > 0 AND NOT last_attempt_success",
-        days_since_login=F.datediff(F.lit(as_of), F.coalesce(F.greatest("admin_last_at", "app_last_at"), F.lit(EPOCH))),
-    )
 
 
 def _with_app_devices(companies: DataFrame, app_logins: DataFrame, holders: DataFrame) -> DataFrame:

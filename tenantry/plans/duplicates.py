@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.text import non_empty
-from tenantry.operators.running import count, greatest, scan_groups, smallest
+from tenantry.operators.running import count, greatest, scan_groups, smallest, with_group_totals
 from tenantry.settings import Settings
 
 # What makes an account the most used of its group, in order of weight.
@@ -52,8 +52,7 @@ def by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
 
 def by_key(accounts: DataFrame, settings: Settings, key: str = "company_key") -> DataFrame:
     """Judge each day's accounts by a company key. An account without a key stands alone and stays."""
-    alone = derive(accounts, _alone=f"if({key} IS NULL, company_code, NULL)")
-    judged = survivorship(alone, [key, "_alone", "snapshot_date"], settings).drop("_alone")
+    judged = survivorship(_apart_without(accounts, key), [key, "_alone", "snapshot_date"], settings).drop("_alone")
     return derive(judged, paid_accounts=f"if({key} IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept")
 
 
@@ -79,7 +78,11 @@ def compare_rules(accounts: DataFrame, settings: Settings) -> DataFrame:
 
 def _with_disagreement(accounts: DataFrame, key: str, value: str, result: str) -> DataFrame:
     """Mark the accounts that have a ``value`` and share their ``key`` with an account that has another."""
-    alone = derive(accounts, _alone=f"if({key} IS NULL, company_code, NULL)")
-    extremes = {"_low": smallest(value), "_high": greatest(value)}
-    spread = scan_groups(alone, [key, "_alone", "snapshot_date"], ["company_code"], running={}, totals=extremes)
+    group, extremes = [key, "_alone", "snapshot_date"], {"_low": smallest(value), "_high": greatest(value)}
+    spread = with_group_totals(_apart_without(accounts, key), group, "company_code", **extremes)
     return derive(spread, **{result: f"{value} IS NOT NULL AND _low < _high"}).drop("_alone", *extremes)
+
+
+def _apart_without(accounts: DataFrame, key: str) -> DataFrame:
+    """Add ``_alone``, a second key that gives each account without the first a group of its own."""
+    return derive(accounts, _alone=f"if({key} IS NULL, company_code, NULL)")

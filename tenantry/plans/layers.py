@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
-from operator import call
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,53 +17,51 @@ from tenantry.operators.joins import stack
 from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, signups
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources import csv_files, schemas
-from tenantry.sources.csv_files import Paths
+from tenantry.plans.duplicates import USAGE_MEASURES
 from tenantry.sources.schemas import FULL, RECENT, ChangeTable
 from tenantry.scratch import materialize
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 from tenantry.sources.warehouse import open_source
 
+# The snapshot columns that judging an account reads. Large input is stored on the way, where Catalyst cannot prune.
+_JUDGED_COLUMNS = (
+    "snapshot_date", "source_dt", "sequence_id", "company_code", "company_name", "signup_date", "pricing_plan",
+    "is_trial_active", "license_count", "trip_count_recent_2w", *USAGE_MEASURES,
+)
 
-class AccountLayers:
-    """Layers over the daily snapshot feeds.
 
-    The account export and the ledger come from the source's side tables unless CSV files are given.
-    """
-
-    def __init__(
-        self,
-        source: Source,
-        settings: Settings = DEFAULTS,
-        export_file: str | None = None,
-        ledger_files: Paths | None = None,
-    ) -> None:
-        self.source = source
-        self.settings = settings
-        self.export_file = export_file
-        self.ledger_files = ledger_files
+@dataclass
+class _Layers:
+    source: Source
+    settings: Settings = DEFAULTS
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings, **files: Paths | None) -> AccountLayers:
+    def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Self:
         """The layers over the archive or warehouse in ``data_dir``."""
-        return cls(open_source(spark, data_dir), settings, **files)
+        return cls(open_source(spark, data_dir), settings)
+
 
-    def plan_history(self) -> DataFrame:
+class AccountLayers(_Layers):
+    """Layers over the daily snapshot feeds."""
+
+    def daily_accounts(self) -> DataFrame:
         """Every account and day of the 90-day feed, with its plan and status."""
-        return accounts.with_status(self.source.snapshots(RECENT), self.source.overrides(), self.settings)
+        return self._with_status(self.source.snapshots(RECENT).select(*_JUDGED_COLUMNS))
 
     def latest_accounts(self) -> DataFrame:
         """Each account's newest row in the 90-day feed, with its plan and status."""
-        return accounts.with_status(latest(self.source.deliveries(RECENT)), self.source.overrides(), self.settings)
+        return self._with_status(latest(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS)))
 
     def monthly_base(self) -> DataFrame:
         """Every account at every month end, counted or excluded."""
-        month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT))
-        return monthly.account_base(month_ends, self.source.overrides(), self.settings)
+        month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS))
+        return monthly.account_base(self._with_status(month_ends), self.settings)
 
     def identities(self, day: date | None = None) -> DataFrame:
         """The all-accounts feed, or one day of it, with company keys and test marks."""
-        rows = self.source.snapshots(FULL)
+        columns = (*_JUDGED_COLUMNS, "corporate_number", "signup_device", "first_trip_date_start")
+        rows = self.source.snapshots(FULL).select(*columns)
         return identity.with_identity(rows.where(F.col("snapshot_date") == day) if day else rows, self.settings)
 
     def classified_by_usage(self, day: date, key_corrections: DataFrame | None = None) -> DataFrame:
@@ -74,23 +73,31 @@ class AccountLayers:
     def report_accounts(self) -> DataFrame:
         """The signed-up accounts of the report date, tests included. Many layers read them, so they are stored."""
         kept = (
-            "company_code", "company_name", "name_norm", "number_norm", "is_test",
-            "signup_date", "signup_device", "plan_detail", "vehicle_count",
+            "company_code", "company_name", "name_norm", "number_norm", "is_generic", "is_test",
+            "signup_date", "signup_device", "plan_detail", "vehicle_count", "trip_count_total",
         )
         return materialize(self.identities(self.settings.report_date).where("signup_date IS NOT NULL").select(*kept))
 
     @cached_property
     def logins(self) -> DataFrame:
         """Each account's login and signup type."""
-        if self.export_file:
-            return identity.account_logins(csv_files.read_account_export(self.source.spark, self.export_file))
+        if file := self.settings.export_file:
+            return identity.account_logins(csv_files.read_account_export(self.source.spark, file))
         return identity.account_logins(self.source.side_table("account_export"))
 
+    @cached_property
+    def rulings(self) -> DataFrame:
+        """What people have decided, with any further answers from CSV files."""
+        stored, files = self.source.side_table("account_rulings"), self.settings.verdict_files
+        return stack(stored, csv_files.read_pair_verdicts(self.source.spark, files)) if files else stored
+
     @cached_property
     def companies(self) -> DataFrame:
         """The real accounts of the report date, each placed in its company; stored likewise."""
         real = self.report_accounts.where("NOT is_test")
-        return materialize(identity.resolve_companies(real, self.logins, self.source.side_table("account_rulings")))
+        if not self.settings.match_generic_names:
+            real = derive(real, name_norm="if(is_generic, NULL, name_norm)")
+        return materialize(identity.resolve_companies(real, self.logins, self.rulings))
 
     def classified(self, first_day: date, last_day: date) -> DataFrame:
         """The signups of a period, classed under the current policy."""
@@ -103,7 +110,7 @@ class AccountLayers:
 
     def review_queue(self, first_day: date, last_day: date) -> DataFrame:
         """The open questions of identity that the signups of a period raise."""
-        return identity.review_queue(self.companies, self.source.side_table("account_rulings"), first_day, last_day)
+        return identity.review_queue(self.companies, self.rulings, first_day, last_day)
 
     def recent_fleets(self) -> DataFrame:
         """The 90-day feed on the report date."""
@@ -122,8 +129,8 @@ class AccountLayers:
     @cached_property
     def ledger(self) -> DataFrame:
         """The payment ledger's lines, typed and checked."""
-        if self.ledger_files:
-            return conversion.check_ledger(csv_files.read_ledger(self.source.spark, self.ledger_files))
+        if files := self.settings.ledger_files:
+            return conversion.check_ledger(csv_files.read_ledger(self.source.spark, files))
         return conversion.check_ledger(self.source.side_table("payment_ledger"))
 
     def ledger_payments(self) -> DataFrame:
@@ -155,20 +162,14 @@ class AccountLayers:
     def companies_and_payments(self, *scopes: str) -> list[DataFrame]:
         """``companies`` and ``first_payments``, computed side by side since neither needs the other."""
         payments = self.first_payments(*scopes)
-        return side_by_side(self.source.spark, call, [lambda: self.companies, lambda: materialize(payments)])
+        return side_by_side(self.source.spark, lambda: self.companies, lambda: materialize(payments))
 
+    def _with_status(self, snapshots: DataFrame) -> DataFrame:
+        return accounts.with_status(snapshots, self.source.overrides(), self.settings)
 
-class CompanyLayers:
-    """Layers over the operational tables. Each asks the source only for the columns that it reads."""
-
-    def __init__(self, source: Source, settings: Settings = DEFAULTS) -> None:
-        self.source = source
-        self.settings = settings
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings) -> CompanyLayers:
-        """The layers over the archive or warehouse in ``data_dir``."""
-        return cls(open_source(spark, data_dir), settings)
+class CompanyLayers(_Layers):
+    """Layers over the operational tables. Each asks the source only for the columns that it reads."""
 
     def events(self, table: ChangeTable, *columns: str) -> DataFrame:
         """Current trips or logins from the start of reliable history; undated ones drop out."""
@@ -211,7 +212,7 @@ class CompanyLayers:
             admin_logins=self.events(schemas.LOGIN_ADMIN, "company_seq", "admin_cid", "is_success", "error_message"),
             app_logins=self.events(schemas.LOGIN_APP, "user_uid", "device_id", "os_type", "app_version"),
             users=self.source.current(schemas.USER, "company_seq", "user_uid"),
-            as_of=self.settings.run_date,
+            settings=self.settings,
         )
 
     def trips(self, *columns: str) -> DataFrame:

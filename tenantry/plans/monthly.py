@@ -45,9 +45,9 @@ def month_end_accounts(deliveries: DataFrame) -> DataFrame:
     return derive(chosen, ref_month=month_label("ref_date"), is_grace="snapshot_date > ref_date")
 
 
-def account_base(month_ends: DataFrame, overrides: DataFrame, settings: Settings) -> DataFrame:
-    """Judge every account at every month end: ``is_counted``, or else the first ``exclude_reason`` that applies."""
-    judged = duplicates.by_name(accounts.with_status(month_ends, overrides, settings), settings, "ref_month")
+def account_base(month_ends: DataFrame, settings: Settings) -> DataFrame:
+    """Judge month-end rows that carry their status: ``is_counted``, or the first ``exclude_reason`` that applies."""
+    judged = duplicates.by_name(month_ends, settings, "ref_month")
     reasons = [
         ("is_test", "test"),
         ("is_withdrawn", "withdrawn"),

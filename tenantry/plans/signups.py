@@ -17,7 +17,7 @@ from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import on_days, week_days, week_start
 from tenantry.functions.referral import signup_route
 from tenantry.operators.joins import expand_to_members, lookup, stack
-from tenantry.operators.running import Measure, count, greatest, scan_groups, smallest
+from tenantry.operators.running import Measure, count, greatest, scan_groups, smallest, with_group_totals
 from tenantry.plans.accounts import with_plan
 from tenantry.settings import Settings
 from tenantry.sources.snapshots import daily
@@ -140,10 +140,22 @@ def prior_account_detail(
     )
 
 
-def repeat_signups(companies: DataFrame, classified: DataFrame, detail: DataFrame) -> DataFrame:
-    """The lines of ``prior_account_detail`` with the name, time and class of the signup that they explain."""
-    signups = classified.select("company_code", "signup_class", "signup_date")
-    return signups.join(companies.select("company_code", "company_name"), "company_code").join(detail, "company_code")
+def repeat_signups(companies: DataFrame, classified: DataFrame, week: date) -> DataFrame:
+    """The week's returning and duplicate signups with their prior accounts, each account listed once.
+
+    Read by ``company_id`` and ``signup_date``, a signup's prior accounts are its company's lines above it.
+    Those that are no repeat signup of the week themselves have the ``role`` ``prior``.
+    """
+    repeats = classified.where("signup_class != 'new'").where(on_days("signup_date", *week_days(week)))
+    shown = ["company_id", "company_code", "company_name", "signup_date", "plan_detail", "trip_count_total"]
+    linked = companies.where("account_count > 1").select(*shown)
+    accounts = linked.join(repeats.drop("signup_date"), "company_code", "left")
+    last_repeat = greatest("if(signup_class IS NULL, NULL, signup_date)")
+    return (
+        with_group_totals(accounts, ["company_id"], "company_code", last_repeat=last_repeat)
+        .where("signup_class IS NOT NULL OR signup_date < last_repeat")
+        .selectExpr(*shown, "coalesce(signup_class, 'prior') AS role", "any_prior_paid", "min_gap_days")
+    )
 
 
 def trend(classified: DataFrame, weeks_from: date) -> DataFrame:

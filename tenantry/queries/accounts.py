@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantry.functions.dates import month_label
 from tenantry.jobs import views
 from tenantry.plans import accounts
-from tenantry.plans.layers import AccountLayers
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.schemas import FULL, RECENT
 from tenantry.sources.snapshots import latest
@@ -16,7 +15,8 @@ from tenantry.sources.warehouse import open_source
 
 def account_plan_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Plan, seats, contract terms and test status of every account and day of the 90-day feed."""
-    return accounts.with_contract(AccountLayers.open(spark, data_dir, settings).plan_history()).select(
+    source = open_source(spark, data_dir)
+    return accounts.with_contract(accounts.with_status(source.snapshots(RECENT), source.overrides(), settings)).select(
         "snapshot_date", "company_code", "plan_detail", "is_paid", "seats", "subscribe_status", "contract_term",
         "is_prepaid", "is_withdrawn", "manual_override", "is_test",
     )
@@ -71,7 +71,7 @@ def account_daily_view(spark: SparkSession, data_dir: str, settings: Settings =
 
 def publish_account_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the layers of the 90-day feed for SQL, and list the accounts that have a charge booked."""
-    views.publish_account_views(AccountLayers.open(spark, data_dir, settings))
+    views.Views(open_source(spark, data_dir), settings).publish(views.ACCOUNT_VIEWS)
     return views.look_up_accounts(spark, booked=True).select(
         "company_code", "snapshot_date", "is_booking_date", "plan_detail", "is_test", "manual_override",
         "is_excluded", "admin_url",

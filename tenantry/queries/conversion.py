@@ -33,22 +33,25 @@ def ledger_first_payments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, ledger_files: Paths | None = None
 ) -> DataFrame:
     """Each account's first real new payment in the ledger. Unreadable lines are counted in a warning."""
-    layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
+    layers = AccountLayers.open(spark, data_dir, settings.using(ledger_files=ledger_files))
     if rejected := conversion.rejected_ledger_lines(layers.ledger).count():
         logger.warning("%d ledger lines are unreadable; the report rejected_ledger_lines lists them", rejected)
     return layers.ledger_payments()
 
 
-def rejected_ledger_lines(spark: SparkSession, data_dir: str, ledger_files: Paths | None = None) -> DataFrame:
+def rejected_ledger_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, ledger_files: Paths | None = None
+) -> DataFrame:
     """The ledger lines whose date or numbers cannot be read, for the billing team to correct."""
-    return conversion.rejected_ledger_lines(AccountLayers.open(spark, data_dir, DEFAULTS, ledger_files=ledger_files).ledger)
+    layers = AccountLayers.open(spark, data_dir, settings.using(ledger_files=ledger_files))
+    return conversion.rejected_ledger_lines(layers.ledger)
 
 
 def reconciled_first_payments(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, ledger_files: Paths | None = None
 ) -> DataFrame:
     """Each account's first payment per report scope, with the ledger overruling snapshots in its weeks."""
-    layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
+    layers = AccountLayers.open(spark, data_dir, settings.using(ledger_files=ledger_files))
     settled = layers.first_payments("funnel", "recent", "all").where("origin IS NOT NULL")
     return settled.selectExpr("scope", "company_code", "paid_date", "paid_vehicles AS vehicles", "origin")
 
@@ -88,8 +91,8 @@ def weekly_funnel(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Twelve weeks of new signups, trial starts and first payments, with trial-to-paid conversion."""
-    settings = settings.using(report_date=report_date)
-    layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
+    settings = settings.using(report_date=report_date, ledger_files=ledger_files)
+    layers = AccountLayers.open(spark, data_dir, settings)
     companies, payments = layers.companies_and_payments("funnel")
     funnel = weekly.funnel(companies, layers.recent_fleets(), payments, conversion.covered_weeks(layers.ledger), settings)
     return write_report(funnel, f"{report_folder(spark, out_dir)}/funnel", "week_start")
@@ -104,8 +107,8 @@ def signup_cohorts(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Each week's new signups followed to their first payment within 7, 14, 28 and 56 days."""
-    settings = settings.using(report_date=report_date)
-    layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
+    settings = settings.using(report_date=report_date, ledger_files=ledger_files)
+    layers = AccountLayers.open(spark, data_dir, settings)
     companies, payments = layers.companies_and_payments("funnel")
     cohorts = weekly.cohorts(companies, layers.recent_fleets(), payments, settings)
     return write_report(cohorts, f"{report_folder(spark, out_dir)}/cohorts", "week_start")
@@ -120,8 +123,8 @@ def weekly_year_to_date(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Every week of the year: new signups, first payments from both feeds and the ledger, and fleet growth."""
-    settings = settings.using(report_date=report_date)
-    layers = AccountLayers.open(spark, data_dir, settings, ledger_files=ledger_files)
+    settings = settings.using(report_date=report_date, ledger_files=ledger_files)
+    layers = AccountLayers.open(spark, data_dir, settings)
     weeks = weekly.year_to_date(
         *layers.companies_and_payments("recent", "all"),
         conversion.weekly_expansion(layers.daily_changes),

@@ -36,6 +36,12 @@ def population_change(spark: SparkSession, data_dir: str, settings: Settings = D
     return checks.population_change(layers.identities(), layers.source.deliveries(FULL))
 
 
+def rejected_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded rows that no load accepts because they have no account code, for the feed's owner to trace."""
+    rejected = _both_feeds(open_source(spark, data_dir).uploads).where("company_code IS NULL")
+    return rejected.select("feed", "dt", "snapshot_date", "sequence_id", "company_name")
+
+
 def snapshot_load_log(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
 ) -> DataFrame:

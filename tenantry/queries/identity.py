@@ -38,8 +38,8 @@ def dedup_latest_accounts(spark: SparkSession, data_dir: str, settings: Settings
 
 def dedup_by_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which accounts that share a name survived on each past day, judged on that day alone."""
-    judged = duplicates.by_name(AccountLayers.open(spark, data_dir, settings).plan_history(), settings, "snapshot_date")
-    return judged.select("snapshot_date", "company_code", *_NAME_VERDICT)
+    days = AccountLayers.open(spark, data_dir, settings).daily_accounts()
+    return duplicates.by_name(days, settings, "snapshot_date").select("snapshot_date", "company_code", *_NAME_VERDICT)
 
 
 def dedup_by_company_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,22 +56,19 @@ def compare_identity_rules(spark: SparkSession, data_dir: str, settings: Setting
     return duplicates.compare_rules(real, settings)
 
 
-def account_logins(spark: SparkSession, data_dir: str, export_file: str | None = None) -> DataFrame:
+def account_logins(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, export_file: str | None = None
+) -> DataFrame:
     """One cleaned login and signup type per account, from the admin console's export."""
-    return AccountLayers.open(spark, data_dir, DEFAULTS, export_file=export_file).logins
+    return AccountLayers.open(spark, data_dir, settings.using(export_file=export_file)).logins
 
 
-def resolve_companies(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, export_file: str | None = None
-) -> DataFrame:
+def resolve_companies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The company of each real account, through chains of shared numbers, names with logins, and verdicts."""
-    layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
-    return layers.companies.select("company_code", "company_id", "account_count")
+    return AccountLayers.open(spark, data_dir, settings).companies.select("company_code", "company_id", "account_count")
 
 
-def match_review_queue(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, export_file: str | None = None
-) -> DataFrame:
+def match_review_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Same-name pairs that no rule settles and nobody has judged, for signups of this week and the last."""
-    layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
+    layers = AccountLayers.open(spark, data_dir, settings)
     return layers.review_queue(settings.report_week - timedelta(weeks=1), settings.report_date)

@@ -15,6 +15,11 @@ def search_page_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.page_daily(_impressions(spark, data_dir))
 
 
+def search_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site-wide search traffic per month."""
+    return search.monthly(_impressions(spark, data_dir))
+
+
 def search_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly search traffic against the same month a year earlier."""
     return search.year_over_year(_impressions(spark, data_dir))

@@ -69,20 +69,26 @@ def frozen_report_diff(
     return edition.record_differences(finished_weeks(settings.report_date), settings.report_date)
 
 
-def classify_signups(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, export_file: str | None = None
-) -> DataFrame:
+def classify_signups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each signup of the year as new, returning or duplicate, by how earlier accounts stood just before it."""
-    layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
-    return layers.classified(settings.year_start, settings.report_date)
+    return AccountLayers.open(spark, data_dir, settings).classified(settings.year_start, settings.report_date)
 
 
 def prior_account_detail(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, export_file: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, first_day: date | None = None
+) -> DataFrame:
+    """How every earlier account of a company stood the day before each repeat signup, by default of the year."""
+    layers = AccountLayers.open(spark, data_dir, settings)
+    return layers.prior_accounts(first_day or settings.year_start, settings.report_date)
+
+
+def weekly_repeat_signups(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, week: date | None = None
 ) -> DataFrame:
-    """For each repeat signup of the year, how every earlier account of its company stood the day before."""
-    layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
-    return layers.prior_accounts(settings.year_start, settings.report_date)
+    """The week's returning and duplicate signups, grouped with their company's earlier accounts."""
+    week, last_day = week_days(week or settings.report_week)
+    layers = AccountLayers.open(spark, data_dir, settings)
+    return signups.repeat_signups(layers.companies, layers.classified(week, last_day), week)
 
 
 def weekly_signup_report(
@@ -99,24 +105,25 @@ def weekly_signup_report(
     Three CSV reports go to ``out_dir``: ``figures``, stamped with the snapshot and export behind them;
     ``repeat_signups``, with their earlier accounts; and ``open_pairs``, which need a person's verdict.
     """
-    settings = settings.using(report_date=snapshot_date)
+    settings = settings.using(report_date=snapshot_date, export_file=export_file)
     week, last_day = week_days(week or settings.report_week)
-    layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
-    classified = materialize(layers.classified(week - timedelta(weeks=1), last_day))
+    layers = AccountLayers.open(spark, data_dir, settings)
+    both_weeks = (week - timedelta(weeks=1), last_day)
+    classified = materialize(layers.classified(*both_weeks))
     figures = derive(
         signups.week_over_week(classified, layers.logins, week),
         snapshot_date=F.lit(settings.report_date),
-        export=F.lit(export_file or layers.source.dataset_path("account_export")),
+        export=F.lit(settings.export_file or layers.source.dataset_path("account_export")),
     )
-    repeats = signups.repeat_signups(layers.companies, classified, layers.prior_accounts(week, last_day))
+    repeats = signups.repeat_signups(layers.companies, classified, week)
     folder = report_folder(spark, out_dir)
-    reports = [
-        (figures, f"{folder}/figures", "line"),
-        (repeats, f"{folder}/repeat_signups", F.desc("signup_class"), "signup_date", "company_code", "prior_code"),
-        (layers.review_queue(week - timedelta(weeks=1), last_day), f"{folder}/open_pairs", "company_code", "prior_code"),
-    ]
-    written = side_by_side(spark, lambda report: write_report(*report), reports)
-    return written[0].select("item", "this_week", "last_week", "difference")
+    written, _, _ = side_by_side(
+        spark,
+        lambda: write_report(figures, f"{folder}/figures", "line"),
+        lambda: write_report(repeats, f"{folder}/repeat_signups", "company_id", "signup_date", "company_code"),
+        lambda: write_report(layers.review_queue(*both_weeks), f"{folder}/open_pairs", "company_code", "prior_code"),
+    )
+    return written.select("item", "this_week", "last_week", "difference")
 
 
 def weekly_signup_list(
@@ -129,8 +136,8 @@ def weekly_signup_list(
     out_dir: str | None = None,
 ) -> DataFrame:
     """The week's signups for the customer team, with their class and earlier accounts; also CSV in ``out_dir``."""
-    settings = settings.using(report_date=snapshot_date)
+    settings = settings.using(report_date=snapshot_date, export_file=export_file)
     week, last_day = week_days(week or settings.report_week)
-    layers = AccountLayers.open(spark, data_dir, settings, export_file=export_file)
+    layers = AccountLayers.open(spark, data_dir, settings)
     lines = signups.signup_list(layers.report_accounts, layers.companies, layers.classified(week, last_day), week)
     return write_report(lines, f"{report_folder(spark, out_dir)}/signup_list", "list_position")

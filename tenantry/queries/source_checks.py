@@ -66,7 +66,7 @@ def department_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each plan level means in terms of trials, payment methods and seats."""
-    layers = CompanyLayers.open(spark, data_dir, DEFAULTS)
+    layers = CompanyLayers.open(spark, data_dir)
     contracts = layers.with_pay_state(layers.companies("plan_level"), "is_trial_active", "pay_method", "license_count")
     return checks.plan_consistency(contracts)
 
@@ -125,12 +125,12 @@ def role_login_check(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def admin_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies with no, one or several admins, and those without an active member."""
-    layers = CompanyLayers.open(spark, data_dir, DEFAULTS)
+    layers = CompanyLayers.open(spark, data_dir)
     return checks.admin_counts(with_users(layers.companies(), layers.users))
 
 
 def reconcile_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty accounts whose user counts disagree most between the operational tables and the 90-day feed."""
-    layers = CompanyLayers.open(spark, data_dir, DEFAULTS)
+    layers = CompanyLayers.open(spark, data_dir)
     staffed = with_users(layers.companies("company_code"), layers.users)
     return checks.user_count_gaps(staffed, latest(layers.source.deliveries(RECENT)))

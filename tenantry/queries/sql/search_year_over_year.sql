@@ -1,9 +1,6 @@
-WITH months AS (
-  SELECT date_trunc('month', data_date) AS first_day, sum(s.clicks)::BIGINT AS clicks, sum(s.impressions)::BIGINT AS impressions,
-    sum(s.clicks) / nullif(sum(s.impressions), 0) AS ctr, sum(sum_position) / nullif(sum(s.impressions), 0) AS avg_position
-  FROM search_impressions s GROUP BY 1)
-SELECT strftime(m.first_day, '%Y-%m') AS year_month, m.clicks, m.impressions, m.ctr, m.avg_position,
+-- uses: search_monthly_traffic
+SELECT strftime(m.month, '%Y-%m') AS year_month, m.clicks, m.impressions, m.ctr, m.avg_position,
   p.clicks AS clicks_prev_year, p.impressions AS impressions_prev_year, p.ctr AS ctr_prev_year,
   (m.clicks - p.clicks) / nullif(p.clicks, 0) AS clicks_yoy,
   (m.impressions - p.impressions) / nullif(p.impressions, 0) AS impressions_yoy, m.ctr - p.ctr AS ctr_delta
-FROM months m LEFT JOIN months p ON p.first_day = m.first_day - INTERVAL 1 YEAR
+FROM search_monthly_traffic m LEFT JOIN search_monthly_traffic p ON p.month = m.month - INTERVAL 1 YEAR

@@ -1,4 +1,4 @@
-"""Dates and business thresholds that reports depend on.
+"""Dates, input files and business thresholds that reports depend on.
 
 Nothing in a report reads the clock, so the same settings and data always give the same figures.
 """
@@ -6,6 +6,7 @@ Nothing in a report reads the clock, so the same settings and data always give t
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -24,6 +25,11 @@ class Settings:
     # The snapshot behind the published signup trend.
     trend_date: date = date(2026, 10, 15)
 
+    # CSV files to read instead of the stored account export and ledger, and further answers to the review queue.
+    export_file: str | None = None
+    ledger_files: Sequence[str] = ()
+    verdict_files: Sequence[str] = ()
+
     # How far back each source reaches.
     recent_feed_start: date = date(2026, 1, 26)
     full_feed_start: date = date(2026, 9, 15)
@@ -43,6 +49,11 @@ class Settings:
     test_numbers: tuple[str, ...] = ("0000000000",)
     test_codes: tuple[str, ...] = ()
 
+    # Whether a placeholder name may link accounts that share a login, and raise questions for review.
+    match_generic_names: bool = True
+    # Whether a company that never logged in counts as idle since 1970, or its idle time is unknown.
+    idle_since_epoch: bool = True
+
     trial_days: int = 14
     recent_feed_days: int = 90
     # An unpaid account beside a paid one is kept if it made this many trips in two weeks.

@@ -65,11 +65,11 @@ def write_report(rows: DataFrame, path: str, *order: str | Column) -> DataFrame:
     """Write UTF-8 CSV with a header, in order, and return the rows without computing them again.
 
     Unknown values are left blank, so nobody reads them as 0. A report too large for one task becomes
-    several files whose names are in order.
+    several files whose names are in order. An existing report is never replaced: ``path`` must be new.
     """
     rows = materialize(rows)
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.orderBy(*order).write.mode("overwrite").options(**_DIALECT, **keep_padding).csv(str(path))
+    rows.orderBy(*order).write.options(**_DIALECT, **keep_padding).csv(str(path))
     return rows
 
 

@@ -28,11 +28,11 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
-def newest_first(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, the most recently changed first."""
-    file_system, location = _open(spark, pattern)
-    matches = sorted(file_system.globStatus(location) or [], key=lambda status: -status.getModificationTime())
-    return [status.getPath().toString() for status in matches]
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching a glob pattern that a Spark job has written completely, oldest first."""
+    file_system, location = _open(spark, f"{pattern}/_SUCCESS")
+    markers = sorted(file_system.globStatus(location) or [], key=lambda marker: marker.getModificationTime())
+    return [marker.getPath().getParent().toString() for marker in markers]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

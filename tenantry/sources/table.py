@@ -70,8 +70,8 @@ class StoredTable:
 
         Spark drops each old partition just before it moves the new one in from its finished staging folder.
         """
-        for marker in paths.newest_first(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
-            staged = replace(self, path=marker.removesuffix("/_SUCCESS"))
+        for folder in reversed(paths.finished_folders(self.spark, f"{self.path}/.spark-staging-*")):
+            staged = replace(self, path=folder)
             for partition in staged.partitions() - self.partitions():
                 paths.move(self.spark, staged._folder(partition), self._folder(partition))
 

@@ -7,6 +7,7 @@ from statistics import mean
 
 import pytest
 
+from tenantry import Settings
 from tenantry.functions.columns import derive
 from tenantry.plans import adoption, companies, events, risk
 from tenantry.queries import plain_sql, retention
@@ -14,6 +15,7 @@ from tenantry.sources import schemas
 from tests.helpers import assert_same_table, by_key, day, frame, run_sql, values
 
 TODAY = day("2024-03-01")
+SETTINGS = Settings(run_date=TODAY)
 
 
 def rows_of(spark, table, *rows):
@@ -31,7 +33,7 @@ def test_a_success_after_a_failure_is_not_blocked_but_keeps_the_error(spark):
         {"company_seq": 2, "is_success": False, **at},
     )
     everyone = frame(spark, "company_seq bigint", [(1,), (2,), (3,)])
-    summary = companies.login_summary(everyone, attempts, rows_of(spark, schemas.LOGIN_APP), rows_of(spark, schemas.USER), TODAY)
+    summary = companies.login_summary(everyone, attempts, rows_of(spark, schemas.LOGIN_APP), rows_of(spark, schemas.USER), SETTINGS)
     assert by_key(summary, "company_seq", "last_error", "is_blocked", "days_since_login") == {
         1: ("x", False, 29),
         2: (None, True, 29),
@@ -46,7 +48,7 @@ def test_shared_uids_count_logins_per_user_and_devices_once(spark):
     logins = ({"user_uid": uid, "device_id": device, "created_at": "2024-02-01T09:00:00"} for uid, device in uses)
     everyone = frame(spark, "company_seq bigint", [(1,), (2,), (3,)])
     summary = companies.login_summary(
-        everyone, rows_of(spark, schemas.LOGIN_ADMIN), rows_of(spark, schemas.LOGIN_APP, *logins), users, TODAY
+        everyone, rows_of(spark, schemas.LOGIN_ADMIN), rows_of(spark, schemas.LOGIN_APP, *logins), users, SETTINGS
     )
     assert values(summary, "company_seq", "app_logins", "app_users", "app_devices") == [(1, 8, 2, 3), (2, 3, 1, 2), (3, 0, 0, 0)]
 

@@ -8,11 +8,12 @@ from tenantry.jobs import company_daily, views
 from tenantry.jobs.change_merge import merge_changes
 from tenantry.jobs.frozen_reports import FrozenReport
 from tenantry.jobs.overrides import sync_overrides
-from tenantry.plans.layers import AccountLayers, CompanyLayers
+from tenantry.plans.layers import CompanyLayers
+from tenantry.queries import plain_sql
 from tenantry.sources.archive import Archive
 from tenantry.sources.schemas import COMPANY, TRIP
 from tenantry.sources.warehouse import Warehouse
-from tests.helpers import by_key, data_files, day, frame, land, values
+from tests.helpers import assert_same_table, by_key, data_files, day, frame, land, run_sql, values
 
 FIRST, SECOND = day("2024-05-01"), day("2024-05-02")
 
@@ -76,8 +77,8 @@ def test_a_published_report_is_never_overwritten(spark, warehouse):
 
 
 def test_published_views_answer_lookups(spark, sample_archive):
-    names = views.publish_account_views(AccountLayers(Archive(spark, sample_archive)))
-    assert all(spark.catalog.tableExists(name) for name in names)
+    views.Views(Archive(spark, sample_archive)).publish(views.ACCOUNT_VIEWS)
+    assert all(spark.catalog.tableExists(name) for name in views.ACCOUNT_VIEWS)
 
     upload = day("2026-11-18")
     assert set(values(views.look_up_landing(spark, upload), "dt")) == {str(upload)}
@@ -88,4 +89,24 @@ def test_published_views_answer_lookups(spark, sample_archive):
     with pytest.raises(ValueError, match="needs a dt"):
         views.look_up_landing(spark, None)
     with pytest.raises(ValueError, match="by dt"):
-        views.look_up_accounts(spark, views.LANDING_VIEW)
+        views.look_up_accounts(spark, "accounts_landing")
+
+
+@pytest.mark.parametrize(
+    ("view", "report"),
+    [
+        ("accounts_by_day", "dedup_by_snapshot"),
+        ("accounts_monthly", "monthly_account_base"),
+        ("all_accounts", "account_identity_keys"),
+        ("all_accounts_judged", "dedup_by_company_key"),
+        ("company_details", "company_profile"),
+        ("company_adoption", "adoption_stages"),
+        ("trip_details", "enrich_trips"),
+        ("payment_details", "payment_events"),
+        ("search_traffic", "search_dashboard"),
+    ],
+)
+def test_each_wide_view_holds_its_report(spark, sample_archive, view, report):
+    expected = run_sql(plain_sql.statement(report), sample_archive)
+    answer = views.Views(Archive(spark, sample_archive)).sql(f"SELECT {', '.join(expected.column_names)} FROM {view}")
+    assert_same_table(answer.toArrow(), expected)
