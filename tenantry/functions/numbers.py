@@ -24,7 +24,8 @@ def rounded_ratio(total: str, count: str, decimals: int) -> Column:
     """
     scaled, divisor = f"(cast({total} AS decimal(28,0)) * {10**decimals})", f"nullif({count}, 0)"
     remainder = f"({scaled} % {divisor})"
-    return F.expr(f"cast(({scaled} - {remainder}) / {divisor} + 2 * {remainder} div {divisor} AS double)") / 10**decimals
+    rounded = f"({scaled} - {remainder}) / {divisor} + (2 * {remainder}) div {divisor}"
+    return F.expr(f"cast({rounded} AS double) / {10**decimals}")
 
 
 def percent(part: str, whole: str) -> Column:

@@ -10,9 +10,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import named
 from tenantry.functions.dates import on_days
-from tenantry.concurrency import side_by_side
 from tenantry.operators.joins import stack_labelled
 from tenantry.operators.sizing import cluster_for_writing
 from tenantry.sources import paths
@@ -76,7 +76,9 @@ def extract_full(
         finished = paths.partition_values(landing.spark, folder, "year")
         pieces = rows.withColumn("year", F.coalesce(F.year("trip_date").cast("string"), F.lit(_UNDATED)))
         remaining = cluster_for_writing(pieces.where(~F.col("year").isin(*finished)), "year")
-        remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(folder)
+        # Nothing is there to overwrite, but this mode moves each year's folder into place as a whole.
+        writer = remaining.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("year").parquet(folder)
 
     side_by_side(landing.spark, *(partial(extract, table) for table in declared))
 

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tenantry.functions.columns import named
+from tenantry.scratch import materialize
 from tenantry.sources import paths
 from tenantry.sources.literals import literal_rows
 from tenantry.sources.rulings import override_lines, standing_overrides
 from tenantry.sources.schemas import SIDE_TABLES
-from tenantry.scratch import materialize
 from tenantry.sources.warehouse import OVERRIDE_TABLE, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -49,9 +49,8 @@ def sync_overrides(warehouse: Warehouse, rulings: DataFrame | Sequence[Mapping[s
     both = stored.selectExpr("company_code", "override AS old_override").join(listed, "company_code", "full")
     action = "CASE WHEN old_override IS NULL THEN 'insert' WHEN override IS NULL THEN 'delete' ELSE 'update' END"
     details = ("reason", "decided_on", "decided_by")
-    actions = materialize(
-        both.select("company_code", *named(action=action, old_override="old_override", new_override="override"), *details)
-    )
+    verdicts = named(action=action, old_override="old_override", new_override="override")
+    actions = materialize(both.select("company_code", *verdicts, *details))
     mirrored = actions.where("action != 'delete'").selectExpr(
         "company_code", "new_override AS override", *details, "current_timestamp() AS updated_at"
     )

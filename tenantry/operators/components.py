@@ -1,18 +1,17 @@
 """Connected components by repeated local contraction.
 
 Each pass spreads the edges evenly over tasks of bounded size, contracts what every task can see, and
-rewrites the remaining edges between the merged nodes, so the graph shrinks geometrically. The idea is
-that of Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
+rewrites the remaining edges between the merged nodes, so the graph shrinks geometrically until what is
+left is within one task's bound. The idea is that of Łącki, Mirrokni and Włodarczyk,
+"Connected Components at Scale via Local Contractions" (2018).
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.scratch import materialize
+from tenantry.scratch import materialize, materialize_counted
 
 EDGES_PER_TASK = 1_000_000
 MAX_PASSES = 60
@@ -32,16 +31,15 @@ def connected_components(
     """
     merges = []
     for attempt in range(max_passes):
-        edges = materialize(edges.select("a", "b").distinct())
-        tasks = max(1, ceil(edges.count() / edges_per_task))
-        pieces = _contract_within_tasks(edges.repartition(tasks, "a", "b"))
-        if tasks == 1:
+        edges, remaining = materialize_counted(edges)
+        pieces = _contract_within_tasks(edges.repartition(remaining // edges_per_task + 1, "a", "b"))
+        if remaining < edges_per_task:
             return _unwind(merges, pieces)
         # A node seen by several tasks joins one of its pieces. Choosing by hash rather than by name keeps
         # a chain of ascending names from shrinking by just one node per pass.
         choice = F.min_by("component", F.struct(F.xxhash64("component", F.lit(attempt)), "component"))
         merges.append(materialize(pieces.groupBy("node").agg(choice.alias("component"))))
-        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
+        edges = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]).where("a != b").distinct()
     raise NotConverged(f"Connected components did not settle within {max_passes} passes")
 
 

@@ -209,7 +209,9 @@ def legacy_view(snapshots: DataFrame, settings: Settings) -> DataFrame:
     keywords in names as written.
     """
     whole_history = Window.partitionBy("company_code")
-    first_seen = {name: F.expr(_FIRST_SEEN[name]).over(whole_history) for name in ("first_signup", "first_app_login_date")}
+    first_seen = {
+        name: F.expr(_FIRST_SEEN[name]).over(whole_history) for name in ("first_signup", "first_app_login_date")
+    }
     described = with_segments(with_attribution(with_usage(with_admin_url(snapshots, settings))))
     keywords = settings.test_keywords
     return derive(

@@ -37,7 +37,8 @@ def repair_plan_history(snapshots: DataFrame, test_accounts: DataFrame, settings
         age="datediff(snapshot_date, signup_date) + 1",
         by_transfer=F.col("contract_type").startswith(BANK_TRANSFER),
     )
-    past_trial = f"if(is_estimated, plan = 'PLUS' OR by_transfer OR age > {settings.trial_days}, is_trial_active IS NOT TRUE)"
+    cannot_be_trial = f"plan = 'PLUS' OR by_transfer OR age > {settings.trial_days}"
+    past_trial = f"if(is_estimated, {cannot_be_trial}, is_trial_active IS NOT TRUE)"
     return rows.select(
         "snapshot_date",
         "company_code",
@@ -165,7 +166,9 @@ def check_ledger(lines: DataFrame) -> DataFrame:
     def number(column: str) -> Column:
         return F.when(is_blank(column), 0).otherwise(parse_integer(column))
 
-    typed = derive(lines, paid_date=parse_date("pay_date"), paid_amount=number("amount"), vehicles=number("vehicle_count"))
+    typed = derive(
+        lines, paid_date=parse_date("pay_date"), paid_amount=number("amount"), vehicles=number("vehicle_count")
+    )
     faults = {"paid_date": "bad date", "paid_amount": "bad amount", "vehicles": "bad vehicle count"}
     return derive(typed, rejection=first_match((f"{column} IS NULL", fault) for column, fault in faults.items()))
 

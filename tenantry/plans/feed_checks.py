@@ -39,7 +39,9 @@ def counter_audit(snapshots: DataFrame) -> DataFrame:
 def completeness(uploads: DataFrame) -> DataFrame:
     """Every calendar day of each feed as ``missing``, ``thin`` beside its neighbours, ``late`` or ``ok``."""
     landed = uploads.groupBy("feed", "snapshot_date").agg(
-        *named(landed_rows="count(*)", accounts="count(DISTINCT company_code)", late_rows="count_if(dt > snapshot_date)")
+        *named(
+            landed_rows="count(*)", accounts="count(DISTINCT company_code)", late_rows="count_if(dt > snapshot_date)"
+        )
     )
     calendar = Window.partitionBy("feed").orderBy("snapshot_date")
     days = derive(

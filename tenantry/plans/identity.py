@@ -85,6 +85,7 @@ def _links(accounts: DataFrame, logins: DataFrame, rulings: DataFrame) -> DataFr
     """Edges from each account to the smallest one with the same evidence, so n accounts need n - 1 edges."""
     by_number = "if(number_norm IS NOT NULL, array('number', number_norm), NULL)"
     by_login = "if(name_norm != '' AND login_id IS NOT NULL, array('login', name_norm, login_id), NULL)"
+    by_verdict = "array('same', low_code, high_code)"
     from_data = (
         accounts.join(logins.select("company_code", "login_id"), "company_code", "left")
         .selectExpr("company_code", f"explode(array({by_number}, {by_login})) AS evidence")
@@ -93,7 +94,7 @@ def _links(accounts: DataFrame, logins: DataFrame, rulings: DataFrame) -> DataFr
     from_people = (
         judged_pairs(rulings)
         .where("verdict = 'same'")
-        .select(*named(company_code="explode(array(low_code, high_code))", evidence="array('same', low_code, high_code)"))
+        .selectExpr("explode(array(low_code, high_code)) AS company_code", f"{by_verdict} AS evidence")
         .join(accounts, "company_code", "left_semi")
     )
     claims = from_data.unionByName(from_people)
@@ -121,8 +122,9 @@ def review_queue(companies: DataFrame, rulings: DataFrame, first_day: date, last
     questions = signups.join(prior_groups, ["name_norm", "prior_has_number"]).where(
         "prior_company != company_id AND earliest < signup_date"
     )
+    members = lookup(priors, prior_groups.drop("earliest"), group)
     pairs = derive(
-        expand_to_members(questions, lookup(priors, prior_groups.drop("earliest"), group), group, "prior_code", "members"),
+        expand_to_members(questions, members, group, member="prior_code", size="members"),
         low_code="least(company_code, prior_code)",
         high_code="greatest(company_code, prior_code)",
     ).where("prior_signup_date < signup_date")

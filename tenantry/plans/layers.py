@@ -15,11 +15,11 @@ from tenantry.functions.columns import derive
 from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
 from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, signups
+from tenantry.plans.duplicates import USAGE_MEASURES
+from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources import csv_files, schemas
-from tenantry.plans.duplicates import USAGE_MEASURES
 from tenantry.sources.schemas import FULL, RECENT, ChangeTable
-from tenantry.scratch import materialize
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 from tenantry.sources.warehouse import open_source
@@ -160,9 +160,9 @@ class AccountLayers(_Layers):
         )
 
     def companies_and_payments(self, *scopes: str) -> list[DataFrame]:
-        """``companies`` and ``first_payments``, computed side by side since neither needs the other."""
-        payments = self.first_payments(*scopes)
-        return side_by_side(self.source.spark, lambda: self.companies, lambda: materialize(payments))
+        """``companies`` and ``first_payments``, computed side by side once the accounts they share are stored."""
+        spark = self.report_accounts.sparkSession
+        return side_by_side(spark, lambda: self.companies, lambda: materialize(self.first_payments(*scopes)))
 
     def _with_status(self, snapshots: DataFrame) -> DataFrame:
         return accounts.with_status(snapshots, self.source.overrides(), self.settings)

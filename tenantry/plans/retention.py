@@ -48,12 +48,10 @@ def expansion_vs_churn(stages: DataFrame) -> DataFrame:
 
 def segment_churn(stages: DataFrame) -> DataFrame:
     """Withdrawal and seat use of single-seat, stalled, expanded and all other companies."""
-    segment = first_match([("is_single_seat", "single_seat"), ("is_stalled", "stalled"), ("has_expanded", "expanded")], "other")
-    return (
-        derive(stages, segment=segment, seat_fill_rate=usage.seat_fill_rate())
-        .groupBy("segment")
-        .agg(*_withdrawal(), *named(avg_seats=rounded_mean("license_count", 1), avg_fill_pct=mean_percent("seat_fill_rate")))
-    )
+    segments = [("is_single_seat", "single_seat"), ("is_stalled", "stalled"), ("has_expanded", "expanded")]
+    rows = derive(stages, segment=first_match(segments, "other"), seat_fill_rate=usage.seat_fill_rate())
+    seat_use = named(avg_seats=rounded_mean("license_count", 1), avg_fill_pct=mean_percent("seat_fill_rate"))
+    return rows.groupBy("segment").agg(*_withdrawal(), *seat_use)
 
 
 def activation_comparison(stages: DataFrame) -> DataFrame:
@@ -81,7 +79,9 @@ def activation_threshold_sweep(
     companies: DataFrame, within_days: int, thresholds: Sequence[int] = TRIP_THRESHOLDS
 ) -> DataFrame:
     """For each trip count, the share of alive and of withdrawn companies that reached it early."""
-    reached = [F.struct(*named(trip_threshold=str(n), reached=f"days_to_trip_{n} <= {within_days}")) for n in thresholds]
+    reached = [
+        F.struct(*named(trip_threshold=str(n), reached=f"days_to_trip_{n} <= {within_days}")) for n in thresholds
+    ]
     alive, churned = "count_if(NOT is_withdrawn)", "count_if(is_withdrawn)"
     return (
         companies.select("is_withdrawn", F.inline(F.array(*reached)))

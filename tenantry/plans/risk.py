@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, flag, named
 from tenantry.plans.adoption import STAGES, TRIP_THRESHOLDS
-from tenantry.settings import Settings
 from tenantry.scratch import materialize
+from tenantry.settings import Settings
 
 FOLDS = 5
 MILESTONES = (*STAGES, "first_payment", *(f"trip_{n}" for n in TRIP_THRESHOLDS))
@@ -29,8 +29,9 @@ _MAX_NEWTON_STEPS = 100
 
 def early_adoption(companies: DataFrame, settings: Settings) -> DataFrame:
     """The ``fold``, label and features of each real company whose early period is over."""
-    old_enough = F.col("signup_date") < settings.run_date - timedelta(days=settings.activation_days)
-    early = {f"early_{name}": flag(f"datediff({name}_date, signup_date) <= {settings.activation_days}") for name in MILESTONES}
+    days = settings.activation_days
+    old_enough = F.col("signup_date") < settings.run_date - timedelta(days=days)
+    early = {f"early_{name}": flag(f"datediff({name}_date, signup_date) <= {days}") for name in MILESTONES}
     labelled = companies.where(F.expr("NOT is_test AND is_withdrawn IS NOT NULL") & old_enough).select(
         "company_seq", "is_withdrawn", *named(fold=f"cast(pmod(company_seq, {FOLDS}) AS int)", **early)
     )
@@ -40,7 +41,9 @@ def early_adoption(companies: DataFrame, settings: Settings) -> DataFrame:
 def score_out_of_fold(features: DataFrame) -> DataFrame:
     """Add each company's ``risk``, predicted by a model that was trained on the other folds only."""
     features = materialize(features)
-    patterns = features.groupBy("fold", *PENALTIES).agg(*named(companies="count(*)", withdrawn="count_if(is_withdrawn)"))
+    patterns = features.groupBy("fold", *PENALTIES).agg(
+        *named(companies="count(*)", withdrawn="count_if(is_withdrawn)")
+    )
     table = np.array(sorted(patterns.collect()), dtype=float).reshape(-1, len(PENALTIES) + 3)
     models = [_fit(table[table[:, 0] != fold, 1:]) for fold in range(FOLDS)]
     log_odds = F.get(F.array(*map(_log_odds, models)), "fold")

@@ -37,7 +37,9 @@ def year_over_year(impressions: DataFrame) -> DataFrame:
 
 def dashboard(impressions: DataFrame) -> DataFrame:
     """``page_daily`` with the month's site-wide year-over-year figures repeated on every row."""
-    compared = ["clicks_prev_year", "impressions_prev_year", "clicks_yoy", "impressions_yoy", "ctr_prev_year", "ctr_delta"]
+    compared = [
+        "clicks_prev_year", "impressions_prev_year", "clicks_yoy", "impressions_yoy", "ctr_prev_year", "ctr_delta"
+    ]
     # One row per calendar month, however much traffic there is.
     months = F.broadcast(year_over_year(impressions).select("year_month", *compared))
     pages = page_daily(impressions)

@@ -76,11 +76,13 @@ def classify(
         *named(moment="signup_date", is_fact="false", vehicles="coalesce(vehicle_count, 0)"),
         F.explode(F.array(F.lit(None), _state_date(settings))).alias("state_date"),
     )
-    linked = companies.where("account_count > 1").select("company_id", "company_code", "signup_date")
+    linked = companies.where("account_count > 1")
     openings = linked.selectExpr("company_id", "company_code", "signup_date AS moment", "true AS is_fact")
-    states = _states(deliveries, linked, first_day, last_day, settings)
+    # Keeping only times from an account's own signup on means that any fact before a question belongs to an
+    # earlier account. The dropped ones could never have been its last activity.
     activity = derive(
-        states, moment="explode(array(signup_date, last_trip_date_start, pc_last_login_date))"
+        _states(companies, deliveries, first_day, last_day, settings),
+        moment="explode(array(signup_date, last_trip_date_start, pc_last_login_date))",
     ).where("moment >= signup_date")
     facts = activity.selectExpr("company_id", "company_code", "state_date", "moment", "is_paid", "true AS is_fact")
 
@@ -111,23 +113,23 @@ def prior_account_detail(
     companies: DataFrame, deliveries: DataFrame, first_day: date, last_day: date, settings: Settings
 ) -> DataFrame:
     """The evidence behind ``classify``: one line per repeat signup of the period and earlier account."""
-    repeats = companies.where("signup_date > first_signup").where(on_days("signup_date", first_day, last_day))
-    linked = companies.where("account_count > 1")
-    pairs = expand_to_members(
-        repeats.select(
-            "company_id", "account_count", "company_code", "signup_date", *named(state_date=_state_date(settings))
-        ),
-        linked.select("company_id", "account_count", *named(prior_code="company_code", prior_signup_date="signup_date")),
-        keys=["company_id"],
-        member="prior_code",
-        size="account_count",
-    ).where("prior_signup_date < signup_date")
-    states = _states(deliveries, linked.select("company_code"), first_day, last_day, settings)
+    signups = _repeats(companies, first_day, last_day).select(
+        "company_id", "account_count", "company_code", "signup_date", _state_date(settings).alias("state_date")
+    )
+    priors = companies.where("account_count > 1").selectExpr(
+        "company_id", "account_count", "company_code AS prior_code", "signup_date AS prior_signup_date"
+    )
+    pairs = expand_to_members(signups, priors, ["company_id"], member="prior_code", size="account_count")
+    states = (
+        _states(companies, deliveries, first_day, last_day, settings)
+        .drop("company_id", "signup_date")
+        .withColumnRenamed("company_code", "prior_code")
+    )
     last_active = (
         "greatest(prior_signup_date, if(last_trip_date_start < signup_date, last_trip_date_start, NULL),"
         " if(pc_last_login_date < signup_date, pc_last_login_date, NULL))"
     )
-    return pairs.join(states.withColumnRenamed("company_code", "prior_code"), ["prior_code", "state_date"], "left").select(
+    return pairs.where("prior_signup_date < signup_date").join(states, ["prior_code", "state_date"], "left").select(
         "company_code",
         "prior_code",
         "prior_signup_date",
@@ -198,8 +200,7 @@ def week_over_week(classified: DataFrame, logins: DataFrame, week: date) -> Data
 
 def signup_list(accounts: DataFrame, companies: DataFrame, classified: DataFrame, week: date) -> DataFrame:
     """Every signup of the week in order, test accounts too, with its class and its company's earlier codes."""
-    in_week = on_days("signup_date", *week_days(week))
-    repeated = companies.where(in_week).where("signup_date > first_signup").select("company_id").distinct()
+    repeated = _repeats(companies, *week_days(week)).select("company_id").distinct()
     # A line of the list spells out all earlier codes, so they are gathered, but once per company and only
     # for companies that signed up again this week. Each signup then takes its share of the array.
     code_lists = (
@@ -208,7 +209,7 @@ def signup_list(accounts: DataFrame, companies: DataFrame, classified: DataFrame
         .agg(*named(codes="sort_array(collect_list(struct(signup_date, company_code))).company_code"))
     )
     signups = (
-        accounts.where(in_week)
+        accounts.where(on_days("signup_date", *week_days(week)))
         .join(companies.select("company_code", "company_id"), "company_code", "left")
         .join(classified.select("company_code", "signup_class", "prior_accounts"), "company_code", "left")
     )
@@ -239,12 +240,26 @@ def _state_date(settings: Settings) -> Column:
     return F.greatest(F.date_sub("signup_date", 1), F.lit(settings.full_feed_start))
 
 
-def _states(deliveries: DataFrame, accounts: DataFrame, first_day: date, last_day: date, settings: Settings) -> DataFrame:
-    """The accounts' payment and activity on each ``state_date`` that a signup of the period can ask for."""
+def _repeats(companies: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The signups of a period that are not their company's first."""
+    return companies.where("signup_date > first_signup").where(on_days("signup_date", first_day, last_day))
+
+
+def _states(
+    companies: DataFrame, deliveries: DataFrame, first_day: date, last_day: date, settings: Settings
+) -> DataFrame:
+    """Payment and activity of a company's accounts on each ``state_date`` that one of its signups asks for.
+
+    This is a sliver of the feed, so it is cut out before anything else is done with the rows.
+    """
+    asked = _repeats(companies, first_day, last_day).select("company_id", _state_date(settings).alias("snapshot_date"))
+    wanted = companies.select("company_id", "company_code", "signup_date").join(asked.distinct(), "company_id")
     first, last = (max(day - timedelta(days=1), settings.full_feed_start) for day in (first_day, last_day))
-    rows = deliveries.where(on_days("snapshot_date", first, last)).drop("signup_date").join(accounts, "company_code")
-    return with_plan(daily(rows)).selectExpr(
-        *accounts.columns,
+    in_reach = deliveries.where(on_days("snapshot_date", first, last)).drop("signup_date")
+    return with_plan(daily(in_reach.join(wanted, ["company_code", "snapshot_date"]))).selectExpr(
+        "company_id",
+        "company_code",
+        "signup_date",
         "snapshot_date AS state_date",
         "is_paid",
         "trip_count_total",

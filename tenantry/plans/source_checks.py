@@ -109,7 +109,9 @@ def plan_consistency(companies: DataFrame) -> DataFrame:
     """Each plan level against the trials, payment methods and seats in its companies' pay states."""
     methods = {f"method_{name.lower()}": f"count_if(pay_method = '{name}')" for name in ("FREE", "CARD", "TRANS")}
     return companies.groupBy("plan_level").agg(
-        *named(plan_name=billing.plan_name(), companies="count(*)", trial_companies="count_if(is_trial_active)", **methods),
+        *named(
+            plan_name=billing.plan_name(), companies="count(*)", trial_companies="count_if(is_trial_active)", **methods
+        ),
         *five_number_summary("license_count", "seats"),
     )
 
@@ -177,7 +179,9 @@ def uid_overlap(admin_logins: DataFrame, app_logins: DataFrame, trips: DataFrame
     """Whether console logins, app logins and trips speak of the same user ids."""
     sources = {"console": admin_logins, "app": app_logins, "trips": trips}
     sightings = stack_labelled("source", {name: rows.select("user_uid").dropna() for name, rows in sources.items()})
-    uids = sightings.groupBy("user_uid").agg(*named(**{f"in_{name}": f"bool_or(source = '{name}')" for name in sources}))
+    uids = sightings.groupBy("user_uid").agg(
+        *named(**{f"in_{name}": f"bool_or(source = '{name}')" for name in sources})
+    )
     return uids.agg(
         *named(
             admin_uids="count_if(in_console)",

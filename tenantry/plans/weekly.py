@@ -117,7 +117,10 @@ def year_to_date(
         "recent_paid_vehicles": "if(event = 'recent', paid_vehicles, 0)",
         "bundled_accounts": flag("event = 'bundled'"),
     }
-    from_full_feed = {"all_paid_accounts": flag("event = 'all'"), "all_paid_vehicles": "if(event = 'all', paid_vehicles, 0)"}
+    from_full_feed = {
+        "all_paid_accounts": flag("event = 'all'"),
+        "all_paid_vehicles": "if(event = 'all', paid_vehicles, 0)",
+    }
     first_payments = derive(payments, event="explode(array(scope, 'bundled'))").select(
         *named(day="if(event = 'bundled', bundled_date, paid_date)", **from_recent_feed, **from_full_feed)
     )

@@ -25,7 +25,8 @@ from tenantry.queries import (
 )
 
 _MODULES = (
-    accounts, monthly, identity, signups, conversion, search, companies, retention, source_checks, feed_checks, extracts,
+    accounts, monthly, identity, signups, conversion, search,
+    companies, retention, source_checks, feed_checks, extracts,
 )
 
 

@@ -94,7 +94,9 @@ def weekly_funnel(
     settings = settings.using(report_date=report_date, ledger_files=ledger_files)
     layers = AccountLayers.open(spark, data_dir, settings)
     companies, payments = layers.companies_and_payments("funnel")
-    funnel = weekly.funnel(companies, layers.recent_fleets(), payments, conversion.covered_weeks(layers.ledger), settings)
+    funnel = weekly.funnel(
+        companies, layers.recent_fleets(), payments, conversion.covered_weeks(layers.ledger), settings
+    )
     return write_report(funnel, f"{report_folder(spark, out_dir)}/funnel", "week_start")
 
 

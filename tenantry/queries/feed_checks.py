@@ -55,7 +55,9 @@ def snapshot_load_log(
     run_log = Warehouse.at(spark, warehouse_dir).run_log
     logged = run_log.append_rows(derive(history, job_name="'audit_snapshot_loads'", table_name=table_name))
     run_log.recent(settings.run_date).createOrReplaceTempView("recent_loads")
-    return logged.select(feed_name.alias("feed"), "target_date", "status", "inserted_rows", "updated_rows", "rejected_rows")
+    return logged.select(
+        feed_name.alias("feed"), "target_date", "status", "inserted_rows", "updated_rows", "rejected_rows"
+    )
 
 
 def _both_feeds(read: Callable[[SnapshotFeed], DataFrame]) -> DataFrame:

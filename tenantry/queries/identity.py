@@ -6,20 +6,19 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.operators.joins import stack
 from tenantry.plans import duplicates, identity
 from tenantry.plans.layers import AccountLayers
 from tenantry.settings import DEFAULTS, Settings
-from tenantry.sources.schemas import DAILY_FEEDS
 from tenantry.sources.warehouse import open_source
 
-_NAME_VERDICT = ("name_norm", "group_size", "paid_accounts", "keep_rank", "is_kept", "is_excluded", "is_duplicate_company")
+_NAME_VERDICT = (
+    "name_norm", "group_size", "paid_accounts", "keep_rank", "is_kept", "is_excluded", "is_duplicate_company"
+)
 
 
 def normalize_company_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every spelling of a company name ever uploaded, in comparable form, with placeholders and tests marked."""
-    source = open_source(spark, data_dir)
-    return identity.name_forms(stack(*(source.uploads(feed) for feed in DAILY_FEEDS)), settings)
+    return identity.name_forms(open_source(spark, data_dir).company_names(), settings)
 
 
 def account_identity_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -19,6 +19,8 @@ _ON_ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     # Listing a local disk is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Local tasks are cheap to start, so even small shuffles should use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 

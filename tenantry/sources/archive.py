@@ -11,7 +11,7 @@ from tenantry.operators.versions import current_rows
 from tenantry.sources import schemas, snapshots
 from tenantry.sources.landing import dt_range
 from tenantry.sources.projection import DERIVED_COLUMNS, project
-from tenantry.sources.schemas import COMPANY, TRIP, TRIP_DELETED, ChangeTable, Feed, SnapshotFeed, ddl
+from tenantry.sources.schemas import COMPANY, TRIP, TRIP_DELETED, ChangeTable, Columns, Feed, SnapshotFeed, ddl
 from tenantry.sources.source import Source, apply_tombstones, wanted_columns
 
 # The feeds in each dataset. Where there are several, the column `feed` tells them apart.
@@ -70,6 +70,9 @@ class Archive(Source):
             rows = apply_tombstones(rows, self.uploads(TRIP_DELETED))
         return rows
 
+    def company_names(self) -> DataFrame:
+        return self._dataset("account_snapshots", {"company_name": "string"}).select("company_name")
+
     def operational_table(self, table: ChangeTable) -> DataFrame:
         """The table as the operational database holds it, for extracting without a connection to it."""
         deliveries = self._raw(table).withColumnRenamed("dt", "source_dt")
@@ -79,10 +82,10 @@ class Archive(Source):
         if feed not in _DATASET_OF:
             raise ValueError(f"The archive does not hold the feed {feed.name!r}")
         dataset = _DATASET_OF[feed]
-        columns = {**(_UNCUT_COMPANY if feed is COMPANY else feed.columns), "dt": "date", "feed": "string"}
-        rows = self.spark.read.schema(ddl(columns)).parquet(self.dataset_path(dataset))
-        if len(DATASETS[dataset]) > 1:
-            rows = rows.where(f"feed = '{feed.name}'")
-        if self.as_of:
-            rows = rows.where(F.col("dt") <= self.as_of)
-        return rows.drop("feed")
+        rows = self._dataset(dataset, _UNCUT_COMPANY if feed is COMPANY else feed.columns)
+        return (rows.where(f"feed = '{feed.name}'") if len(DATASETS[dataset]) > 1 else rows).drop("feed")
+
+    def _dataset(self, name: str, columns: Columns) -> DataFrame:
+        schema = ddl({**columns, "dt": "date", "feed": "string"})
+        rows = self.spark.read.schema(schema).parquet(self.dataset_path(name))
+        return rows.where(F.col("dt") <= self.as_of) if self.as_of else rows

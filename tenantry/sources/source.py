@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.functions.columns import derive
+from tenantry.operators.joins import stack
 from tenantry.sources.rulings import standing_overrides
-from tenantry.sources.schemas import SIDE_TABLES, ChangeTable, Feed, SnapshotFeed, ddl
+from tenantry.sources.schemas import DAILY_FEEDS, SIDE_TABLES, ChangeTable, Feed, SnapshotFeed, ddl
 
 
 class Source(ABC):
@@ -38,6 +39,10 @@ class Source(ABC):
         For trips and logins, ``since`` keeps the events dated from that day on and adds their date column.
         """
 
+    def company_names(self) -> DataFrame:
+        """The ``company_name`` of every snapshot row ever uploaded."""
+        return stack(*(self.uploads(feed).select("company_name") for feed in DAILY_FEEDS))
+
     def side_table(self, name: str) -> DataFrame:
         """A hand-kept list or an export of another system."""
         return self.spark.read.schema(ddl(SIDE_TABLES[name])).parquet(self.dataset_path(name))

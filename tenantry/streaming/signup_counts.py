@@ -18,7 +18,9 @@ _NAME = "weekly_signup_counts"
 _COLUMNS = declare("week_start date, accounts bigint, first_signup timestamp_ntz, last_signup timestamp_ntz")
 
 
-def count_weekly_signups(warehouse: Warehouse, landing: LandingZone, pacing: Pacing = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def count_weekly_signups(
+    warehouse: Warehouse, landing: LandingZone, pacing: Pacing = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep the stored weekly counts current while files of the 90-day feed arrive.
 
     The stream's state has one row per week and account, so an account that is repeated every day, or a

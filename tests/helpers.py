@@ -25,7 +25,9 @@ def frame(spark: SparkSession, columns: str | Columns, rows: Sequence[Mapping |
     columns = declare(columns) if isinstance(columns, str) else columns
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
     assert all(record.keys() <= columns.keys() for record in records)
-    parsed = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
+    parsed = F.from_json(
+        F.lit(json.dumps(records, default=str)), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"}
+    )
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
@@ -81,6 +83,8 @@ def run_sql(statement: str, archive: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, exactly, in any row order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     ours, theirs = (Counter(zip(*table.to_pydict().values())) for table in (actual, expected))
     assert not (ours - theirs or theirs - ours), f"extra {list(ours - theirs)[:3]}, missing {list(theirs - ours)[:3]}"

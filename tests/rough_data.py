@@ -45,7 +45,9 @@ _ODD_VALUES = {
         "user_count": "0, -1",
         "trip_count_total": "0, -2, 14",
     },
-    "account_export": {"login_id": "' Shared ', 'SHARED', chr(12288), 'a,\"b\"' || chr(10) || 'c'", "company_code": "''"},
+    "account_export": {
+        "login_id": "' Shared ', 'SHARED', chr(12288), 'a,\"b\"' || chr(10) || 'c'", "company_code": "''"
+    },
     "account_rulings": {"verdict": "'same', 'keep', 'Same', ''"},
     "payment_ledger": {
         "amount": _ODD_NUMBERS,

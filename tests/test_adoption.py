@@ -33,7 +33,9 @@ def test_a_success_after_a_failure_is_not_blocked_but_keeps_the_error(spark):
         {"company_seq": 2, "is_success": False, **at},
     )
     everyone = frame(spark, "company_seq bigint", [(1,), (2,), (3,)])
-    summary = companies.login_summary(everyone, attempts, rows_of(spark, schemas.LOGIN_APP), rows_of(spark, schemas.USER), SETTINGS)
+    summary = companies.login_summary(
+        everyone, attempts, rows_of(spark, schemas.LOGIN_APP), rows_of(spark, schemas.USER), SETTINGS
+    )
     assert by_key(summary, "company_seq", "last_error", "is_blocked", "days_since_login") == {
         1: ("x", False, 29),
         2: (None, True, 29),
@@ -44,19 +46,25 @@ def test_a_success_after_a_failure_is_not_blocked_but_keeps_the_error(spark):
 def test_shared_uids_count_logins_per_user_and_devices_once(spark):
     holders = [(1, "shared"), (1, "shared"), (1, "own"), (2, "shared"), (3, None)]
     users = rows_of(spark, schemas.USER, *({"company_seq": company, "user_uid": uid} for company, uid in holders))
-    uses = [("shared", "phone"), ("shared", "tablet"), ("shared", None), ("own", "phone"), ("own", "watch"), (None, "x")]
+    uses = [
+        ("shared", "phone"), ("shared", "tablet"), ("shared", None), ("own", "phone"), ("own", "watch"), (None, "x")
+    ]
     logins = ({"user_uid": uid, "device_id": device, "created_at": "2024-02-01T09:00:00"} for uid, device in uses)
     everyone = frame(spark, "company_seq bigint", [(1,), (2,), (3,)])
     summary = companies.login_summary(
         everyone, rows_of(spark, schemas.LOGIN_ADMIN), rows_of(spark, schemas.LOGIN_APP, *logins), users, SETTINGS
     )
-    assert values(summary, "company_seq", "app_logins", "app_users", "app_devices") == [(1, 8, 2, 3), (2, 3, 1, 2), (3, 0, 0, 0)]
+    assert values(summary, "company_seq", "app_logins", "app_users", "app_devices") == [
+        (1, 8, 2, 3), (2, 3, 1, 2), (3, 0, 0, 0)
+    ]
 
 
 def test_each_trip_gets_its_own_companys_purpose(spark):
     meanings = [(1, "old"), (1, "commute"), (2, "delivery"), (None, "nobody's")]
     purposes = ({"company_seq": company, "purpose_code": "P", "purpose_name": name} for company, name in meanings)
-    trips = rows_of(spark, schemas.TRIP, *({"company_seq": company, "purpose_code": "P"} for company in (1, 2, 3, None)))
+    trips = rows_of(
+        spark, schemas.TRIP, *({"company_seq": company, "purpose_code": "P"} for company in (1, 2, 3, None))
+    )
     labelled = events.enrich_trips(trips, rows_of(spark, schemas.PURPOSE, *purposes))
     assert by_key(labelled, "trip_id", "purpose_name") == {1: "commute", 2: "delivery", 3: None, 4: None}
 
@@ -66,7 +74,9 @@ def test_a_single_seat_company_is_never_stalled(spark):
     seated = derive(seats, signup_date="DATE '2024-01-01'", members_active="0")
     by_admin = {"trip_date": "2024-02-20", "is_deleted": False, "is_admin_created": True}
     trips = rows_of(spark, schemas.TRIP, *({"company_seq": company, **by_admin} for company in (1, 2, 3)))
-    nothing = (rows_of(spark, table) for table in (schemas.USER, schemas.LOGIN_ADMIN, schemas.LOGIN_APP, schemas.PAYMENT))
+    nothing = (
+        rows_of(spark, table) for table in (schemas.USER, schemas.LOGIN_ADMIN, schemas.LOGIN_APP, schemas.PAYMENT)
+    )
     stages = adoption.with_stage(adoption.with_milestones(seated, trips, *nothing), TODAY)
     assert by_key(stages, "company_seq", "stage", "stage_label", "days_stuck", "is_stalled") == {
         1: (2, "admin_trip", 10, False),
@@ -102,12 +112,16 @@ def made_up_features(spark, size, label):
 
 def test_a_companys_own_fold_never_affects_its_risk(spark):
     def risks_in_fold_zero(label):
-        return values(risk.score_out_of_fold(made_up_features(spark, 300, label)).where("fold = 0"), "company_seq", "risk")
+        return values(
+            risk.score_out_of_fold(made_up_features(spark, 300, label)).where("fold = 0"), "company_seq", "risk"
+        )
 
     assert risks_in_fold_zero("early_milestones < 2") == risks_in_fold_zero("(early_milestones < 2) != (fold = 0)")
 
 
-@pytest.mark.parametrize(("size", "label"), [(0, "true"), (1, "true"), (40, "false"), (3_000_000, "early_milestones < 3")])
+@pytest.mark.parametrize(
+    ("size", "label"), [(0, "true"), (1, "true"), (40, "false"), (3_000_000, "early_milestones < 3")]
+)
 def test_risk_stays_a_probability_on_degenerate_data(spark, size, label):
     scores = risk.score_out_of_fold(made_up_features(spark, size, label))
     assert scores.where("risk BETWEEN 0 AND 1").count() == size

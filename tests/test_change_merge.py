@@ -35,7 +35,10 @@ def merge(warehouse, tables, first, last=None):
 def test_only_a_strictly_newer_version_replaces_however_folders_are_batched(warehouse, batches):
     versions = {1: (5, 4, 4), 2: (5, 5, 5), 3: (5, None, 6), 4: (None, 6, 7), 5: (5, 7, 7)}
     for folder, upload in enumerate((FIRST, SECOND, THIRD)):
-        rows = [{"payment_id": key, "amount": folder, "updated_at": version(hours[folder])} for key, hours in versions.items()]
+        rows = [
+            {"payment_id": key, "amount": folder, "updated_at": version(hours[folder])}
+            for key, hours in versions.items()
+        ]
         land(warehouse, PAYMENT, upload, rows * 2)
     for first, last in batches:
         merge(warehouse, [PAYMENT], first, last)
@@ -83,7 +86,9 @@ def test_a_rerun_heals_a_trip_left_in_two_months(spark, warehouse):
 
 def test_app_logins_are_only_ever_appended(warehouse):
     land(warehouse, LOGIN_APP, FIRST, [{"login_id": 1, "device_id": "first", "created_at": version(1)}])
-    land(warehouse, LOGIN_APP, SECOND, [{"login_id": 1, "device_id": "edit", "updated_at": version(9)}, {"login_id": 2}])
+    land(
+        warehouse, LOGIN_APP, SECOND, [{"login_id": 1, "device_id": "edit", "updated_at": version(9)}, {"login_id": 2}]
+    )
     merge(warehouse, [LOGIN_APP], FIRST)
     files = data_files(warehouse.change_table(LOGIN_APP).path)
     assert merge(warehouse, [LOGIN_APP], SECOND) == {"login_app": ("SUCCESS", 1, 0)}
@@ -94,7 +99,9 @@ def test_app_logins_are_only_ever_appended(warehouse):
 
 def test_a_day_without_folders_is_empty_for_every_declared_table(warehouse):
     entries = merge_changes(warehouse, warehouse.landing, day(FIRST), tables=list(CHANGE_TABLES.values()))
-    assert values(merge_report(warehouse, entries)) == [(name, "EMPTY", 0, 0, 0, None) for name in sorted(CHANGE_TABLES)]
+    assert values(merge_report(warehouse, entries)) == [
+        (name, "EMPTY", 0, 0, 0, None) for name in sorted(CHANGE_TABLES)
+    ]
     assert warehouse.run_log.read().count() == len(CHANGE_TABLES)
 
 

@@ -36,7 +36,9 @@ def test_daily_jobs_show_up_in_the_run_log(filled, capsys):
     for command in (["sync-overrides"], ["store-day", "2026-11-20"], ["restate", "2026-11-20"], ["recent-loads"]):
         main([*command, "--data", filled])
     printed = capsys.readouterr().out
-    assert all(job in printed for job in ("load_snapshots", "merge_changes", "store_company_day", "restate_trip_totals"))
+    assert all(
+        job in printed for job in ("load_snapshots", "merge_changes", "store_company_day", "restate_trip_totals")
+    )
     assert "FAIL" not in printed
 
 

@@ -40,8 +40,12 @@ def test_the_three_meanings_of_a_new_payment(spark):
 
 
 def test_payment_is_estimated_from_age_while_the_trial_flag_is_lost(spark):
-    damaged = SETTINGS.using(skipped_days=(day("2024-01-16"),), trial_flag_outages=((day("2024-01-14"), day("2024-01-15")),))
-    rows = history("A", dict.fromkeys([13, 14, 15, 16], "PREMIUM"), signup_date="2024-01-01 23:00:00", is_trial_active=True)
+    damaged = SETTINGS.using(
+        skipped_days=(day("2024-01-16"),), trial_flag_outages=((day("2024-01-14"), day("2024-01-15")),)
+    )
+    rows = history(
+        "A", dict.fromkeys([13, 14, 15, 16], "PREMIUM"), signup_date="2024-01-01 23:00:00", is_trial_active=True
+    )
     repaired = conversion.repair_plan_history(loaded(spark, rows), no_tests(spark), damaged)
     assert by_key(repaired, "snapshot_date", "in_trial", "is_paid") == {
         "2024-01-13": (True, False),
@@ -96,7 +100,9 @@ def test_unfinished_horizons_are_null_and_empty_weeks_zero(spark):
 
 
 def test_search_rates_are_ratios_of_sums_and_missing_months_do_not_shift(spark):
-    rows = [("2022-03-05", 9, 9), ("2023-02-01", 2, 50), ("2024-02-01", 1, 10), ("2024-02-29", 0, 90), ("2024-03-01", 1, 0)]
+    rows = [
+        ("2022-03-05", 9, 9), ("2023-02-01", 2, 50), ("2024-02-01", 1, 10), ("2024-02-29", 0, 90), ("2024-03-01", 1, 0)
+    ]
     impressions = frame(spark, "data_date date, clicks bigint, impressions bigint", [*rows, (None, 1, 1)])
     months = search.year_over_year(impressions.selectExpr("*", "0 AS sum_position"))
     assert by_key(months, "year_month", "ctr", "clicks_yoy") == {

@@ -32,7 +32,9 @@ def read_report(folder):
 
 def test_the_last_export_line_of_a_code_wins(spark, tmp_path):
     header = ["가입일", "회사명", "코드", "메모", "아이디", "가입유형"]
-    lines = [["", AWKWARD_NAME, "A", "x", "first", "AOS"], ["", "", "A", "", " Second ", "PC(데모)"], ["", "", "", "", "x", ""]]
+    lines = [
+        ["", AWKWARD_NAME, "A", "x", "first", "AOS"], ["", "", "A", "", " Second ", "PC(데모)"], ["", "", "", "", "x", ""]
+    ]
     export = csv_files.read_account_export(spark, write_csv(tmp_path / "export.csv", [header, *lines]))
     assert values(export.where("line_no = 1"), "company_name") == [AWKWARD_NAME]
     assert values(account_logins(export)) == [("A", "second", "pc", 2)]
@@ -88,7 +90,9 @@ def test_the_weekly_report_records_its_inputs_and_lists_its_cases(spark, sample_
     this_week = dict(values(figures, "item", "this_week"))
     written = read_report(tmp_path / "figures")
     assert {line["item"]: int(line["this_week"]) for line in written} == this_week
-    assert {(line["snapshot_date"], Path(line["export"]).name) for line in written} == {("2026-11-18", "account_export.parquet")}
+    assert {(line["snapshot_date"], Path(line["export"]).name) for line in written} == {
+        ("2026-11-18", "account_export.parquet")
+    }
     repeats = {line["company_code"] for line in read_report(tmp_path / "repeat_signups")}
     assert len(repeats) == this_week["returning"] + this_week["duplicate"] > 0
     assert len(read_report(tmp_path / "open_pairs")) == identity.match_review_queue(spark, sample_archive).count()

@@ -86,7 +86,9 @@ def test_source_flags_become_booleans(spark):
 
 def test_a_full_extract_resumes_by_year(spark, warehouse):
     dates = ["2022-12-31", "2023-01-01", "2023-12-31", None]
-    trips = frame(spark, TRIP.columns, [{"trip_id": n, "trip_date": at, "distance": 2**32} for n, at in enumerate(dates)])
+    trips = frame(
+        spark, TRIP.columns, [{"trip_id": n, "trip_date": at, "distance": 2**32} for n, at in enumerate(dates)]
+    )
     source = SimpleNamespace(operational_table=lambda table: trips if table is TRIP else trips.limit(0))
     tables, landing = ["trip", "trip_deleted"], warehouse.landing
 
@@ -96,5 +98,7 @@ def test_a_full_extract_resumes_by_year(spark, warehouse):
 
     for _ in range(2):
         extract_full(source, landing, tables, DT)
-    assert values(trip_manifest(landing, DT), "trip_year", "distance_total") == [(None, 2**32), (2022, 2**32), (2023, 2**33)]
+    assert values(trip_manifest(landing, DT), "trip_year", "distance_total") == [
+        (None, 2**32), (2022, 2**32), (2023, 2**33)
+    ]
     assert finished < data_files(landing.folder(TRIP, DT))

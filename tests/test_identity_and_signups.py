@@ -28,8 +28,9 @@ def resolve(spark, rows, logins=None, pairs=()):
 
 
 def test_company_keys_trust_the_number_before_the_name(spark):
-    rows = [account("A", number="000-11-22222", name="Acme"), account("B", name="none"), account("C", number="-", name="Acme")]
-    keyed = identity.with_identity(loaded(spark, [*rows, account("D")]), SETTINGS)
+    rows = [account("A", number="000-11-22222", name="Acme"), account("B", name="none")]
+    rows += [account("C", number="-", name="Acme"), account("D")]
+    keyed = identity.with_identity(loaded(spark, rows), SETTINGS)
     assert by_key(keyed, "company_code", "company_key", "key_source") == {
         "A": ("C:0001122222", "corp_no"),
         "B": (None, "none"),
@@ -81,7 +82,9 @@ def test_current_policy_draws_the_line_at_thirty_idle_days(spark):
         "4": {"last_trip_date_start": "2024-03-01 12:00:00"},
     }
     rows = [account(f"old{n}", "2023-03-01 09:00:00", n) for n in day_before]
-    rows += [*(account(f"new{n}", number=n) for n in day_before), account("twin1", number="5"), account("twin2", number="5")]
+    rows += [
+        *(account(f"new{n}", number=n) for n in day_before), account("twin1", number="5"), account("twin2", number="5")
+    ]
     history = [snapshot(f"old{n}", "2024-02-29", **state) for n, state in day_before.items()]
     history.append(snapshot("old2", "2024-02-28", pricing_plan="PLUS"))
     classified = signups.classify(resolve(spark, rows), loaded(spark, history), *MARCH, SETTINGS)

@@ -95,7 +95,9 @@ def test_an_old_account_displaces_a_new_one_and_keep_restores_no_test(spark):
         namesake("free", company_name="Cog", license_type=100, **january),
     ]
     month_ends = monthly.month_end_accounts(loaded(spark, rows))
-    base = monthly.account_base(accounts.with_status(month_ends, overrides(spark, ("test", "keep")), DEFAULTS), DEFAULTS)
+    base = monthly.account_base(
+        accounts.with_status(month_ends, overrides(spark, ("test", "keep")), DEFAULTS), DEFAULTS
+    )
     assert values(monthly.excluded_signups(base), "list_position", "company_code", "exclude_reason") == [
         (1, "new", "duplicate"),
         (2, "test", "test"),

@@ -38,8 +38,8 @@ def test_current_rows_equal_applying_deliveries_one_by_one(spark, keep):
 
 def skewed_members():
     dice = random.Random(2)
-    groups = ["hot"] * 5 + [None] * 3 + ["a", "b", "c"]
-    return [(member, dice.choice(groups), dice.choice([0, 0, 0, 1]), dice.choice([None, *range(9)])) for member in range(300)]
+    teams, scores, amounts = ["hot"] * 5 + [None] * 3 + ["a", "b", "c"], [0, 0, 0, 1], [None, *range(9)]
+    return [(member, dice.choice(teams), dice.choice(scores), dice.choice(amounts)) for member in range(300)]
 
 
 def scan(spark):
@@ -104,14 +104,18 @@ def test_no_edges_give_no_components(spark):
 
 def test_expanding_to_members_gives_each_pair_once(spark):
     size = 3 * joins.MEMBERS_PER_BLOCK
-    members = spark.range(size + 1).selectExpr(f"id div {size} AS team", "id AS member", f"if(id < {size}, {size}, 1) AS size")
+    members = spark.range(size + 1).selectExpr(
+        f"id div {size} AS team", "id AS member", f"if(id < {size}, {size}, 1) AS size"
+    )
     asking = frame(spark, "asker string, team bigint, size int", [("x", 0, size), ("y", 1, 1), ("z", None, 1)])
     pairs = joins.expand_to_members(asking, members, ["team"], "member", "size")
     assert values(pairs, "asker", "member") == [*(("x", member) for member in range(size)), ("y", size)]
 
 
 def test_missing_days_get_zeros(spark):
-    counts = frame(spark, "feed string, day date, n int", [("a", "2024-01-31", 5), ("a", "2024-02-02", 7), ("b", "2024-03-01", 1)])
+    counts = frame(
+        spark, "feed string, day date, n int", [("a", "2024-01-31", 5), ("a", "2024-02-02", 7), ("b", "2024-03-01", 1)]
+    )
     assert values(fill_missing_days(counts, ["feed"], "day")) == [
         ("a", "2024-01-31", 5),
         ("a", "2024-02-01", 0),
@@ -121,7 +125,9 @@ def test_missing_days_get_zeros(spark):
 
 
 def test_weekly_sums_keep_empty_weeks_and_drop_other_days(spark):
-    visits = frame(spark, "day date, visits int", [("2024-01-03", 9), ("2024-01-10", 1), ("2024-01-24", None), (None, 9)])
+    visits = frame(
+        spark, "day date, visits int", [("2024-01-03", 9), ("2024-01-10", 1), ("2024-01-24", None), (None, 9)]
+    )
     sales = frame(spark, "day date, sales int", [("2024-01-24", 2), ("2024-01-25", 9)])
     weeks = sum_by_week(day("2024-01-04"), day("2024-01-18"), visits, sales)
     assert values(weeks) == [("2024-01-04", 1, 0), ("2024-01-11", 0, 0), ("2024-01-18", 0, 2)]

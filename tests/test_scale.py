@@ -8,11 +8,15 @@ from io import StringIO
 from types import SimpleNamespace
 
 import pytest
+from pyarrow.parquet import ParquetFile
 
-from tenantry import scratch
+from tenantry import DEFAULTS, scratch
+from tenantry.jobs.snapshot_load import load_snapshots
 from tenantry.operators.joins import lookup
+from tenantry.plans import signups
 from tenantry.queries import catalog, plain_sql
-from tests.helpers import assert_same_table, run_sql
+from tenantry.sources.schemas import FULL
+from tests.helpers import assert_same_table, data_files, day, land, loaded, run_sql, snapshot, values
 
 REPORTS = catalog()
 
@@ -39,7 +43,7 @@ def test_reports_are_the_same_when_hot_groups_are_sliced(spark, rough_archive, l
     [
         ("gps_coverage_by_year", "trip_id trip_date gps_distance distance updated_at dt feed"),
         ("signup_attribution", "company_code snapshot_date sequence_id signup_device dt feed"),
-        ("normalize_company_names", "company_name feed"),
+        ("normalize_company_names", "company_name"),
     ],
 )
 def test_scans_read_only_the_columns_they_need(spark, sample_archive, name, columns):
@@ -48,7 +52,9 @@ def test_scans_read_only_the_columns_they_need(spark, sample_archive, name, colu
 
 def test_date_and_account_filters_reach_the_scan(spark, sample_archive):
     assert "EqualTo(snapshot_date,2026-10-15)" in plan_of(REPORTS["signup_trend_report"](spark, sample_archive))
-    assert "GreaterThanOrEqual(snapshot_date,2026-11-11)" in plan_of(REPORTS["weekly_new_payments"](spark, sample_archive))
+    assert "GreaterThanOrEqual(snapshot_date,2026-11-11)" in plan_of(
+        REPORTS["weekly_new_payments"](spark, sample_archive)
+    )
     one_account = REPORTS["account_daily_view"](spark, sample_archive).where("company_code = 'A'")
     assert "EqualTo(company_code,A)" in plan_of(one_account)
 
@@ -66,9 +72,31 @@ def test_no_plan_falls_back_on_a_cross_join_or_on_python(spark, sample_archive,
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(REPORTS[name](spark, sample_archive)))
 
 
-def test_classifying_signups_never_pairs_a_companys_accounts(spark, sample_archive):
-    joins = re.findall(r"Left keys \[\d+\]: \[(\w+)", plan_of(REPORTS["classify_signups"](spark, sample_archive)))
-    assert joins == ["company_code"]
+def test_a_company_with_too_many_accounts_to_pair_is_classified(spark):
+    size, start = 200_000, "TIMESTAMP_NTZ '2026-10-01 00:00:00'"
+    companies = spark.range(size).selectExpr(
+        "'one' AS company_id",
+        "cast(id AS string) AS company_code",
+        f"timestampadd(SECOND, id, {start}) AS signup_date",
+        f"{start} AS first_signup",
+        f"{size} AS account_count",
+        "1 AS vehicle_count",
+    )
+    paying = loaded(spark, [snapshot("0", "2026-10-02", pricing_plan="PLUS")])
+    classified = signups.classify(companies, paying, day("2026-10-01"), day("2026-10-31"), DEFAULTS)
+    pairs, on_third_day = size * (size - 1) // 2, size - 2 * 86_400
+    assert values(classified, "sum(prior_accounts)", "count_if(any_prior_paid)") == [(pairs, on_third_day)]
+
+
+def test_stored_tables_prune_partitions_and_keep_files_sorted(warehouse):
+    for upload in ("2026-10-14", "2026-10-15"):
+        rows = [snapshot(code, upload) for code in "CADB"]
+        load_snapshots(warehouse, warehouse.landing, FULL, land(warehouse, FULL, upload, rows))
+    plan = plan_of(REPORTS["signup_trend_report"](warehouse.spark, warehouse.root))
+    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ = 2026-10-15", plan)
+    table = warehouse.snapshot_table(FULL).path
+    stored = [ParquetFile(f"{table}/{file}").read()["company_code"].to_pylist() for file in data_files(table)]
+    assert stored == [list("ABCD")] * 2
 
 
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark):

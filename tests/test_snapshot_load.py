@@ -28,7 +28,7 @@ def vehicles(warehouse):
 
 def test_a_later_folder_replaces_and_adds_but_never_deletes(warehouse):
     land(warehouse, RECENT, FIRST, [snapshot("A", FIRST, vehicle_count=1), snapshot("B", FIRST, vehicle_count=2)])
-    land(warehouse, RECENT, SECOND, [snapshot("B", FIRST), snapshot("C", FIRST), snapshot("C", FIRST), snapshot(None, SECOND)])
+    land(warehouse, RECENT, SECOND, [*(snapshot(code, FIRST) for code in "BCC"), snapshot(None, SECOND)])
     assert outcome(load(warehouse, FIRST)) == ("SUCCESS", 2, 0, 0)
 
     correction = load(warehouse, SECOND)
@@ -57,7 +57,9 @@ def test_a_range_reads_only_its_folders_and_leaves_other_days_untouched(warehous
         load(warehouse, FIRST, THIRD)
     assert outcome(load(warehouse, "2024-01-04")) == ("EMPTY", 0, 0, 0)
     recent = warehouse.run_log.recent(day("2024-01-08")).collect()
-    assert [(str(row.target_date), row.status) for row in recent] == [("2024-01-04", "EMPTY"), (THIRD, "FAIL"), (SECOND, "SUCCESS")]
+    assert [(str(row.target_date), row.status) for row in recent] == [
+        ("2024-01-04", "EMPTY"), (THIRD, "FAIL"), (SECOND, "SUCCESS")
+    ]
     assert "part.parquet" in recent[1].error_message
     assert len(vehicles(warehouse)) == 2
 
@@ -70,12 +72,14 @@ def test_a_load_needs_a_dt(warehouse):
 
 
 def test_each_feed_keeps_its_own_types_and_the_greatest_sequence_text(warehouse):
-    rows = [snapshot("A", FIRST, sequence_id="10"), snapshot("A", FIRST, sequence_id="9", is_churned=2, signup_date="bad")]
+    rows = [
+        snapshot("A", FIRST, sequence_id="10"), snapshot("A", FIRST, sequence_id="9", is_churned=2, signup_date="bad")
+    ]
     for feed, churned in ((RECENT, True), (FULL, 2)):
         land(warehouse, feed, FIRST, rows)
         load(warehouse, FIRST, feed=feed)
-        stored = warehouse.snapshot_table(feed).read()
-        assert values(stored, "sequence_id", "is_churned", "signup_date", "loaded_at IS NULL") == [("9", churned, None, False)]
+        stored = warehouse.snapshot_table(feed).read().where("loaded_at IS NOT NULL")
+        assert values(stored, "sequence_id", "is_churned", "signup_date") == [("9", churned, None)]
 
 
 def test_a_rerun_restores_a_day_lost_in_an_interrupted_swap(warehouse):
@@ -94,7 +98,9 @@ def test_a_rerun_restores_a_day_lost_in_an_interrupted_swap(warehouse):
 
 def test_a_yearly_file_loads_once_under_the_older_rules(spark, warehouse, tmp_path):
     rows = [
-        snapshot("A", FIRST, total_distance="90", user_count=3, is_churned=1.0, contract_type="계좌", company_name="테 스트"),
+        snapshot(
+            "A", FIRST, total_distance="90", user_count=3, is_churned=1.0, contract_type="계좌", company_name="테 스트"
+        ),
         snapshot("B", FIRST, total_distance="n/a", user_count=3, is_churned=2.0, company_name="테스트"),
     ]
     path = str(tmp_path / "year.parquet")

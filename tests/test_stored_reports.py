@@ -36,7 +36,9 @@ def test_the_override_table_mirrors_the_list(warehouse):
 
 
 def test_a_company_day_is_replaced_even_by_nothing_and_others_stay(spark, warehouse, tmp_path):
-    merge_changes(warehouse, warehouse.landing, land(warehouse, COMPANY, "2024-05-01", [{"company_seq": 1}]), tables=[COMPANY])
+    merge_changes(
+        warehouse, warehouse.landing, land(warehouse, COMPANY, "2024-05-01", [{"company_seq": 1}]), tables=[COMPANY]
+    )
     for stored_day in (FIRST, SECOND):
         company_daily.store_company_day(warehouse, CompanyLayers(warehouse), stored_day)
     table = company_daily.company_daily_table(warehouse)
@@ -55,12 +57,14 @@ def test_a_company_day_is_replaced_even_by_nothing_and_others_stay(spark, wareho
 
 def test_restating_takes_in_late_trips_on_exactly_the_given_days(spark, warehouse):
     def trips(*dates):
-        return frame(spark, TRIP.columns, [{"company_seq": 1, "trip_date": at, "distance": 5, "is_deleted": False} for at in dates])
+        trip = {"company_seq": 1, "distance": 5, "is_deleted": False}
+        return frame(spark, TRIP.columns, [{**trip, "trip_date": at} for at in dates])
 
     companies = frame(spark, "company_seq bigint", [(1,), (2,)])
     company_daily.store_trip_totals(warehouse, companies, trips("2024-05-02"), [FIRST, SECOND])
     known_now = trips("2024-05-02", "2020-01-01", "2024-05-03")
-    assert values(company_daily.restate_trip_totals(warehouse, companies, known_now, [SECOND])) == [(str(SECOND), 1, 1, 2, 5, 10)]
+    changed = company_daily.restate_trip_totals(warehouse, companies, known_now, [SECOND])
+    assert values(changed) == [(str(SECOND), 1, 1, 2, 5, 10)]
     assert company_daily.restate_trip_totals(warehouse, companies, known_now, [SECOND]).isEmpty()
     stored = company_daily.trip_totals_table(warehouse).read()
     assert by_key(stored.where("company_seq = 1"), "snapshot_date", "trips") == {str(FIRST): 0, str(SECOND): 2}

@@ -43,7 +43,8 @@ def test_a_batch_that_stopped_after_its_write_is_replayed_harmlessly(warehouse,
     for table in (PAYMENT, PAY_SCHEDULE):
         land(warehouse, table, FIRST, [{"payment_id": 1, "amount": 10, "updated_at": "2023-12-31T09:00:00"}])
     catch_up()
-    land(warehouse, PAYMENT, SECOND, [{"payment_id": key, "amount": 7, "updated_at": "2024-01-01T09:00:00"} for key in (1, 2)])
+    edit = {"amount": 7, "updated_at": "2024-01-01T09:00:00"}
+    land(warehouse, PAYMENT, SECOND, [{"payment_id": key, **edit} for key in (1, 2)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
         patch.setattr(RunLog, "append", stop)
         catch_up()
