@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.scratch import materialize, materialize_counted
+from tenantry.scratch import materialize, materialize_and_measure
 
 EDGES_PER_TASK = 1_000_000
 MAX_PASSES = 60
@@ -31,7 +31,7 @@ def connected_components(
     """
     merges = []
     for attempt in range(max_passes):
-        edges, remaining = materialize_counted(edges)
+        edges, remaining = materialize_and_measure(edges, "count(*)")
         pieces = _contract_within_tasks(edges.repartition(remaining // edges_per_task + 1, "a", "b"))
         if remaining < edges_per_task:
             return _unwind(merges, pieces)

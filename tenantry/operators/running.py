@@ -1,8 +1,8 @@
 """Exact ranks, running aggregates and group totals over groups of any size.
 
 A window sorts each group in one task, which fails when a placeholder name or one large company holds a
-third of the rows. Such input is cut into ordered slices. Each slice is scanned on its own and then
-corrected by what the slices before it hold.
+third of the rows. Such hot groups are cut into ordered slices. Each slice is scanned on its own and then
+corrected by what the slices before it hold. All other groups go through an ordinary window.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantry.functions.columns import Expr, as_column, named
-from tenantry.operators.sizing import is_small
-from tenantry.scratch import materialize
+from tenantry.functions.columns import Expr, as_column, flag, named
+from tenantry.operators.sizing import is_small, shuffle_partitions
+from tenantry.scratch import materialize, materialize_and_measure
 
 # The most rows of one group that a single task is asked to sort.
 TASK_ROWS = 2_000_000
@@ -37,7 +37,7 @@ class Measure:
 
 def count(condition: Expr = "true") -> Measure:
     """The number of rows that meet the condition. As a running measure, ``count()`` is the row number."""
-    return Measure(F.when(as_column(condition), 1).otherwise(0), F.sum, lambda own, other: own + F.zeroifnull(other))
+    return Measure(flag(condition), F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
 
 def smallest(value: Expr) -> Measure:
@@ -62,12 +62,18 @@ def scan_groups(
     Null is a key like any other. End ``order`` with a column that tells rows apart, so that a run of
     ties can be sliced too. Unless the input is small, this counts the groups before it returns.
     """
-    totals = totals or {}
-    if not is_small(rows):
-        sizes = rows.groupBy(*keys).count().agg(*named(largest="max(count)", total="sum(count)")).first()
-        if (sizes.largest or 0) > TASK_ROWS:
-            return _scan_in_slices(rows, keys, order, running, totals, ceil(sizes.total / TASK_ROWS))
-    return _scan(rows, keys, order, running, totals)
+    scan = _Scan(order, running, totals or {})
+    if is_small(rows):
+        return scan.within(rows, keys)
+
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("_hash").count()
+    hot_groups, hot_rows = materialize_and_measure(sizes.where(f"count > {TASK_ROWS}"), "sum(count)")
+    if not hot_rows:
+        return scan.within(rows, keys)
+    hot, others = (hashed.join(hot_groups, "_hash", how).drop("_hash") for how in ("left_semi", "left_anti"))
+    slices = max(shuffle_partitions(rows), ceil(hot_rows / TASK_ROWS))
+    return scan.within(others, keys).unionByName(scan.in_slices(hot, keys, slices))
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], member: str, **totals: Measure) -> DataFrame:
@@ -75,56 +81,49 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], member: str, **total
     return scan_groups(rows, keys, [member], running={}, totals=totals)
 
 
-def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    running: Mapping[str, Measure],
-    totals: Mapping[str, Measure],
-) -> DataFrame:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {name: measure.column().over(so_far) for name, measure in running.items()}
-        | {name: measure.column().over(whole) for name, measure in totals.items()}
-    )
+@dataclass(frozen=True)
+class _Scan:
+    order: Sequence[str | Column]
+    running: Mapping[str, Measure]
+    totals: Mapping[str, Measure]
+
+    def within(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The measures by one window, for groups that each fit a task."""
+        group = Window.partitionBy(*keys).orderBy(*self.order)
+        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.withColumns(
+            {name: measure.column().over(so_far) for name, measure in self.running.items()}
+            | {name: measure.column().over(whole) for name, measure in self.totals.items()}
+        )
 
+    def in_slices(self, rows: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
+        """The same measures, with the rows cut into ranges of about equal size."""
+        # Range bounds are estimated, so the slices are written down for both readers to agree on them.
+        ranges = rows.repartitionByRange(slices, *keys, *self.order).withColumn("_slice", F.spark_partition_id())
+        sliced = materialize(ranges).withColumn("_group", F.struct(*keys))
+        carry = F.col("_carry")
+        running = {name: measure.combine(F.col(name), carry[name]) for name, measure in self.running.items()}
+        totals = {name: F.coalesce(carry[name], name) for name in self.totals}
+        return (
+            self.within(sliced.repartitionById(slices, "_slice"), ["_slice", *keys])
+            .join(F.broadcast(self._carries(sliced)), ["_group", "_slice"], "left")
+            .withColumns(running | totals)
+            .drop("_group", "_slice", "_carry")
+        )
 
-def _scan_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    running: Mapping[str, Measure],
-    totals: Mapping[str, Measure],
-    slices: int,
-) -> DataFrame:
-    # Range bounds come from a sample, so the slices are written down for both readers to agree on them.
-    sliced = materialize(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys))
-
-    parts = sliced.groupBy("_group", "_slice").agg(
-        *(measure.column().alias(name) for name, measure in {**running, **totals}.items())
-    )
-    group = Window.partitionBy("_group")
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.struct(
-        *(measure.aggregate(F.col(name)).over(earlier).alias(name) for name, measure in running.items()),
-        *(measure.aggregate(F.col(name)).over(group).alias(name) for name, measure in totals.items()),
-    )
-    # Only the first and last group of a slice can reach into another, so this has two rows per slice at most.
-    carries = (
-        parts.select("_group", "_slice", *named(_carry=carry, _spans=F.count("*").over(group)))
-        .where("_spans > 1")
-        .drop("_spans")
-    )
-
-    return (
-        _scan(sliced.repartition(slices, "_slice"), ["_slice", *keys], order, running, totals)
-        .join(F.broadcast(carries), ["_group", "_slice"], "left")
-        .withColumns(
-            {name: measure.combine(F.col(name), F.col(f"_carry.{name}")) for name, measure in running.items()}
-            | {name: F.coalesce(f"_carry.{name}", name) for name in totals}
+    def _carries(self, sliced: DataFrame) -> DataFrame:
+        """What a group's other slices hold.
+
+        Only the first and last group of a slice can reach into another, so there are at most two rows per slice.
+        """
+        measures = {**self.running, **self.totals}
+        parts = sliced.groupBy("_group", "_slice").agg(*(measures[name].column().alias(name) for name in measures))
+        group = Window.partitionBy("_group")
+        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(
+            *(measure.aggregate(F.col(name)).over(earlier).alias(name) for name, measure in self.running.items()),
+            *(measure.aggregate(F.col(name)).over(group).alias(name) for name, measure in self.totals.items()),
         )
-        .drop("_group", "_slice", "_carry")
-    )
+        spanning = parts.select("_group", "_slice", *named(_carry=carry, _spans=F.count("*").over(group)))
+        return spanning.where("_spans > 1").drop("_spans")

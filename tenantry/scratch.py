@@ -26,11 +26,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of rows, counted while they are written."""
+def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int | None]:
+    """``materialize``, and a count or sum in SQL that is taken while the rows are written."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count("*").alias("rows")))
-    return stored, observation.get["rows"]
+    stored = materialize(rows.observe(observation, F.expr(aggregate).alias("value")))
+    return stored, observation.get["value"]
 
 
 def _shared_folder(spark: SparkSession) -> str:
