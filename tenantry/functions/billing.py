@@ -31,7 +31,9 @@ def plan_detail() -> Column:
 
     The trial flag stays set on abandoned free accounts, so the free plan is tested first.
     """
-    plan = F.upper(trim("pricing_plan"))
+    # Nearly all rows are spelled cleanly, and trimming Unicode white space is not cheap.
+    clean = F.expr("if(pricing_plan IN ('FREE', 'PLUS', 'PREMIUM'), pricing_plan, NULL)")
+    plan = F.coalesce(clean, F.upper(trim("pricing_plan")))
     is_free = F.isnull("pricing_plan") | (plan == "FREE")
     return first_match([(is_free, "free"), ("is_trial_active", "trial"), (plan == "PLUS", "plus")], "premium")
 

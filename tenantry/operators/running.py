@@ -60,9 +60,13 @@ def scan_groups(
     """Add measures over each row's group: ``running`` up to and including the row, ``totals`` over all of it.
 
     Null is a key like any other. End ``order`` with a column that tells rows apart, so that a run of
-    ties can be sliced too. Unless the input is small, this counts the groups before it returns.
+    ties can be sliced too. Unless the input is small, it is stored and its groups are counted before this
+    returns, so select the columns that are needed first.
     """
     scan = _Scan(order, running, totals or {})
+    if not is_small(rows):
+        rows = materialize(rows)
+    # Stored rows have their true size, which is often far below that of their sources.
     if is_small(rows):
         return scan.within(rows, keys)
 

@@ -41,11 +41,9 @@ def with_identity(snapshots: DataFrame, settings: Settings) -> DataFrame:
 
     The registration number is trusted first and the name second; a placeholder name gives no key.
     """
-    rows = derive(
-        names.with_folded_name(with_plan(snapshots)),
-        number_norm=digits("corporate_number"),
-        name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS),
-    ).withColumn("is_generic", names.is_generic("folded_name", "name_norm"))
+    rows = names.with_folded_name(derive(with_plan(snapshots), number_norm=digits("corporate_number")))
+    rows = derive(rows, name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS))
+    rows = derive(rows, is_generic=names.is_generic("folded_name", "name_norm"))
     listed = F.col("number_norm").isin(*settings.test_numbers) | F.col("company_code").isin(*settings.test_codes)
     return derive(
         rows,
