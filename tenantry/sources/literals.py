@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantry.sources.schemas import Columns
+from tenantry.sources.schemas import Columns, ddl
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -17,11 +18,9 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: Columns) -> DataFrame:
-    """A frame of a handful of rows given as dictionaries; a missing field is null."""
-    if not rows:
-        return no_rows(spark, columns)
-    structs = [
-        F.struct(*(F.lit(row.get(name)).cast(data_type).alias(name) for name, data_type in columns.items()))
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+    """A frame of a handful of rows given as dictionaries; a missing field is null, and dates may be text."""
+    if unknown := {name for row in rows for name in row} - columns.keys():
+        raise ValueError(f"Unknown columns {sorted(unknown)}")
+    as_json = F.lit(json.dumps(list(rows), default=str))
+    parsed = F.from_json(as_json, f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

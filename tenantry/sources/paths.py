@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,10 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    prefix = f"{column}="
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    # The listing comes over as one "{path,path}" string; walking a Java array from Python is slow.
+    apache = spark._jvm.org.apache
+    children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return sorted(re.findall(rf"/{column}=([^/,}}]+)[,}}]", apache.commons.lang3.ArrayUtils.toString(children)))
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -11,9 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tenantry.sources.schemas import FULL, SIDE_TABLES, Columns, Feed, SnapshotFeed, ddl, declare
+from tenantry.sources.literals import literal_rows
+from tenantry.sources.schemas import FULL, SIDE_TABLES, Columns, Feed, SnapshotFeed, declare
 from tenantry.sources.snapshots import conform
 from tenantry.sources.warehouse import Warehouse
 
@@ -24,11 +23,7 @@ def frame(spark: SparkSession, columns: str | Columns, rows: Sequence[Mapping |
     """A frame from tuples, or from dictionaries whose missing fields are null. Dates and times may be text."""
     columns = declare(columns) if isinstance(columns, str) else columns
     records = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
-    assert all(record.keys() <= columns.keys() for record in records)
-    parsed = F.from_json(
-        F.lit(json.dumps(records, default=str)), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"}
-    )
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return literal_rows(spark, records, columns)
 
 
 def side_table(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> DataFrame:
