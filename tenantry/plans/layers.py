@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -16,7 +17,7 @@ from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
 from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, signups
 from tenantry.plans.duplicates import USAGE_MEASURES
-from tenantry.scratch import materialize
+from tenantry.scratch import materialize, materialize_and_measure
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources import csv_files, schemas
 from tenantry.sources.schemas import FULL, RECENT, ChangeTable
@@ -24,6 +25,8 @@ from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 from tenantry.sources.warehouse import open_source
 
+logger = logging.getLogger(__name__)
+
 # The snapshot columns that judging an account reads. Large input is stored on the way, where Catalyst cannot prune.
 _JUDGED_COLUMNS = (
     "snapshot_date", "source_dt", "sequence_id", "company_code", "company_name", "signup_date", "pricing_plan",
@@ -76,7 +79,11 @@ class AccountLayers(_Layers):
             "company_code", "company_name", "name_norm", "number_norm", "is_generic", "is_test",
             "signup_date", "signup_device", "plan_detail", "vehicle_count", "trip_count_total",
         )
-        return materialize(self.identities(self.settings.report_date).where("signup_date IS NOT NULL").select(*kept))
+        signed_up = self.identities(self.settings.report_date).where("signup_date IS NOT NULL")
+        stored, size = materialize_and_measure(signed_up.select(*kept), "count(*)")
+        if not size:
+            logger.warning("The full feed has no accounts on the report date %s", self.settings.report_date)
+        return stored
 
     @cached_property
     def logins(self) -> DataFrame:

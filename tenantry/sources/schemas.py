@@ -249,10 +249,12 @@ VEHICLE = ChangeTable(
     "vehicle",
     declare(
         """vehicle_seq bigint, company_seq bigint, assigned_user_uid string, vehicle_group_seq bigint,
-        model string, vehicle_type string, total_distance bigint, use_count bigint, has_beacon boolean,
-        has_monitoring boolean, is_privacy boolean, buy_type string, buy_date date,
-        insurance_begin_date date, insurance_end_date date, enabled_state string, deleted_at timestamp_ntz,
-        created_at timestamp_ntz, updated_at timestamp_ntz"""
+        model string, vehicle_type string, auth_scope string, oil_type_seq bigint, oil_mileage double,
+        displacement bigint, total_distance bigint, use_count bigint, has_beacon boolean,
+        has_monitoring boolean, monitoring_count bigint, save_point_type string, is_privacy boolean,
+        buy_type string, buy_date date, insurance_begin_date date, insurance_end_date date,
+        depreciation_type string, depreciation_date date, support_fund_cost bigint, regular_check_expiry date,
+        enabled_state string, deleted_at timestamp_ntz, created_at timestamp_ntz, updated_at timestamp_ntz"""
     ),
 )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -93,8 +94,9 @@ def test_the_weekly_report_records_its_inputs_and_lists_its_cases(spark, sample_
     assert {(line["snapshot_date"], Path(line["export"]).name) for line in written} == {
         ("2026-11-18", "account_export.parquet")
     }
-    repeats = {line["company_code"] for line in read_report(tmp_path / "repeat_signups")}
-    assert len(repeats) == this_week["returning"] + this_week["duplicate"] > 0
+    roles = Counter(line["role"] for line in read_report(tmp_path / "repeat_signups"))
+    assert roles.pop("prior") > 0
+    assert roles == {"returning": this_week["returning"], "duplicate": this_week["duplicate"]}
     assert len(read_report(tmp_path / "open_pairs")) == identity.match_review_queue(spark, sample_archive).count()
 
 
