@@ -79,7 +79,8 @@ class Views:
     @cached_property
     def all_accounts(self) -> DataFrame:
         """The all-accounts feed with plans, company keys and test marks."""
-        return accounts.with_signup_calendar(identity.with_identity(self.source.snapshots(FULL), self.settings))
+        planned = accounts.with_signup_calendar(accounts.with_plan(self.source.snapshots(FULL)))
+        return identity.with_identity(planned, self.settings)
 
     @cached_property
     def all_accounts_judged(self) -> DataFrame:

@@ -13,7 +13,7 @@ from tenantry.functions.columns import derive, first_match, is_true, named
 from tenantry.functions.dates import on_days, parse_date, week_start
 from tenantry.functions.numbers import parse_integer
 from tenantry.functions.text import contains_any, is_blank
-from tenantry.plans.accounts import with_previous
+from tenantry.plans.accounts import with_plan, with_previous
 from tenantry.plans.identity import with_identity
 from tenantry.settings import Settings
 
@@ -97,39 +97,37 @@ def conversions_by_scope(history: DataFrame, obs_starts: Mapping[str, date]) ->
 
 def new_payments(snapshots: DataFrame, first_day: date, last_day: date, settings: Settings) -> DataFrame:
     """Paid rows of the period whose previous row, looking back to the day before the period, is unpaid or absent."""
-    days = snapshots.where(on_days("snapshot_date", first_day - timedelta(days=1), last_day))
-    return (
-        with_previous(with_identity(days, settings), "is_paid", "plan_detail")
-        .where(F.expr("is_paid AND previous_is_paid IS NOT TRUE") & (F.col("snapshot_date") >= first_day))
-        .selectExpr(
-            "snapshot_date",
-            "company_code",
-            "plan_detail",
-            "previous_date",
-            "coalesce(previous_plan_detail, 'none') AS previous_plan",
-            "license_count",
-            "vehicle_count",
-            "datediff(snapshot_date, signup_date) AS days_since_signup",
-            "is_test",
-        )
+    days = with_plan(snapshots.where(on_days("snapshot_date", first_day - timedelta(days=1), last_day)))
+    turned = with_previous(days, "is_paid", "plan_detail").where("is_paid AND previous_is_paid IS NOT TRUE")
+    return with_identity(turned.where(F.col("snapshot_date") >= first_day), settings).selectExpr(
+        "snapshot_date",
+        "company_code",
+        "plan_detail",
+        "previous_date",
+        "coalesce(previous_plan_detail, 'none') AS previous_plan",
+        "license_count",
+        "vehicle_count",
+        "datediff(snapshot_date, signup_date) AS days_since_signup",
+        "is_test",
     )
 
 
 def daily_changes(snapshots: DataFrame, settings: Settings) -> DataFrame:
-    """Between consecutive days, accounts that start paying and paying accounts whose fleet changes."""
-    days = snapshots.where(on_days("snapshot_date", settings.full_feed_start, settings.report_date))
-    fleets = derive(with_identity(days, settings), vehicles="coalesce(vehicle_count, 0)")
-    return (
-        with_previous(fleets, "is_paid", "vehicles")
-        .where("datediff(snapshot_date, previous_date) = 1 AND is_paid AND NOT is_test")
+    """Between consecutive days, real accounts that start paying and paying ones whose fleet changes."""
+    days = with_plan(snapshots.where(on_days("snapshot_date", settings.full_feed_start, settings.report_date)))
+    changed = (
+        with_previous(derive(days, vehicles="coalesce(vehicle_count, 0)"), "is_paid", "vehicles")
+        .where("datediff(snapshot_date, previous_date) = 1 AND is_paid")
         .where("NOT previous_is_paid OR vehicles != previous_vehicles")
-        .selectExpr(
-            "snapshot_date",
-            "company_code",
-            "if(previous_is_paid, 'vehicles', 'new_paid') AS change_type",
-            "vehicles",
-            "if(previous_is_paid, vehicles - previous_vehicles, 0) AS vehicle_delta",
-        )
+    )
+    # Few rows change, so names are only normalised now.
+    real = with_identity(changed, settings).where("NOT is_test")
+    return real.selectExpr(
+        "snapshot_date",
+        "company_code",
+        "if(previous_is_paid, 'vehicles', 'new_paid') AS change_type",
+        "vehicles",
+        "if(previous_is_paid, vehicles - previous_vehicles, 0) AS vehicle_delta",
     )
 
 

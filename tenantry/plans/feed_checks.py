@@ -9,6 +9,8 @@ from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import EPOCH
 from tenantry.operators.calendars import fill_missing_days
 from tenantry.plans.accounts import account_history, with_previous
+from tenantry.plans.identity import with_identity
+from tenantry.settings import Settings
 from tenantry.sources.run_log import EMPTY, SUCCESS
 
 # No vehicle has driven this far; such distances come from overflowed counters.
@@ -84,7 +86,7 @@ def load_history(uploads: DataFrame) -> DataFrame:
     return days.join(on_time, ["feed", "target_date"], "left").fillna({"status": EMPTY})
 
 
-def population_change(snapshots: DataFrame, snapshot_dates: DataFrame) -> DataFrame:
+def population_change(snapshots: DataFrame, snapshot_dates: DataFrame, settings: Settings) -> DataFrame:
     """Accounts that appear or vanish from one observed day to the next; a missing day is skipped.
 
     Each row is compared with its account's neighbouring rows, so days are never joined to each other.
@@ -110,12 +112,12 @@ def population_change(snapshots: DataFrame, snapshot_dates: DataFrame) -> DataFr
         change_type="'vanished'",
         happened="NOT seen_after <=> day_after",
     )
-    return (
-        # The calendar has one row per day, however many accounts there are.
-        rows.join(F.broadcast(calendar), "snapshot_date")
-        .select("company_code", "is_test", F.inline(F.array(F.struct(*appeared), F.struct(*vanished))))
-        .where("happened")
-        .select("snapshot_date", "company_code", "previous_date", "change_type", "is_test")
+    both_ways = F.inline(F.array(F.struct(*appeared), F.struct(*vanished)))
+    # The calendar has one row per day, however many accounts there are.
+    dated = rows.join(F.broadcast(calendar), "snapshot_date")
+    changes = dated.select("company_code", "company_name", "corporate_number", both_ways).where("happened")
+    return with_identity(changes, settings).select(
+        "snapshot_date", "company_code", "previous_date", "change_type", "is_test"
     )
 
 

@@ -14,7 +14,6 @@ from tenantry.functions.text import digits, non_empty, trim
 from tenantry.operators.components import connected_components
 from tenantry.operators.joins import expand_to_members, lookup
 from tenantry.operators.running import count, smallest, with_group_totals
-from tenantry.plans.accounts import with_plan
 from tenantry.settings import Settings
 from tenantry.sources.rulings import judged_pairs
 
@@ -37,11 +36,11 @@ def name_forms(rows: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_identity(snapshots: DataFrame, settings: Settings) -> DataFrame:
-    """Add the plan, the test mark and a ``company_key`` to rows of the all-accounts feed.
+    """Add comparable names and numbers, the test mark and a ``company_key`` to rows of the all-accounts feed.
 
     The registration number is trusted first and the name second; a placeholder name gives no key.
     """
-    rows = names.with_folded_name(derive(with_plan(snapshots), number_norm=digits("corporate_number")))
+    rows = names.with_folded_name(derive(snapshots, number_norm=digits("corporate_number")))
     rows = derive(rows, name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS))
     rows = derive(rows, is_generic=names.is_generic("folded_name", "name_norm"))
     listed = F.col("number_norm").isin(*settings.test_numbers) | F.col("company_code").isin(*settings.test_codes)

@@ -62,9 +62,9 @@ class AccountLayers(_Layers):
         return monthly.account_base(self._with_status(month_ends), self.settings)
 
     def identities(self, day: date | None = None) -> DataFrame:
-        """The all-accounts feed, or one day of it, with company keys and test marks."""
+        """The all-accounts feed, or one day of it, with plans, company keys and test marks."""
         columns = (*_JUDGED_COLUMNS, "corporate_number", "signup_device", "first_trip_date_start")
-        rows = self.source.snapshots(FULL).select(*columns)
+        rows = accounts.with_plan(self.source.snapshots(FULL).select(*columns))
         return identity.with_identity(rows.where(F.col("snapshot_date") == day) if day else rows, self.settings)
 
     def classified_by_usage(self, day: date, key_corrections: DataFrame | None = None) -> DataFrame:
@@ -85,6 +85,12 @@ class AccountLayers(_Layers):
             logger.warning("The full feed has no accounts on the report date %s", self.settings.report_date)
         return stored
 
+    @cached_property
+    def test_accounts(self) -> DataFrame:
+        """The codes of the signed-up accounts that are known as tests on the report date."""
+        known = self.identities(self.settings.report_date).where("is_test AND signup_date IS NOT NULL")
+        return known.select("company_code")
+
     @cached_property
     def logins(self) -> DataFrame:
         """Each account's login and signup type."""
@@ -125,8 +131,7 @@ class AccountLayers(_Layers):
 
     def repaired_history(self) -> DataFrame:
         """Daily trial and paid states of the 90-day feed, with its known damage repaired."""
-        tests = self.report_accounts.where("is_test")
-        return conversion.repair_plan_history(self.source.snapshots(RECENT), tests, self.settings)
+        return conversion.repair_plan_history(self.source.snapshots(RECENT), self.test_accounts, self.settings)
 
     @cached_property
     def daily_changes(self) -> DataFrame:
@@ -142,7 +147,7 @@ class AccountLayers(_Layers):
 
     def ledger_payments(self) -> DataFrame:
         """Each account's first payment according to the ledger alone."""
-        return conversion.ledger_first_payments(self.ledger, self.report_accounts.where("is_test"), self.settings)
+        return conversion.ledger_first_payments(self.ledger, self.test_accounts, self.settings)
 
     def first_payments(self, *scopes: str) -> DataFrame:
         """First payments settled between snapshots and ledger, for the given scopes.

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantry.functions.columns import derive, first_match
 from tenantry.operators.joins import stack_labelled
 from tenantry.plans import feed_checks as checks
-from tenantry.plans.layers import AccountLayers
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.schemas import DAILY_FEEDS, FULL, SNAPSHOT_FLAGS, SnapshotFeed
 from tenantry.sources.warehouse import Warehouse, open_source
@@ -32,8 +31,8 @@ def snapshot_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that appear in or vanish from the full feed; tests are marked, so they are not taken for churn."""
-    layers = AccountLayers.open(spark, data_dir, settings)
-    return checks.population_change(layers.identities(), layers.source.deliveries(FULL))
+    source = open_source(spark, data_dir)
+    return checks.population_change(source.snapshots(FULL), source.deliveries(FULL), settings)
 
 
 def rejected_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:

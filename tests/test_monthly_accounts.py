@@ -49,7 +49,8 @@ def test_beside_one_paying_account_only_active_ones_stay(spark):
     rows = [namesake("A", pricing_plan="PLUS"), namesake("B", trip_count_recent_2w=14)]
     rows += [namesake("C", trip_count_recent_2w=13), namesake("D")]
     assert excluded_by_name(spark, rows) == {"A": False, "B": False, "C": True, "D": True}
-    by_company_key = duplicates.by_key(identity.with_identity(loaded(spark, rows), DEFAULTS), DEFAULTS)
+    keyed = identity.with_identity(accounts.with_plan(loaded(spark, rows)), DEFAULTS)
+    by_company_key = duplicates.by_key(keyed, DEFAULTS)
     assert by_key(by_company_key, "company_code", "is_excluded") == {"A": False, "B": False, "C": True, "D": None}
 
 
