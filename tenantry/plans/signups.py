@@ -69,35 +69,33 @@ def classify(
     A later account of a company is a duplicate if, on the day before it, an earlier one was paying or had
     been active within the returning gap. Otherwise the company is returning.
     """
-    # A signup asks two timelines: its company's signups (no state date), and its company's previous day.
     questions = companies.where(on_days("signup_date", first_day, last_day)).select(
         "company_id",
         "company_code",
-        *named(moment="signup_date", is_fact="false", vehicles="coalesce(vehicle_count, 0)"),
-        F.explode(F.array(F.lit(None), _state_date(settings))).alias("state_date"),
+        "vehicle_count",
+        *named(state_date=_state_date(settings), moment="signup_date", is_fact="false"),
     )
-    linked = companies.where("account_count > 1")
-    openings = linked.selectExpr("company_id", "company_code", "signup_date AS moment", "true AS is_fact")
-    # Keeping only times from an account's own signup on means that any fact before a question belongs to an
+    # Keeping only times after an account's own signup means that any fact before a question belongs to an
     # earlier account. The dropped ones could never have been its last activity.
-    activity = derive(
-        _states(companies, deliveries, first_day, last_day, settings),
-        moment="explode(array(signup_date, last_trip_date_start, pc_last_login_date))",
-    ).where("moment >= signup_date")
-    facts = activity.selectExpr("company_id", "company_code", "state_date", "moment", "is_paid", "true AS is_fact")
-
+    facts = (
+        _states(companies, deliveries, first_day, last_day, settings)
+        .selectExpr("*", "posexplode(array(signup_date, last_trip_date_start, pc_last_login_date)) AS (kind, moment)")
+        .where("kind = 0 OR moment > signup_date")
+        .selectExpr("company_id", "company_code", "state_date", "moment", "is_paid", "kind = 0 AS is_signup")
+        .withColumn("is_fact", F.lit(True))
+    )
     measures = {
-        "prior_accounts": count("is_fact AND state_date IS NULL"),
-        "any_paid": greatest("is_paid"),
+        "prior_accounts": count("is_signup"),
+        "any_prior_paid": greatest("is_paid IS TRUE"),
         "last_active": greatest("if(is_fact, moment, NULL)"),
     }
-    answers = _answer(stack(questions, openings, facts), ["company_id", "state_date"], measures)
-    signups = answers.groupBy("company_code", F.col("moment").alias("signup_date"), "vehicles").agg(
-        *named(
-            prior_accounts="max(prior_accounts)",
-            any_prior_paid="max(any_paid) IS TRUE",
-            min_gap_days="min(datediff(moment, last_active))",
-        )
+    signups = _answer(stack(questions, facts), ["company_id", "state_date"], measures).selectExpr(
+        "company_code",
+        "moment AS signup_date",
+        "coalesce(vehicle_count, 0) AS vehicles",
+        "prior_accounts",
+        "any_prior_paid",
+        "datediff(moment, last_active) AS min_gap_days",
     )
     still_in_use = f"any_prior_paid OR min_gap_days < {settings.returning_gap_days}"
     rules = [("prior_accounts = 0", "new"), (still_in_use, "duplicate")]
@@ -116,20 +114,16 @@ def prior_account_detail(
     signups = _repeats(companies, first_day, last_day).select(
         "company_id", "account_count", "company_code", "signup_date", _state_date(settings).alias("state_date")
     )
-    priors = companies.where("account_count > 1").selectExpr(
-        "company_id", "account_count", "company_code AS prior_code", "signup_date AS prior_signup_date"
-    )
-    pairs = expand_to_members(signups, priors, ["company_id"], member="prior_code", size="account_count")
-    states = (
-        _states(companies, deliveries, first_day, last_day, settings)
-        .drop("company_id", "signup_date")
-        .withColumnRenamed("company_code", "prior_code")
+    priors = _states(companies, deliveries, first_day, last_day, settings).withColumnsRenamed(
+        {"company_code": "prior_code", "signup_date": "prior_signup_date"}
     )
+    # Pairing comes last, so the pairs themselves are never shuffled.
+    pairs = expand_to_members(signups, priors, ["company_id", "state_date"], member="prior_code", size="account_count")
     last_active = (
         "greatest(prior_signup_date, if(last_trip_date_start < signup_date, last_trip_date_start, NULL),"
         " if(pc_last_login_date < signup_date, pc_last_login_date, NULL))"
     )
-    return pairs.where("prior_signup_date < signup_date").join(states, ["prior_code", "state_date"], "left").select(
+    return pairs.where("prior_signup_date < signup_date").select(
         "company_code",
         "prior_code",
         "prior_signup_date",
@@ -248,21 +242,18 @@ def _repeats(companies: DataFrame, first_day: date, last_day: date) -> DataFrame
 def _states(
     companies: DataFrame, deliveries: DataFrame, first_day: date, last_day: date, settings: Settings
 ) -> DataFrame:
-    """Payment and activity of a company's accounts on each ``state_date`` that one of its signups asks for.
+    """All accounts of a company on each ``state_date`` that one of its signups asks for, and how they stood.
 
-    This is a sliver of the feed, so it is cut out before anything else is done with the rows.
+    An account without a row on that day has nulls. The rows wanted are a sliver of the feed, so they are cut
+    out before anything else is done with them.
     """
+    key = ["company_code", "snapshot_date"]
     asked = _repeats(companies, first_day, last_day).select("company_id", _state_date(settings).alias("snapshot_date"))
-    wanted = companies.select("company_id", "company_code", "signup_date").join(asked.distinct(), "company_id")
+    accounts = companies.select("company_id", "account_count", "company_code", "signup_date")
+    wanted = accounts.join(asked.distinct(), "company_id")
     first, last = (max(day - timedelta(days=1), settings.full_feed_start) for day in (first_day, last_day))
-    in_reach = deliveries.where(on_days("snapshot_date", first, last)).drop("signup_date")
-    return with_plan(daily(in_reach.join(wanted, ["company_code", "snapshot_date"]))).selectExpr(
-        "company_id",
-        "company_code",
-        "signup_date",
-        "snapshot_date AS state_date",
-        "is_paid",
-        "trip_count_total",
-        "last_trip_date_start",
-        "pc_last_login_date",
+    found = deliveries.where(on_days("snapshot_date", first, last)).join(wanted, key, "left_semi")
+    states = with_plan(daily(found)).select(
+        *key, "is_paid", "trip_count_total", "last_trip_date_start", "pc_last_login_date"
     )
+    return wanted.join(states, key, "left").withColumnRenamed("snapshot_date", "state_date")
