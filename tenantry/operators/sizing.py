@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 # A quarter of what Spark gives to a single scan task.
 SMALL_BYTES = 32 * 2**20
+SMALL_WRITE_TASKS = 8
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -23,7 +24,7 @@ def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
     Rebalancing goes by bytes, so it would leave hundreds of tiny partitions to one task, file after file.
     """
     if is_small(rows):
-        return rows.repartition(shuffle_partitions(rows), column)
+        return rows.repartition(SMALL_WRITE_TASKS, column)
     return rows.hint("rebalance", column)
 
 

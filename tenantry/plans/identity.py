@@ -105,21 +105,26 @@ def review_queue(companies: DataFrame, rulings: DataFrame, first_day: date, last
     Two different registration numbers already settle a pair, and so does any earlier answer. Signups are
     first matched to whole namesake companies, so that accounts are only listed where there is a question.
     """
-    namesakes = companies.where("name_norm != ''").selectExpr(
-        "company_code", "name_norm", "signup_date", "company_id", "number_norm IS NOT NULL AS has_number"
+    named_accounts = companies.where("name_norm != ''").selectExpr(
+        "name_norm", "company_code", "signup_date", "company_id", "number_norm IS NOT NULL AS has_number"
+    )
+    sharing = with_group_totals(named_accounts, ["name_norm"], "company_code", namesakes=count()).where("namesakes > 1")
+    priors = sharing.toDF(
+        "name_norm", "prior_code", "prior_signup_date", "prior_company", "prior_has_number", "namesakes"
+    )
+    kind = ["name_norm", "prior_has_number"]
+    group = [*kind, "prior_company"]
+    prior_groups = priors.groupBy(*group).agg(
+        *named(earliest="min(prior_signup_date)", members="count(*)", namesakes="max(namesakes)")
     )
-    priors = namesakes.toDF("prior_code", "name_norm", "prior_signup_date", "prior_company", "prior_has_number")
-    group = ["name_norm", "prior_has_number", "prior_company"]
-    prior_groups = priors.groupBy(*group).agg(*named(earliest="min(prior_signup_date)", members="count(*)"))
 
     signups = derive(
-        namesakes.where(on_days("signup_date", first_day, last_day)),
+        sharing.where(on_days("signup_date", first_day, last_day)),
         prior_has_number="explode(if(has_number, array(false), array(false, true)))",
     )
-    questions = signups.join(prior_groups, ["name_norm", "prior_has_number"]).where(
-        "prior_company != company_id AND earliest < signup_date"
-    )
-    members = lookup(priors, prior_groups.drop("earliest"), group)
+    candidates = expand_to_members(signups, prior_groups, kind, member="prior_company", size="namesakes")
+    questions = candidates.where("prior_company != company_id AND earliest < signup_date")
+    members = lookup(priors.drop("namesakes"), prior_groups.select(*group, "members"), group)
     pairs = derive(
         expand_to_members(questions, members, group, member="prior_code", size="members"),
         low_code="least(company_code, prior_code)",
