@@ -71,12 +71,19 @@ _HOT_VALUES = {
     "purpose_code": "'hot'",
 }
 
+# Snapshot days that never arrive: a month's last day, a month's first day, a whole month and a day before signups.
+_LOST_DAYS = "snapshot_date IN ('2026-03-31', '2026-09-01', '2026-11-09') OR month(snapshot_date) = 5"
+# A folder dated before the rows in it, and long before all others.
+_EARLY_UPLOAD = "if(dt = '2026-02-10', DATE '2026-01-02', dt)"
+
 
 def roughen(source: str, target: str, seed: int = 0) -> str:
     """Write the damaged copy of the archive in ``source`` to ``target`` and return ``target``."""
     with duckdb.connect() as connection:
         for table, identity in _IDENTITY.items():
             rows = connection.read_parquet(f"{source}/{table}.parquet")
+            if table == "account_snapshots":
+                rows = rows.filter(f"NOT ({_LOST_DAYS})").select(f"* REPLACE ({_EARLY_UPLOAD} AS dt)")
             damaged = rows.select(", ".join(f"{_damage(table, name, seed)} AS {name}" for name in rows.columns))
             copies = damaged.filter(f"hash({identity}) % 7 = 0" if "line_no" not in identity else "false")
             damaged.union(copies).write_parquet(f"{target}/{table}.parquet")

@@ -9,8 +9,9 @@ import pytest
 from tenantry import Settings
 from tenantry.cli import main
 from tenantry.queries import catalog, plain_sql
-from tenantry.sources.schemas import SIDE_TABLES
-from tests.helpers import assert_same_table, day, run_sql
+from tenantry.sources.schemas import LEGACY, RECENT, SIDE_TABLES, USER
+from tenantry.streaming.signup_counts import weekly_signup_counts
+from tests.helpers import assert_same_table, day, frame, land, run_sql, snapshot, values
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,24 @@ def test_daily_jobs_show_up_in_the_run_log(filled, capsys):
     assert "FAIL" not in printed
 
 
+def test_sql_reads_the_views_and_the_rule_functions(spark, filled, tmp_path):
+    statement = "SELECT count_if(plan_name(plan_level) <=> plan_name) = count(*) AS agrees FROM company_details"
+    main(["sql", statement, "--data", filled, "--save", str(tmp_path / "answer")])
+    assert values(spark.read.parquet(str(tmp_path / "answer"))) == [True]
+
+
+def test_streams_and_legacy_loads_fill_their_tables(spark, warehouse, tmp_path):
+    row = snapshot("A", "2024-01-01", signup_date="2024-01-01 09:00:00")
+    land(warehouse, RECENT, "2024-01-01", [row])
+    land(warehouse, USER, "2024-01-01", [{"user_id": 1}])
+    frame(spark, LEGACY.columns, [row]).write.parquet(str(tmp_path / "year"))
+    streams = [["stream", "recent"], ["stream", "signup-counts"], ["stream", "changes", "--tables", "user"]]
+    for command in [*streams, ["load-legacy", "year", str(tmp_path / "year")]]:
+        main([*command, "--data", warehouse.root])
+    tables = [warehouse.snapshots(RECENT), weekly_signup_counts(warehouse), warehouse.current(USER)]
+    assert [table.count() for table in (*tables, warehouse.snapshots(LEGACY))] == [1] * 4
+
+
 def test_every_report_is_listed_with_its_purpose(capsys):
     main(["list"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())

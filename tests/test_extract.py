@@ -7,6 +7,8 @@ from uuid import uuid4
 
 import pytest
 
+from tenantry.cli import main
+from tenantry.functions.dates import on_days
 from tenantry.jobs.extract import extract_changes, extract_full, trip_manifest
 from tenantry.sources.database import Database
 from tenantry.sources.projection import project
@@ -43,9 +45,22 @@ def test_a_database_is_read_in_key_ranges_without_its_secrets(database, capsys):
     users = project(database.operational_table(USER), USER)
     assert users.rdd.getNumPartitions() == 4
     assert values(users, "user_id") == list(range(1, 101))
-    users.where("company_seq = 1").explain()
+    users.where(on_days("updated_at", DT, DT)).explain("formatted")
     plan = capsys.readouterr().out
-    assert "EqualTo(companySeq,1)" in plan and "password" not in plan
+    assert "*GreaterThanOrEqual(updateTime,2024-05-02" in plan and "password" not in plan
+
+
+def test_the_command_line_extracts_a_whole_table_for_the_merge(database, warehouse, tmp_path):
+    description = tmp_path / "database.toml"
+    description.write_text(
+        f'url = "{database.url}"\n'
+        'tables = { user = "members" }\n'
+        'columns.user = { SEQ = "user_id", updateTime = "updated_at" }\n'
+    )
+    shared = ["--tables", "user", "--dt", str(DT), "--data", warehouse.root]
+    main(["extract", "--full", "--database", str(description), *shared])
+    main(["merge", *shared])
+    assert warehouse.current(USER).count() == 100
 
 
 def test_changes_default_to_yesterday_and_a_rerun_replaces_only_its_folder(spark, database, warehouse):

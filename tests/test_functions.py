@@ -99,7 +99,7 @@ def test_ratios_round_true_halves_away_from_zero(check):
     check(numbers.rounded_ratio("a", "b", 1), "a bigint, b bigint", cases | {(1, 0): None})
 
 
-def test_mean_percent_rounds_thirds_that_make_a_half(spark):
+def test_mean_percent_sees_the_half_that_thirds_add_up_to(spark):
     rates = frame(spark, "rate double", [(1 / 3,)] * 3 + [(0.0,)] * 13 + [(None,)])
     assert values(rates.agg(numbers.mean_percent("rate"))) == [6.3]
 

@@ -79,3 +79,14 @@ def test_weekly_counts_take_each_account_once_across_restarts(warehouse):
         ("2023-12-28", 2, "2023-12-28 00:00:00", wednesday),
         ("2024-01-04", 1, thursday, thursday),
     ]
+
+
+def test_a_running_stream_picks_up_files_that_land_later(warehouse):
+    query = ingest.ingest_snapshots(warehouse, warehouse.landing, FULL, Pacing(every="200 milliseconds"))
+    try:
+        land(warehouse, FULL, FIRST, [snapshot("A", FIRST)])
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert values(warehouse.snapshots(FULL), "company_code") == ["A"]
