@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class StoredTable:
 
     Spark writes new files aside and swaps a partition only when the whole job has succeeded, so a job
     may read the partitions it replaces, and a failed job leaves them as they were. The swap itself goes
-    partition by partition: readers can see it half done, and writers call ``recover`` first.
+    partition by partition, so readers can see it half done.
     """
 
     spark: SparkSession
@@ -66,14 +67,13 @@ class StoredTable:
         return rows.where(f"{self._folder_name_sql} IN ({names})")
 
     def recover(self) -> None:
-        """Put back a partition that is missing because an application was killed in the middle of a swap.
+        """Finish a swap that a killed application left half done. Call this before reading in order to write.
 
-        Spark drops each old partition just before it moves the new one in from its finished staging folder.
+        Spark's staging folder is marked complete before the swap starts and keeps what was not moved yet.
         """
-        for folder in reversed(paths.finished_folders(self.spark, f"{self.path}/.spark-staging-*")):
-            staged = replace(self, path=folder)
-            for partition in staged.partitions() - self.partitions():
-                paths.move(self.spark, staged._folder(partition), self._folder(partition))
+        for folder in paths.finished_folders(self.spark, f"{self.path}/.spark-staging-*"):
+            self._write(dataclasses.replace(self, path=folder).read(), "overwrite", {})
+            paths.move(self.spark, f"{folder}/_SUCCESS", f"{folder}/_RECOVERED")
 
     def append(self, rows: DataFrame, **measures: str) -> dict:
         """Add rows and return the given SQL aggregates over them."""
@@ -84,6 +84,7 @@ class StoredTable:
 
         Each of ``partitions`` that gets no row ends up empty. Any other partition stays untouched.
         """
+        self.recover()
         replaced = self.partitions().intersection(partitions)
         observed = self._write(rows, "overwrite", {**measures, "_written": f"collect_set({self._folder_name_sql})"})
         for partition in replaced.difference(map(_partition, observed.pop("_written"))):

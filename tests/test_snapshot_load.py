@@ -82,18 +82,19 @@ def test_each_feed_keeps_its_own_types_and_the_greatest_sequence_text(warehouse)
         assert values(stored, "sequence_id", "is_churned", "signup_date") == [("9", churned, None)]
 
 
-def test_a_rerun_restores_a_day_lost_in_an_interrupted_swap(warehouse):
-    land(warehouse, RECENT, FIRST, [snapshot("A", FIRST)])
-    land(warehouse, RECENT, SECOND, [snapshot("B", FIRST)])
-    load(warehouse, FIRST, SECOND)
-    table = Path(warehouse.snapshot_table(RECENT).path)
-    staging = table / ".spark-staging-killed"
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    (table / f"snapshot_date={FIRST}").rename(staging / f"snapshot_date={FIRST}")
-
+def test_the_next_load_finishes_an_interrupted_swap_once(spark, warehouse):
+    land(warehouse, RECENT, SECOND, [snapshot("A", SECOND)])
     load(warehouse, SECOND)
-    assert values(warehouse.snapshots(RECENT), "company_code") == ["A", "B"]
+    # What a kill leaves behind: the first day is already gone from the table and the second not yet replaced.
+    table = warehouse.snapshot_table(RECENT)
+    staged = frame(spark, table.columns, [snapshot("A", FIRST), snapshot("A", SECOND), snapshot("B", SECOND)])
+    staged.write.partitionBy("snapshot_date").parquet(f"{table.path}/.spark-staging-killed")
+
+    for upload, code in ((THIRD, "C"), ("2024-01-04", "D")):
+        land(warehouse, RECENT, upload, [snapshot(code, FIRST)])
+        load(warehouse, upload)
+    stored = values(warehouse.snapshots(RECENT), "snapshot_date", "company_code")
+    assert stored == [(FIRST, "A"), (FIRST, "C"), (FIRST, "D"), (SECOND, "A"), (SECOND, "B")]
 
 
 def test_a_yearly_file_loads_once_under_the_older_rules(spark, warehouse, tmp_path):
