@@ -9,7 +9,6 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive
@@ -64,8 +63,8 @@ class AccountLayers(_Layers):
     def identities(self, day: date | None = None) -> DataFrame:
         """The all-accounts feed, or one day of it, with plans, company keys and test marks."""
         columns = (*_JUDGED_COLUMNS, "corporate_number", "signup_device", "first_trip_date_start")
-        rows = accounts.with_plan(self.source.snapshots(FULL).select(*columns))
-        return identity.with_identity(rows.where(F.col("snapshot_date") == day) if day else rows, self.settings)
+        rows = self.source.snapshot_of(FULL, day) if day else self.source.snapshots(FULL)
+        return identity.with_identity(accounts.with_plan(rows.select(*columns)), self.settings)
 
     def classified_by_usage(self, day: date, key_corrections: DataFrame | None = None) -> DataFrame:
         """The real accounts of one snapshot, classed under the usage policy."""
@@ -127,7 +126,7 @@ class AccountLayers(_Layers):
 
     def recent_fleets(self) -> DataFrame:
         """The 90-day feed on the report date."""
-        return self.source.snapshots(RECENT).where(F.col("snapshot_date") == self.settings.report_date)
+        return self.source.snapshot_of(RECENT, self.settings.report_date)
 
     def repaired_history(self) -> DataFrame:
         """Daily trial and paid states of the 90-day feed, with its known damage repaired."""

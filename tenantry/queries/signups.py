@@ -86,7 +86,7 @@ def weekly_repeat_signups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, week: date | None = None
 ) -> DataFrame:
     """The week's returning and duplicate signups, grouped with their company's earlier accounts."""
-    week, last_day = week_days(week or settings.report_week)
+    week, last_day = settings.reported_days(week)
     layers = AccountLayers.open(spark, data_dir, settings)
     return signups.repeat_signups(layers.companies, layers.classified(week, last_day), week)
 
@@ -106,7 +106,7 @@ def weekly_signup_report(
     ``repeat_signups``, with their earlier accounts; and ``open_pairs``, which need a person's verdict.
     """
     settings = settings.using(report_date=snapshot_date, export_file=export_file)
-    week, last_day = week_days(week or settings.report_week)
+    week, last_day = settings.reported_days(week)
     layers = AccountLayers.open(spark, data_dir, settings)
     both_weeks = (week - timedelta(weeks=1), last_day)
     classified = materialize(layers.classified(*both_weeks))
@@ -137,7 +137,7 @@ def weekly_signup_list(
 ) -> DataFrame:
     """The week's signups for the customer team, with their class and earlier accounts; also CSV in ``out_dir``."""
     settings = settings.using(report_date=snapshot_date, export_file=export_file)
-    week, last_day = week_days(week or settings.report_week)
+    week, last_day = settings.reported_days(week)
     layers = AccountLayers.open(spark, data_dir, settings)
     lines = signups.signup_list(layers.report_accounts, layers.companies, layers.classified(week, last_day), week)
     return write_report(lines, f"{report_folder(spark, out_dir)}/signup_list", "list_position")

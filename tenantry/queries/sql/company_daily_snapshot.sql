@@ -1,5 +1,6 @@
 -- uses: company_profile, company_user_summary, current_users, countable_trips, admin_logins, app_logins, payment_events
-SELECT DATE '2026-11-20' AS snapshot_date, c.company_seq, company_code, company_name, name_norm, number_norm, business_type,
+SELECT DATE '2026-11-20' AS snapshot_date, c.company_seq, company_code, company_name, name_norm, number_norm,
+  business_type,
   plan_level, plan_name, enabled_state, is_withdrawn, is_test, license_count, pay_method, is_auto_pay, pay_cycle,
   contract_begin_date, contract_end_date, days_to_contract_end + 1 AS days_to_contract_end, is_trial_active,
   trial_end_date, trial_cancel_date, setting_save_map_point, setting_privacy_mode, has_restricted_logging,
@@ -22,4 +23,5 @@ FROM company_profile c JOIN company_user_summary USING (company_seq),
   (SELECT count(*) AS payment_count_total, coalesce(sum(net_amount), 0)::BIGINT AS payment_amount_total,
      min(event_date) AS first_payment_date, max(event_date) AS last_payment_date
    FROM payment_events p
-   WHERE p.company_seq = c.company_seq AND feed = 'payment' AND result = 'success' AND event_date <= '2026-11-20') payments
+   WHERE p.company_seq = c.company_seq AND feed = 'payment' AND result = 'success'
+     AND event_date <= '2026-11-20') payments

@@ -8,12 +8,14 @@ WITH console AS (
     last(error_message ORDER BY created_at, login_id) FILTER (error_message IS NOT NULL) AS last_error
   FROM current_companies LEFT JOIN admin_logins USING (company_seq) GROUP BY 1),
 app AS (
-  SELECT c.company_seq, min(l.created_at) AS app_first_at, max(l.created_at) AS app_last_at, count(login_id) AS app_logins,
+  SELECT c.company_seq, min(l.created_at) AS app_first_at, max(l.created_at) AS app_last_at,
+    count(login_id) AS app_logins,
     count(*) FILTER (l.created_at >= '2026-10-22') AS app_logins_30d, count(DISTINCT l.user_uid) AS app_users,
     count(DISTINCT device_id) AS app_devices,
     last(app_version ORDER BY l.created_at, login_id) FILTER (app_version IS NOT NULL) AS app_version,
     count(*) FILTER (os_type = 'iOS') AS ios_logins, count(*) FILTER (os_type = 'Android') AS android_logins
-  FROM current_companies c LEFT JOIN current_users u USING (company_seq) LEFT JOIN app_logins l ON l.user_uid = u.user_uid
+  FROM current_companies c LEFT JOIN current_users u USING (company_seq) LEFT JOIN app_logins l
+    ON l.user_uid = u.user_uid
   GROUP BY 1)
 SELECT *, admin_logins > 0 AND app_logins = 0 AS is_admin_only,
   CASE WHEN admin_logins = 0 THEN false ELSE NOT last_attempt_success END AS is_blocked,

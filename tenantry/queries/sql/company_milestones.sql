@@ -1,6 +1,7 @@
 -- uses: current_companies, current_users, countable_trips, admin_logins, app_logins, payment_events
 SELECT company_seq, admin_login_date, admin_trip_date, member_invite_date, member_login_date, member_trip_date,
-  last_trip_date, first_payment_date, coalesce(admin_trips, 0) AS admin_trips, coalesce(member_trips, 0) AS member_trips,
+  last_trip_date, first_payment_date, coalesce(admin_trips, 0) AS admin_trips,
+    coalesce(member_trips, 0) AS member_trips,
   coalesce(members_driving, 0) AS members_driving, coalesce(members_logged_in, 0) AS members_logged_in
 FROM current_companies
 LEFT JOIN (SELECT company_seq, min(created_at)::DATE AS admin_login_date FROM admin_logins WHERE is_success GROUP BY 1)
@@ -9,7 +10,8 @@ LEFT JOIN (
   SELECT company_seq, min(trip_date) AS admin_trip_date, count(*) AS admin_trips
   FROM countable_trips WHERE is_admin_created GROUP BY 1) USING (company_seq)
 LEFT JOIN (
-  SELECT company_seq, min(trip_date) AS member_trip_date, count(*) AS member_trips, count(DISTINCT user_uid) AS members_driving
+  SELECT company_seq, min(trip_date) AS member_trip_date, count(*) AS member_trips,
+    count(DISTINCT user_uid) AS members_driving
   FROM countable_trips WHERE NOT is_admin_created GROUP BY 1) USING (company_seq)
 LEFT JOIN (SELECT company_seq, max(trip_date) AS last_trip_date FROM countable_trips GROUP BY 1) USING (company_seq)
 LEFT JOIN (

@@ -1,7 +1,8 @@
 -- uses: company_profile, current_users, current_setups
 SELECT company_seq, count(user_id) AS users_total,
   count(*) FILTER (u.enabled_state = 'Y') AS users_active, count(*) FILTER (u.enabled_state = 'N') AS users_pending,
-  count(*) FILTER (u.enabled_state = 'X') AS users_withdrawn, count(*) FILTER (u.enabled_state = 'B') AS users_suspended,
+  count(*) FILTER (u.enabled_state = 'X') AS users_withdrawn, count(*)
+    FILTER (u.enabled_state = 'B') AS users_suspended,
   count(*) FILTER (u.enabled_state = 'C') AS users_device_change, count(*) FILTER (role_seq = 0) AS admins,
   users_total - admins AS members,
   count(*) FILTER (role_seq IS DISTINCT FROM 0 AND u.enabled_state = 'Y') AS members_active,
@@ -14,6 +15,7 @@ SELECT company_seq, count(user_id) AS users_total,
   members_active / nullif(admins, 0) AS members_per_admin, users_pending / nullif(users_total, 0) AS pending_rate
 FROM company_profile
 LEFT JOIN current_users u USING (company_seq)
-LEFT JOIN (SELECT company_seq, count(*) AS size, max(depth) AS depth FROM current_setups WHERE feed = 'department' GROUP BY 1) d
+LEFT JOIN (SELECT company_seq, count(*) AS size, max(depth) AS depth FROM current_setups WHERE feed = 'department'
+  GROUP BY 1) d
   USING (company_seq)
 GROUP BY company_seq

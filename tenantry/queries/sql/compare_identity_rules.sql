@@ -2,7 +2,8 @@
 WITH accounts AS (SELECT * FROM full_accounts WHERE snapshot_date = '2026-11-18' AND NOT is_test),
 judged AS (
   SELECT key_source, coalesce(k.is_excluded, false) AS by_key, coalesce(n.is_excluded, false) AS by_name,
-    EXISTS (FROM accounts o WHERE o.name_norm = a.name_norm AND a.name_norm <> '' AND o.number_norm <> a.number_norm) AS other_number,
+    EXISTS (FROM accounts o WHERE o.name_norm = a.name_norm AND a.name_norm <> '' AND o.number_norm <> a.number_norm)
+      AS other_number,
     EXISTS (FROM accounts o WHERE o.number_norm = a.number_norm AND o.name_norm <> a.name_norm
       AND a.name_norm <> '' AND o.name_norm <> '') AS other_name
   FROM accounts a

@@ -7,5 +7,6 @@ SELECT feed, snapshot_date, count(*) AS pairs, count(*) FILTER (growth < 0) AS t
 FROM (
   SELECT a.*, a.trip_count_total - p.trip_count_total AS growth, a.total_distance < p.total_distance AS distance_fell
   FROM loaded_snapshots a
-  JOIN loaded_snapshots p ON p.feed = a.feed AND p.company_code = a.company_code AND p.snapshot_date = a.snapshot_date - 1)
+  JOIN loaded_snapshots p ON p.feed = a.feed AND p.company_code = a.company_code
+    AND p.snapshot_date = a.snapshot_date - 1)
 GROUP BY 1, 2

@@ -1,5 +1,6 @@
 -- The current pay states: the newest version of each, unless its first row has none.
 SELECT *
-FROM (SELECT *, first_value(updated_at) OVER (PARTITION BY pay_state_id ORDER BY dt) AS first_version FROM pay_state_feed)
+FROM (SELECT *, first_value(updated_at) OVER (PARTITION BY pay_state_id ORDER BY dt) AS first_version
+  FROM pay_state_feed)
 QUALIFY row_number() OVER (
   PARTITION BY pay_state_id ORDER BY CASE WHEN first_version IS NOT NULL THEN updated_at END DESC NULLS LAST, dt) = 1

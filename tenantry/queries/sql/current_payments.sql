@@ -1,5 +1,7 @@
 -- The current payments and scheduled charges: the newest version of each, unless its first row has none.
 SELECT *
-FROM (SELECT *, first_value(updated_at) OVER (PARTITION BY feed, payment_id ORDER BY dt) AS first_version FROM payment_feed)
+FROM (SELECT *, first_value(updated_at) OVER (PARTITION BY feed, payment_id ORDER BY dt) AS first_version
+  FROM payment_feed)
 QUALIFY row_number() OVER (
-  PARTITION BY feed, payment_id ORDER BY CASE WHEN first_version IS NOT NULL THEN updated_at END DESC NULLS LAST, dt) = 1
+  PARTITION BY feed, payment_id ORDER BY CASE WHEN first_version IS NOT NULL THEN updated_at END DESC NULLS LAST,
+    dt) = 1

@@ -1,5 +1,6 @@
 -- uses: current_trips
-SELECT feed, year(trip_date)::INT AS trip_year, count(*) AS row_count, min(trip_id) AS min_trip_id, max(trip_id) AS max_trip_id,
+SELECT feed, year(trip_date)::INT AS trip_year, count(*) AS row_count, min(trip_id) AS min_trip_id,
+  max(trip_id) AS max_trip_id,
   count(DISTINCT company_seq) AS companies, coalesce(sum(distance), 0)::BIGINT AS distance_total,
   max(updated_at) AS last_updated_at
 FROM (

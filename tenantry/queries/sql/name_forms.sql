@@ -3,7 +3,8 @@
 SELECT company_name,
   regexp_replace(regexp_replace(folded, '\(주\)|\(유\)|\(재\)|\(사\)|주식회사|유한회사|유한책임회사|재단법인|사단법인|농업회사법인|영어조합법인', '', 'g'),
     '[\s\p{Z}\x0B\x85]', '', 'g') AS name_norm,
-  regexp_replace(regexp_replace(folded, '\(주\)|\(유\)|\(재\)|\(사\)|주식회사|유한회사|유한책임회사|재단법인|사단법인|농업회사법인|영어조합법인|영농조합법인', '', 'g'),
+  regexp_replace(regexp_replace(folded, '\(주\)|\(유\)|\(재\)|\(사\)|주식회사|유한회사|유한책임회사|재단법인|사단법인|농업회사법인|영어조합법인|영농조합법인', '',
+    'g'),
     '[\s\p{Z}\x0B\x85]', '', 'g') AS full_name_norm,
   regexp_replace(regexp_replace(folded, '\(주\)|\(유\)|주식회사|유한회사', '', 'g'), '[\s\p{Z}\x0B\x85]', '', 'g')
     IN ('개인택시', '개인화물', '개별화물', '개인', '무', '없음', '미정', 'null', 'none', '1', '-', '.') AS is_generic,

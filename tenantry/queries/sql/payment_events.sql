@@ -5,7 +5,8 @@ SELECT feed, payment_id, company_seq, created_at::DATE AS event_date,
        WHEN contract_type = 'OFFICIAL' THEN 'conversion' ELSE 'other' END AS attempt_type,
   CASE WHEN state = 'Cancel' THEN 'cancel' WHEN refund_amount > 0 THEN 'refund' WHEN state = 'Complete' THEN 'success'
        ELSE 'pending' END AS result,
-  contract_type AS raw_type, CASE plan_level WHEN 1 THEN 'free' WHEN 2 THEN 'plus' WHEN 3 THEN 'premium' END AS plan_name,
+  contract_type AS raw_type, CASE plan_level WHEN 1 THEN 'free' WHEN 2 THEN 'plus' WHEN 3
+    THEN 'premium' END AS plan_name,
   license_count, amount, refund_amount, coalesce(amount, 0) - coalesce(refund_amount, 0) AS net_amount,
   NULL::VARCHAR AS error_message
 FROM current_payments WHERE feed = 'payment'

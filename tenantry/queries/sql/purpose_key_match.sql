@@ -6,5 +6,6 @@ FROM dated_trips
 LEFT JOIN (
   SELECT company_seq, list(purpose_code) AS codes, list(purpose_type) AS kinds, list(purpose_name) AS labels
   FROM current_setups WHERE feed = 'purpose' GROUP BY 1) USING (company_seq)
-LEFT JOIN (SELECT DISTINCT purpose_code AS known_code FROM current_setups WHERE feed = 'purpose') ON known_code = purpose_code
+LEFT JOIN (SELECT DISTINCT purpose_code AS known_code FROM current_setups WHERE feed = 'purpose')
+  ON known_code = purpose_code
 WHERE purpose_code IS NOT NULL

@@ -1,5 +1,6 @@
 -- uses: real_stages
-SELECT coalesce(['1', '2-3', '4-10', '11+'][1 + (license_count > 1)::INT + (license_count > 3)::INT + (license_count > 10)::INT],
+SELECT coalesce(['1', '2-3', '4-10',
+  '11+'][1 + (license_count > 1)::INT + (license_count > 3)::INT + (license_count > 10)::INT],
     'unknown') AS seat_bucket,
   ['0', '1', '2-3', '2-3', '4+'][1 + least(users_total, 4)] AS user_bucket,
   count(*) AS companies, count(*) FILTER (is_withdrawn) AS withdrawn, count(*) FILTER (member_trips > 0) AS expanded,

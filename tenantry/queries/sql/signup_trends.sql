@@ -1,6 +1,7 @@
 -- The signup trend per snapshot.
 -- uses: usage_classes
-SELECT snapshot_date, grain, period_start, count(*) AS accounts, count(*) FILTER (signup_class = 'new') AS new_companies,
+SELECT snapshot_date, grain, period_start, count(*) AS accounts, count(*)
+  FILTER (signup_class = 'new') AS new_companies,
   count(*) FILTER (signup_class = 'returning') AS returning_accounts,
   count(*) FILTER (signup_class = 'duplicate') AS duplicate_accounts
 FROM (

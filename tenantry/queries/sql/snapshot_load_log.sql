@@ -11,5 +11,6 @@ FROM (
     EXISTS (FROM keys k WHERE k.feed = d.feed AND snapshot_date = target_date AND dt <= target_date) AS filled,
     (SELECT count(*) FROM arrivals a WHERE a.feed = d.feed AND first_dt = target_date) AS inserted_rows,
     (SELECT count(*) FROM keys k WHERE k.feed = d.feed AND dt = target_date) AS delivered,
-    (SELECT count(*) FROM account_snapshots s WHERE s.feed = d.feed AND dt = target_date AND company_code IS NULL) AS rejected_rows
+    (SELECT count(*) FROM account_snapshots s WHERE s.feed = d.feed AND dt = target_date AND company_code IS NULL)
+      AS rejected_rows
   FROM days d)

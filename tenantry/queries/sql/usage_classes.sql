@@ -7,5 +7,6 @@ SELECT a.snapshot_date, a.company_code, a.company_key, a.signup_date, count(p.co
   CASE WHEN prior_accounts = 0 THEN 'new' WHEN min(p.first_trip_date_start) < a.signup_date THEN 'returning'
        ELSE 'duplicate' END AS signup_class
 FROM accounts a
-LEFT JOIN accounts p ON p.snapshot_date = a.snapshot_date AND p.company_key = a.company_key AND p.signup_date < a.signup_date
+LEFT JOIN accounts p ON p.snapshot_date = a.snapshot_date AND p.company_key = a.company_key
+  AND p.signup_date < a.signup_date
 GROUP BY 1, 2, 3, 4

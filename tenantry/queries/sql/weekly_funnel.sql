@@ -8,7 +8,8 @@ SELECT week_start, new_accounts, new_vehicles, trial_accounts, trial_vehicles, p
   DATE '2026-11-18' - week_start < 21 AS is_immature, week_start IN (FROM ledger_weeks) AS is_ledger_week,
   EXISTS (FROM classify_signups WHERE signup_class <> 'new' AND signup_date::DATE <= '2026-09-15'
     AND signup_date::DATE BETWEEN w.week_start AND w.week_start + 6) AS state_substituted
-FROM (SELECT generate_series::DATE AS week_start FROM generate_series(DATE '2026-08-27', DATE '2026-11-12', INTERVAL 7 DAY)) w,
+FROM (SELECT generate_series::DATE AS week_start
+  FROM generate_series(DATE '2026-08-27', DATE '2026-11-12', INTERVAL 7 DAY)) w,
   (SELECT count(*) AS new_accounts, coalesce(sum(recent_vehicles), 0)::BIGINT AS new_vehicles
    FROM new_signups n WHERE n.week_start = w.week_start),
   (SELECT count(*) AS trial_accounts, coalesce(sum(trial_vehicles), 0)::BIGINT AS trial_vehicles,

@@ -1,5 +1,6 @@
 -- uses: report_accounts, classify_signups, prior_account_detail
-SELECT row_number() OVER (ORDER BY a.signup_date, company_code) AS list_position, company_code, company_name, a.signup_date,
+SELECT row_number() OVER (ORDER BY a.signup_date, company_code) AS list_position, company_code, company_name,
+  a.signup_date,
   if(is_test, 'test', c.signup_class) AS signup_class, coalesce(codes, '') AS prior_codes,
   coalesce(vehicle_count, 0) AS vehicles, plan_detail,
   CASE WHEN left(signup_device, 3) IN ('AOS', 'iOS') THEN 'app' ELSE 'web' END AS signup_route

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from pathlib import Path
 
-from tenantry.functions.dates import week_of
+from tenantry.functions.dates import week_days, week_of
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,12 @@ class Settings:
         """New Year's Day of the report date's year."""
         return self.report_date.replace(month=1, day=1)
 
+    def reported_days(self, week: date | None = None) -> tuple[date, date]:
+        """The first and last day of a week that the report date's snapshot knows of, by default of its own."""
+        if week and week > self.report_date:
+            raise ValueError(f"The snapshot of {self.report_date} is older than the week of {week}")
+        return week_days(week or self.report_week)
+
     def using(self, **changes: object) -> Settings:
         """A copy with the given fields changed; ``None`` leaves a field as it is."""
         return replace(self, **{name: value for name, value in changes.items() if value is not None})

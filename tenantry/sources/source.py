@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive
 from tenantry.operators.joins import stack
@@ -39,6 +40,10 @@ class Source(ABC):
         For trips and logins, ``since`` keeps the events dated from that day on and adds their date column.
         """
 
+    def snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
+        """One day of ``snapshots``."""
+        return self.snapshots(feed).where(F.col("snapshot_date") == day)
+
     def company_names(self) -> DataFrame:
         """The ``company_name`` of every snapshot row ever uploaded."""
         return stack(*(self.uploads(feed).select("company_name") for feed in DAILY_FEEDS))

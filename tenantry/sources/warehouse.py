@@ -19,6 +19,7 @@ from tenantry.sources.table import Partitioning, StoredTable
 
 OVERRIDE_TABLE = "manual_override"
 
+_LOAD_STAMPS = {"first_loaded_at": "timestamp", "loaded_at": "timestamp"}
 _BY_DAY = Partitioning("snapshot_date", "date", "snapshot_date")
 # Tables without an event time are split by runs of ids, so that a day's new rows land in few partitions.
 _IDS_PER_BLOCK = 2**24
@@ -54,8 +55,7 @@ class Warehouse(Source):
     def snapshot_table(self, feed: SnapshotFeed) -> StoredTable:
         """A feed's typed snapshots, with the times at which each row was first and last loaded."""
         typed = conform(nothing_landed(self.spark, feed), feed)
-        columns = {**dict(typed.dtypes), "first_loaded_at": "timestamp", "loaded_at": "timestamp"}
-        return self.daily_table(feed.table_name, columns, "company_code")
+        return self.daily_table(feed.table_name, dict(typed.dtypes) | _LOAD_STAMPS, "company_code")
 
     def change_table(self, table: ChangeTable) -> StoredTable:
         """The stored copy of an operational table, with each row's upload day and load time."""
@@ -72,7 +72,11 @@ class Warehouse(Source):
         return self.landing.read(feed, date.min, date.max)
 
     def snapshots(self, feed: SnapshotFeed) -> DataFrame:
-        return self.snapshot_table(feed).read().drop("first_loaded_at", "loaded_at")
+        return self.snapshot_table(feed).read().drop(*_LOAD_STAMPS)
+
+    def snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
+        """One day, without listing the files of all the others."""
+        return self.snapshot_table(feed).read([str(day)]).drop(*_LOAD_STAMPS)
 
     def deliveries(self, feed: SnapshotFeed) -> DataFrame:
         return self.snapshots(feed)

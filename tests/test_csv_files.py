@@ -100,6 +100,7 @@ def test_the_weekly_report_records_its_inputs_and_lists_its_cases(spark, sample_
     assert len(read_report(tmp_path / "open_pairs")) == identity.match_review_queue(spark, sample_archive).count()
 
 
-def test_the_weekly_report_refuses_a_week_that_is_no_thursday(spark, sample_archive):
-    with pytest.raises(ValueError, match="Thursday"):
-        signups.weekly_signup_report(spark, sample_archive, week=day("2026-11-13"))
+@pytest.mark.parametrize(("week", "complaint"), [("2026-11-13", "Thursday"), ("2026-11-19", "older than the week")])
+def test_the_weekly_report_refuses_a_week_that_it_cannot_report(spark, sample_archive, week, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        signups.weekly_signup_report(spark, sample_archive, week=day(week))

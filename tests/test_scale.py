@@ -92,8 +92,10 @@ def test_stored_tables_prune_partitions_and_keep_files_sorted(warehouse):
     for upload in ("2026-10-14", "2026-10-15"):
         rows = [snapshot(code, upload) for code in "CADB"]
         load_snapshots(warehouse, warehouse.landing, FULL, land(warehouse, FULL, upload, rows))
-    plan = plan_of(REPORTS["signup_trend_report"](warehouse.spark, warehouse.root))
-    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ = 2026-10-15", plan)
+    (listed,) = REPORTS["signup_trend_report"](warehouse.spark, warehouse.root).inputFiles()
+    assert "snapshot_date=2026-10-15" in listed
+    plan = plan_of(REPORTS["weekly_new_payments"](warehouse.spark, warehouse.root))
+    assert re.search(r"PartitionFilters: .*snapshot_date#\d+ >= 2026-11-11", plan)
     table = warehouse.snapshot_table(FULL).path
     stored = [ParquetFile(f"{table}/{file}").read()["company_code"].to_pylist() for file in data_files(table)]
     assert stored == [list("ABCD")] * 2
