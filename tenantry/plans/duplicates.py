@@ -51,7 +51,7 @@ def by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
 
 
 def by_key(accounts: DataFrame, settings: Settings, key: str = "company_key") -> DataFrame:
-    """Judge each day's accounts by a company key. An account without a key stands alone and stays."""
+    """Judge each day's accounts, which carry their plan, by a company key. One without a key stands alone and stays."""
     judged = survivorship(_apart_without(accounts, key), [key, "_alone", "snapshot_date"], settings).drop("_alone")
     return derive(judged, paid_accounts=f"if({key} IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept")
 

@@ -61,7 +61,7 @@ def test_ties_go_to_the_smaller_code_and_the_last_override_wins(spark):
 
 def test_accounts_without_a_company_key_stand_alone(spark):
     rows = [namesake("A", company_name="none", pricing_plan="PLUS"), namesake("B", company_name="none")]
-    judged = duplicates.by_key(identity.with_identity(loaded(spark, rows), DEFAULTS), DEFAULTS)
+    judged = duplicates.by_key(identity.with_identity(accounts.with_plan(loaded(spark, rows)), DEFAULTS), DEFAULTS)
     assert values(judged, "group_size", "paid_accounts", "keep_rank", "is_excluded") == [(1, 0, 1, False)] * 2
 
 
