@@ -67,10 +67,10 @@ def write_report(rows: DataFrame, path: str, *order: str | Column) -> DataFrame:
     Unknown values are left blank, so nobody reads them as 0. A report too large for one task becomes
     several files whose names are in order. An existing report is never replaced: ``path`` must be new.
     """
-    rows = materialize(rows)
+    ordered = materialize(rows).orderBy(*order)
     keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.orderBy(*order).write.options(**_DIALECT, **keep_padding).csv(str(path))
-    return rows
+    ordered.write.options(**_DIALECT, **keep_padding).csv(str(path))
+    return ordered
 
 
 def _read_lines(spark: SparkSession, paths: Paths, headers: Mapping[str, str], in_order: bool = False) -> DataFrame:

@@ -79,7 +79,8 @@ def test_answers_to_the_review_queue_become_unordered_pairs(spark, tmp_path):
 
 def test_reports_are_ordered_and_leave_unknown_values_blank(spark, tmp_path):
     rows = frame(spark, "place int, name string, paid int", [(2, "한글", None), (1, AWKWARD_NAME, 0)])
-    csv_files.write_report(rows, str(tmp_path / "report"), "place")
+    written = csv_files.write_report(rows, str(tmp_path / "report"), "place")
+    assert [row.place for row in written.collect()] == [1, 2]
     assert read_report(tmp_path / "report") == [
         {"place": "1", "name": AWKWARD_NAME, "paid": "0"},
         {"place": "2", "name": "한글", "paid": ""},
