@@ -32,9 +32,9 @@ def connected_components(
     merges = []
     for attempt in range(max_passes):
         edges, remaining = materialize_and_measure(edges, "count(*)")
-        pieces = _contract_within_tasks(edges.repartition(remaining // edges_per_task + 1, "a", "b"))
         if remaining < edges_per_task:
-            return _unwind(merges, pieces)
+            return _unwind(merges, _contract_within_tasks(edges.repartition(1)))
+        pieces = _contract_within_tasks(edges.repartition(remaining // edges_per_task + 1, "a", "b"))
         # A node seen by several tasks joins one of its pieces. Choosing by hash rather than by name keeps
         # a chain of ascending names from shrinking by just one node per pass.
         choice = F.min_by("component", F.struct(F.xxhash64("component", F.lit(attempt)), "component"))
