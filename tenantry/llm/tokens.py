@@ -17,14 +17,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tenantry.llm.arrays import bounds_of, ranges
+from tenantry.llm.arrays import bounds_of, range_hashes, ranges
 from tenantry.llm.batches import slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
-# How many chunks of text a worker process remembers the ids of, at about 140 bytes each.
-REMEMBERED_CHUNKS = 1_000_000
-_SLICE_BYTES = 2**21
+# These bound what a worker process remembers to 128 MB.
+REMEMBERED_IDS = 2**24
+_CELLS = 2**22
 # The first UTF-8 bytes of all white space outside ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 # Latin-1 letters in UTF-8 after an optional space: one word, so the splitter need not be asked.
@@ -68,40 +68,55 @@ class Vocabulary:
         Every text ends with ``end_id``, which is all that a null or empty text has.
         """
         encoder = _encoder(self.definition)
-        for rows in slices(batches, _SLICE_BYTES):
+        for rows in slices(batches):
             ids, bounds = encoder.encode(rows["text"])
             yield rows, np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
 
 
-class _ChunkEncoder(dict[bytes, bytes]):
-    """The ids of the chunks of text seen so far. Looking words up is many times faster than tokenising them."""
+class _ChunkEncoder:
+    """Remembers the ids of chunks of text by their 64-bit hash; looking words up is far faster than tokenising."""
 
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
         self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        if _ONE_WORD.fullmatch(chunk):
-            tokens = self._merge(codecs.charmap_decode(chunk, "strict", _BYTE_SPELLINGS)[0])
-        else:
-            tokens = [token for word, _ in self._split(chunk.decode(errors="replace")) for token in self._merge(word)]
-        ids = self[chunk] = array("I", [token.id for token in tokens]).tobytes()
-        return ids
+        # Each cell has the hash of the last chunk that fell into it, and that chunk's place in the records.
+        self._cells = np.zeros((_CELLS, 2), np.int64)
+        # Each record is a number of ids followed by those ids.
+        self._records = array("I")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and where each text's ids start."""
         raw = [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
         data, bounds = b"".join(raw), bounds_of([len(text) for text in raw])
         cuts = _chunk_bounds(np.frombuffer(data, np.uint8), bounds)
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        coded = chunks.dictionary_encode()
-        distinct = [self[chunk] for chunk in coded.dictionary.to_numpy(zero_copy_only=False)]
-        # Frequent words turn up early, so the latest ones make room.
-        while len(self) > REMEMBERED_CHUNKS:
-            self.popitem()
-        sizes, which = np.fromiter(map(len, distinct), np.int64) // 4, coded.indices.to_numpy()
-        ids = np.frombuffer(b"".join(distinct), np.uint32)[ranges(bounds_of(sizes)[which], sizes[which])]
-        return ids, bounds_of(sizes[which])[np.searchsorted(cuts, bounds)]
+        places = self._places(data, cuts[:-1], cuts[1:])
+        records = np.frombuffer(self._records, np.uint32)
+        sizes = records.take(places).astype(np.int64)
+        return records.take(ranges(places + 1, sizes)), bounds_of(sizes)[np.searchsorted(cuts, bounds)]
+
+    def _places(self, data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where the record of each chunk is, after making those that are missing."""
+        if len(self._records) > REMEMBERED_IDS:
+            self._cells[:], self._records = 0, array("I")
+        hashes = range_hashes(np.frombuffer(data, np.uint8), start, end)
+        known, places = self._cells.take(hashes & (_CELLS - 1), axis=0).T
+        missing = np.flatnonzero(known != hashes)
+        fresh, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        spans = zip(start[missing[first]].tolist(), end[missing[first]].tolist())
+        recorded = np.array([self._record(data[low:high]) for low, high in spans], np.int64)
+        self._cells[fresh & (_CELLS - 1)] = np.column_stack([fresh, recorded])
+        places[missing] = recorded[which]
+        return places
+
+    def _record(self, chunk: bytes) -> int:
+        if _ONE_WORD.fullmatch(chunk):
+            tokens = self._merge(codecs.charmap_decode(chunk, "strict", _BYTE_SPELLINGS)[0])
+        else:
+            tokens = [token for word, _ in self._split(chunk.decode(errors="replace")) for token in self._merge(word)]
+        place = len(self._records)
+        self._records.append(len(tokens))
+        self._records.fromlist([token.id for token in tokens])
+        return place
 
 
 def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ def test_ids_are_those_of_the_tokenizer(vocabulary, token_ids, texts):
 
 
 def test_forgetting_words_changes_no_ids(vocabulary, token_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_CHUNKS", 5)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 5)
     for text in (prose(1, 300), prose(2, 300), prose(1, 300)):
         assert encoded(vocabulary, [text]) == [token_ids(text)]
 
