@@ -84,7 +84,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents that ``group_near_duplicates`` keeps. Exact repeats of a row, id included, share its fate."""
-    return join_findings(docs, group_near_duplicates(docs, likeness).where("NOT kept"), "left_anti")
+    dropped = group_near_duplicates(docs, likeness).where("NOT kept").select("doc_id", "row_key").distinct()
+    return join_findings(docs, materialize(dropped), "left_anti")
 
 
 def _sketch(rows: pa.RecordBatch, batch: TextBatch, likeness: Likeness) -> Batch:

@@ -49,7 +49,7 @@ def find_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     origins = matched.groupBy(*match).agg(F.min(position).alias("origin"), F.count("*").alias("copies"))
     later = lookup(matched, origins.where("copies > 1"), match, "inner").where(position > F.col("origin"))
     extents = F.collect_set(F.array("first_line", "end_line", "next_line")).alias("extents")
-    return map_partitions(later.groupBy("doc_id", "row_key").agg(extents), _merge_extents, _RUNS)
+    return materialize(map_partitions(later.groupBy("doc_id", "row_key").agg(extents), _merge_extents, _RUNS))
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
