@@ -23,6 +23,7 @@ from tenantry.sources import paths
 # Working arrays take some tens of bytes per character, so this much text keeps them near the CPU.
 SLICE_BYTES = 2**19
 _ARCHIVE = "tenantry-code.zip"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Columns by name, as anything that Arrow can convert.
 Batch = Mapping[str, object]
@@ -60,7 +61,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Batch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are given the types of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ def filter_texts(
     docs: DataFrame, measure: Callable[[TextBatch], Batch], accept: Callable[[Batch], np.ndarray]
 ) -> DataFrame:
     """The documents whose measures are accepted. Only the text goes to Python, and only a flag comes back."""
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def accepted(text: pa.Array) -> pa.Array:
@@ -102,10 +103,18 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once per application, so that they need not have it installed."""
-    if any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
-        return
+def prepare(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small unless it says otherwise, and give the executors the library.
+
+    Spark's own limit lets batches of text grow to 64 MB, of which both sides of the socket hold several copies.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 8 * SLICE_BYTES)
+    if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+        _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 2048
 POOL_TOKENS = 2**22
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 _SEQUENCES_PER_TASK = 2**32
+_SEQUENCES_PER_BATCH = 128
 
 
 class _Piece(NamedTuple):
@@ -55,8 +56,10 @@ def pack(
         first_id = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         for pool in _pools(_pieces(batches, vocabulary, capacity), pool_tokens):
             windows = fill_windows([piece.length for piece in pool], capacity)
-            yield _placed(pool, windows, first_id)
+            for start in range(0, len(windows), _SEQUENCES_PER_BATCH):
+                yield _placed(pool, windows[start : start + _SEQUENCES_PER_BATCH], first_id + start)
             first_id += len(windows)
+            pool.clear()
 
     return map_partitions(texts_of(docs).select("doc_id", "text"), pack_partition, PIECES)
 

@@ -22,8 +22,8 @@ from tenantry.llm.batches import slices
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
-# These bound what a worker process remembers to 128 MB.
-REMEMBERED_IDS = 2**24
+# These bound what a worker process remembers to 64 MB. Both are powers of two.
+REMEMBERED_IDS = 2**23
 _CELLS = 2**22
 # The first UTF-8 bytes of all white space outside ASCII.
 _WHITE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -79,8 +79,8 @@ class _ChunkEncoder:
     def __init__(self, definition: str) -> None:
         tokenizer = Tokenizer.from_str(definition)
         self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        # Each cell has the hash of the last chunk that fell into it, and that chunk's place in the records.
-        self._cells = np.zeros((_CELLS, 2), np.int64)
+        # A hash's low bits choose its cell, so there they can give way to the chunk's place in the records.
+        self._cells = np.zeros(_CELLS, np.int64)
         # Each record is a number of ids followed by those ids.
         self._records = array("I")
 
@@ -99,12 +99,12 @@ class _ChunkEncoder:
         if len(self._records) > REMEMBERED_IDS:
             self._cells[:], self._records = 0, array("I")
         hashes = range_hashes(np.frombuffer(data, np.uint8), start, end)
-        known, places = self._cells.take(hashes & (_CELLS - 1), axis=0).T
-        missing = np.flatnonzero(known != hashes)
+        places = self._cells.take(hashes & (_CELLS - 1)) ^ (hashes & -REMEMBERED_IDS)
+        missing = np.flatnonzero(places & -REMEMBERED_IDS)
         fresh, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
         spans = zip(start[missing[first]].tolist(), end[missing[first]].tolist())
         recorded = np.array([self._record(data[low:high]) for low, high in spans], np.int64)
-        self._cells[fresh & (_CELLS - 1)] = np.column_stack([fresh, recorded])
+        self._cells[fresh & (_CELLS - 1)] = fresh & -REMEMBERED_IDS | recorded
         places[missing] = recorded[which]
         return places
 

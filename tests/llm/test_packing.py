@@ -32,9 +32,11 @@ def test_ids_are_those_of_the_tokenizer(vocabulary, token_ids, texts):
 
 
 def test_forgetting_words_changes_no_ids(vocabulary, token_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 5)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 4)
+    tokens._encoder.cache_clear()
     for text in (prose(1, 300), prose(2, 300), prose(1, 300)):
         assert encoded(vocabulary, [text]) == [token_ids(text)]
+    tokens._encoder.cache_clear()
 
 
 def test_a_tokenizer_that_rewrites_text_is_refused(vocabulary, tmp_path):
