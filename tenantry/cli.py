@@ -5,8 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,13 +47,13 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := sorted(options.keys() - accepted.keys()):
         raise SystemExit(f"The report {args.name} does not take {', '.join(map(_flag, unknown))}")
     if "settings" in accepted:
-        options["settings"] = args.settings
+        options["settings"] = _dated_settings(args)
     _deliver(function(spark, args.data, **options), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement on the views."""
-    _deliver(Views(open_source(spark, args.data), args.settings).sql(args.statement), args)
+    _deliver(Views(open_source(spark, args.data), _dated_settings(args)).sql(args.statement), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,41 +85,42 @@ def load_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sync_overrides(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Make the override table mirror the hand-kept rulings."""
+    """Make the override table mirror the hand-kept rulings, and list the lines that were rejected."""
     warehouse = Warehouse(spark, args.data)
     sync = overrides.sync_overrides(warehouse, warehouse.side_table("account_rulings"))
     sync.actions.groupBy("action").count().show()
-    sync.rejected.show(truncate=False)
+    _deliver(sync.rejected, args)
 
 
 def store_day(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one day's state and running totals of every company."""
     warehouse = Warehouse(spark, args.data)
-    company_daily.store_company_day(warehouse, CompanyLayers(warehouse, args.settings), args.day)
+    company_daily.store_company_day(warehouse, CompanyLayers(warehouse, _settings(args)), args.day)
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the running trip totals of some days again and show what changed."""
     warehouse = Warehouse(spark, args.data)
-    layers = CompanyLayers(warehouse, args.settings)
-    company_daily.restate_trip_totals(warehouse, layers.companies(), layers.trips("distance"), args.days).show()
+    layers = CompanyLayers(warehouse, _settings(args))
+    changes = company_daily.restate_trip_totals(warehouse, layers.companies(), layers.trips("distance"), args.days)
+    _deliver(changes, args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in landing files as a stream, until caught up or for good."""
     warehouse, pacing = Warehouse(spark, args.data), Pacing(args.every, args.files_per_batch)
     if args.what in _FEEDS:
-        query = ingest.ingest_snapshots(warehouse, warehouse.landing, _FEEDS[args.what], pacing)
+        running = ingest.ingest_snapshots(warehouse, warehouse.landing, _FEEDS[args.what], pacing)
     elif args.what == "changes":
-        query = ingest.ingest_changes(warehouse, warehouse.landing, list(map(change_table, args.tables)), pacing)
+        running = ingest.ingest_changes(warehouse, warehouse.landing, list(map(change_table, args.tables)), pacing)
     else:
-        query = signup_counts.count_weekly_signups(warehouse, warehouse.landing, pacing)
-    query.awaitTermination()
+        running = signup_counts.count_weekly_signups(warehouse, warehouse.landing, pacing)
+    running.awaitTermination()
 
 
 def recent_loads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the last seven days of the run log, newest first."""
-    Warehouse(spark, args.data).run_log.recent(args.as_of or args.settings.run_date).show(500, truncate=False)
+    _deliver(Warehouse(spark, args.data).run_log.recent(args.as_of or _dated_settings(args).run_date), args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -133,6 +136,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(args.local), args)
 
 
+def _settings(args: argparse.Namespace) -> Settings:
+    settings = Settings.from_toml(args.settings) if args.settings else DEFAULTS
+    return settings.on_day(args.run_date) if args.run_date else settings
+
+
+def _dated_settings(args: argparse.Namespace) -> Settings:
+    """The settings of a command whose answer depends on the day, which is therefore never assumed."""
+    stated = tomllib.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
+    if not args.run_date and not {"run_date", "report_date"} <= stated.keys():
+        raise SystemExit("Give --run-date, or --settings with run_date and report_date")
+    return _settings(args)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         rows.write.parquet(args.save)
@@ -157,7 +173,8 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         sub.add_argument("--data", required=True, help="the warehouse folder; for reports also an archive")
-        sub.add_argument("--settings", type=Settings.from_toml, default=DEFAULTS, metavar="TOML")
+        sub.add_argument("--settings", type=Path, metavar="TOML")
+        sub.add_argument("--run-date", help="today; weekly reports cover the last week that has ended", **_DAY)
         sub.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         return sub.add_argument
 
@@ -166,7 +183,10 @@ def _parser() -> argparse.ArgumentParser:
     for parameter, details in _REPORT_OPTIONS.items():
         report_option(_flag(parameter), **details)
     sql_option("statement")
-    for option in (report_option, sql_option):
+    restate_option, log_option = command("restate", restate), command("recent-loads", recent_loads)
+    restate_option("days", nargs="+", **_DAY)
+    log_option("--as-of", **_DAY)
+    for option in (report_option, sql_option, restate_option, log_option, command("sync-overrides", sync_overrides)):
         option("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
         option("--rows", type=int, default=50, help="how many rows to show")
 
@@ -197,8 +217,5 @@ def _parser() -> argparse.ArgumentParser:
     option("--every", metavar="INTERVAL", help="keep running and look this often, such as '10 minutes'")
     option("--files-per-batch", type=int)
 
-    command("sync-overrides", sync_overrides)
     command("store-day", store_day)("day", **_DAY)
-    command("restate", restate)("days", nargs="+", **_DAY)
-    command("recent-loads", recent_loads)("--as-of", **_DAY)
     return parser

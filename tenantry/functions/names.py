@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import Expr, as_column, is_true
-from tenantry.functions.text import contains_any, fold, squeeze
+from tenantry.functions.text import contains_any, fold, fold_filterably, squeeze
 
 # Korean legal forms, which one company writes before its name, after it, or not at all.
 LEGAL_FORMS = (
@@ -28,6 +28,11 @@ def with_folded_name(rows: DataFrame) -> DataFrame:
     return rows if "folded_name" in rows.columns else rows.withColumn("folded_name", fold("company_name"))
 
 
+def with_filterable_name(rows: DataFrame) -> DataFrame:
+    """Add ``folded_name`` in such a way that later filters still reach the scan."""
+    return rows.withColumn("folded_name", fold_filterably("company_name"))
+
+
 def name_norm(folded_name: Expr, legal_forms: Sequence[str] = LEGAL_FORMS) -> Column:
     """The name without legal forms and white space.
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,3 +66,19 @@ def fold(text: Expr) -> Column:
     value = as_column(text)
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), value, F.lit(True))
     return F.when(F.isnotnull(value), F.lower(composed))
+
+
+def fold_filterably(text: Expr) -> Column:
+    """The same as ``fold``, for views, whose readers filter afterwards.
+
+    Catalyst does move filters past a Python function. It is called once per batch and distinct text.
+    """
+
+    @F.arrow_udf("string")
+    def compose(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        composed = [unicodedata.normalize("NFKC", raw.decode(errors="replace")) for raw in distinct]
+        return pa.array(composed, texts.type).take(coded.indices)
+
+    return F.lower(compose(as_column(text)))

@@ -7,7 +7,7 @@ the changes meet, and only partitions in which something really changes are writ
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import stack, stack_labelled
-from tenantry.operators.sizing import is_small
 from tenantry.operators.versions import Keep, contenders, current_rows
-from tenantry.scratch import materialize
+from tenantry.scratch import materialize_and_measure
 from tenantry.sources.landing import Uploads, dt_range, nothing_landed
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
 from tenantry.sources.schemas import CORE_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
@@ -28,7 +27,16 @@ from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import Warehouse
 
 # When a delivery takes the place of the stored row.
-_REPLACES = {Keep.NEWEST: "challenger.updated_at > stored_version", Keep.LAST: "challenger.source_dt >= stored_dt"}
+_REPLACES = {
+    Keep.NEWEST: """challenger.updated_at > stored_version
+        OR challenger.updated_at = stored_version AND challenger.source_dt < stored_dt""",
+    Keep.LAST: "challenger.source_dt >= stored_dt",
+}
+# A row without a version stands only if it is the very first, which a late folder can change or merely repeat.
+_IN_DOUBT = {
+    Keep.NEWEST: "first_dt < stored_dt AND (stored_version IS NULL OR standing.updated_at IS NULL)",
+    Keep.LAST: "false",
+}
 
 
 def merge_changes(
@@ -45,20 +53,27 @@ def merge_changes(
     first_dt, last_dt = dt_range(first_dt, last_dt)
     with warehouse.run_log.logging_failure(last_dt, "merge_changes", None):
         landed = {table: uploads.read(table, first_dt, last_dt) for table in tables}
-        return merge_landed(warehouse, landed, "merge_changes", last_dt)
+        return merge_landed(warehouse, uploads, landed, "merge_changes", last_dt)
 
 
 def merge_landed(
-    warehouse: Warehouse, landed: Mapping[ChangeTable, DataFrame], job_name: str, target_date: date | None
+    warehouse: Warehouse,
+    uploads: Uploads,
+    landed: Mapping[ChangeTable, DataFrame],
+    job_name: str,
+    target_date: date | None,
 ) -> list[LogEntry]:
-    """Merge each table's landed rows as if their folders came one by one. An unchanged table is logged EMPTY."""
+    """Merge each table's landed rows as if all folders came one by one, in order. An unchanged table is logged EMPTY.
+
+    ``uploads`` is where the rows came from. It is read again only for ids whose order of arrival is in doubt.
+    """
 
     def rows_of(table: ChangeTable) -> DataFrame:
         return landed[table] if table in landed else nothing_landed(warehouse.spark, table)
 
     def merge(table: ChangeTable, tombstones: _Tombstones | None = None) -> list[LogEntry]:
         deliveries = rows_of(table).withColumnRenamed("dt", "source_dt")
-        inserted, updated = _Merge(table, warehouse.change_table(table), deliveries, tombstones).run()
+        inserted, updated = _Merge(table, warehouse.change_table(table), uploads, deliveries, tombstones).run()
         status = SUCCESS if inserted or updated else EMPTY
         return [LogEntry(target_date, job_name, table.name, status, inserted, updated)]
 
@@ -100,6 +115,7 @@ class _Merge:
 
     table: ChangeTable
     stored: StoredTable
+    uploads: Uploads
     deliveries: DataFrame
     tombstones: _Tombstones | None
 
@@ -112,19 +128,19 @@ class _Merge:
 
     def _append_unseen(self) -> int:
         key = self.table.key
-        known = self._met(self.stored.read())
+        known = self._met(self.stored.read(), self.deliveries)
         unseen = current_rows(self.deliveries, key, self.table.keep).join(known, key, "left_anti")
         return self.stored.append(self._ready_to_store(unseen))["rows"]
 
     def _upsert(self) -> tuple[int, int]:
         """Rewrite the partitions that rows enter, leave or get marked in."""
         key, stored, everything = self.table.key, self.stored, self.stored.read()
-        changes = materialize(self._ready_to_store(self._changes(everything)))
-        enters = f"cast({stored.partitioning.expression} AS string)"
-        touches = changes.selectExpr("is_new", f"posexplode(array_prepend(leaves, {enters})) AS (place, partition)")
+        changes = self._settled_changes(everything)
+        partitions = f"posexplode(array_prepend(leaves, {stored.destination_sql})) AS (place, partition)"
+        touches = changes.selectExpr("is_new", partitions)
         if self.tombstones:
-            unmarked = everything.where("NOT is_deleted").join(self.tombstones.arriving, key, "left_semi")
-            touches = stack(touches, unmarked.selectExpr(f"cast({stored.partitioning.column} AS string) AS partition"))
+            unmarked = self._met(everything.where("NOT is_deleted"), self.tombstones.arriving)
+            touches = stack(touches, unmarked.selectExpr(f"{stored.home_sql} AS partition"))
         # One row per partition comes back, however many rows change.
         per_partition = (
             touches.groupBy("partition")
@@ -139,15 +155,26 @@ class _Merge:
             stored.replace(touched, stack(staying, changes).selectExpr(*stored.columns))
         return sum(row.inserted for row in per_partition), sum(row.updated for row in per_partition)
 
+    def _settled_changes(self, everything: DataFrame, consult_history: bool = True) -> DataFrame:
+        """``_changes``, stored, after deciding any ids in doubt by all that was ever uploaded for them."""
+        found = self._ready_to_store(self._changes(everything))
+        changes, doubts = materialize_and_measure(found, "count_if(in_doubt)")
+        if not (doubts and consult_history):
+            return changes
+        history = self.uploads.read(self.table, date.min, date.max).withColumnRenamed("dt", "source_dt")
+        relevant = history.join(changes.where("in_doubt"), self.table.key, "left_semi")
+        informed = replace(self, deliveries=stack(self.deliveries, relevant))
+        return informed._settled_changes(everything, consult_history=False)
+
     def _changes(self, everything: DataFrame) -> DataFrame:
         """The delivered rows that will be stored, with ``is_new`` and the partitions that each ``leaves``.
 
         If a stopped run left an id in two months, the older copy makes it change again, which heals the table.
         """
         key = self.table.key
-        homes = f"collect_list(struct(cast({self.stored.partitioning.column} AS string) AS partition))"
+        homes = f"collect_list({self.stored.home_sql})"
         matches = (
-            self._met(everything)
+            self._met(everything, self.deliveries)
             .groupBy(key)
             .agg(*named(stored_version="min(updated_at)", stored_dt="min(source_dt)", homes=homes))
         )
@@ -155,26 +182,27 @@ class _Merge:
         winners = (
             contenders(self.deliveries, key, self.table.keep, columns)
             .join(matches, key, "left")
-            .where(f"homes IS NULL OR {_REPLACES[self.table.keep]}")
+            .withColumn("in_doubt", F.expr(_IN_DOUBT[self.table.keep]))
+            .where(f"homes IS NULL OR in_doubt OR {_REPLACES[self.table.keep]}")
         )
-        return derive(winners, row="if(homes IS NULL, standing, challenger)").selectExpr(
+        return derive(winners, row="if(homes IS NULL OR in_doubt, standing, challenger)").selectExpr(
             key,
             *(f"row.`{name}`" for name in columns),
             "homes IS NULL AS is_new",
-            "coalesce(homes.partition, array()) AS leaves",
+            "in_doubt",
+            "coalesce(homes, array()) AS leaves",
         )
 
-    def _met(self, everything: DataFrame) -> DataFrame:
+    def _met(self, stored_rows: DataFrame, delivered: DataFrame) -> DataFrame:
         """The stored rows whose ids are delivered again.
 
-        They are found by id and not by date, because an edit may have moved a row to another month. In a
-        large table, the range of the delivered ids lets the scan skip the files that cannot hold any.
+        They are found by id and not by date, because an edit may have moved a row to another month. Only the
+        blocks of the delivered ids are scanned, of which a table has a fixed number at most.
         """
-        key = self.table.key
-        if not is_small(everything):
-            lowest, highest = self.deliveries.agg(F.min(key), F.max(key)).first()
-            everything = everything.where(F.col(key).between(lowest, highest))
-        return everything.join(self.deliveries.select(key).distinct(), key, "left_semi")
+        key, block = self.table.key, self.stored.partitioning[-1]
+        blocks = [row[0] for row in delivered.selectExpr(block.expression).distinct().collect()]
+        nearby = stored_rows.where(F.col(block.column).isin(blocks))
+        return nearby.join(delivered.select(key).distinct(), key, "left_semi")
 
     def _ready_to_store(self, rows: DataFrame) -> DataFrame:
         stamped = derive(rows, loaded_at="current_timestamp()")

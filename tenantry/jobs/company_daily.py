@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +18,8 @@ from tenantry.sources.schemas import DEPARTMENT, LOGIN_ADMIN, LOGIN_APP, PAYMENT
 from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 COMPANY_DAILY_COLUMNS = declare(
     """snapshot_date date, company_seq bigint, company_code string, company_name string, name_norm string,
     number_norm string, business_type string, plan_level bigint, plan_name string, enabled_state string,
@@ -76,7 +80,8 @@ def restate_trip_totals(
 ) -> DataFrame:
     """Build exactly the given days again from all trips known now, and return the totals that changed.
 
-    A company that a day did not have before counts as having had no trips.
+    A company that a day did not have before counts as having had no trips. A second run finds no changes,
+    so they are also kept under ``reports/restatements``, before the days are replaced.
     """
     table = trip_totals_table(warehouse)
     key = ["snapshot_date", "company_seq"]
@@ -85,10 +90,14 @@ def restate_trip_totals(
         before = table.read([str(day) for day in days]).toDF(*key, "trips_before", "distance_before")
         after = trip_totals(companies, trips, days).toDF(*key, "trips_after", "distance_after")
         compared = materialize(before.join(after, key, "full"))
+        changed = compared.fillna(0).where("trips_before != trips_after OR distance_before != distance_after")
+        changes = changed.select(*key, "trips_before", "trips_after", "distance_before", "distance_after")
+        folder = f"{warehouse.root}/reports/restatements/{max(days)}-{uuid4().hex}"
+        changes.write.parquet(folder)
+        logger.info("The changed totals are in %s", folder)
         restated = compared.where("trips_after IS NOT NULL").select(*after.columns).toDF(*table.columns)
         _replace_days(warehouse, table, restated, days, "restate_trip_totals")
-    changed = compared.fillna(0).where("trips_before != trips_after OR distance_before != distance_after")
-    return changed.select(*key, "trips_before", "trips_after", "distance_before", "distance_after")
+    return warehouse.spark.read.schema(changes.schema).parquet(folder)
 
 
 def _replace_days(warehouse: Warehouse, table: StoredTable, rows: DataFrame, days: Sequence[date], job: str) -> None:

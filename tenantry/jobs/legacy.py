@@ -12,6 +12,7 @@ from tenantry.jobs.snapshot_load import upsert_snapshots
 from tenantry.plans.accounts import legacy_view
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.schemas import LEGACY, LEGACY_DETAIL_COLUMNS, Columns, ddl
+from tenantry.sources.table import ReplacedTable
 from tenantry.sources.warehouse import Warehouse
 
 # A plain cast accepts too much for these types, such as a bare year as a time.
@@ -31,10 +32,8 @@ def load_legacy_detail(warehouse: Warehouse, path: str, columns: Columns = LEGAC
 
     ``columns`` declares the view. A value that cannot be read as its type is null there and stops nothing.
     """
-    spark, table = warehouse.spark, warehouse.table_path("legacy_detail")
-    original = spark.read.parquet(path)
-    original.write.mode("overwrite").parquet(table)
-    copy = spark.read.schema(original.schema).parquet(table)
+    table = ReplacedTable(warehouse.spark, warehouse.table_path("legacy_detail"))
+    copy = table.replace(warehouse.spark.read.parquet(path))
     found = dict(copy.dtypes)
     typed = [_lenient_cast(name, found.get(name), data_type).alias(name) for name, data_type in columns.items()]
     return publish(copy.select(*typed), "legacy_account_detail")

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 
 from tenantry.functions.columns import named
 from tenantry.scratch import materialize
-from tenantry.sources import paths
 from tenantry.sources.literals import literal_rows
 from tenantry.sources.rulings import override_lines, standing_overrides
 from tenantry.sources.schemas import SIDE_TABLES
-from tenantry.sources.warehouse import OVERRIDE_TABLE, Warehouse
+from tenantry.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -36,16 +35,16 @@ def sync_overrides(warehouse: Warehouse, rulings: DataFrame | Sequence[Mapping[s
     The list is a table of rulings, or literal rows with ``company_code``, ``verdict``, ``reason``,
     ``decided_on`` and ``decided_by``. An account's last line stands.
     """
-    spark, path = warehouse.spark, warehouse.table_path(OVERRIDE_TABLE)
     if not isinstance(rulings, DataFrame):
         numbered = [{**row, "line_no": line_no} for line_no, row in enumerate(rulings, start=1)]
-        rulings = literal_rows(spark, numbered, SIDE_TABLES["account_rulings"])
+        rulings = literal_rows(warehouse.spark, numbered, SIDE_TABLES["account_rulings"])
     rejected = override_lines(rulings).where(f"NOT ({_COMPLETE})")
     if rejected_lines := rejected.count():
         logger.warning("%d override lines lack a code, a reason or a date and are ignored", rejected_lines)
 
     listed = standing_overrides(rulings.where(_COMPLETE))
-    stored = spark.read.schema(listed.schema).parquet(path) if paths.exists(spark, path) else listed.limit(0)
+    if (stored := warehouse.override_table.read()) is None:
+        stored = listed.limit(0)
     both = stored.selectExpr("company_code", "override AS old_override").join(listed, "company_code", "full")
     action = "CASE WHEN old_override IS NULL THEN 'insert' WHEN override IS NULL THEN 'delete' ELSE 'update' END"
     details = ("reason", "decided_on", "decided_by")
@@ -54,5 +53,5 @@ def sync_overrides(warehouse: Warehouse, rulings: DataFrame | Sequence[Mapping[s
     mirrored = actions.where("action != 'delete'").selectExpr(
         "company_code", "new_override AS override", *details, "current_timestamp() AS updated_at"
     )
-    mirrored.write.mode("overwrite").parquet(path)
+    warehouse.override_table.replace(mirrored)
     return OverrideSync(actions, rejected)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, named
+from tenantry.sources import paths
 from tenantry.sources.landing import Uploads, dt_range
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry
 from tenantry.sources.schemas import SnapshotFeed
@@ -20,8 +22,10 @@ from tenantry.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 _KEY = ("company_code", "snapshot_date")
-# Among the rows of one key, the greatest in these columns stands.
-_PRECEDENCE = ("source_dt", "sequence_id", "loaded_at")
+# Among the rows of one key, the greatest in these columns stands. A whole folder replaces what it brought before.
+WHOLE_FOLDERS = ("source_dt", "delivered", "sequence_id")
+# A stream may get a folder file by file, so there the stored row still competes.
+FILE_BY_FILE = ("source_dt", "sequence_id", "delivered")
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,12 @@ def load_snapshots(
 
 
 def upsert_snapshots(
-    warehouse: Warehouse, landed: DataFrame, feed: SnapshotFeed, job_name: str, target_date: date | None = None
+    warehouse: Warehouse,
+    landed: DataFrame,
+    feed: SnapshotFeed,
+    job_name: str,
+    target_date: date | None = None,
+    precedence: Sequence[str] = WHOLE_FOLDERS,
 ) -> SnapshotLoad:
     """Upsert landed rows by day and account, rewriting only the days they touch, and log the outcome.
 
@@ -68,37 +77,40 @@ def upsert_snapshots(
         logger.warning("%d rows of feed %s have no company_code; see rejected_snapshot_rows", rejected, feed.name)
 
     inserted = updated = 0
+    paths.make_folder(warehouse.spark, table.path)
     if days:
-        inserted, updated = _upsert(table, conform(landed, feed), days, loaded_at)
+        inserted, updated = _upsert(table, conform(landed, feed), days, loaded_at, precedence)
     status = SUCCESS if str(target_date) in days or str(target_date) in table.partitions() else EMPTY
     entry = LogEntry(target_date, job_name, table.name, status, inserted, updated, rejected)
     warehouse.run_log.append(entry)
     return SnapshotLoad(entry, loaded_at, landed.where("company_code IS NULL"))
 
 
-def _upsert(table: StoredTable, deliveries: DataFrame, days: set[str | None], loaded_at: datetime) -> tuple[int, int]:
+def _upsert(
+    table: StoredTable, deliveries: DataFrame, days: set[str | None], loaded_at: datetime, precedence: Sequence[str]
+) -> tuple[int, int]:
     """Merge the deliveries into the given days; return how many keys were new and how many were stored."""
     table.recover()
     stamp = F.lit(loaded_at)
     rows = derive(deliveries, first_loaded_at=stamp, loaded_at=stamp, delivered="true").unionByName(
         derive(table.read(days), delivered="false")
     )
-    others = [name for name in table.columns if name not in (*_KEY, *_PRECEDENCE, "first_loaded_at")]
+    others = [name for name in table.columns if name not in (*_KEY, *precedence, "first_loaded_at")]
     merged = (
-        derive(rows, row=f"struct({', '.join([*_PRECEDENCE, *others])})")
+        derive(rows, row=f"struct({', '.join([*precedence, *others])})")
         .groupBy(*_KEY)
         .agg(
             *named(
                 row="max(row)",
                 first_loaded_at="min(first_loaded_at)",
-                delivered="bool_or(delivered)",
+                touched="bool_or(delivered)",
                 is_new="bool_and(delivered)",
             )
         )
-        .selectExpr(*_KEY, "row.*", "first_loaded_at", "delivered", "is_new")
-        .withColumn("loaded_at", F.when(F.col("delivered"), stamp).otherwise(F.col("loaded_at")))
+        .selectExpr(*_KEY, "row.*", "first_loaded_at", "touched", "is_new")
+        .withColumn("loaded_at", F.when(F.col("touched"), stamp).otherwise(F.col("loaded_at")))
     )
-    counts = table.replace(days, merged, inserted="count_if(is_new)", updated="count_if(delivered AND NOT is_new)")
+    counts = table.replace(days, merged, inserted="count_if(is_new)", updated="count_if(touched AND NOT is_new)")
     return counts["inserted"], counts["updated"]
 
 

@@ -9,12 +9,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.functions.names import with_filterable_name
 from tenantry.functions.sql import register_functions
 from tenantry.plans import accounts, adoption, companies, duplicates, events, identity, monthly, search
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.landing import dt_range
-from tenantry.sources.schemas import COMPANY, FULL, PAY_SCHEDULE, PAY_STATE, PAYMENT, PURPOSE, RECENT, TRIP
+from tenantry.sources.schemas import COMPANY, DEPARTMENT, FULL, PAY_SCHEDULE, PAY_STATE, PAYMENT, PURPOSE, RECENT, TRIP
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 
@@ -62,25 +63,27 @@ class Views:
 
     @cached_property
     def accounts_latest(self) -> DataFrame:
-        """Each account's newest row with its duplicate verdict."""
-        return duplicates.by_name(self._with_status(latest(self.source.deliveries(RECENT))), self.settings)
+        """Each account's newest row, with the derived columns and its duplicate verdict."""
+        newest = self._with_status(latest(self.source.deliveries(RECENT)))
+        return self._with_derived(duplicates.by_name(newest, self.settings))
 
     @cached_property
     def accounts_by_day(self) -> DataFrame:
-        """Every account and day with that day's duplicate verdict."""
-        return duplicates.by_name(self._with_status(self.accounts_loaded), self.settings, "snapshot_date")
+        """Every account and day, with the derived columns and that day's duplicate verdict."""
+        days = self._with_status(self.accounts_loaded)
+        return self._with_derived(duplicates.by_name(days, self.settings, "snapshot_date"))
 
     @cached_property
     def accounts_monthly(self) -> DataFrame:
-        """Every account at every month end, counted or excluded."""
-        month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT))
-        return monthly.account_base(self._with_status(month_ends), self.settings)
+        """Every account at every month end, with the derived columns, counted or excluded."""
+        month_ends = self._with_status(monthly.month_end_accounts(self.source.deliveries(RECENT)))
+        return self._with_derived(monthly.account_base(month_ends, self.settings))
 
     @cached_property
     def all_accounts(self) -> DataFrame:
-        """The all-accounts feed with plans, company keys and test marks."""
-        planned = accounts.with_signup_calendar(accounts.with_plan(self.source.snapshots(FULL)))
-        return identity.with_identity(planned, self.settings)
+        """The all-accounts feed with plans, durations, company keys and test marks."""
+        planned = accounts.with_plan(with_filterable_name(self.source.snapshots(FULL)))
+        return identity.with_identity(accounts.with_durations(accounts.with_signup_calendar(planned)), self.settings)
 
     @cached_property
     def all_accounts_judged(self) -> DataFrame:
@@ -92,13 +95,16 @@ class Views:
         """Each company with its whole pay state and its churn signals."""
         current = self.source.current
         pay_states = current(PAY_STATE).drop("created_at", "updated_at")
-        return companies.profile(current(COMPANY), pay_states, self.settings.run_date, self.settings)
+        rows = with_filterable_name(current(COMPANY))
+        return companies.profile(rows, pay_states, self.settings.run_date, self.settings)
 
     @cached_property
     def company_adoption(self) -> DataFrame:
-        """Each company with its users, logins, milestones, n-th trips and adoption stage."""
+        """Each company with its plan, users, departments, logins, milestones, n-th trips and adoption stage."""
         layers = CompanyLayers(self.source, self.settings)
-        return layers.with_logins(adoption.with_nth_trips(layers.stages(), layers.trips_by_actor))
+        departments = self.source.current(DEPARTMENT, "company_seq", "depth")
+        stages = layers.with_stages(companies.with_departments(self.company_details, departments))
+        return layers.with_logins(adoption.with_nth_trips(stages, layers.trips_by_actor))
 
     @cached_property
     def trip_details(self) -> DataFrame:
@@ -116,8 +122,10 @@ class Views:
         return search.dashboard(self.source.side_table("search_impressions"))
 
     def _with_status(self, snapshots: DataFrame) -> DataFrame:
-        linked = accounts.with_admin_url(snapshots, self.settings)
-        return accounts.with_status(linked, self.source.overrides(), self.settings)
+        return accounts.with_status(with_filterable_name(snapshots), self.source.overrides(), self.settings)
+
+    def _with_derived(self, judged: DataFrame) -> DataFrame:
+        return accounts.with_daily_columns(judged, self.accounts_loaded, self.settings)
 
 
 def look_up_landing(spark: SparkSession, dt: date, limit: int | None = None) -> DataFrame:

@@ -1,25 +1,28 @@
 """Exact ranks, running aggregates and group totals over groups of any size.
 
 A window sorts each group in one task, which fails when a placeholder name or one large company holds a
-third of the rows. Such hot groups are cut into ordered slices. Each slice is scanned on its own and then
-corrected by what the slices before it hold. All other groups go through an ordinary window.
+third of the rows. Groups are therefore cut into ordered slices, at rows that a hash picks. Each slice is
+scanned on its own and then corrected by what the slices before it hold. The plan is lazy, and the same at
+every size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantry.functions.columns import Expr, as_column, flag, named
-from tenantry.operators.sizing import is_small, shuffle_partitions
-from tenantry.scratch import materialize, materialize_and_measure
+from tenantry.functions.columns import Expr, as_column, derive, flag, named
+from tenantry.operators.joins import lookup
+from tenantry.operators.ranking import first_rows
+from tenantry.operators.sizing import shuffle_partitions
 
-# The most rows of one group that a single task is asked to sort.
-TASK_ROWS = 2_000_000
+# On average one row in so many starts a new slice, until its group has a few slices for every task.
+ROWS_PER_CUT = 256
+# The largest limit per group that Spark applies before the shuffle.
+_MOST_CUTS = 1000
 
 
 @dataclass(frozen=True)
@@ -50,84 +53,75 @@ def greatest(value: Expr) -> Measure:
     return Measure(value, F.max, F.greatest)
 
 
+def descending(column: str) -> str:
+    """What to order by so that an integer column runs from greatest to smallest, with nulls last."""
+    return f"struct({column} IS NULL, ~{column})"
+
+
 def scan_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str | Column],
+    order: Sequence[Expr],
     running: Mapping[str, Measure],
     totals: Mapping[str, Measure] | None = None,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """Add measures over each row's group: ``running`` up to and including the row, ``totals`` over all of it.
 
-    Null is a key like any other. End ``order`` with a column that tells rows apart, so that a run of
-    ties can be sliced too. Unless the input is small, it is stored and its groups are counted before this
-    returns, so select the columns that are needed first.
+    Null is a key like any other. ``per`` names further keys, such as the day, whose filters should reach the
+    scans. ``order`` is ascending; end it with a column that tells rows apart, so that a run of ties can be
+    sliced too. The rows are read three times, twice with few columns.
     """
-    scan = _Scan(order, running, totals or {})
-    if not is_small(rows):
-        rows = materialize(rows)
-    # Stored rows have their true size, which is often far below that of their sources.
-    if is_small(rows):
-        return scan.within(rows, keys)
-
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    sizes = hashed.groupBy("_hash").count()
-    hot_groups, hot_rows = materialize_and_measure(sizes.where(f"count > {TASK_ROWS}"), "sum(count)")
-    if not hot_rows:
-        return scan.within(rows, keys)
-    hot, others = (hashed.join(hot_groups, "_hash", how).drop("_hash") for how in ("left_semi", "left_anti"))
-    slices = max(shuffle_partitions(rows), ceil(hot_rows / TASK_ROWS))
-    return scan.within(others, keys).unionByName(scan.in_slices(hot, keys, slices))
-
-
-def with_group_totals(rows: DataFrame, keys: Sequence[str], member: str, **totals: Measure) -> DataFrame:
-    """Add measures over each row's whole group. ``member`` is a column that tells a group's rows apart."""
-    return scan_groups(rows, keys, [member], running={}, totals=totals)
-
-
-@dataclass(frozen=True)
-class _Scan:
-    order: Sequence[str | Column]
-    running: Mapping[str, Measure]
-    totals: Mapping[str, Measure]
-
-    def within(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The measures by one window, for groups that each fit a task."""
-        group = Window.partitionBy(*keys).orderBy(*self.order)
-        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns(
-            {name: measure.column().over(so_far) for name, measure in self.running.items()}
-            | {name: measure.column().over(whole) for name, measure in self.totals.items()}
-        )
-
-    def in_slices(self, rows: DataFrame, keys: Sequence[str], slices: int) -> DataFrame:
-        """The same measures, with the rows cut into ranges of about equal size."""
-        # Range bounds are estimated, so the slices are written down for both readers to agree on them.
-        ranges = rows.repartitionByRange(slices, *keys, *self.order).withColumn("_slice", F.spark_partition_id())
-        sliced = materialize(ranges).withColumn("_group", F.struct(*keys))
-        carry = F.col("_carry")
-        running = {name: measure.combine(F.col(name), carry[name]) for name, measure in self.running.items()}
-        totals = {name: F.coalesce(carry[name], name) for name in self.totals}
-        return (
-            self.within(sliced.repartitionById(slices, "_slice"), ["_slice", *keys])
-            .join(F.broadcast(self._carries(sliced)), ["_group", "_slice"], "left")
-            .withColumns(running | totals)
-            .drop("_group", "_slice", "_carry")
-        )
-
-    def _carries(self, sliced: DataFrame) -> DataFrame:
-        """What a group's other slices hold.
-
-        Only the first and last group of a slice can reach into another, so there are at most two rows per slice.
-        """
-        measures = {**self.running, **self.totals}
-        parts = sliced.groupBy("_group", "_slice").agg(*(measures[name].column().alias(name) for name in measures))
-        group = Window.partitionBy("_group")
-        earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carry = F.struct(
-            *(measure.aggregate(F.col(name)).over(earlier).alias(name) for name, measure in self.running.items()),
-            *(measure.aggregate(F.col(name)).over(group).alias(name) for name, measure in self.totals.items()),
-        )
-        spanning = parts.select("_group", "_slice", *named(_carry=carry, _spans=F.count("*").over(group)))
-        return spanning.where("_spans > 1").drop("_spans")
+    totals = totals or {}
+    placed = derive(rows, _group=F.struct(*keys), _position=F.struct(*map(as_column, order)))
+    # Catalyst carries a filter across only one join, so the cuts answer to the filter under names of their own.
+    echoes = {f"_cut_{name}": name for name in per}
+    sliced = _with_slices(placed, ["_group", *per], echoes)
+    group = ["_group", *per, *echoes]
+    carries = _carries(sliced.where("_cuts IS NOT NULL"), group, running, totals)
+
+    own = Window.partitionBy(*group, "_slice").orderBy("_position")
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = F.col("_carry")
+    return derive(
+        derive(sliced, **echoes).join(carries, [*group, "_slice"], "left"),
+        **{name: measure.combine(measure.column().over(so_far), carry[name]) for name, measure in running.items()},
+        **{name: F.coalesce(carry[name], measure.column().over(whole)) for name, measure in totals.items()},
+    ).drop("_group", "_position", "_cuts", "_slice", "_carry", *echoes)
+
+
+def with_group_totals(rows: DataFrame, key: str, **totals: Measure) -> DataFrame:
+    """Add measures over all rows with the same, non-null key."""
+    groups = rows.groupBy(key).agg(*(measure.column().alias(name) for name, measure in totals.items()))
+    return lookup(rows, groups, [key])
+
+
+def _with_slices(placed: DataFrame, group: Sequence[str], echoes: Mapping[str, str]) -> DataFrame:
+    """Add the sorted ``_cuts`` of each row's group, and as ``_slice`` how many of them are not after the row."""
+    most = min(4 * shuffle_partitions(placed) - 1, _MOST_CUTS)
+    drawn = placed.select(*group, "_position", F.xxhash64("_position").alias("_lot"))
+    chosen = first_rows(drawn.where(F.col("_lot") % ROWS_PER_CUT == 0), group, ["_lot", "_position"], most)
+    cuts = derive(chosen.groupBy(*group).agg(*named(_cuts="sort_array(collect_list(_position))")), **echoes)
+    # A binary search, written out step by step so that it stays in generated code.
+    steps, below = [], "0"
+    for bit in reversed(range(most.bit_length())):
+        steps.append(f"if(get(_cuts, {below} + {2**bit - 1}) <= _position, {below} + {2**bit}, {below}) AS _step{bit}")
+        below = f"_step{bit}"
+    searched = lookup(placed, cuts, group).selectExpr("*", *steps).withColumnRenamed(below, "_slice")
+    return searched.drop(*(f"_step{bit}" for bit in range(most.bit_length())))
+
+
+def _carries(
+    sliced: DataFrame, group: Sequence[str], running: Mapping[str, Measure], totals: Mapping[str, Measure]
+) -> DataFrame:
+    """For each slice, the ``running`` measures over the slices before it and the ``totals`` over all of them."""
+    measures = {**running, **totals}
+    parts = sliced.groupBy(*group, "_slice").agg(*(measures[name].column().alias(name) for name in measures))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = F.struct(
+        *(measure.aggregate(F.col(name)).over(earlier).alias(name) for name, measure in running.items()),
+        *(measure.aggregate(F.col(name)).over(whole).alias(name) for name, measure in totals.items()),
+    )
+    return parts.select(*group, "_slice", carry.alias("_carry"))

@@ -1,31 +1,13 @@
-"""Choosing how to spread work by the size of its input."""
+"""Spreading rows over tasks and files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# A quarter of what Spark gives to a single scan task.
-SMALL_BYTES = 32 * 2**20
-SMALL_WRITE_TASKS = 8
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all sources behind the rows are small together. No job runs, and an unknown size is large.
-
-    This is the statistic that Spark itself checks before a broadcast.
-    """
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) <= SMALL_BYTES
-
-
-def cluster_for_writing(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together, so that a small partition gets one file and a large one many.
-
-    Rebalancing goes by bytes, so it would leave hundreds of tiny partitions to one task, file after file.
-    """
-    if is_small(rows):
-        return rows.repartition(SMALL_WRITE_TASKS, column)
-    return rows.hint("rebalance", column)
+def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
+    """Bring each partition's rows together, so that a small partition gets one file and a large one many."""
+    return rows.hint("rebalance", *columns)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -27,6 +27,7 @@ def contenders(deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[st
     ``standing`` is the row that ends up stored if the key is new. ``challenger`` is the one to set
     against a row that is already stored. They differ only when the key's first delivery has no version,
     since nothing can ever replace such a row. Both are structs that hold ``columns``.
+    ``first_dt`` is the day of that first delivery.
 
     Applying folders one after another thus becomes one aggregation with a map-side partial step.
     """
@@ -37,8 +38,8 @@ def contenders(deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[st
     if keep is Keep.NEWEST:
         unversioned = "max(if(delivery._version IS NULL, delivery, NULL))"
         standing = f"if({unversioned}._arrival = max(delivery._arrival), {unversioned}, {challenger})"
-    packed = deliveries.selectExpr(key, f"struct({fields}) AS delivery")
-    return packed.groupBy(key).agg(*named(standing=standing, challenger=challenger))
+    packed = deliveries.selectExpr(key, "source_dt", f"struct({fields}) AS delivery")
+    return packed.groupBy(key).agg(*named(standing=standing, challenger=challenger, first_dt="min(source_dt)"))
 
 
 def current_rows(deliveries: DataFrame, key: str, keep: Keep = Keep.NEWEST, columns: Sequence[str] = ()) -> DataFrame:

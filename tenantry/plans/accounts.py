@@ -14,7 +14,6 @@ from tenantry.functions import billing, names, referral
 from tenantry.functions.columns import derive, flag, is_true, named
 from tenantry.functions.dates import month_label
 from tenantry.functions.numbers import size_band
-from tenantry.operators.joins import lookup
 from tenantry.settings import Settings
 
 # Each size segment, the column it bands, and the inclusive upper bounds of bands 0 to 3.
@@ -98,20 +97,33 @@ def with_attribution(snapshots: DataFrame) -> DataFrame:
 
 
 def with_usage(snapshots: DataFrame) -> DataFrame:
-    """Add distance since the previous row, usage ratios, idle days and 0/1 activity flags.
+    """Add distance since the previous row, usage ratios, idle days and 0/1 activity flags."""
+    return _with_usage_measures(_with_distance_delta(snapshots))
 
-    Deleted trips make the running distance fall, which is read as no driving rather than as negative.
-    """
-    grown = derive(snapshots, _growth=F.col("total_distance") - F.lag("total_distance").over(account_history()))
+
+def with_durations(snapshots: DataFrame) -> DataFrame:
+    """Add the days from signup to the first trip, and those since the signup, the last trip and the last login."""
     return derive(
-        derive(grown, distance_delta="if(_growth < 0, 0, _growth)").drop("_growth"),
-        avg_distance_first_5="try_divide(first_5_trips_distance, if(trip_count_total > 5, 5, trip_count_total))",
-        avg_distance_per_trip="try_divide(total_distance, trip_count_total)",
-        avg_distance_per_user="try_divide(distance_delta, user_count)",
+        snapshots,
         days_to_first_trip="datediff(first_trip_date_start, signup_date)",
         days_since_signup="datediff(snapshot_date, signup_date)",
         days_since_last_trip="datediff(snapshot_date, last_trip_date_start)",
         days_since_last_login="datediff(snapshot_date, pc_last_login_date)",
+    )
+
+
+def _with_distance_delta(snapshots: DataFrame) -> DataFrame:
+    """Deleted trips make the running distance fall, which is read as no driving rather than as negative."""
+    grown = derive(snapshots, _growth=F.col("total_distance") - F.lag("total_distance").over(account_history()))
+    return derive(grown, distance_delta="if(_growth < 0, 0, _growth)").drop("_growth")
+
+
+def _with_usage_measures(snapshots: DataFrame) -> DataFrame:
+    return derive(
+        with_durations(snapshots),
+        avg_distance_first_5="try_divide(first_5_trips_distance, if(trip_count_total > 5, 5, trip_count_total))",
+        avg_distance_per_trip="try_divide(total_distance, trip_count_total)",
+        avg_distance_per_user="try_divide(distance_delta, user_count)",
         has_distance=flag("total_distance > 0"),
         has_first_trip=flag("first_trip_date_start IS NOT NULL"),
         is_repeat=flag("trip_count_total >= 2"),
@@ -186,15 +198,27 @@ def _with_lifecycle_spans(rows: DataFrame) -> DataFrame:
 
 
 def daily_view(snapshots: DataFrame, overrides: DataFrame, settings: Settings) -> DataFrame:
-    """Every derived column on every account and day: the wide table that dashboards filter.
+    """Every derived column on every account and day: the wide table that dashboards filter."""
+    judged = with_status(names.with_filterable_name(snapshots), overrides, settings).drop("folded_name")
+    return _with_descriptions(with_lifecycle(with_usage(judged)), settings)
+
+
+def with_daily_columns(chosen: DataFrame, snapshots: DataFrame, settings: Settings) -> DataFrame:
+    """Add the rest of ``daily_view`` to rows that were chosen from the snapshots and carry their status.
 
-    Names are folded once per spelling and joined back, so a reader's filter still reaches the scan.
+    What needs an account's other days is joined on as an aggregate. Catalyst drops such a join when nobody
+    reads its columns, so a question about one day then scans only that day.
     """
-    spellings = names.with_folded_name(snapshots.select("company_name").distinct())
-    judged = with_status(lookup(snapshots, spellings, ["company_name"]), overrides, settings).drop("folded_name")
-    measured = with_lifecycle(with_usage(with_signup_calendar(with_contract(judged))))
+    key = ["company_code", "snapshot_date"]
+    first_seen = with_plan(snapshots).groupBy("company_code").agg(*named(**_FIRST_SEEN))
+    driven = _with_distance_delta(snapshots).groupBy(*key).agg(*named(distance_delta="max(distance_delta)"))
+    rows = chosen.join(first_seen, "company_code", "left").join(driven, key, "left")
+    return _with_descriptions(_with_lifecycle_spans(_with_usage_measures(rows)), settings)
+
+
+def _with_descriptions(measured: DataFrame, settings: Settings) -> DataFrame:
     return derive(
-        with_attribution(with_admin_url(measured, settings)),
+        with_attribution(with_admin_url(with_signup_calendar(with_contract(measured)), settings)),
         is_latest="snapshot_date = last_seen_date",
         paid_flag=flag("is_paid"),
         prepaid_flag=flag("is_prepaid"),

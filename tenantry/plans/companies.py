@@ -16,7 +16,7 @@ from tenantry.functions import billing, names, usage
 from tenantry.functions.columns import Expr, derive, named
 from tenantry.functions.dates import EPOCH
 from tenantry.functions.text import digits
-from tenantry.operators.joins import lookup
+from tenantry.operators.joins import lookup, stack
 from tenantry.settings import Settings
 
 # User counts and the state letter that each one counts.
@@ -27,6 +27,8 @@ USER_STATES = {
     "users_suspended": "B",
     "users_device_change": "C",
 }
+# Up to so many devices of a uid are listed for each company that holds it.
+FEW_DEVICES = 16
 
 
 def with_rollup(
@@ -91,8 +93,9 @@ def user_summary(companies: DataFrame, users: DataFrame, departments: DataFrame,
 
 
 def with_departments(companies: DataFrame, departments: DataFrame) -> DataFrame:
-    """Add the number of departments and the depth of their tree."""
-    return with_rollup(companies, departments, {"departments": "count(*)", "max_depth": "max(depth)"})
+    """Add the number of departments, the depth of their tree, and whether there are any."""
+    rows = with_rollup(companies, departments, {"departments": "count(*)", "max_depth": "max(depth)"})
+    return derive(rows, has_department="departments > 0")
 
 
 def login_summary(
@@ -162,25 +165,24 @@ def _with_app_logins(companies: DataFrame, app_logins: DataFrame, holders: DataF
 def _with_app_devices(companies: DataFrame, app_logins: DataFrame, holders: DataFrame) -> DataFrame:
     """Add the exact number of distinct devices behind a company's uids.
 
-    A uid shared by many companies and used on many devices must not be expanded to every company and
-    device. So a company takes its most used uid as a ready count, and lists only what its others add.
+    A uid shared by companies and used on many devices must not be expanded to every company and device. The
+    devices of such uids are listed once for all companies that hold the same set of them. Each company then
+    lists only what its other uids add.
     """
     devices = app_logins.select("user_uid", "device_id").dropna().distinct()
-    per_uid = devices.groupBy("user_uid").agg(*named(devices="count(*)"))
-    main = (
-        lookup(holders, per_uid, ["user_uid"], "inner")
-        .groupBy("company_seq")
-        .agg(*named(main_uid="max(struct(devices, user_uid)).user_uid", devices="max(devices)"))
-    )
-    added = (
-        lookup(holders, main.drop("devices"), ["company_seq"], "inner")
-        .where("user_uid != main_uid")
-        .join(devices, "user_uid")
-        .select("company_seq", "main_uid", "device_id")
-        .join(devices.toDF("main_uid", "device_id"), ["main_uid", "device_id"], "left_anti")
-    )
-    both = main.unionByName(added, allowMissingColumns=True)
-    return with_rollup(companies, both, {"app_devices": "sum(devices) + count(DISTINCT device_id)"})
+    crowding = named(crowded=f"count(company_seq) > 1 AND count(device_id) > {FEW_DEVICES}")
+    held = lookup(holders, stack(holders, devices).groupBy("user_uid").agg(*crowding), ["user_uid"])
+    # A set is named by 128 bits of hashes, which unlike a list of its uids cannot outgrow a row.
+    set_name = named(uid_set="struct(bit_xor(xxhash64(user_uid)), bit_xor(xxhash64(1, user_uid)))")
+    sets = held.where("crowded").groupBy("company_seq").agg(*set_name)
+    held = lookup(held, sets, ["company_seq"])
+
+    set_uids = held.where("crowded").select("uid_set", "user_uid").distinct()
+    shared = devices.join(set_uids, "user_uid").select("uid_set", "device_id").distinct()
+    per_set = shared.groupBy("uid_set").agg(*named(devices="count(*)"))
+    own = held.where("NOT crowded").join(devices, "user_uid").join(shared, ["uid_set", "device_id"], "left_anti")
+    both = stack(lookup(sets, per_set, ["uid_set"]), own)
+    return with_rollup(companies, both, {"app_devices": "coalesce(sum(devices), 0) + count(DISTINCT device_id)"})
 
 
 def _user_counts() -> dict[str, Expr]:

@@ -168,7 +168,9 @@ def check_ledger(lines: DataFrame) -> DataFrame:
         lines, paid_date=parse_date("pay_date"), paid_amount=number("amount"), vehicles=number("vehicle_count")
     )
     faults = {"paid_date": "bad date", "paid_amount": "bad amount", "vehicles": "bad vehicle count"}
-    return derive(typed, rejection=first_match((f"{column} IS NULL", fault) for column, fault in faults.items()))
+    broken = [("is_malformed", "malformed line")] if "is_malformed" in lines.columns else []
+    unreadable = [(f"{column} IS NULL", fault) for column, fault in faults.items()]
+    return derive(typed, rejection=first_match(broken + unreadable))
 
 
 def rejected_ledger_lines(ledger: DataFrame) -> DataFrame:

@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.text import non_empty
-from tenantry.operators.running import count, greatest, scan_groups, smallest, with_group_totals
+from tenantry.operators.joins import stack
+from tenantry.operators.running import count, descending, greatest, scan_groups, smallest, with_group_totals
 from tenantry.settings import Settings
 
 # What makes an account the most used of its group, in order of weight.
 USAGE_MEASURES = ("vehicle_count", "trip_count_total", "total_distance", "user_count")
 
 
-def survivorship(accounts: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+def survivorship(accounts: DataFrame, keys: Sequence[str], settings: Settings, *within: str) -> DataFrame:
     """Add ``group_size``, ``paid_accounts``, ``keep_rank`` and the verdict ``is_kept`` within each group.
 
-    The verdict is null where it hangs on an unknown number of recent trips.
+    ``within`` names the day or month that is judged on its own. The verdict is null where it hangs on an unknown
+    number of recent trips.
     """
     ranked = scan_groups(
         accounts,
         keys,
-        order=[*map(F.desc, USAGE_MEASURES), "company_code"],
+        order=[*map(descending, USAGE_MEASURES), "company_code"],
         running={"keep_rank": count()},
         totals={"group_size": count(), "paid_accounts": count("is_paid")},
+        per=within,
     )
     paying_or_active = F.expr(f"is_paid OR trip_count_recent_2w >= {settings.active_trips_2w}")
     rules = [("paid_accounts = 0", F.expr("keep_rank = 1")), ("paid_accounts = 1", paying_or_active)]
@@ -42,7 +45,7 @@ def by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
 
     All unnamed accounts form one group, and test and withdrawn accounts take part.
     """
-    judged = derive(survivorship(accounts, ["name_norm", *within], settings), is_kept="is_kept IS TRUE")
+    judged = derive(survivorship(accounts, ["name_norm"], settings, *within), is_kept="is_kept IS TRUE")
     return derive(
         judged,
         is_excluded="CASE manual_override WHEN 'exclude' THEN true WHEN 'keep' THEN false ELSE NOT is_kept END",
@@ -50,39 +53,44 @@ def by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
     )
 
 
-def by_key(accounts: DataFrame, settings: Settings, key: str = "company_key") -> DataFrame:
-    """Judge each day's accounts, which carry their plan, by a company key. One without a key stands alone and stays."""
-    judged = survivorship(_apart_without(accounts, key), [key, "_alone", "snapshot_date"], settings).drop("_alone")
-    return derive(judged, paid_accounts=f"if({key} IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept")
+def by_key(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
+    """Judge each day's accounts, which carry their plan, by ``company_key``. One without it stands alone and stays."""
+    apart = derive(accounts, _alone="if(company_key IS NULL, company_code, NULL)")
+    judged = survivorship(apart, ["company_key", "_alone"], settings, "snapshot_date", *within).drop("_alone")
+    return derive(judged, paid_accounts="if(company_key IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept")
 
 
 def compare_rules(accounts: DataFrame, settings: Settings) -> DataFrame:
-    """Per ``key_source``, how judging by company key differs from judging by name alone."""
-    rows = derive(accounts, name_key=non_empty("name_norm"))
-    rows = by_key(rows, settings).withColumnRenamed("is_excluded", "out_by_key")
-    rows = by_key(rows, settings, "name_key").withColumnRenamed("is_excluded", "out_by_name")
-    rows = _with_disagreement(rows, "name_key", "number_norm", "numbers_differ")
-    rows = _with_disagreement(rows, "number_norm", "name_key", "names_differ")
-    return rows.groupBy("key_source").agg(
+    """Per ``key_source``, how judging one day's accounts by company key differs from judging by name alone.
+
+    Each account takes part once per rule, so one scan gives both verdicts and one aggregation both comparisons.
+    """
+    rows = derive(accounts, name_key=non_empty("name_norm"), on_name="explode(array(true, false))")
+    verdicts = by_key(derive(rows, company_key="if(on_name, name_key, company_key)"), settings, "on_name")
+    complete = derive(
+        rows.where("name_key IS NOT NULL AND number_norm IS NOT NULL"),
+        shared="struct(on_name, if(on_name, name_key, number_norm))",
+        other="if(on_name, number_norm, name_key)",
+    )
+    spreads = with_group_totals(complete, "shared", low=smallest("other"), high=greatest("other"))
+    case = ["company_code", "key_source", "on_name"]
+    findings = stack(verdicts.select(*case, "is_excluded"), spreads.select(*case, "low", "high"))
+    per_account = findings.groupBy("company_code", "key_source").agg(
+        *named(
+            out_by_key="count_if(is_excluded AND NOT on_name) > 0",
+            out_by_name="count_if(is_excluded AND on_name) > 0",
+            numbers_differ="count_if(low < high AND on_name) > 0",
+            names_differ="count_if(low < high AND NOT on_name) > 0",
+        )
+    )
+    return per_account.groupBy("key_source").agg(
         *named(
             accounts="count(*)",
             excluded_by_key="count_if(out_by_key)",
             excluded_by_name="count_if(out_by_name)",
-            restored="count_if(out_by_name AND out_by_key IS NOT TRUE)",
-            newly_excluded="count_if(out_by_key AND out_by_name IS NOT TRUE)",
+            restored="count_if(out_by_name AND NOT out_by_key)",
+            newly_excluded="count_if(out_by_key AND NOT out_by_name)",
             same_name_other_number="count_if(numbers_differ)",
             same_number_other_name="count_if(names_differ)",
         )
     )
-
-
-def _with_disagreement(accounts: DataFrame, key: str, value: str, result: str) -> DataFrame:
-    """Mark the accounts that have a ``value`` and share their ``key`` with an account that has another."""
-    group, extremes = [key, "_alone", "snapshot_date"], {"_low": smallest(value), "_high": greatest(value)}
-    spread = with_group_totals(_apart_without(accounts, key), group, "company_code", **extremes)
-    return derive(spread, **{result: f"{value} IS NOT NULL AND _low < _high"}).drop("_alone", *extremes)
-
-
-def _apart_without(accounts: DataFrame, key: str) -> DataFrame:
-    """Add ``_alone``, a second key that gives each account without the first a group of its own."""
-    return derive(accounts, _alone=f"if({key} IS NULL, company_code, NULL)")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,7 +77,7 @@ def resolve_companies(accounts: DataFrame, logins: DataFrame, rulings: DataFrame
     components = connected_components(_links(accounts, logins, rulings)).toDF("company_code", "company_id")
     placed = derive(accounts.join(components, "company_code", "left"), company_id="coalesce(company_id, company_code)")
     totals = {"account_count": count(), "first_signup": smallest("signup_date")}
-    return with_group_totals(placed, ["company_id"], "company_code", **totals)
+    return with_group_totals(placed, "company_id", **totals)
 
 
 def _links(accounts: DataFrame, logins: DataFrame, rulings: DataFrame) -> DataFrame:
@@ -95,23 +97,25 @@ def _links(accounts: DataFrame, logins: DataFrame, rulings: DataFrame) -> DataFr
         .join(accounts, "company_code", "left_semi")
     )
     claims = from_data.unionByName(from_people)
-    spokes = with_group_totals(claims, ["evidence"], "company_code", hub=smallest("company_code"))
+    spokes = with_group_totals(claims, "evidence", hub=smallest("company_code"))
     return spokes.where("company_code != hub").selectExpr("hub AS a", "company_code AS b")
 
 
-def review_queue(companies: DataFrame, rulings: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def review_queue(
+    companies: DataFrame, rulings: DataFrame, first_day: date, last_day: date, shown: Sequence[str] = ()
+) -> DataFrame:
     """Pairs for a person to judge: a signup of the period and an earlier namesake in another company.
 
     Two different registration numbers already settle a pair, and so does any earlier answer. Signups are
     first matched to whole namesake companies, so that accounts are only listed where there is a question.
+    ``shown`` names further columns to give for both accounts.
     """
     named_accounts = companies.where("name_norm != ''").selectExpr(
-        "name_norm", "company_code", "signup_date", "company_id", "number_norm IS NOT NULL AS has_number"
-    )
-    sharing = with_group_totals(named_accounts, ["name_norm"], "company_code", namesakes=count()).where("namesakes > 1")
-    priors = sharing.toDF(
-        "name_norm", "prior_code", "prior_signup_date", "prior_company", "prior_has_number", "namesakes"
+        "name_norm", "company_code", "signup_date", "company_id", "number_norm IS NOT NULL AS has_number", *shown
     )
+    sharing = with_group_totals(named_accounts, "name_norm", namesakes=count()).where("namesakes > 1")
+    of_prior = {name: f"prior_{name}" for name in ("signup_date", "has_number", *shown)}
+    priors = sharing.withColumnsRenamed({"company_code": "prior_code", "company_id": "prior_company", **of_prior})
     kind = ["name_norm", "prior_has_number"]
     group = [*kind, "prior_company"]
     prior_groups = priors.groupBy(*group).agg(
@@ -130,6 +134,5 @@ def review_queue(companies: DataFrame, rulings: DataFrame, first_day: date, last
         low_code="least(company_code, prior_code)",
         high_code="greatest(company_code, prior_code)",
     ).where("prior_signup_date < signup_date")
-    return pairs.join(judged_pairs(rulings), ["low_code", "high_code"], "left_anti").select(
-        "company_code", "prior_code", "name_norm", "signup_date", "prior_signup_date", "has_number", "prior_has_number"
-    )
+    open_pairs = pairs.join(judged_pairs(rulings), ["low_code", "high_code"], "left_anti")
+    return open_pairs.select("company_code", "prior_code", "name_norm", *chain(*of_prior.items()))

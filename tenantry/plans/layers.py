@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -16,7 +15,7 @@ from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
 from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, signups
 from tenantry.plans.duplicates import USAGE_MEASURES
-from tenantry.scratch import materialize, materialize_and_measure
+from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources import csv_files, schemas
 from tenantry.sources.schemas import FULL, RECENT, ChangeTable
@@ -24,9 +23,7 @@ from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 from tenantry.sources.warehouse import open_source
 
-logger = logging.getLogger(__name__)
-
-# The snapshot columns that judging an account reads. Large input is stored on the way, where Catalyst cannot prune.
+# The snapshot columns that judging an account reads.
 _JUDGED_COLUMNS = (
     "snapshot_date", "source_dt", "sequence_id", "company_code", "company_name", "signup_date", "pricing_plan",
     "is_trial_active", "license_count", "trip_count_recent_2w", *USAGE_MEASURES,
@@ -56,9 +53,12 @@ class AccountLayers(_Layers):
         return self._with_status(latest(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS)))
 
     def monthly_base(self) -> DataFrame:
-        """Every account at every month end, counted or excluded."""
+        """Every account at every month end, counted or excluded.
+
+        Judging reads its rows three times, and these are few beside the history behind them, so they are stored.
+        """
         month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS))
-        return monthly.account_base(self._with_status(month_ends), self.settings)
+        return monthly.account_base(materialize(self._with_status(month_ends)), self.settings)
 
     def identities(self, day: date | None = None) -> DataFrame:
         """The all-accounts feed, or one day of it, with plans, company keys and test marks."""
@@ -79,10 +79,7 @@ class AccountLayers(_Layers):
             "signup_date", "signup_device", "plan_detail", "vehicle_count", "trip_count_total",
         )
         signed_up = self.identities(self.settings.report_date).where("signup_date IS NOT NULL")
-        stored, size = materialize_and_measure(signed_up.select(*kept), "count(*)")
-        if not size:
-            logger.warning("The full feed has no accounts on the report date %s", self.settings.report_date)
-        return stored
+        return materialize(signed_up.select(*kept))
 
     @cached_property
     def test_accounts(self) -> DataFrame:
@@ -124,6 +121,15 @@ class AccountLayers(_Layers):
         """The open questions of identity that the signups of a period raise."""
         return identity.review_queue(self.companies, self.rulings, first_day, last_day)
 
+    def review_sheet(self, first_day: date, last_day: date) -> DataFrame:
+        """``review_queue`` with what a person needs to answer it: both names as written, and both logins."""
+        described = self.companies.join(self.logins.select("company_code", "login_id"), "company_code", "left")
+        return identity.review_queue(described, self.rulings, first_day, last_day, ["company_name", "login_id"])
+
+    def prior_states(self, first_day: date, last_day: date) -> DataFrame:
+        """How the accounts of a company stood on the day before each of its repeat signups of a period."""
+        return signups.prior_states(self.companies, self.source.deliveries(FULL), first_day, last_day, self.settings)
+
     def recent_fleets(self) -> DataFrame:
         """The 90-day feed on the report date."""
         return self.source.snapshot_of(RECENT, self.settings.report_date)
@@ -248,7 +254,10 @@ class CompanyLayers(_Layers):
 
     def stages(self) -> DataFrame:
         """Every company with its seats, users, milestones and adoption stage as of the run date."""
-        seated = self.with_pay_state(self.marked_companies(), "license_count", "is_auto_pay")
+        return self.with_stages(self.with_pay_state(self.marked_companies(), "license_count", "is_auto_pay"))
+
+    def with_stages(self, seated: DataFrame) -> DataFrame:
+        """Add users, milestones and the adoption stage to companies that carry their signup time and seats."""
         staffed = companies.with_users(seated, self.users)
         return adoption.with_stage(self.with_milestones(staffed), self.settings.run_date)
 

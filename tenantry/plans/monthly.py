@@ -9,6 +9,7 @@ from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import month_label
 from tenantry.operators.running import count, scan_groups
 from tenantry.plans import accounts, duplicates
+from tenantry.scratch import materialize
 from tenantry.settings import Settings
 from tenantry.sources.snapshots import latest
 
@@ -98,7 +99,7 @@ def signups_by_plan(base: DataFrame) -> DataFrame:
 def excluded_signups(base: DataFrame) -> DataFrame:
     """The signups that ``signup_summary`` leaves out, numbered so that a company's accounts stand together."""
     shown = ["company_code", "company_name", "name_norm", "exclude_reason", "plan_detail", "group_size", "keep_rank"]
-    excluded = _signups(base, counted=False).select("ref_month", *shown)
+    excluded = materialize(_signups(base, counted=False).select("ref_month", *shown))
     review_order = ["exclude_reason", "name_norm", "keep_rank"]
     listed = scan_groups(excluded, ["ref_month"], review_order, {"list_position": count()})
     return listed.select("ref_month", "list_position", *shown)

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import on_days, week_days, week_start
 from tenantry.functions.referral import signup_route
-from tenantry.operators.joins import expand_to_members, lookup, stack
+from tenantry.operators.joins import MEMBERS_PER_BLOCK, expand_to_members, lookup, stack
 from tenantry.operators.running import Measure, count, greatest, scan_groups, smallest, with_group_totals
+from tenantry.operators.sizing import shuffle_partitions
 from tenantry.plans.accounts import with_plan
+from tenantry.scratch import materialize
 from tenantry.settings import Settings
 from tenantry.sources.snapshots import daily
 
@@ -78,7 +80,7 @@ def classify(
     # Keeping only times after an account's own signup means that any fact before a question belongs to an
     # earlier account. The dropped ones could never have been its last activity.
     facts = (
-        _states(companies, deliveries, first_day, last_day, settings)
+        prior_states(companies, deliveries, first_day, last_day, settings)
         .selectExpr("*", "posexplode(array(signup_date, last_trip_date_start, pc_last_login_date)) AS (kind, moment)")
         .where("kind = 0 OR moment > signup_date")
         .selectExpr("company_id", "company_code", "state_date", "moment", "is_paid", "kind = 0 AS is_signup")
@@ -89,7 +91,7 @@ def classify(
         "any_prior_paid": greatest("is_paid IS TRUE"),
         "last_active": greatest("if(is_fact, moment, NULL)"),
     }
-    signups = _answer(stack(questions, facts), ["company_id", "state_date"], measures).selectExpr(
+    signups = _answer(materialize(stack(questions, facts)), ["company_id", "state_date"], measures).selectExpr(
         "company_code",
         "moment AS signup_date",
         "coalesce(vehicle_count, 0) AS vehicles",
@@ -114,7 +116,7 @@ def prior_account_detail(
     signups = _repeats(companies, first_day, last_day).select(
         "company_id", "account_count", "company_code", "signup_date", _state_date(settings).alias("state_date")
     )
-    priors = _states(companies, deliveries, first_day, last_day, settings).withColumnsRenamed(
+    priors = prior_states(companies, deliveries, first_day, last_day, settings).withColumnsRenamed(
         {"company_code": "prior_code", "signup_date": "prior_signup_date"}
     )
     # Pairing comes last, so the pairs themselves are never shuffled.
@@ -148,7 +150,7 @@ def repeat_signups(companies: DataFrame, classified: DataFrame, week: date) -> D
     accounts = linked.join(repeats.drop("signup_date"), "company_code", "left")
     last_repeat = greatest("if(signup_class IS NULL, NULL, signup_date)")
     return (
-        with_group_totals(accounts, ["company_id"], "company_code", last_repeat=last_repeat)
+        with_group_totals(accounts, "company_id", last_repeat=last_repeat)
         .where("signup_class IS NOT NULL OR signup_date < last_repeat")
         .selectExpr(*shown, "coalesce(signup_class, 'prior') AS role", "any_prior_paid", "min_gap_days")
     )
@@ -194,29 +196,21 @@ def week_over_week(classified: DataFrame, logins: DataFrame, week: date) -> Data
 
 def signup_list(accounts: DataFrame, companies: DataFrame, classified: DataFrame, week: date) -> DataFrame:
     """Every signup of the week in order, test accounts too, with its class and its company's earlier codes."""
-    repeated = _repeats(companies, *week_days(week)).select("company_id").distinct()
-    # A line of the list spells out all earlier codes, so they are gathered, but once per company and only
-    # for companies that signed up again this week. Each signup then takes its share of the array.
-    code_lists = (
-        lookup(companies, repeated, ["company_id"], "left_semi")
-        .groupBy("company_id")
-        .agg(*named(codes="sort_array(collect_list(struct(signup_date, company_code))).company_code"))
-    )
-    signups = (
+    signups = materialize(
         accounts.where(on_days("signup_date", *week_days(week)))
         .join(companies.select("company_code", "company_id"), "company_code", "left")
         .join(classified.select("company_code", "signup_class", "prior_accounts"), "company_code", "left")
     )
     by_week = derive(signups, week=week_start("signup_date"))
     numbered = scan_groups(by_week, ["week"], ["signup_date", "company_code"], {"list_position": count()})
-    return lookup(numbered, code_lists, ["company_id"]).select(
+    return numbered.join(_prior_codes(signups, companies), "company_code", "left").select(
         "list_position",
         "company_code",
         "company_name",
         "signup_date",
         *named(
             signup_class="if(is_test, 'test', signup_class)",
-            prior_codes="concat_ws(' ', reverse(slice(codes, 1, prior_accounts)))",
+            prior_codes="coalesce(prior_codes, '')",
             vehicles="coalesce(vehicle_count, 0)",
             plan_detail="plan_detail",
             signup_route=signup_route("signup_device"),
@@ -224,14 +218,37 @@ def signup_list(accounts: DataFrame, companies: DataFrame, classified: DataFrame
     )
 
 
+def _prior_codes(signups: DataFrame, companies: DataFrame) -> DataFrame:
+    """The codes of each repeat signup's earlier accounts as one text, newest first.
+
+    A company's codes are gathered in ordered blocks of bounded size. Each signup takes the blocks before it,
+    and they meet only in the task that writes that signup's line.
+    """
+    repeats, size = signups.where("prior_accounts > 0"), MEMBERS_PER_BLOCK
+    members = lookup(companies, repeats.select("company_id").distinct(), ["company_id"], "left_semi")
+    blocks = (
+        scan_groups(members, ["company_id"], ["signup_date", "company_code"], {"place": count()})
+        .groupBy("company_id", F.expr(f"(place - 1) div {size} AS block"))
+        .agg(*named(codes="sort_array(collect_list(struct(place, company_code))).company_code"))
+    )
+    asking = derive(repeats, block=f"explode(sequence(0, (prior_accounts - 1) div {size}))")
+    tasks, cell = shuffle_partitions(signups), ["company_id", "block"]
+    piece = f"concat_ws(' ', reverse(slice(codes, 1, least(prior_accounts - block * {size}, {size}))))"
+    pieces = derive(asking.repartition(tasks, *cell).join(blocks.repartition(tasks, *cell), cell), piece=piece)
+    in_order = "sort_array(collect_list(struct(block, piece)), false).piece"
+    by_signup = pieces.repartition(tasks, "company_code").groupBy("company_code")
+    return by_signup.agg(*named(prior_codes=f"concat_ws(' ', {in_order})"))
+
+
 def _answer(timeline: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """The timeline's questions, each with the measures over the facts strictly before its ``moment``."""
     return scan_groups(timeline, keys, ["moment", "is_fact", "company_code"], measures).where("NOT is_fact")
 
 
 def _state_date(settings: Settings) -> Column:
-    """The day before the signup; for older signups, the feed's first day has to stand in."""
-    return F.greatest(F.date_sub("signup_date", 1), F.lit(settings.full_feed_start))
+    """The day before the signup; for older signups, the feed's first day may have to stand in."""
+    day_before = F.date_sub("signup_date", 1)
+    return F.greatest(day_before, F.lit(settings.full_feed_start)) if settings.substitute_early_states else day_before
 
 
 def _repeats(companies: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -239,7 +256,7 @@ def _repeats(companies: DataFrame, first_day: date, last_day: date) -> DataFrame
     return companies.where("signup_date > first_signup").where(on_days("signup_date", first_day, last_day))
 
 
-def _states(
+def prior_states(
     companies: DataFrame, deliveries: DataFrame, first_day: date, last_day: date, settings: Settings
 ) -> DataFrame:
     """All accounts of a company on each ``state_date`` that one of its signups asks for, and how they stood.
@@ -248,12 +265,13 @@ def _states(
     out before anything else is done with them.
     """
     key = ["company_code", "snapshot_date"]
-    asked = _repeats(companies, first_day, last_day).select("company_id", _state_date(settings).alias("snapshot_date"))
+    repeats = _repeats(companies, first_day, last_day)
+    asked = repeats.select("company_id", "account_count", _state_date(settings).alias("snapshot_date")).distinct()
     accounts = companies.select("company_id", "account_count", "company_code", "signup_date")
-    wanted = accounts.join(asked.distinct(), "company_id")
+    wanted = expand_to_members(asked, accounts, ["company_id"], member="company_code", size="account_count")
     first, last = (max(day - timedelta(days=1), settings.full_feed_start) for day in (first_day, last_day))
     found = deliveries.where(on_days("snapshot_date", first, last)).join(wanted, key, "left_semi")
     states = with_plan(daily(found)).select(
-        *key, "is_paid", "trip_count_total", "last_trip_date_start", "pc_last_login_date"
+        *key, "plan_detail", "is_paid", "trip_count_total", "last_trip_date_start", "pc_last_login_date"
     )
     return wanted.join(states, key, "left").withColumnRenamed("snapshot_date", "state_date")

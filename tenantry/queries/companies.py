@@ -13,7 +13,7 @@ from tenantry.plans import adoption, companies, events
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.schemas import DEPARTMENT, PAY_SCHEDULE, PAYMENT, PURPOSE, TRIP, USER
-from tenantry.sources.warehouse import Warehouse, open_source
+from tenantry.sources.warehouse import open_source, results_warehouse
 
 
 def company_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,7 +104,12 @@ def company_milestones(spark: SparkSession, data_dir: str, settings: Settings =
 def adoption_stages(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, as_of: date | None = None
 ) -> DataFrame:
-    """Where each company stands between signup and members driving, and for how long; also a view."""
+    """Where each company stands between signup and members driving, and for how long; also a view.
+
+    The tables hold only today's users and seats, so an ``as_of`` before the run date is refused.
+    """
+    if as_of and as_of < settings.run_date:
+        raise ValueError(f"The tables of {settings.run_date} cannot show the stages of the earlier day {as_of}")
     stages = CompanyLayers.open(spark, data_dir, settings.using(run_date=as_of)).stages().select(
         "company_seq", "stage", "stage_group", *(f"days_to_{name}" for name in adoption.STAGES),
         "days_to_first_payment", "days_admin_to_member_trip", "days_stuck", "has_expanded", "invited_but_no_trip",
@@ -122,4 +127,5 @@ def company_daily_snapshot(
 ) -> DataFrame:
     """Store and return one day's state and running totals per company, by default for the day before the run."""
     layers = CompanyLayers.open(spark, data_dir, settings)
-    return store_company_day(Warehouse.at(spark, warehouse_dir), layers, snapshot_date or settings.yesterday)
+    warehouse = results_warehouse(spark, data_dir, warehouse_dir)
+    return store_company_day(warehouse, layers, snapshot_date or settings.yesterday)

@@ -11,7 +11,7 @@ from tenantry.operators.joins import stack_labelled
 from tenantry.plans import feed_checks as checks
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.schemas import DAILY_FEEDS, FULL, SNAPSHOT_FLAGS, SnapshotFeed
-from tenantry.sources.warehouse import Warehouse, open_source
+from tenantry.sources.warehouse import open_source, results_warehouse
 
 
 def counter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def snapshot_load_log(
     history = checks.load_history(_both_feeds(open_source(spark, data_dir).uploads))
     table_name = first_match((f"feed = '{feed.name}'", feed.table_name) for feed in DAILY_FEEDS)
     feed_name = first_match((f"table_name = '{feed.table_name}'", feed.name) for feed in DAILY_FEEDS)
-    run_log = Warehouse.at(spark, warehouse_dir).run_log
+    run_log = results_warehouse(spark, data_dir, warehouse_dir).run_log
     logged = run_log.append_rows(derive(history, job_name="'audit_snapshot_loads'", table_name=table_name))
     run_log.recent(settings.run_date).createOrReplaceTempView("recent_loads")
     return logged.select(

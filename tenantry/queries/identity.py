@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.plans import duplicates, identity
 from tenantry.plans.layers import AccountLayers
+from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.warehouse import open_source
 
@@ -31,8 +32,8 @@ def account_identity_keys(spark: SparkSession, data_dir: str, settings: Settings
 
 def dedup_latest_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which accounts that share a name survive, judged on each account's newest state."""
-    judged = duplicates.by_name(AccountLayers.open(spark, data_dir, settings).latest_accounts(), settings)
-    return judged.select("company_code", "snapshot_date", *_NAME_VERDICT)
+    newest = materialize(AccountLayers.open(spark, data_dir, settings).latest_accounts())
+    return duplicates.by_name(newest, settings).select("company_code", "snapshot_date", *_NAME_VERDICT)
 
 
 def dedup_by_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

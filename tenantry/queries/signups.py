@@ -15,8 +15,8 @@ from tenantry.plans import signups, weekly
 from tenantry.plans.layers import AccountLayers
 from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
-from tenantry.sources.csv_files import report_folder, write_report
-from tenantry.sources.warehouse import Warehouse
+from tenantry.sources.csv_files import report_folder, write_listing, write_report
+from tenantry.sources.warehouse import results_warehouse
 
 
 def weekly_first_signups(
@@ -28,10 +28,11 @@ def weekly_first_signups(
 ) -> DataFrame:
     """Companies, recognised by name in the 90-day feed, per week of their first signup.
 
-    By default this covers the year up to the first whole week of the full feed, which knows more.
+    By default this covers the weekly series up to the first whole week of the full feed, which knows more.
     """
-    first_day = first_day or settings.year_start
+    first_day = first_day or settings.weekly_series_start
     last_day = last_day or week_days(week_of(settings.full_feed_start))[1]
+    _check_period(first_day, last_day)
     return weekly.first_signups(AccountLayers.open(spark, data_dir, settings).latest_accounts(), first_day, last_day)
 
 
@@ -46,7 +47,9 @@ def signup_trend_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, snapshot_date: date | None = None
 ) -> DataFrame:
     """Accounts and truly new companies per month and per week, from one snapshot under the usage policy."""
-    return signups.trend(classify_signups_by_usage(spark, data_dir, settings, snapshot_date), settings.year_start)
+    _check_period(settings.weekly_series_start, snapshot_date or settings.trend_date)
+    classified = classify_signups_by_usage(spark, data_dir, settings, snapshot_date)
+    return signups.trend(classified, settings.weekly_series_start)
 
 
 def frozen_report_diff(
@@ -62,7 +65,7 @@ def frozen_report_diff(
         weeks = trend.where("grain = 'week'").drop("grain").withColumnRenamed("period_start", "week_start")
         return weeks.where(F.col("week_start") < week_of(settings.trend_date))
 
-    warehouse = Warehouse.at(spark, warehouse_dir)
+    warehouse = results_warehouse(spark, data_dir, warehouse_dir)
     edition = FrozenReport(warehouse, "weekly_signup_trend", "usage", settings.trend_date, keys=("week_start",))
     if not edition.is_published():
         edition.publish(finished_weeks(settings.trend_date))
@@ -102,8 +105,9 @@ def weekly_signup_report(
 ) -> DataFrame:
     """The official signup figures of the week named by its Thursday, against the week before.
 
-    Three CSV reports go to ``out_dir``: ``figures``, stamped with the snapshot and export behind them;
-    ``repeat_signups``, with their earlier accounts; and ``open_pairs``, which need a person's verdict.
+    Four CSV reports go to ``out_dir``: ``figures``, stamped with the snapshot and export behind them;
+    ``repeat_signups``, with their earlier accounts; ``prior_states``, with the plan and activity of those accounts
+    on the day before each such signup; and ``open_pairs``, which need a person's verdict.
     """
     settings = settings.using(report_date=snapshot_date, export_file=export_file)
     week, last_day = settings.reported_days(week)
@@ -116,12 +120,14 @@ def weekly_signup_report(
         export=F.lit(settings.export_file or layers.source.dataset_path("account_export")),
     )
     repeats = signups.repeat_signups(layers.companies, classified, week)
+    states = layers.prior_states(week, last_day)
     folder = report_folder(spark, out_dir)
-    written, _, _ = side_by_side(
+    written, *_ = side_by_side(
         spark,
         lambda: write_report(figures, f"{folder}/figures", "line"),
         lambda: write_report(repeats, f"{folder}/repeat_signups", "company_id", "signup_date", "company_code"),
-        lambda: write_report(layers.review_queue(*both_weeks), f"{folder}/open_pairs", "company_code", "prior_code"),
+        lambda: write_listing(states, f"{folder}/prior_states", "company_id", "state_date", "signup_date"),
+        lambda: write_listing(layers.review_sheet(*both_weeks), f"{folder}/open_pairs", "company_code", "prior_code"),
     )
     return written.select("item", "this_week", "last_week", "difference")
 
@@ -141,3 +147,8 @@ def weekly_signup_list(
     layers = AccountLayers.open(spark, data_dir, settings)
     lines = signups.signup_list(layers.report_accounts, layers.companies, layers.classified(week, last_day), week)
     return write_report(lines, f"{report_folder(spark, out_dir)}/signup_list", "list_position")
+
+
+def _check_period(first_day: date, last_day: date) -> None:
+    if last_day < first_day:
+        raise ValueError(f"The period {first_day} to {last_day} ends before it starts")

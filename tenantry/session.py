@@ -11,7 +11,9 @@ _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression costs more than planning the query.
+    # A report generates more classes than the hundred that Spark keeps, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression costs more than planning the job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

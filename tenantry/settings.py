@@ -24,6 +24,8 @@ class Settings:
     report_date: date = date(2026, 11, 18)
     # The snapshot behind the published signup trend.
     trend_date: date = date(2026, 10, 15)
+    # Where the weekly signup series begin. It does not move with the year, so published weeks stay comparable.
+    weekly_series_start: date = date(2026, 1, 1)
 
     # CSV files to read instead of the stored account export and ledger, and further answers to the review queue.
     export_file: str | None = None
@@ -53,6 +55,8 @@ class Settings:
     match_generic_names: bool = True
     # Whether a company that never logged in counts as idle since 1970, or its idle time is unknown.
     idle_since_epoch: bool = True
+    # Whether the full feed's first day stands in for earlier days, or accounts count as unpaid and idle on those.
+    substitute_early_states: bool = True
 
     trial_days: int = 14
     recent_feed_days: int = 90
@@ -87,6 +91,10 @@ class Settings:
             raise ValueError(f"The snapshot of {self.report_date} is older than the week of {week}")
         return week_days(week or self.report_week)
 
+    def on_day(self, run_date: date) -> Settings:
+        """A copy for a run on that day, reporting on the last week that ended before it."""
+        return replace(self, run_date=run_date, report_date=week_of(run_date) - timedelta(days=1))
+
     def using(self, **changes: object) -> Settings:
         """A copy with the given fields changed; ``None`` leaves a field as it is."""
         return replace(self, **{name: value for name, value in changes.items() if value is not None})

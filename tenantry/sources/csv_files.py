@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from tenantry.operators.running import count, scan_groups
 from tenantry.scratch import materialize, new_folder
 from tenantry.sources.schemas import SIDE_TABLES, ddl
 
+logger = logging.getLogger(__name__)
+
 # Quoting as spreadsheets do it: doubled quotes, and line breaks allowed inside quoted fields.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True}
 
@@ -21,6 +24,8 @@ EXPORT_HEADERS = {
     "login_id": "아이디",
     "signup_type": "가입유형",
 }
+# Where the console puts those five among its other columns, from 0.
+EXPORT_POSITIONS = (0, 1, 2, 4, 14)
 LEDGER_HEADERS = {
     "pay_date": "결제일",
     "pay_time": "결제시각",
@@ -41,19 +46,24 @@ Paths = str | Sequence[str]
 def read_account_export(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines of the admin console's account export.
 
-    A header with missing or reordered columns is refused, since it means that the console has changed.
+    A header with missing or moved columns is refused, since it means that the console has changed. So is a line
+    with too few or too many fields.
     """
-    return _read_lines(spark, paths, EXPORT_HEADERS, in_order=True).select(*SIDE_TABLES["account_export"])
+    return _read_lines(spark, paths, EXPORT_HEADERS, EXPORT_POSITIONS).select(*SIDE_TABLES["account_export"])
 
 
 def read_ledger(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of the weekly payment ledger files, all still text."""
-    return _read_lines(spark, paths, LEDGER_HEADERS).select(*SIDE_TABLES["payment_ledger"])
+    """The lines of the weekly payment ledger files, all still text.
+
+    ``is_malformed`` marks a line that was cut short, has extra fields, or swallows others with an unclosed quote.
+    """
+    lines = _read_lines(spark, paths, LEDGER_HEADERS, mode="PERMISSIVE")
+    return lines.select(*SIDE_TABLES["payment_ledger"], "is_malformed")
 
 
 def read_pair_verdicts(spark: SparkSession, paths: Paths) -> DataFrame:
     """Answers to the review queue, usable wherever rulings on pairs are."""
-    return _read_lines(spark, paths, VERDICT_HEADERS).drop("file_name")
+    return _read_lines(spark, paths, VERDICT_HEADERS).drop("file_name", "is_malformed")
 
 
 def report_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -68,24 +78,42 @@ def write_report(rows: DataFrame, path: str, *order: str | Column) -> DataFrame:
     several files whose names are in order. An existing report is never replaced: ``path`` must be new.
     """
     ordered = materialize(rows).orderBy(*order)
-    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    ordered.write.options(**_DIALECT, **keep_padding).csv(str(path))
+    _write_csv(ordered, path)
     return ordered
 
 
-def _read_lines(spark: SparkSession, paths: Paths, headers: Mapping[str, str], in_order: bool = False) -> DataFrame:
+def write_listing(rows: DataFrame, path: str, *order: str | Column) -> None:
+    """Like ``write_report``, for lists of pairs: they go to disk once, and are ordered only within each file."""
+    _write_csv(rows.sortWithinPartitions(*order), path)
+
+
+def _write_csv(rows: DataFrame, path: str) -> None:
+    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(**_DIALECT, **keep_padding).csv(str(path))
+    logger.info("Wrote %s", path)
+
+
+def _read_lines(
+    spark: SparkSession, paths: Paths, headers: Mapping[str, str], positions: Sequence[int] = (), mode: str = "FAILFAST"
+) -> DataFrame:
     """The wanted columns as text, with ``file_name`` and ``line_no``. All files must have the same header."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     found = [label.lstrip("\N{BYTE ORDER MARK}") for label in spark.read.options(**_DIALECT).csv(paths).columns]
     labels = {name: name if name in found else label for name, label in headers.items()}
     if missing := [name for name, label in labels.items() if label not in found]:
         raise ValueError(f"The header {found} lacks the columns {missing}")
-    if in_order and [label for label in found if label in labels.values()] != list(labels.values()):
-        raise ValueError(f"Columns have moved in the header {found}; expected the order {list(labels.values())}")
+    if positions:
+        # Under our own names the columns stand side by side, after the line number if there is one.
+        expected = list(positions if labels == headers else range(len(labels)))
+        if [found.index(label) - (found[0] == "line_no") for label in labels.values()] != expected:
+            raise ValueError(f"Columns have moved in the header {found}; expected {dict(zip(expected, labels))}")
 
     # Without enforceSchema, Spark checks the header of every file against the schema.
-    reader = spark.read.schema(ddl(dict.fromkeys(found, "string"))).options(**_DIALECT, enforceSchema=False)
-    fields = [*(f"`{label}` AS {name}" for name, label in labels.items()), "_metadata.file_name"]
+    strict = {"enforceSchema": False, "columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+    reader = spark.read.schema(ddl(dict.fromkeys([*found, "_unreadable"], "string")))
+    reader = reader.options(**_DIALECT, **strict, mode=mode, columnNameOfCorruptRecord="_unreadable")
+    fields = [f"`{label}` AS {name}" for name, label in labels.items()]
+    fields += ["_metadata.file_name", "_unreadable IS NOT NULL AS is_malformed"]
     if "line_no" in found:
         return reader.csv(paths).selectExpr("cast(line_no AS bigint) AS line_no", *fields)
     # A file with quoted line breaks is read by one task from top to bottom, so ids rise with its lines.

@@ -47,7 +47,7 @@ class Database:
             raise ValueError(f"No column of {name!r} is mapped to the key {table.key!r}")
 
         extremes = f"SELECT MIN({keys[0]}) AS lowest, MAX({keys[0]}) AS highest FROM {name}"
-        lowest, highest = self._reader().option("query", extremes).load().first()
+        lowest, highest = self._reader().option("dbtable", f"({extremes}) extremes").load().first()
         if lowest is None:
             return whole.toDF(*declared.values())
         tasks = min(self.max_connections, ceil((highest - lowest + 1) / self.ids_per_task))

@@ -21,15 +21,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
         file_system.mkdirs(location)
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the ``column=value`` folders directly inside ``folder``, sorted; none if it is missing."""
-    file_system, location = _open(spark, folder)
-    if not file_system.exists(location):
-        return []
+def partition_values(spark: SparkSession, folder: str, *columns: str) -> list[str]:
+    """The values of the ``column=value`` folders inside ``folder``, sorted; none if it is missing.
+
+    With several columns the folders are nested, and their values are joined by slashes.
+    """
+    file_system, pattern = _open(spark, "/".join([folder, *(f"{column}=*" for column in columns)]))
     # The listing comes over as one "{path,path}" string; walking a Java array from Python is slow.
     apache = spark._jvm.org.apache
-    children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    return sorted(re.findall(rf"/{column}=([^/,}}]+)[,}}]", apache.commons.lang3.ArrayUtils.toString(children)))
+    children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    ending = "".join(f"/{column}=([^/,}}]+)" for column in columns) + "[,}]"
+    matches = re.finditer(ending, apache.commons.lang3.ArrayUtils.toString(children))
+    return sorted("/".join(match.groups()) for match in matches)
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:

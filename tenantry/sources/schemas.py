@@ -200,7 +200,7 @@ TRIP = ChangeTable(
     ),
     event_time="trip_date",
 )
-# Tombstones: trips that the source removed for good, which no query for changed rows would find.
+# Tombstones: trips that the source removed for good, which no search for changed rows would find.
 TRIP_DELETED = ChangeTable(
     "trip_deleted",
     declare("trip_id bigint, company_seq bigint, trip_date date, updated_at timestamp_ntz"),

@@ -14,6 +14,10 @@ from tenantry.sources.rulings import standing_overrides
 from tenantry.sources.schemas import DAILY_FEEDS, SIDE_TABLES, ChangeTable, Feed, SnapshotFeed, ddl
 
 
+class MissingData(LookupError):
+    """A report needs data that was never loaded, and would otherwise show zeros for it."""
+
+
 class Source(ABC):
     """A folder with the business's data. Side tables lie in it as ``<name>.parquet``."""
 
@@ -41,8 +45,11 @@ class Source(ABC):
         """
 
     def snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
-        """One day of ``snapshots``."""
-        return self.snapshots(feed).where(F.col("snapshot_date") == day)
+        """One day of ``snapshots``. That the feed has other days but not this one is an error."""
+        on_day, deliveries = F.col("snapshot_date") == day, self.deliveries(feed)
+        if deliveries.where(on_day).isEmpty() and not deliveries.isEmpty():
+            raise MissingData(f"The {feed.name} feed has no snapshot of {day}")
+        return self.snapshots(feed).where(on_day)
 
     def company_names(self) -> DataFrame:
         """The ``company_name`` of every snapshot row ever uploaded."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +18,7 @@ from tenantry.sources.schemas import Columns, ddl
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # A partition's value as it is written in the folder name; None for the partition of nulls.
+# The values of nested folders are joined by slashes.
 Partition = str | None
 
 
@@ -43,17 +44,27 @@ class StoredTable:
     name: str
     path: str
     columns: Columns
-    partitioning: Partitioning
+    partitioning: Sequence[Partitioning]
     # Files are sorted by these columns, so that lookups can skip row groups.
     cluster_by: Sequence[str]
 
+    @property
+    def home_sql(self) -> str:
+        """SQL for the partition that a row from ``read`` lies in."""
+        return _folder_sql(self._partition_columns)
+
+    @property
+    def destination_sql(self) -> str:
+        """SQL for the partition that a row would be written to."""
+        return _folder_sql(level.expression for level in self.partitioning)
+
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder."""
-        return set(map(_partition, paths.partition_values(self.spark, self.path, self.partitioning.column)))
+        return set(map(_partition, paths.partition_values(self.spark, self.path, *self._partition_columns)))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows, with the partition column, of the whole table or of some partitions."""
-        columns = {**self.columns, self.partitioning.column: self.partitioning.data_type}
+        columns = {**self.columns, **{level.column: level.data_type for level in self.partitioning}}
         stored = self.partitions()
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
@@ -64,7 +75,7 @@ class StoredTable:
     def only(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Narrow what ``read`` returned to some partitions, without listing the files again."""
         names = ", ".join(f"'{_folder_name(partition)}'" for partition in partitions)
-        return rows.where(f"{self._folder_name_sql} IN ({names})")
+        return rows.where(f"{self.home_sql} IN ({names})")
 
     def recover(self) -> None:
         """Finish a swap that a killed application left half done. Call this before reading in order to write.
@@ -86,31 +97,56 @@ class StoredTable:
         """
         self.recover()
         replaced = self.partitions().intersection(partitions)
-        observed = self._write(rows, "overwrite", {**measures, "_written": f"collect_set({self._folder_name_sql})"})
+        observed = self._write(rows, "overwrite", {**measures, "_written": f"collect_set({self.home_sql})"})
         for partition in replaced.difference(map(_partition, observed.pop("_written"))):
-            nothing = no_rows(self.spark, self.columns).drop(self.partitioning.column)
+            nothing = no_rows(self.spark, self.columns).drop(*self._partition_columns)
             nothing.write.mode("overwrite").parquet(self._folder(partition))
         return observed
 
     def _write(self, rows: DataFrame, mode: str, measures: dict[str, str]) -> dict:
-        column = self.partitioning.column
+        levels = {level.column: F.expr(level.expression) for level in self.partitioning}
         # Measures are taken after the last shuffle, where a retried task is not counted twice.
         observation = Observation()
         arranged = (
-            cluster_for_writing(rows.withColumn(column, F.expr(self.partitioning.expression)), column)
+            cluster_for_writing(rows.withColumns(levels), *levels)
             .observe(observation, *named(rows="count(*)", **measures))
-            .selectExpr(*dict.fromkeys([*self.columns, column]))
-            .sortWithinPartitions(column, *self.cluster_by)
+            .selectExpr(*dict.fromkeys([*self.columns, *levels]))
+            .sortWithinPartitions(*levels, *self.cluster_by)
         )
-        arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(self.path)
+        arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(self.path)
         return observation.get
 
     def _folder(self, partition: Partition) -> str:
-        return f"{self.path}/{self.partitioning.column}={_folder_name(partition)}"
+        names = map("=".join, zip(self._partition_columns, _folder_name(partition).split("/"), strict=True))
+        return "/".join([self.path, *names])
 
     @property
-    def _folder_name_sql(self) -> str:
-        return f"coalesce(cast({self.partitioning.column} AS string), '{_NULL_FOLDER}')"
+    def _partition_columns(self) -> list[str]:
+        return [level.column for level in self.partitioning]
+
+
+@dataclass(frozen=True)
+class ReplacedTable:
+    """A table that is written whole. Each edition gets a new folder, so a stopped write leaves the last one."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> DataFrame | None:
+        """The newest complete edition, if there is one."""
+        finished = paths.finished_folders(self.spark, f"{self.path}/edition=*")
+        return self.spark.read.parquet(max(finished)) if finished else None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the rows as the next edition and return them as stored."""
+        last = max(map(int, paths.partition_values(self.spark, self.path, "edition")), default=0)
+        folder = f"{self.path}/edition={last + 1:08d}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _folder_sql(values: Iterable[str]) -> str:
+    return " || '/' || ".join(f"coalesce(cast({value} AS string), '{_NULL_FOLDER}')" for value in values)
 
 
 def _folder_name(partition: Partition) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,16 @@ from tenantry.sources.landing import LandingZone, nothing_landed
 from tenantry.sources.run_log import RunLog
 from tenantry.sources.schemas import ChangeTable, Columns, Feed, SnapshotFeed
 from tenantry.sources.snapshots import conform
-from tenantry.sources.source import Source, wanted_columns
-from tenantry.sources.table import Partitioning, StoredTable
+from tenantry.sources.source import MissingData, Source, wanted_columns
+from tenantry.sources.table import Partitioning, ReplacedTable, StoredTable
 
-OVERRIDE_TABLE = "manual_override"
+logger = logging.getLogger(__name__)
 
 _LOAD_STAMPS = {"first_loaded_at": "timestamp", "loaded_at": "timestamp"}
-_BY_DAY = Partitioning("snapshot_date", "date", "snapshot_date")
-# Tables without an event time are split by runs of ids, so that a day's new rows land in few partitions.
-_IDS_PER_BLOCK = 2**24
-_ID_BLOCKS = 1024
+_BY_DAY = [Partitioning("snapshot_date", "date", "snapshot_date")]
+# Operational tables are split by runs of ids, so that an edit or a day's new rows touch few files.
+IDS_PER_BLOCK = 2**18
+_ID_BLOCKS = 4096
 
 
 class Warehouse(Source):
@@ -59,41 +60,61 @@ class Warehouse(Source):
 
     def change_table(self, table: ChangeTable) -> StoredTable:
         """The stored copy of an operational table, with each row's upload day and load time."""
+        block = f"cast(pmod({table.key} div {IDS_PER_BLOCK}, {_ID_BLOCKS}) AS int)"
+        levels = [Partitioning("id_block", "int", block)]
         if table.event_time:
-            partitioning = Partitioning("event_month", "date", f"trunc({table.event_time}, 'month')")
-        else:
-            block = f"cast(pmod({table.key} div {_IDS_PER_BLOCK}, {_ID_BLOCKS}) AS int)"
-            partitioning = Partitioning("id_block", "int", block)
+            levels.insert(0, Partitioning("event_month", "date", f"trunc({table.event_time}, 'month')"))
         columns = {**table.columns, "source_dt": "date", "loaded_at": "timestamp"}
-        owner = "company_seq" if "company_seq" in columns else "user_uid"
-        return StoredTable(self.spark, table.name, self.table_path(table.name), columns, partitioning, [owner])
+        return StoredTable(self.spark, table.name, self.table_path(table.name), columns, levels, [table.key])
+
+    @property
+    def override_table(self) -> ReplacedTable:
+        """The synced manual overrides."""
+        return ReplacedTable(self.spark, self.table_path("manual_override"))
 
     def uploads(self, feed: Feed) -> DataFrame:
         return self.landing.read(feed, date.min, date.max)
 
     def snapshots(self, feed: SnapshotFeed) -> DataFrame:
-        return self.snapshot_table(feed).read().drop(*_LOAD_STAMPS)
+        return self._loaded(self.snapshot_table(feed)).read().drop(*_LOAD_STAMPS)
 
     def snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
         """One day, without listing the files of all the others."""
-        return self.snapshot_table(feed).read([str(day)]).drop(*_LOAD_STAMPS)
+        table = self._loaded(self.snapshot_table(feed))
+        if (days := table.partitions()) and str(day) not in days:
+            raise MissingData(f"The {feed.name} feed has no snapshot of {day}")
+        return table.read([str(day)]).drop(*_LOAD_STAMPS)
 
     def deliveries(self, feed: SnapshotFeed) -> DataFrame:
         return self.snapshots(feed)
 
     def current(self, table: ChangeTable, *columns: str, since: date | None = None) -> DataFrame:
-        rows = self.change_table(table).read()
+        rows = self._loaded(self.change_table(table)).read()
         if since:
             rows = rows.where((F.col("event_month") >= since.replace(day=1)) & (F.col(table.event_time) >= since))
         return rows.selectExpr(*wanted_columns(table, columns, since))
 
     def overrides(self) -> DataFrame:
         """The synced override table, or the rulings themselves until there is one."""
-        path = self.table_path(OVERRIDE_TABLE)
-        return self.spark.read.parquet(path) if paths.exists(self.spark, path) else super().overrides()
+        synced = self.override_table.read()
+        return super().overrides() if synced is None else synced
+
+    def _loaded(self, table: StoredTable) -> StoredTable:
+        """The table, provided that a load has run for it. One that brought no rows will do."""
+        if not paths.exists(self.spark, table.path):
+            raise MissingData(f"The table {table.name} has never been loaded into {self.root}")
+        return table
 
 
 def open_source(spark: SparkSession, data_dir: str) -> Source:
     """The warehouse in ``data_dir`` if load jobs have made one there, else the raw archive in it."""
     is_warehouse = paths.exists(spark, f"{data_dir}/tables")
     return Warehouse(spark, data_dir) if is_warehouse else Archive(spark, data_dir)
+
+
+def results_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> Warehouse:
+    """Where a report stores results: in ``warehouse_dir``, else in the warehouse it reads, else in scratch space."""
+    source = open_source(spark, data_dir)
+    warehouse = source if isinstance(source, Warehouse) and not warehouse_dir else Warehouse.at(spark, warehouse_dir)
+    logger.info("Results are stored in %s", warehouse.root)
+    return warehouse

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantry.jobs.change_merge import merge_landed
-from tenantry.jobs.snapshot_load import upsert_snapshots
+from tenantry.jobs.snapshot_load import FILE_BY_FILE, upsert_snapshots
 from tenantry.operators.joins import stack_labelled
 from tenantry.sources.landing import LandingZone
 from tenantry.sources.schemas import ChangeTable, SnapshotFeed
@@ -24,7 +24,7 @@ def ingest_snapshots(
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         with warehouse.run_log.logging_failure(None, "ingest_snapshots", feed.table_name):
-            upsert_snapshots(warehouse, batch, feed, "ingest_snapshots")
+            upsert_snapshots(warehouse, batch, feed, "ingest_snapshots", precedence=FILE_BY_FILE)
 
     return start(landing.stream(feed, pacing.files_per_batch), load, warehouse, feed.table_name, pacing)
 
@@ -32,15 +32,16 @@ def ingest_snapshots(
 def ingest_changes(
     warehouse: Warehouse, landing: LandingZone, tables: Sequence[ChangeTable], pacing: Pacing = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Merge each batch of the tables' change files and log it. Folders must land in the order of their ``dt``.
+    """Merge each batch of the tables' change files and log it. Files may arrive in any order.
 
+    Only an append-only table keeps whichever copy of a row it gets first.
     Give trips and their tombstones to one stream, since both write to the trip table.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
         with warehouse.run_log.logging_failure(None, "ingest_changes", None):
             landed = {table: batch.where(f"feed = '{table.name}'").select(*table.columns, "dt") for table in tables}
-            merge_landed(warehouse, landed, "ingest_changes", batch.agg(F.max("dt")).first()[0])
+            merge_landed(warehouse, landing, landed, "ingest_changes", batch.agg(F.max("dt")).first()[0])
 
     files = stack_labelled("feed", {table.name: landing.stream(table, pacing.files_per_batch) for table in tables})
     return start(files, merge, warehouse, "-".join(table.name for table in tables), pacing)

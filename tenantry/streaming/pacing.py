@@ -24,18 +24,12 @@ UNTIL_CAUGHT_UP = Pacing()
 
 
 def start(
-    rows: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    warehouse: Warehouse,
-    name: str,
-    pacing: Pacing,
-    output_mode: str = "append",
+    rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pacing: Pacing
 ) -> StreamingQuery:
     """Start a stream. Its checkpoint lies in the warehouse that it fills, so the two cannot drift apart."""
     trigger = {"processingTime": pacing.every} if pacing.every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
+        rows.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tenantry.functions.columns import named
+from tenantry.functions.columns import derive, named
 from tenantry.functions.dates import week_start
+from tenantry.scratch import materialize
 from tenantry.sources.landing import LandingZone
-from tenantry.sources.schemas import RECENT, declare
+from tenantry.sources.schemas import RECENT, Columns, declare
 from tenantry.sources.snapshots import conform
 from tenantry.sources.table import Partitioning, StoredTable
 from tenantry.sources.warehouse import Warehouse
@@ -16,6 +17,12 @@ from tenantry.streaming.pacing import UNTIL_CAUGHT_UP, Pacing, start
 
 _NAME = "weekly_signup_counts"
 _COLUMNS = declare("week_start date, accounts bigint, first_signup timestamp_ntz, last_signup timestamp_ntz")
+_SIGNUPS = declare("week_start date, company_code string, signup_date timestamp_ntz")
+_TOTALS = {
+    "accounts": "count(DISTINCT company_code)",
+    "first_signup": "min(signup_date)",
+    "last_signup": "max(signup_date)",
+}
 
 
 def count_weekly_signups(
@@ -23,28 +30,30 @@ def count_weekly_signups(
 ) -> StreamingQuery:
     """Keep the stored weekly counts current while files of the 90-day feed arrive.
 
-    The stream's state has one row per week and account, so an account that is repeated every day, or a
-    batch that is replayed, counts once. Each batch stores the counts over that whole state.
+    The stream remembers each account's signup times and passes on only new ones, so an account that is
+    repeated every day costs nothing. A batch adds those to their weeks and counts just these weeks again,
+    which a replay repeats without harm.
     """
-    accounts = (
-        conform(landing.stream(RECENT, pacing.files_per_batch), RECENT)
-        .where("signup_date IS NOT NULL")
-        .groupBy(week_start("signup_date").alias("week_start"), "company_code")
-        .agg(*named(first_signup="min(signup_date)", last_signup="max(signup_date)"))
-    )
+    landed = conform(landing.stream(RECENT, pacing.files_per_batch), RECENT)
+    sightings = landed.where("signup_date IS NOT NULL").select("company_code", "signup_date").distinct()
+    signups, counts = _table(warehouse, "weekly_signup_accounts", _SIGNUPS), _table(warehouse, _NAME, _COLUMNS)
 
-    def store(state: DataFrame, _batch_id: int) -> None:
-        totals = named(accounts="count(*)", first_signup="min(first_signup)", last_signup="max(last_signup)")
-        _table(warehouse).replace([], state.groupBy("week_start").agg(*totals))
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        fresh = materialize(derive(batch, week_start=week_start("signup_date")))
+        # One row per calendar week comes back.
+        if weeks := [str(row.week_start) for row in fresh.select("week_start").distinct().collect()]:
+            signups.recover()
+            signups.replace(weeks, signups.read(weeks).unionByName(fresh).distinct())
+            counts.replace(weeks, signups.read(weeks).groupBy("week_start").agg(*named(**_TOTALS)))
 
-    return start(accounts, store, warehouse, _NAME, pacing, output_mode="complete")
+    return start(sightings, store, warehouse, _NAME, pacing)
 
 
 def weekly_signup_counts(warehouse: Warehouse) -> DataFrame:
     """The counts as of the last finished batch."""
-    return _table(warehouse).read().select(*_COLUMNS)
+    return _table(warehouse, _NAME, _COLUMNS).read()
 
 
-def _table(warehouse: Warehouse) -> StoredTable:
-    by_year = Partitioning("year", "int", "year(week_start)")
-    return StoredTable(warehouse.spark, _NAME, warehouse.table_path(_NAME), _COLUMNS, by_year, ["week_start"])
+def _table(warehouse: Warehouse, name: str, columns: Columns) -> StoredTable:
+    by_week = Partitioning("week_start", "date", "week_start")
+    return StoredTable(warehouse.spark, name, warehouse.table_path(name), columns, [by_week], [])

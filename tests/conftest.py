@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tenantry.operators import running, sizing
+from tenantry.operators import running
 from tenantry.session import build_session
 from tenantry.sources.warehouse import Warehouse
 from tests.rough_data import roughen
@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,7 +50,15 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def large_input(monkeypatch):
-    """Make every input count as large and every group of more than 20 rows as hot."""
-    monkeypatch.setattr(sizing, "SMALL_BYTES", 0)
-    monkeypatch.setattr(running, "TASK_ROWS", 20)
+def many_slices(monkeypatch):
+    """Cut even small groups into slices."""
+    monkeypatch.setattr(running, "ROWS_PER_CUT", 3)
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """A session that neither broadcasts tables nor merges tasks, as it could not on large data."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

@@ -63,6 +63,12 @@ def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in found}
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    return sizes[-1] / sum(sizes)
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a folder. A rewritten partition has files with new names."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from tenantry.jobs.change_merge import merge_changes, merge_report
 from tenantry.sources.schemas import CHANGE_TABLES, LOGIN_APP, PAYMENT, TRIP, TRIP_DELETED, USER
+from tenantry.sources.warehouse import IDS_PER_BLOCK
 from tests.helpers import by_key, data_files, day, frame, land, values
 
 FIRST, SECOND, THIRD = "2024-05-01", "2024-05-02", "2024-05-03"
@@ -45,10 +47,34 @@ def test_only_a_strictly_newer_version_replaces_however_folders_are_batched(ware
     assert by_key(warehouse.current(PAYMENT), "payment_id", "amount") == {1: 0, 2: 0, 3: 2, 4: 0, 5: 1}
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
-def test_a_moved_trip_leaves_its_month_and_other_months_stay_untouched(warehouse, request, size):
-    if size == "large":
-        request.getfixturevalue("large_input")
+@pytest.mark.parametrize("arrival", [(THIRD, SECOND, FIRST), (SECOND, THIRD, FIRST), (FIRST, THIRD, SECOND)])
+def test_equal_and_missing_versions_do_not_depend_on_the_order_of_arrival(warehouse, arrival):
+    histories = list(product([None, 5, 6], repeat=3))
+    for folder, upload in enumerate((FIRST, SECOND, THIRD)):
+        rows = [
+            {"payment_id": key, "amount": folder, "updated_at": version(hours[folder])}
+            for key, hours in enumerate(histories)
+        ]
+        land(warehouse, PAYMENT, upload, rows)
+    for upload in arrival:
+        merge(warehouse, [PAYMENT], upload)
+    in_order = [hours.index(max(filter(None, hours))) if hours[0] else 0 for hours in histories]
+    assert by_key(warehouse.current(PAYMENT), "payment_id", "amount") == dict(enumerate(in_order))
+
+
+def test_one_edit_in_each_month_leaves_most_files_untouched(warehouse):
+    months = (1, 2, 3)
+    spread = [trip(block * IDS_PER_BLOCK + month, f"2024-0{month}-15") for block in range(5) for month in months]
+    land(warehouse, TRIP, FIRST, spread)
+    land(warehouse, TRIP, SECOND, [trip(month * IDS_PER_BLOCK + month, f"2024-0{month}-16", 2) for month in months])
+    merge(warehouse, TRIPS, FIRST)
+    before = data_files(warehouse.change_table(TRIP).path)
+    assert merge(warehouse, TRIPS, SECOND)["trip"] == ("SUCCESS", 0, 3)
+    assert (len(before), len(before & data_files(warehouse.change_table(TRIP).path))) == (15, 12)
+    assert warehouse.current(TRIP).count() == 15
+
+
+def test_a_moved_trip_leaves_its_month_and_other_months_stay_untouched(warehouse):
     land(warehouse, TRIP, FIRST, [trip(1, "2024-01-15"), trip(2, "2024-02-15"), trip(3, None), trip(4, "2024-03-15")])
     land(warehouse, TRIP, SECOND, [trip(1, "2024-03-01", 2), trip(2, "2024-04-01", 1), trip(3, "2024-03-02", 2)])
     merge(warehouse, TRIPS, FIRST)

@@ -8,11 +8,15 @@ import pytest
 
 from tenantry import Settings
 from tenantry.cli import main
+from tenantry.jobs.company_daily import company_daily_table
 from tenantry.queries import catalog, plain_sql
 from tenantry.sources.schemas import LEGACY, RECENT, SIDE_TABLES, USER
+from tenantry.sources.warehouse import Warehouse
 from tenantry.streaming.signup_counts import weekly_signup_counts
 from tests.helpers import assert_same_table, day, frame, land, run_sql, snapshot, values
 
+TODAY = ["--run-date", "2026-11-21"]
+
 
 @pytest.fixture(scope="module")
 def filled(spark, sample_archive, tmp_path_factory) -> str:
@@ -28,14 +32,14 @@ def filled(spark, sample_archive, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", ["monthly_signup_summary", "weekly_year_to_date", "adoption_stages", "payment_events"])
 def test_reports_from_stored_tables_equal_those_from_the_archive(spark, filled, sample_archive, tmp_path, name):
-    main(["report", name, "--data", filled, "--save", str(tmp_path / name)])
+    main(["report", name, "--data", filled, *TODAY, "--save", str(tmp_path / name)])
     saved = spark.read.parquet(str(tmp_path / name)).toArrow()
     assert_same_table(saved, run_sql(plain_sql.statement(name), sample_archive))
 
 
 def test_daily_jobs_show_up_in_the_run_log(filled, capsys):
     for command in (["sync-overrides"], ["store-day", "2026-11-20"], ["restate", "2026-11-20"], ["recent-loads"]):
-        main([*command, "--data", filled])
+        main([*command, "--data", filled, *TODAY])
     printed = capsys.readouterr().out
     assert all(
         job in printed for job in ("load_snapshots", "merge_changes", "store_company_day", "restate_trip_totals")
@@ -43,9 +47,26 @@ def test_daily_jobs_show_up_in_the_run_log(filled, capsys):
     assert "FAIL" not in printed
 
 
+def test_a_restatement_is_delivered_whole_and_kept(spark, filled, tmp_path):
+    main(["restate", "2026-11-01", "--data", filled, "--save", str(tmp_path / "changes")])
+    saved = values(spark.read.parquet(str(tmp_path / "changes")))
+    assert len(saved) > 50
+    assert values(spark.read.parquet(f"{filled}/reports/restatements/2026-11-01-*")) == saved
+
+
+def test_reports_store_their_results_in_the_warehouse_they_read(spark, filled):
+    main(["report", "company_daily_snapshot", "--snapshot-date", "2026-11-19", "--data", filled, *TODAY])
+    assert not company_daily_table(Warehouse(spark, filled)).read(["2026-11-19"]).isEmpty()
+
+
+def test_the_day_of_a_report_is_never_assumed(spark, sample_archive):
+    with pytest.raises(SystemExit, match="--run-date"):
+        main(["report", "adoption_stages", "--data", sample_archive])
+
+
 def test_sql_reads_the_views_and_the_rule_functions(spark, filled, tmp_path):
     statement = "SELECT count_if(plan_name(plan_level) <=> plan_name) = count(*) AS agrees FROM company_details"
-    main(["sql", statement, "--data", filled, "--save", str(tmp_path / "answer")])
+    main(["sql", statement, "--data", filled, *TODAY, "--save", str(tmp_path / "answer")])
     assert values(spark.read.parquet(str(tmp_path / "answer"))) == [True]
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from tenantry.plans import conversion
 from tenantry.plans.identity import account_logins
 from tenantry.queries import identity, signups
 from tenantry.sources import csv_files
@@ -15,6 +16,8 @@ from tenantry.sources.rulings import judged_pairs
 from tests.helpers import day, frame, values
 
 AWKWARD_NAME = ' Acme, "East"\nBranch\\'
+OTHER_COLUMNS = [f"other{number}" for number in range(9)]
+CONSOLE_HEADER = ["가입일", "회사명", "코드", "메모", "아이디", *OTHER_COLUMNS, "가입유형"]
 
 
 def write_csv(path, rows, encoding="utf-8"):
@@ -32,18 +35,21 @@ def read_report(folder):
 
 
 def test_the_last_export_line_of_a_code_wins(spark, tmp_path):
-    header = ["가입일", "회사명", "코드", "메모", "아이디", "가입유형"]
-    lines = [
-        ["", AWKWARD_NAME, "A", "x", "first", "AOS"], ["", "", "A", "", " Second ", "PC(데모)"], ["", "", "", "", "x", ""]
-    ]
-    export = csv_files.read_account_export(spark, write_csv(tmp_path / "export.csv", [header, *lines]))
+    cases = [(AWKWARD_NAME, "A", "first", "AOS"), ("", "A", " Second ", "PC(데모)"), ("", "", "x", "")]
+    lines = [["", name, code, "x", login, *OTHER_COLUMNS, kind] for name, code, login, kind in cases]
+    export = csv_files.read_account_export(spark, write_csv(tmp_path / "export.csv", [CONSOLE_HEADER, *lines]))
     assert values(export.where("line_no = 1"), "company_name") == [AWKWARD_NAME]
     assert values(account_logins(export)) == [("A", "second", "pc", 2)]
 
 
 @pytest.mark.parametrize(
     ("header", "complaint"),
-    [(["가입일", "회사명", "코드", "가입유형"], "lacks"), (["가입일", "코드", "회사명", "아이디", "가입유형"], "moved")],
+    [
+        (["가입일", "회사명", "코드", "가입유형"], "lacks"),
+        (["가입일", "코드", "회사명", "아이디", "가입유형"], "moved"),
+        (["extra", *CONSOLE_HEADER], "moved"),
+        (["extra", *csv_files.EXPORT_HEADERS], "moved"),
+    ],
 )
 def test_an_export_with_a_changed_header_is_refused(spark, tmp_path, header, complaint):
     with pytest.raises(ValueError, match=complaint):
@@ -64,6 +70,16 @@ def test_ledger_lines_are_numbered_across_files_with_or_without_a_byte_order_mar
     ]
 
 
+@pytest.mark.parametrize("damage", ["2024-02-01,09:00:00", '2024-02-01,09:00:00,Complete,Y,CARD,10,"Open,B,1'])
+def test_a_cut_line_or_an_unclosed_quote_is_rejected_and_covers_no_week(spark, tmp_path, damage):
+    # The middle line is deliberately corrupt, made up for the test.
+    sound = "2024-01-04,09:00:00,Complete,Y,CARD,10,Acme,A,1"
+    (tmp_path / "week.csv").write_text("\n".join([",".join(csv_files.LEDGER_HEADERS), sound, damage, sound, ""]))
+    ledger = conversion.check_ledger(csv_files.read_ledger(spark, str(tmp_path / "week.csv")))
+    assert values(conversion.rejected_ledger_lines(ledger), "line_no", "rejection") == [(2, "malformed line")]
+    assert values(conversion.covered_weeks(ledger)) == ["2024-01-04"]
+
+
 def test_ledger_files_that_disagree_in_their_header_are_refused(spark, tmp_path):
     swapped = list(csv_files.LEDGER_HEADERS.values())[::-1]
     files = [ledger_file(tmp_path / "week1.csv", "AB"), ledger_file(tmp_path / "week2.csv", "C", swapped)]
@@ -98,7 +114,15 @@ def test_the_weekly_report_records_its_inputs_and_lists_its_cases(spark, sample_
     roles = Counter(line["role"] for line in read_report(tmp_path / "repeat_signups"))
     assert roles.pop("prior") > 0
     assert roles == {"returning": this_week["returning"], "duplicate": this_week["duplicate"]}
-    assert len(read_report(tmp_path / "open_pairs")) == identity.match_review_queue(spark, sample_archive).count()
+    pairs = read_report(tmp_path / "open_pairs")
+    assert len(pairs) == identity.match_review_queue(spark, sample_archive).count()
+    assert all({"company_name", "prior_company_name", "login_id", "prior_login_id"} <= pair.keys() for pair in pairs)
+    states = {
+        (line["company_code"], line["state_date"], int(line["trip_count_total"] or 0))
+        for line in read_report(tmp_path / "prior_states")
+    }
+    detail = signups.prior_account_detail(spark, sample_archive, first_day=day("2026-11-12"))
+    assert states >= set(values(detail, "prior_code", "state_date", "prior_trips")) != set()
 
 
 @pytest.mark.parametrize(("week", "complaint"), [("2026-11-13", "Thursday"), ("2026-11-19", "older than the week")])

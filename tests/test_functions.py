@@ -37,10 +37,11 @@ def check(evaluate):
     return run
 
 
-def test_folding_agrees_with_python(evaluate):
+@pytest.mark.parametrize("fold", [text.fold, text.fold_filterably])
+def test_folding_agrees_with_python(evaluate, fold):
     samples = ["（주） Ａcme", "㈜ﬁ①", unicodedata.normalize("NFD", "테스트"), "ｶﾞ", "ΟΔΟΣ", "", "x" * 5000 + "Ｚ"]
     expected = [unicodedata.normalize("NFKC", sample).lower() for sample in samples]
-    assert evaluate(text.fold("name"), "name string", [*samples, None]) == [*expected, None]
+    assert evaluate(fold("name"), "name string", [*samples, None]) == [*expected, None]
 
 
 def test_trimming_and_squeezing_know_the_same_white_space(evaluate):

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from tenantry import Settings
-from tenantry.plans import identity, signups
+from tenantry.plans import duplicates, identity, signups
+from tenantry.plans.accounts import with_plan
 from tenantry.scratch import materialize
 from tests.helpers import by_key, day, frame, loaded, side_table, snapshot, values
 
@@ -96,3 +97,24 @@ def test_current_policy_draws_the_line_at_thirty_idle_days(spark):
         "twin1": ("new", None),
         "twin2": ("new", None),
     }
+
+
+def test_the_first_snapshot_stands_in_for_earlier_days_only_if_wanted(spark):
+    companies = resolve(spark, [account("old", "2023-01-01 09:00:00", "1"), account("new", "2024-01-10 09:00:00", "1")])
+    history = loaded(spark, [snapshot("old", "2024-02-01", pricing_plan="PLUS")])
+    for substitute, expected in ((True, "duplicate"), (False, "returning")):
+        settings = SETTINGS.using(substitute_early_states=substitute)
+        classified = signups.classify(companies, history, day("2024-01-01"), day("2024-01-31"), settings)
+        assert values(classified, "signup_class") == [expected]
+
+
+def test_comparing_the_rules_counts_what_each_one_changes(spark):
+    rows = [account("A", number="1", name="same"), account("B", number="2", name="same")]
+    rows += [account("C", number="3", name="one"), account("D", number="3", name="other")]
+    rows += [account("E", name="none"), account("F", name="none"), account("G"), account("H")]
+    keyed = identity.with_identity(with_plan(loaded(spark, rows)), SETTINGS)
+    assert values(duplicates.compare_rules(keyed, SETTINGS)) == [
+        ("corp_no", 4, 1, 1, 1, 1, 2, 2),
+        ("name", 2, 0, 0, 0, 0, 0, 0),
+        ("none", 2, 0, 1, 1, 0, 0, 0),
+    ]

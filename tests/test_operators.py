@@ -1,4 +1,4 @@
-"""The general operators against brute force, on both their small-input and their large-input path."""
+"""The general operators against brute force."""
 
 from __future__ import annotations
 
@@ -6,14 +6,13 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tenantry.operators import joins, running
 from tenantry.operators.calendars import fill_missing_days, sum_by_week
 from tenantry.operators.components import NotConverged, connected_components
 from tenantry.operators.diff import report_diff
 from tenantry.operators.versions import Keep, current_rows
-from tests.helpers import by_key, day, frame, values
+from tests.helpers import by_key, day, frame, largest_task_share, values
 
 
 @pytest.mark.parametrize("keep", Keep)
@@ -46,13 +45,12 @@ def scan(spark):
     rows = frame(spark, "member int, team string, score int, value int", skewed_members())
     so_far = {"place": running.count(), "low": running.smallest("value"), "high": running.greatest("value")}
     totals = {"odd": running.count("value % 2 = 1"), "top": running.greatest("value")}
-    return running.scan_groups(rows, ["team"], [F.desc("score"), "member"], so_far, totals)
+    return running.scan_groups(rows, ["team"], [running.descending("score"), "member"], so_far, totals)
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
-def test_group_scan_equals_brute_force(spark, request, size):
-    if size == "large":
-        request.getfixturevalue("large_input")
+@pytest.mark.parametrize("rows_per_cut", [1, 10, 10**9])
+def test_group_scan_equals_brute_force(spark, monkeypatch, rows_per_cut):
+    monkeypatch.setattr(running, "ROWS_PER_CUT", rows_per_cut)
     teams = defaultdict(list)
     for member, team, _, value in sorted(skewed_members(), key=lambda row: (-row[2], row[0])):
         teams[team].append((member, value))
@@ -65,12 +63,15 @@ def test_group_scan_equals_brute_force(spark, request, size):
     assert by_key(scan(spark), "member", "place", "low", "high", "odd", "top") == expected
 
 
-def test_a_hot_group_is_scanned_by_many_tasks(spark, large_input):
-    tasks = scan(spark).withColumn("task", F.spark_partition_id()).collect()
-    assert len({row.task for row in tasks if row.team == "hot"}) >= 4
+@pytest.mark.parametrize("score", ["0", "id"], ids=["all tied", "all different"])
+def test_a_hot_group_is_scanned_by_many_tasks(as_if_large, score):
+    rows = as_if_large.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS team", f"{score} AS score", "id AS member")
+    hot = running.scan_groups(rows, ["team"], ["score", "member"], {"place": running.count()}).where("team IS NULL")
+    assert largest_task_share(hot.where("place > 0")) < 0.4
+    assert hot.where("place = member / 3 + 1").count() == 30_000
 
 
-def test_scanning_nothing_gives_nothing(spark, large_input):
+def test_scanning_nothing_gives_nothing(spark):
     nothing = spark.range(10).where("id < 0")
     assert running.scan_groups(nothing, ["id"], ["id"], {"place": running.count()}).isEmpty()
 

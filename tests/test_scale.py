@@ -1,4 +1,4 @@
-"""Properties that matter only on large data, checked on the plans and by forcing the large-input paths."""
+"""Properties that matter only on large data, checked on the plans and with hot keys."""
 
 from __future__ import annotations
 
@@ -12,11 +12,26 @@ from pyarrow.parquet import ParquetFile
 
 from tenantry import DEFAULTS, scratch
 from tenantry.jobs.snapshot_load import load_snapshots
+from tenantry.jobs.views import Views
 from tenantry.operators.joins import lookup
 from tenantry.plans import signups
+from tenantry.plans.companies import login_summary
 from tenantry.queries import catalog, plain_sql
-from tenantry.sources.schemas import FULL
-from tests.helpers import assert_same_table, data_files, day, land, loaded, run_sql, snapshot, values
+from tenantry.sources.archive import Archive
+from tenantry.sources.schemas import FULL, LOGIN_ADMIN, RECENT
+from tests.helpers import (
+    assert_same_table,
+    data_files,
+    day,
+    frame,
+    land,
+    largest_task_share,
+    loaded,
+    run_sql,
+    side_table,
+    snapshot,
+    values,
+)
 
 REPORTS = catalog()
 
@@ -34,7 +49,7 @@ def columns_read(plan):
 @pytest.mark.parametrize(
     "name", ["dedup_latest_accounts", "compare_identity_rules", "classify_signups_by_usage", "resolve_companies"]
 )
-def test_reports_are_the_same_when_hot_groups_are_sliced(spark, rough_archive, large_input, name):
+def test_reports_are_the_same_when_hot_groups_are_sliced(spark, rough_archive, many_slices, name):
     assert_same_table(REPORTS[name](spark, rough_archive).toArrow(), run_sql(plain_sql.statement(name), rough_archive))
 
 
@@ -72,16 +87,86 @@ def test_no_plan_falls_back_on_a_cross_join_or_on_python(spark, sample_archive,
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan_of(REPORTS[name](spark, sample_archive)))
 
 
-def test_a_company_with_too_many_accounts_to_pair_is_classified(spark):
-    size, start = 200_000, "TIMESTAMP_NTZ '2026-10-01 00:00:00'"
-    companies = spark.range(size).selectExpr(
+def one_company(spark, size, seconds_apart):
+    start = "TIMESTAMP_NTZ '2026-10-01 00:00:00'"
+    return spark.range(size).selectExpr(
         "'one' AS company_id",
         "cast(id AS string) AS company_code",
-        f"timestampadd(SECOND, id, {start}) AS signup_date",
+        f"timestampadd(SECOND, id * {seconds_apart}, {start}) AS signup_date",
         f"{start} AS first_signup",
         f"{size} AS account_count",
         "1 AS vehicle_count",
     )
+
+
+def test_publishing_views_starts_no_job(spark, sample_archive):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=None)
+    Views(Archive(spark, sample_archive)).publish(Views.descriptions())
+    assert max(jobs(), default=None) == before
+
+
+def test_a_question_about_one_day_scans_only_that_day(spark, warehouse):
+    side_table(spark, "account_rulings", []).write.parquet(warehouse.dataset_path("account_rulings"))
+    for feed in (FULL, RECENT):
+        upload = land(warehouse, feed, "2026-10-15", [snapshot("A", "2026-10-15")])
+        load_snapshots(warehouse, warehouse.landing, feed, upload)
+    by_day = "company_code, signup_channel, keep_rank, is_excluded FROM accounts_by_day"
+    for question in ("* FROM all_accounts", "* FROM all_accounts_judged", by_day):
+        plan = plan_of(Views(warehouse).sql(f"SELECT {question} WHERE snapshot_date = DATE '2026-10-15'"))
+        scans = [part for part in plan.split("\n\n") if "Location:" in part and "snapshot_date" in part]
+        assert scans and all(re.search("PartitionFilters: .*= 2026-10-15", scan) for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("view", "dataset", "key", "value"),
+    [
+        ("company_details", "company_feed", "company_seq", 7),
+        ("accounts_derived", "account_snapshots", "company_code", "A"),
+    ],
+)
+def test_a_question_about_one_key_reaches_the_scans_of_its_table(spark, sample_archive, view, dataset, key, value):
+    plan = plan_of(Views(Archive(spark, sample_archive)).sql(f"SELECT * FROM {view} WHERE {key} = {value!r}"))
+    scans = [part for part in plan.split("\n\n") if f"{dataset}.parquet" in part]
+    assert scans and all(f"EqualTo({key},{value})" in scan for scan in scans)
+
+
+def test_two_uids_that_all_companies_share_are_not_expanded(spark):
+    size = 30_000
+    uids = "explode(array('first', 'second', 'own' || id)) AS user_uid"
+    users = spark.range(size).selectExpr("id AS company_seq", uids)
+    logins = spark.range(size).selectExpr("id AS login_id", uids).selectExpr(
+        "*",
+        "if(user_uid = 'second', 'b', 'a') || login_id AS device_id",
+        "TIMESTAMP_NTZ '2026-10-01 00:00:00' AS created_at",
+        "'iOS' AS os_type",
+        "'1' AS app_version",
+    )
+    companies, no_admins = users.select("company_seq").distinct(), frame(spark, LOGIN_ADMIN.columns, [])
+    summary = login_summary(companies, no_admins, logins, users, DEFAULTS)
+    assert values(summary.groupBy("app_devices").count()) == [(2 * size, size)]
+
+
+def test_the_states_of_a_large_company_fill_many_tasks(spark):
+    october = (day("2026-10-01"), day("2026-10-31"))
+    states = signups.prior_states(one_company(spark, 20_000, 100), loaded(spark, []), *october, DEFAULTS)
+    assert largest_task_share(states) < 0.4
+
+
+def test_the_code_lists_of_a_large_company_are_whole_and_spread_over_tasks(as_if_large):
+    size, blank = 1000, [f"'' AS {name}" for name in ("company_name", "plan_detail", "signup_device")]
+    companies = one_company(as_if_large, size, 1)
+    accounts = companies.drop("company_id").selectExpr("*", "false AS is_test", *blank)
+    classified = companies.selectExpr("company_code", "'any' AS signup_class", "bigint(company_code) AS prior_accounts")
+    lines = signups.signup_list(accounts, companies, classified, day("2026-10-01"))
+    expected = [(place + 1, " ".join(map(str, reversed(range(place))))) for place in range(size)]
+    assert values(lines, "list_position", "prior_codes") == expected
+    assert largest_task_share(lines.where("prior_codes != ''")) < 0.4
+
+
+def test_a_company_with_too_many_accounts_to_pair_is_classified(spark):
+    size = 200_000
+    companies = one_company(spark, size, 1)
     paying = loaded(spark, [snapshot("0", "2026-10-02", pricing_plan="PLUS")])
     classified = signups.classify(companies, paying, day("2026-10-01"), day("2026-10-31"), DEFAULTS)
     pairs, on_third_day = size * (size - 1) // 2, size - 2 * 86_400

@@ -8,9 +8,11 @@ from datetime import timedelta
 import pytest
 
 from tenantry import DEFAULTS
+from tenantry.jobs.change_merge import merge_changes
 from tenantry.jobs.snapshot_load import load_snapshots
 from tenantry.queries import catalog, companies, identity, plain_sql
-from tenantry.sources.schemas import FULL
+from tenantry.sources.schemas import COMPANY, FULL
+from tenantry.sources.source import MissingData
 from tests.helpers import assert_same_table, by_key, day, land, run_sql, side_table, snapshot, values
 
 WEEK = timedelta(weeks=1)
@@ -49,9 +51,34 @@ def test_identity_follows_test_codes_generic_names_and_answer_files(spark, three
     assert resolved(test_codes=("A",), verdict_files=[str(answers)]) == {"B": "B", "C": "B"}
 
 
-def test_a_report_date_without_a_snapshot_is_pointed_out(spark, three_accounts, caplog):
-    assert identity.resolve_companies(spark, three_accounts, DEFAULTS.using(report_date=day("2026-11-19"))).isEmpty()
-    assert "no accounts on the report date 2026-11-19" in caplog.text
+def test_a_report_date_without_a_snapshot_is_refused(spark, three_accounts, sample_archive):
+    for folder in (three_accounts, sample_archive):
+        with pytest.raises(MissingData, match="no snapshot of 2027-01-06"):
+            identity.resolve_companies(spark, folder, DEFAULTS.using(report_date=day("2027-01-06")))
+
+
+def test_a_table_never_loaded_is_refused_but_an_empty_one_is_not(spark, warehouse):
+    upload = land(warehouse, COMPANY, "2024-01-01", [{"company_seq": 1}])
+    merge_changes(warehouse, warehouse.landing, upload, tables=[COMPANY])
+    with pytest.raises(MissingData, match="never been loaded"):
+        companies.adoption_stages(spark, warehouse.root)
+    merge_changes(warehouse, warehouse.landing, upload)
+    assert values(companies.adoption_stages(spark, warehouse.root), "stage") == [0]
+    load_snapshots(warehouse, warehouse.landing, FULL, upload)
+    assert warehouse.snapshot_of(FULL, upload).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["weekly_first_signups", "signup_trend_report"])
+def test_weekly_series_survive_the_turn_of_the_year(spark, sample_archive, name):
+    report = catalog()[name](spark, sample_archive, DEFAULTS.using(report_date=day("2027-01-06")))
+    assert_same_table(report.toArrow(), run_sql(plain_sql.statement(name), sample_archive))
+    with pytest.raises(ValueError, match="ends before it starts"):
+        catalog()[name](spark, sample_archive, DEFAULTS.using(weekly_series_start=day("2027-01-01")))
+
+
+def test_stages_of_a_past_day_are_refused(spark, sample_archive):
+    with pytest.raises(ValueError, match="earlier day"):
+        companies.adoption_stages(spark, sample_archive, as_of=day("2026-03-01"))
 
 
 def test_idle_time_can_be_unknown_for_companies_that_never_logged_in(spark, sample_archive):

@@ -40,6 +40,13 @@ def test_a_later_folder_replaces_and_adds_but_never_deletes(warehouse):
     assert vehicles(warehouse) == [(FIRST, "A", 1), (FIRST, "B", None), (FIRST, "C", None)]
 
 
+def test_a_corrected_folder_replaces_what_it_brought_before(warehouse):
+    for sequence_id, count in (("9", 1), ("10", 7)):
+        land(warehouse, RECENT, FIRST, [snapshot("A", FIRST, sequence_id=sequence_id, vehicle_count=count)])
+        load(warehouse, FIRST)
+    assert vehicles(warehouse) == [(FIRST, "A", 7)]
+
+
 def test_a_range_reads_only_its_folders_and_leaves_other_days_untouched(warehouse):
     for upload in (FIRST, SECOND):
         land(warehouse, RECENT, upload, [snapshot("A", upload)])

@@ -35,17 +35,26 @@ def test_the_override_table_mirrors_the_list(warehouse):
     assert warehouse.overrides().isEmpty()
 
 
+def test_a_failed_write_leaves_a_replaced_table_as_it_was(spark, warehouse):
+    table = warehouse.override_table
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        table.replace(spark.range(5).selectExpr("if(id < 4, id, raise_error('stopped on purpose')) AS id"))
+    assert values(table.read()) == [0, 1]
+    table.replace(spark.range(1))
+    assert values(table.read()) == [0]
+
+
 def test_a_company_day_is_replaced_even_by_nothing_and_others_stay(spark, warehouse, tmp_path):
-    merge_changes(
-        warehouse, warehouse.landing, land(warehouse, COMPANY, "2024-05-01", [{"company_seq": 1}]), tables=[COMPANY]
-    )
+    merge_changes(warehouse, warehouse.landing, land(warehouse, COMPANY, "2024-05-01", [{"company_seq": 1}]))
     for stored_day in (FIRST, SECOND):
         company_daily.store_company_day(warehouse, CompanyLayers(warehouse), stored_day)
     table = company_daily.company_daily_table(warehouse)
     first_files = data_files(f"{table.path}/snapshot_date={FIRST}")
 
-    nobody = CompanyLayers(Warehouse(spark, str(tmp_path / "empty")))
-    assert company_daily.store_company_day(warehouse, nobody, SECOND).isEmpty()
+    nobody = Warehouse(spark, str(tmp_path / "empty"))
+    merge_changes(nobody, nobody.landing, FIRST)
+    assert company_daily.store_company_day(warehouse, CompanyLayers(nobody), SECOND).isEmpty()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         company_daily.store_company_day(warehouse, CompanyLayers(Archive(spark, str(tmp_path / "missing"))), FIRST)
 
@@ -114,3 +123,20 @@ def test_each_wide_view_holds_its_report(spark, sample_archive, view, report):
     expected = run_sql(plain_sql.statement(report), sample_archive)
     answer = views.Views(Archive(spark, sample_archive)).sql(f"SELECT {', '.join(expected.column_names)} FROM {view}")
     assert_same_table(answer.toArrow(), expected)
+
+
+def test_views_have_the_columns_that_analysts_ask_for(spark, sample_archive):
+    offered = views.Views(Archive(spark, sample_archive))
+    for judged in (offered.accounts_latest, offered.accounts_by_day, offered.accounts_monthly):
+        assert set(offered.accounts_derived.columns) < set(judged.columns)
+    assert {"days_since_signup", "days_to_first_trip"} < set(offered.all_accounts.columns)
+    assert {"plan_name", "contract_end_date", "has_department"} < set(offered.company_adoption.columns)
+
+
+def test_the_latest_view_is_the_derived_view_of_each_newest_day(spark, sample_archive):
+    offered = views.Views(Archive(spark, sample_archive))
+    newest = offered.accounts_derived.where("is_latest")
+    assert values(offered.accounts_latest.select(newest.columns)) == values(newest)
+    by_channel = offered.sql("SELECT signup_channel, count(*) AS n FROM accounts_latest WHERE is_kept GROUP BY 1")
+    kept = run_sql(plain_sql.statement("dedup_latest_accounts"), sample_archive)["is_kept"].to_pylist()
+    assert sum(values(by_channel, "n")) == sum(kept)

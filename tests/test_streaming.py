@@ -9,7 +9,7 @@ from tenantry.sources.run_log import RunLog
 from tenantry.sources.schemas import FULL, PAY_SCHEDULE, PAYMENT, RECENT, TRIP, TRIP_DELETED
 from tenantry.streaming import ingest, signup_counts
 from tenantry.streaming.pacing import Pacing
-from tests.helpers import by_key, land, snapshot, values
+from tests.helpers import by_key, data_files, land, snapshot, values
 
 FIRST, SECOND, THIRD = "2024-01-01", "2024-01-02", "2024-01-03"
 
@@ -81,12 +81,22 @@ def test_weekly_counts_take_each_account_once_across_restarts(warehouse):
     ]
 
 
+def test_a_batch_rewrites_only_the_weeks_that_gain_a_signup(warehouse):
+    def catch_up(upload, **signups):
+        land(warehouse, RECENT, upload, [snapshot(code, upload, signup_date=at) for code, at in signups.items()])
+        signup_counts.count_weekly_signups(warehouse, warehouse.landing).awaitTermination()
+        return data_files(f"{warehouse.root}/tables")
+
+    old = "2023-12-01 09:00:00"
+    assert catch_up(FIRST, A=old) < catch_up(SECOND, A=old, B="2024-01-02 09:00:00")
+
+
 def test_a_running_stream_picks_up_files_that_land_later(warehouse):
-    query = ingest.ingest_snapshots(warehouse, warehouse.landing, FULL, Pacing(every="200 milliseconds"))
+    stream = ingest.ingest_snapshots(warehouse, warehouse.landing, FULL, Pacing(every="200 milliseconds"))
     try:
         land(warehouse, FULL, FIRST, [snapshot("A", FIRST)])
-        query.processAllAvailable()
-        assert query.isActive
+        stream.processAllAvailable()
+        assert stream.isActive
     finally:
-        query.stop()
+        stream.stop()
     assert values(warehouse.snapshots(FULL), "company_code") == ["A"]
