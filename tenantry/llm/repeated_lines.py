@@ -57,7 +57,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     A document without such runs keeps its text exactly, null included. One that is all repeats becomes empty.
     """
-    joined = join_findings(texts_of(docs).drop("row_key"), find_repeated_runs(docs, min_words), "left")
+    joined = _with_runs(texts_of(docs).drop("row_key"), min_words)
     return joined.select(
         "doc.doc_id",
         _remaining_text().alias("text"),
@@ -68,11 +68,16 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with their repeated runs cut out, and without those that thereby lose all their words."""
-    joined = join_findings(docs, find_repeated_runs(docs, min_words), "left")
+    joined = _with_runs(docs, min_words)
     has_words_left = F.col("found.runs").isNull() | _remaining_text().rlike(r"\S")
     return joined.where(has_words_left).select(*with_new_text(docs, _remaining_text()))
 
 
+def _with_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """The runs grow with the corpus, so they are never broadcast. A hash join spares the texts a sort."""
+    return join_findings(docs, find_repeated_runs(docs, min_words).hint("shuffle_hash"), "left")
+
+
 def _winnow(rows: pa.RecordBatch, batch: TextBatch, min_words: int) -> Batch:
     lines, numbers = batch.lines(batch.words())
     start, end = _windows(lines, min_words)
