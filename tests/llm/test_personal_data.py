@@ -60,7 +60,8 @@ def letters():
 @pytest.mark.parametrize("sieve_bytes", [8, 2**20])
 def test_names_that_give_an_address_away_are_generalised_or_removed(spark, sieve_bytes):
     texts = letters()
-    expected = [text.replace("Quillon Zarvath, q.z@mail.example", "Qui* [REMOVED], [EMAIL]") for text in texts]
+    masked = [text.replace("q.z@mail.example", "[EMAIL]") for text in texts]
+    expected = [text.replace("Quillon Zarvath", "Qui* [REMOVED]") for text in masked]
     cleaned = sanitize(documents(spark, texts), Policy(sieve_bytes=sieve_bytes))
     assert by_key(cleaned, "doc_id", "text") == dict(enumerate(expected))
 
