@@ -8,6 +8,8 @@ documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tenantry.llm import decontamination, near_duplicates, packing, quality_rule
 from tenantry.llm.queries import read_table
 from tenantry.llm.tokens import Vocabulary
 from tenantry.scratch import materialize
+from tenantry.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from spark-submit."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    run(build_session(args.local), args.data_dir).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
