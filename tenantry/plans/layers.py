@@ -78,14 +78,12 @@ class AccountLayers(_Layers):
             "company_code", "company_name", "name_norm", "number_norm", "is_generic", "is_test",
             "signup_date", "signup_device", "plan_detail", "vehicle_count", "trip_count_total",
         )
-        signed_up = self.identities(self.settings.report_date).where("signup_date IS NOT NULL")
-        return materialize(signed_up.select(*kept))
+        return materialize(self._signed_up.select(*kept))
 
     @cached_property
     def test_accounts(self) -> DataFrame:
         """The codes of the signed-up accounts that are known as tests on the report date."""
-        known = self.identities(self.settings.report_date).where("is_test AND signup_date IS NOT NULL")
-        return known.select("company_code")
+        return self._signed_up.where("is_test").select("company_code")
 
     @cached_property
     def logins(self) -> DataFrame:
@@ -181,6 +179,10 @@ class AccountLayers(_Layers):
         spark = self.report_accounts.sparkSession
         return side_by_side(spark, lambda: self.companies, lambda: materialize(self.first_payments(*scopes)))
 
+    @cached_property
+    def _signed_up(self) -> DataFrame:
+        return self.identities(self.settings.report_date).where("signup_date IS NOT NULL")
+
     def _with_status(self, snapshots: DataFrame) -> DataFrame:
         return accounts.with_status(snapshots, self.source.overrides(), self.settings)
 
