@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantry.functions.columns import derive, first_match, named
+from tenantry.functions.columns import as_column, derive, first_match, named
 from tenantry.functions.text import non_empty
 from tenantry.operators.joins import stack
 from tenantry.operators.running import count, descending, greatest, scan_groups, smallest, with_group_totals
@@ -21,31 +21,34 @@ from tenantry.settings import Settings
 USAGE_MEASURES = ("vehicle_count", "trip_count_total", "total_distance", "user_count")
 
 
-def survivorship(accounts: DataFrame, keys: Sequence[str], settings: Settings, *within: str) -> DataFrame:
-    """Add ``group_size``, ``paid_accounts``, ``keep_rank`` and the verdict ``is_kept`` within each group.
+def survivorship(
+    accounts: DataFrame, keys: Sequence[str], settings: Settings, *within: str, ranked: bool = True
+) -> DataFrame:
+    """Add ``group_size``, ``paid_accounts``, the verdict ``is_kept`` and, if ``ranked``, each account's ``keep_rank``.
 
     ``within`` names the day or month that is judged on its own. The verdict is null where it hangs on an unknown
-    number of recent trips.
+    number of recent trips. It asks only who comes first, so without ranks one aggregation per group is enough.
     """
-    ranked = scan_groups(
-        accounts,
-        keys,
-        order=[*map(descending, USAGE_MEASURES), "company_code"],
-        running={"keep_rank": count()},
-        totals={"group_size": count(), "paid_accounts": count("is_paid")},
-        per=within,
-    )
+    order = [*map(descending, USAGE_MEASURES), "company_code"]
+    totals = {"group_size": count(), "paid_accounts": count("is_paid")}
+    if ranked:
+        groups = scan_groups(accounts, keys, order, {"keep_rank": count()}, totals, per=within)
+        most_used = F.col("keep_rank") == 1
+    else:
+        placed = derive(accounts, _group=F.struct(*keys, *within), _position=F.struct(*map(as_column, order)))
+        groups = with_group_totals(placed, "_group", _first=smallest("_position"), **totals)
+        most_used = F.col("_position") == F.col("_first")
     paying_or_active = F.expr(f"is_paid OR trip_count_recent_2w >= {settings.active_trips_2w}")
-    rules = [("paid_accounts = 0", F.expr("keep_rank = 1")), ("paid_accounts = 1", paying_or_active)]
-    return derive(ranked, is_kept=first_match(rules, True))
+    rules = [("paid_accounts = 0", most_used), ("paid_accounts = 1", paying_or_active)]
+    return derive(groups, is_kept=first_match(rules, True)).drop("_group", "_position", "_first")
 
 
-def by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
+def by_name(accounts: DataFrame, settings: Settings, *within: str, ranked: bool = True) -> DataFrame:
     """Judge accounts from ``with_status`` by ``name_norm``; a manual override has the last word.
 
     All unnamed accounts form one group, and test and withdrawn accounts take part.
     """
-    judged = derive(survivorship(accounts, ["name_norm"], settings, *within), is_kept="is_kept IS TRUE")
+    judged = derive(survivorship(accounts, ["name_norm"], settings, *within, ranked=ranked), is_kept="is_kept IS TRUE")
     return derive(
         judged,
         is_excluded="CASE manual_override WHEN 'exclude' THEN true WHEN 'keep' THEN false ELSE NOT is_kept END",
@@ -53,11 +56,13 @@ def by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
     )
 
 
-def by_key(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
+def by_key(accounts: DataFrame, settings: Settings, *within: str, ranked: bool = True) -> DataFrame:
     """Judge each day's accounts, which carry their plan, by ``company_key``. One without it stands alone and stays."""
     apart = derive(accounts, _alone="if(company_key IS NULL, company_code, NULL)")
-    judged = survivorship(apart, ["company_key", "_alone"], settings, "snapshot_date", *within).drop("_alone")
-    return derive(judged, paid_accounts="if(company_key IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept")
+    judged = survivorship(apart, ["company_key", "_alone"], settings, "snapshot_date", *within, ranked=ranked)
+    return derive(
+        judged.drop("_alone"), paid_accounts="if(company_key IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept"
+    )
 
 
 def compare_rules(accounts: DataFrame, settings: Settings) -> DataFrame:
@@ -66,7 +71,7 @@ def compare_rules(accounts: DataFrame, settings: Settings) -> DataFrame:
     Each account takes part once per rule, so one scan gives both verdicts and one aggregation both comparisons.
     """
     rows = derive(accounts, name_key=non_empty("name_norm"), on_name="explode(array(true, false))")
-    verdicts = by_key(derive(rows, company_key="if(on_name, name_key, company_key)"), settings, "on_name")
+    verdicts = by_key(derive(rows, company_key="if(on_name, name_key, company_key)"), settings, "on_name", ranked=False)
     complete = derive(
         rows.where("name_key IS NOT NULL AND number_norm IS NOT NULL"),
         shared="struct(on_name, if(on_name, name_key, number_norm))",

@@ -52,13 +52,13 @@ class AccountLayers(_Layers):
         """Each account's newest row in the 90-day feed, with its plan and status."""
         return self._with_status(latest(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS)))
 
-    def monthly_base(self) -> DataFrame:
-        """Every account at every month end, counted or excluded.
+    def monthly_base(self, ranked: bool = True) -> DataFrame:
+        """Every account at every month end, counted or excluded; if ``ranked``, with its place among its namesakes.
 
-        Judging reads its rows three times, and these are few beside the history behind them, so they are stored.
+        Judging reads its rows repeatedly, and these are few beside the history behind them, so they are stored.
         """
         month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS))
-        return monthly.account_base(materialize(self._with_status(month_ends)), self.settings)
+        return monthly.account_base(materialize(self._with_status(month_ends)), self.settings, ranked)
 
     def identities(self, day: date | None = None) -> DataFrame:
         """The all-accounts feed, or one day of it, with plans, company keys and test marks."""

@@ -46,9 +46,9 @@ def month_end_accounts(deliveries: DataFrame) -> DataFrame:
     return derive(chosen, ref_month=month_label("ref_date"), is_grace="snapshot_date > ref_date")
 
 
-def account_base(month_ends: DataFrame, settings: Settings) -> DataFrame:
+def account_base(month_ends: DataFrame, settings: Settings, ranked: bool = True) -> DataFrame:
     """Judge month-end rows that carry their status: ``is_counted``, or the first ``exclude_reason`` that applies."""
-    judged = duplicates.by_name(month_ends, settings, "ref_month")
+    judged = duplicates.by_name(month_ends, settings, "ref_month", ranked=ranked)
     reasons = [
         ("is_test", "test"),
         ("is_withdrawn", "withdrawn"),

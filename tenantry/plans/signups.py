@@ -43,22 +43,24 @@ def classify_by_usage(accounts: DataFrame, key_corrections: DataFrame | None = N
     """The usage policy: a later account of a company is returning if an earlier one had already driven.
 
     ``key_corrections`` gives accounts, by ``company_code``, a ``company_key`` that a person has chosen.
+    The class takes only two times per company, so Catalyst drops the timeline unless ``prior_accounts`` is used.
     """
     if key_corrections is not None:
         corrected = key_corrections.selectExpr("company_code", "company_key AS _corrected")
         accounts = accounts.join(corrected, "company_code", "left")
         accounts = derive(accounts, company_key="coalesce(_corrected, company_key)")
-    timeline = accounts.selectExpr(
+    members = accounts.selectExpr(
         "company_code",
         "company_key",
-        "if(company_key IS NULL, company_code, NULL) AS alone",
+        "struct(company_key, if(company_key IS NULL, company_code, NULL)) AS company",
         "signup_date AS moment",
-        "first_trip_date_start",
-        "explode(array(false, true)) AS is_fact",
+        "if(first_trip_date_start IS NULL, NULL, greatest(signup_date, first_trip_date_start)) AS driving_since",
     )
-    measures = {"prior_accounts": count("is_fact"), "first_trip": smallest("if(is_fact, first_trip_date_start, NULL)")}
-    signup_class = first_match([("prior_accounts = 0", "new"), ("first_trip < moment", "returning")], "duplicate")
-    return _answer(timeline, ["company_key", "alone"], measures).select(
+    firsts = members.groupBy("company").agg(*named(first_signup="min(moment)", first_driving="min(driving_since)"))
+    timeline = derive(members, is_fact="explode(array(false, true))")
+    counted = _answer(timeline, ["company"], {"prior_accounts": count("is_fact")})
+    signup_class = first_match([("moment = first_signup", "new"), ("first_driving < moment", "returning")], "duplicate")
+    return lookup(counted, firsts, ["company"]).select(
         "company_code", "company_key", *named(signup_date="moment"), "prior_accounts", *named(signup_class=signup_class)
     )
 

@@ -31,13 +31,13 @@ def monthly_account_base(spark: SparkSession, data_dir: str, settings: Settings
 
 def monthly_signup_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many real companies signed up each month and what share were paying at its end; also a view."""
-    summary = monthly.signup_summary(AccountLayers.open(spark, data_dir, settings).monthly_base())
+    summary = monthly.signup_summary(AccountLayers.open(spark, data_dir, settings).monthly_base(ranked=False))
     return publish(summary.orderBy(F.desc("ref_month")), "monthly_signup_summary")
 
 
 def monthly_signups_by_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's real signups by month-end plan, adding up to the monthly summary; also a view."""
-    by_plan = monthly.signups_by_plan(AccountLayers.open(spark, data_dir, settings).monthly_base())
+    by_plan = monthly.signups_by_plan(AccountLayers.open(spark, data_dir, settings).monthly_base(ranked=False))
     return publish(by_plan.orderBy(F.desc("ref_month"), "plan_order"), "monthly_signups_by_plan")
 
 

@@ -74,6 +74,19 @@ def test_date_and_account_filters_reach_the_scan(spark, sample_archive):
     assert "EqualTo(company_code,A)" in plan_of(one_account)
 
 
+@pytest.mark.parametrize(
+    ("name", "sliced"),
+    [
+        ("monthly_signup_summary", False),
+        ("signup_trend_report", False),
+        ("compare_identity_rules", False),
+        ("classify_signups_by_usage", True),
+    ],
+)
+def test_groups_are_sliced_only_for_reports_that_show_a_rank(spark, sample_archive, name, sliced):
+    assert ("_cuts" in plan_of(REPORTS[name](spark, sample_archive))) == sliced
+
+
 def test_rollups_that_a_report_does_not_use_are_not_scanned(spark, sample_archive):
     plan = plan_of(REPORTS["expansion_payment_order"](spark, sample_archive))
     assert set(re.findall(r"(\w+)\.parquet", plan)) == {"company_feed", "trip_feed", "payment_feed"}
