@@ -83,9 +83,14 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents that ``group_near_duplicates`` keeps. Exact repeats of a row, id included, share its fate."""
-    dropped = group_near_duplicates(docs, likeness).where("NOT kept").select("doc_id", "row_key").distinct()
-    return join_findings(docs, materialize(dropped), "left_anti")
+    """The documents that ``group_near_duplicates`` keeps, and of rows with the same id and text any one.
+
+    Texts without words are no copies of anything, so all their rows stay.
+    """
+    verdicts = group_near_duplicates(docs, likeness).where("n_shingles > 0").groupBy("doc_id", "row_key", "kept")
+    copies = materialize(verdicts.count().where("NOT kept OR count > 1"))
+    repeated = join_findings(docs, materialize(copies.where("kept")), "left_semi")
+    return join_findings(docs, copies, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(rows: pa.RecordBatch, batch: TextBatch, likeness: Likeness) -> Batch:

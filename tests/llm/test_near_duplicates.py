@@ -13,7 +13,7 @@ from tenantry.llm.near_duplicates import Likeness, drop_near_duplicates, group_n
 from tenantry.llm.text import TextBatch
 from tenantry.queries.plain_sql import statement
 from tests.helpers import assert_same_table, run_sql, values
-from tests.llm.corpus import documents, edited, prose, words_of
+from tests.llm.corpus import documents, edited, prose, with_clashing_columns, words_of
 
 
 def brute_force(texts):
@@ -86,6 +86,12 @@ def test_odd_rows(odd_docs):
     assert values(drop_near_duplicates(odd_docs)) == values(odd_docs.where("NOT doc_id <=> 4"))
 
 
+def test_one_of_the_rows_with_the_same_id_and_text_stays(spark):
+    once, blank = [(None, prose(3, 40)), (1, prose(1, 40)), (1, prose(2, 40))], [(5, ""), (5, "")]
+    docs = with_clashing_columns(documents(spark, [*once * 3, (2, prose(1, 40)), *blank]))
+    assert values(drop_near_duplicates(docs)) == values(with_clashing_columns(documents(spark, once + blank)))
+
+
 def test_an_empty_table(no_docs):
     assert drop_near_duplicates(no_docs).count() == 0
 
