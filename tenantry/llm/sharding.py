@@ -17,6 +17,7 @@ from tenantry.scratch import materialize, materialize_and_measure
 
 # What a record takes besides its text: an id and a length.
 RECORD_OVERHEAD = 16
+BLOCK_BYTES = 2**28
 
 
 def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None) -> DataFrame:
@@ -34,14 +35,14 @@ def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None) -
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     carried = {} if payload is None else {"payload": payload}
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD
-    measured, largest = materialize_and_measure(
-        docs.select(*named(doc_id=doc_id(), size=size, digest=F.xxhash64(text), **carried)), "max(size)"
-    )
+    # Rows are numbered before they are stored, so a task that runs again sends each to the same range.
+    columns = named(doc_id=doc_id(), size=size, digest=F.xxhash64(text), row=F.monotonically_increasing_id(), **carried)
+    measured, largest = materialize_and_measure(docs.select(*columns), "max(size)")
     groups = measured.groupBy("digest").agg(F.sum("size").alias("group_size"))
     oversized = groups.where(F.col("group_size") > (largest or 0))
     # The rows of a unit stay together. In an oversized group each row is a unit.
-    member = F.when(F.col("group_size").isNotNull(), F.struct("doc_id", F.monotonically_increasing_id()))
-    units = derive(lookup(measured, oversized, ["digest"]), member=member).drop("group_size")
+    member = F.when(F.col("group_size").isNotNull(), F.struct("doc_id", "row"))
+    units = derive(lookup(measured, oversized, ["digest"]), member=member).drop("group_size", "row")
 
     middle = "cast(2 * unit_end - unit_size AS decimal(38))"
     placed = materialize(derive(_positions(units), shard=f"cast({middle} * {shards} div (2 * total) AS int)"))
@@ -51,10 +52,17 @@ def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None) -
     return placed.join(F.broadcast(firsts), "shard").select("doc_id", "size", "shard", *in_shard, *carried)
 
 
-def write_shards(docs: DataFrame, shards: int, out_dir: str) -> None:
-    """Write one Parquet file per shard to ``out_dir/shard=N``, with ``slot`` and the whole ``document`` in order."""
-    assigned = assign_shards(docs, shards, F.struct("*")).select("shard", "slot", F.col("payload").alias("document"))
-    in_order = assigned.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
+def write_shards(docs: DataFrame, shards: int, out_dir: str, block_bytes: int = BLOCK_BYTES) -> None:
+    """Write each ``slot`` and whole ``document`` to ``out_dir/shard=N``, whose files by name are in slot order.
+
+    Tasks write ranges of blocks of ``block_bytes``, so a large shard is shared among them and a small one is one
+    file. Only sizes and hashes go through ``assign_shards``; the documents are joined to their places afterwards.
+    """
+    stored = materialize(docs.select(*named(row=F.monotonically_increasing_id(), document=F.struct("*"))))
+    places = assign_shards(stored.select("row", "document.doc_id", "document.text"), shards, F.col("row"))
+    blocks = places.selectExpr("payload AS row", "shard", "slot", f"byte_offset div {block_bytes} AS block")
+    ranged = stored.join(blocks, "row").repartitionByRange(shuffle_partitions(docs), "shard", "block")
+    in_order = ranged.select("shard", "slot", "document").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(out_dir)
 
 

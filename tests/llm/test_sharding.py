@@ -54,3 +54,12 @@ def test_each_shard_is_one_file_in_slot_order(spark, odd_docs, tmp_path):
         (file,) = folder.glob("*.parquet")
         slots = pq.read_table(file)["slot"].to_pylist()
         assert slots == list(range(len(slots)))
+
+
+def test_a_large_shard_is_written_by_several_tasks_and_reads_back_in_order(spark, tmp_path):
+    docs = documents(spark, [prose(seed, 20) for seed in range(400)])
+    write_shards(docs, 1, str(tmp_path / "out"), block_bytes=2000)
+    files = sorted((tmp_path / "out" / "shard=0").glob("*.parquet"))
+    written = [(row["slot"], row["document"]["doc_id"]) for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 4
+    assert written == values(assign_shards(docs, 1), "slot", "doc_id")
