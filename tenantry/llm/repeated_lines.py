@@ -1,8 +1,9 @@
 """Deleting runs of lines that the corpus already has.
 
 Matches are found by winnowing (Schleimer, Wilkerson and Aiken, 2003). A window is a shortest run of lines
-with ``min_words`` words, and its fingerprint is its smallest line hash. Two copies of a long enough run have
-a window in common, so they are sure to share a fingerprint.
+with ``min_words`` words, and it selects its line with the smallest hash as a fingerprint. Neighbouring windows
+mostly select the same line, so there are fewer fingerprints than lines. Yet two copies of a long enough run have
+a window in common, so they are sure to share one.
 
 Positions that share a fingerprint are not compared in pairs, since one footer may be in every third document.
 Each is extended to the left and right over the windows that chose it, and joined to the first position whose
@@ -25,7 +26,8 @@ from tenantry.operators.joins import lookup
 from tenantry.scratch import materialize
 
 MIN_WORDS = 30
-_WINDOWS = "doc_id long, row_key long, fingerprint long, extension long, first_line int, end_line int, next_line int"
+_EXTENSION = "struct<extension: long, first_line: int, end_line: int, next_line: int>"
+_POSITIONS = f"doc_id long, row_key long, fingerprint long, extensions array<{_EXTENSION}>"
 _RUNS = "doc_id long, row_key long, runs array<struct<first_line: int, end_line: int>>"
 
 
@@ -41,11 +43,11 @@ def find_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
-    windows = materialize(map_texts(texts_of(docs), lambda rows, batch: _winnow(rows, batch, min_words), _WINDOWS))
+    selected = materialize(map_texts(texts_of(docs), lambda rows, batch: _winnow(rows, batch, min_words), _POSITIONS))
+    shared = selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    matched = lookup(selected, shared, ["fingerprint"], "inner").select("*", F.inline("extensions"))
     position = F.struct("doc_id", "row_key", "first_line")
     match = ["fingerprint", "extension"]
-    shared = windows.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    matched = lookup(windows, shared, ["fingerprint"], "inner")
     origins = matched.groupBy(*match).agg(F.min(position).alias("origin"), F.count("*").alias("copies"))
     later = lookup(matched, origins.where("copies > 1"), match, "inner").where(position > F.col("origin"))
     extents = F.collect_set(F.array("first_line", "end_line", "next_line")).alias("extents")
@@ -73,30 +75,44 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return joined.where(has_words_left).select(*with_new_text(docs, _remaining_text()))
 
 
+def window_minima(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Where each ``hashes[start:end]`` has its smallest value, and of equal ones the last."""
+    ascending = np.lexsort([-np.arange(len(hashes)), hashes])
+    ranks = np.append(np.argsort(ascending), 0)
+    # Of the stretches between these edges, every other one is a window.
+    return ascending[np.minimum.reduceat(ranks, np.column_stack([start, end]).ravel())[::2]]
+
+
 def _with_runs(docs: DataFrame, min_words: int) -> DataFrame:
     """The runs grow with the corpus, so they are never broadcast. A hash join spares the texts a sort."""
     return join_findings(docs, find_repeated_runs(docs, min_words).hint("shuffle_hash"), "left")
 
 
 def _winnow(rows: pa.RecordBatch, batch: TextBatch, min_words: int) -> Batch:
+    """One row per selected line, with its extensions over the windows that selected it."""
     lines, numbers = batch.lines(batch.words())
     start, end = _windows(lines, min_words)
-    owner = lines.owner[start]
-    # Of the stretches between these edges, every other one is a window.
-    minima = np.minimum.reduceat(np.append(lines.hashes, 0), np.column_stack([start, end]).ravel())[::2]
-    end_line = numbers[end - 1] + 1
+    minima = window_minima(lines.hashes, start, end)
+    by_line = np.argsort(minima, kind="stable")
+    selected, windows = np.unique(minima, return_counts=True)
     return {
-        "doc_id": rows["doc_id"].take(owner),
-        "row_key": rows["row_key"].take(owner),
-        "fingerprint": minima,
-        "extension": range_hashes(lines.hashes, start, end),
-        "first_line": numbers[start],
-        "end_line": end_line,
-        # The next line with a word, if the document has one.
-        "next_line": np.where(end < lines.bounds[owner + 1], numbers.take(end, mode="clip"), end_line),
+        "doc_id": rows["doc_id"].take(lines.owner[selected]),
+        "row_key": rows["row_key"].take(lines.owner[selected]),
+        "fingerprint": lines.hashes[selected],
+        "extensions": as_lists(windows, _extensions(lines, numbers, start[by_line], end[by_line])),
     }
 
 
+def _extensions(lines: Units, numbers: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.StructArray:
+    """Each range's hash and line numbers. ``next_line`` is the next line with a word, if the document has one."""
+    end_line = numbers[end - 1] + 1
+    next_line = np.where(end < lines.bounds[lines.owner[start] + 1], numbers.take(end, mode="clip"), end_line)
+    return pa.StructArray.from_arrays(
+        [range_hashes(lines.hashes, start, end), numbers[start], end_line, next_line],
+        ["extension", "first_line", "end_line", "next_line"],
+    )
+
+
 def _windows(lines: Units, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The shortest runs with enough words that start at a line or end at one. They cover every longer run."""
     each = np.arange(len(lines))

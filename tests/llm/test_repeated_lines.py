@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from tenantry.llm.repeated_lines import drop_repeated_runs, remove_repeated_runs
+from tenantry.llm.repeated_lines import drop_repeated_runs, remove_repeated_runs, window_minima
 from tests.helpers import by_key, values
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -40,6 +41,19 @@ def test_exactly_the_later_runs_are_deleted(spark, min_words):
     assert by_key(cleaned, "doc_id", "text", "n_removed_lines") == brute_force(texts, min_words)
 
 
+def test_each_window_selects_the_last_of_its_smallest_hashes():
+    chance = np.random.default_rng(0)
+    hashes, start = chance.integers(-5, 5, 500), np.arange(490)
+    end = start + chance.integers(1, 12, len(start))
+    expected = [min(range(low, high), key=lambda line: (hashes[line], -line)) for low, high in zip(start, end)]
+    assert window_minima(hashes, start, end).tolist() == expected
+
+
+def test_windows_of_nine_lines_select_a_fifth_of_them():
+    hashes, start = np.random.default_rng(0).integers(2**62, size=20_008), np.arange(20_000)
+    assert len(set(window_minima(hashes, start, start + 9))) == pytest.approx(4000, rel=0.03)
+
+
 def test_a_shared_passage_stays_only_where_it_is_first(spark):
     passage, footer = prose(0, 60, 6), "All rights reserved."
     texts = [f"{prose(number, 40)}\n{passage}\n{prose(-number - 1000, 9)}\n{footer}" for number in range(1, 600)]
