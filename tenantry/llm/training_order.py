@@ -11,6 +11,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.llm.arrays import mix
@@ -29,6 +30,7 @@ from tenantry.sources import paths
 
 MANIFEST = "manifest.json"
 _FEISTEL_STEPS = 8
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 _FRAGMENTS = "slot long, sequence_id long, offset long, token_ids binary, doc_ids array<long>"
 _INDEX = "slot long, sequence_id long, shard int, byte_offset long, n_tokens long, crc32 long, doc_ids array<long>"
 
@@ -89,8 +91,9 @@ def write_training_order(
     end-of-document id. Ids take two bytes if the vocabulary allows it, else four.
 
     The documents are read twice, once to count and once to cut, which saves storing the tokens in between.
-    They must therefore come in the same partitions and order both times, as rows read from files do; the job
-    fails if they do not. ``out_dir`` must not exist, and is complete once it has its manifest.
+    They must therefore come in the same partitions and order both times, as rows read from files do even when
+    executors come and go; the job fails if they do not. ``out_dir`` must not exist, and is complete once it has its
+    manifest.
 
     A null or empty text is the end-of-document id alone. Every row is written, also one that is repeated or
     has no id. An empty table gives a manifest and no shards.
@@ -100,16 +103,17 @@ def write_training_order(
         raise FileExistsError(f"{out_dir} exists already")
     out_dir = paths.qualified(spark, out_dir)
     texts = texts_of(docs).select("doc_id", "text")
-    census = _census(texts, vocabulary)
-    sequences = -(-sum(tokens for tokens, _ in census) // sequence_tokens)
-    layout = Layout(sequences, sequence_tokens, sequences_per_shard, "<u2" if vocabulary.size <= 2**16 else "<u4")
-
-    fragments = map_partitions(texts, lambda rows: _fragments(rows, vocabulary, census, layout, key), _FRAGMENTS)
-    # Slots are dense, so the bounds of the ranges are known and need no sampling.
-    shard = F.expr(f"cast(slot div {sequences_per_shard} AS int)")
-    in_order = fragments.repartitionById(max(1, layout.shards), shard).sortWithinPartitions("slot", "offset")
-    index = map_partitions(in_order, lambda rows: _write_shards(rows, out_dir, layout, vocabulary.end_id), _INDEX)
-    index.write.parquet(f"{out_dir}/index")
+    with _steady_splits(spark):
+        census = _census(texts, vocabulary)
+        sequences = -(-sum(tokens for tokens, _ in census) // sequence_tokens)
+        layout = Layout(sequences, sequence_tokens, sequences_per_shard, "<u2" if vocabulary.size <= 2**16 else "<u4")
+
+        fragments = map_partitions(texts, lambda rows: _fragments(rows, vocabulary, census, layout, key), _FRAGMENTS)
+        # Slots are dense, so the bounds of the ranges are known and need no sampling.
+        shard = F.expr(f"cast(slot div {sequences_per_shard} AS int)")
+        in_order = fragments.repartitionById(max(1, layout.shards), shard).sortWithinPartitions("slot", "offset")
+        index = map_partitions(in_order, lambda rows: _write_shards(rows, out_dir, layout, vocabulary.end_id), _INDEX)
+        index.write.parquet(f"{out_dir}/index")
     paths.write_bytes(spark, f"{out_dir}/{MANIFEST}", json.dumps(asdict(layout)).encode())
     return spark.read.schema(_INDEX).parquet(f"{out_dir}/index")
 
@@ -127,6 +131,20 @@ def read_training_order(folder: str, first_slot: int = 0) -> Iterator[np.ndarray
                 yield np.frombuffer(record, layout.dtype)
 
 
+@contextmanager
+def _steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Split files the same way in every job. Left alone, Spark goes by the number of cores alive at the moment."""
+    if spark.conf.get(_LEAST_SPLITS, None) is not None:
+        yield
+        return
+    cores = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    spark.conf.set(_LEAST_SPLITS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_SPLITS)
+
+
 def _census(texts: DataFrame, vocabulary: Vocabulary) -> list[tuple[int, int]]:
     """The number and the checksum of each partition's tokens."""
 

@@ -10,7 +10,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tenantry.llm import training_order
 from tenantry.llm.training_order import permute, read_training_order, write_training_order
+from tests.helpers import values
 from tests.llm.corpus import documents, prose
 
 
@@ -60,3 +62,19 @@ def test_documents_that_change_between_the_passes_are_refused(spark, vocabulary,
     docs = documents(spark, [prose(1, 20)]).withColumn("text", fickle("text"))
     with pytest.raises(PythonException, match="changed between"):
         write_training_order(docs, vocabulary, str(tmp_path / "out"), "key")
+
+
+def test_the_cluster_may_shrink_between_counting_and_cutting(spark, tmp_path, monkeypatch, vocabulary, token_ids):
+    texts, session, census = [prose(seed, 40) for seed in range(60)], spark.newSession(), training_order._census
+    documents(spark, texts, partitions=6).write.parquet(str(tmp_path / "docs"))
+
+    def count_then_lose_cores(*arguments):
+        counted = census(*arguments)
+        session.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+        return counted
+
+    monkeypatch.setattr(training_order, "_census", count_then_lose_cores)
+    docs = session.read.parquet(str(tmp_path / "docs"))
+    index = write_training_order(docs, vocabulary, str(tmp_path / "out"), "key")
+    assert sum(values(index, "n_tokens")) == sum(len(token_ids(text)) for text in texts)
+    assert session.conf.get("spark.sql.files.minPartitionNum", None) is None
