@@ -32,10 +32,11 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # Options that only some reports take, by the name of the report's parameter.
 _REPORT_OPTIONS = {
-    **dict.fromkeys(("snapshot_date", "report_date", "as_of", "week", "first_day", "last_day"), _DAY),
+    **dict.fromkeys(("snapshot_date", "report_date", "as_of", "week", "first_day", "last_day", "last_dt"), _DAY),
     **dict.fromkeys(("export_file", "out_dir", "warehouse_dir"), {}),
     "ledger_files": {"nargs": "+"},
-    "year": {"type": int},
+    "feeds": {"nargs": "+", "choices": _FEEDS},
+    **dict.fromkeys(("year", "grace_days"), {"type": int}),
 }
 
 

@@ -9,13 +9,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.functions.columns import derive
 from tenantry.functions.names import with_filterable_name
 from tenantry.functions.sql import register_functions
+from tenantry.functions.usage import seat_fill_rate
 from tenantry.plans import accounts, adoption, companies, duplicates, events, identity, monthly, search
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.landing import dt_range
-from tenantry.sources.schemas import COMPANY, DEPARTMENT, FULL, PAY_SCHEDULE, PAY_STATE, PAYMENT, PURPOSE, RECENT, TRIP
+from tenantry.sources.schemas import (
+    COMPANY,
+    DEPARTMENT,
+    FULL,
+    PAY_SCHEDULE,
+    PAY_STATE,
+    PAYMENT,
+    PURPOSE,
+    RECENT,
+    TRIP,
+    USER,
+)
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 
@@ -98,13 +111,19 @@ class Views:
         rows = with_filterable_name(current(COMPANY))
         return companies.profile(rows, pay_states, self.settings.run_date, self.settings)
 
+    @cached_property
+    def company_users(self) -> DataFrame:
+        """Each company's users by state and role, its mail domains, its departments and its use of seats."""
+        return CompanyLayers(self.source, self.settings).user_summary()
+
     @cached_property
     def company_adoption(self) -> DataFrame:
         """Each company with its plan, users, departments, logins, milestones, n-th trips and adoption stage."""
         layers = CompanyLayers(self.source, self.settings)
         departments = self.source.current(DEPARTMENT, "company_seq", "depth")
         stages = layers.with_stages(companies.with_departments(self.company_details, departments))
-        return layers.with_logins(adoption.with_nth_trips(stages, layers.trips_by_actor))
+        rows = layers.with_logins(adoption.with_nth_trips(stages, layers.trips_by_actor))
+        return derive(rows, seat_fill_rate=seat_fill_rate())
 
     @cached_property
     def trip_details(self) -> DataFrame:

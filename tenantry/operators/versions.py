@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tenantry.functions.columns import named
+from tenantry.functions.columns import derive, named
 
 
 class Keep(Enum):
@@ -49,3 +50,20 @@ def current_rows(deliveries: DataFrame, key: str, keep: Keep = Keep.NEWEST, colu
     """
     others = [name for name in columns or deliveries.columns if name != key]
     return contenders(deliveries, key, keep, others).selectExpr(key, *(f"standing.`{name}`" for name in others))
+
+
+def standing_periods(uploads: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each delivery that was ever stored under ``Keep.NEWEST``, from its folder ``from_dt`` until ``until_dt``.
+
+    ``until_dt`` is the folder that replaced it, or null. Without its copies a key has one row per folder, so no
+    key can outgrow a task.
+    """
+    in_order = Window.partitionBy(key).orderBy("dt")
+    deliveries = derive(
+        uploads.select(key, "dt", "updated_at", *columns).distinct(),
+        _is_first=F.row_number().over(in_order) == 1,
+        _first_version=F.first("updated_at").over(in_order),
+        _stored_version=F.max("updated_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    )
+    stored = deliveries.where("_is_first OR (_first_version IS NOT NULL AND updated_at > _stored_version)")
+    return stored.select(key, *columns, *named(from_dt="dt", until_dt=F.lead("dt").over(in_order)))

@@ -13,7 +13,7 @@ from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive
 from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
-from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, signups
+from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, revenue, signups
 from tenantry.plans.duplicates import USAGE_MEASURES
 from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
@@ -224,6 +224,15 @@ class CompanyLayers(_Layers):
         """Current users with their company, uid, role, state and creation time."""
         return self.source.current(schemas.USER, "company_seq", "user_uid", "role_seq", "enabled_state", "created_at")
 
+    def user_summary(self) -> DataFrame:
+        """Every company with its seats, users, mail domains and departments."""
+        return companies.user_summary(
+            self.with_pay_state(self.companies(), "license_count"),
+            self.source.current(schemas.USER, "company_seq", "role_seq", "enabled_state", "email_domain", "created_at"),
+            self.source.current(schemas.DEPARTMENT, "company_seq", "depth"),
+            self.settings,
+        )
+
     def with_logins(self, rows: DataFrame) -> DataFrame:
         """Add the summary of console and app logins, as of the run date, to companies."""
         return companies.login_summary(
@@ -266,3 +275,15 @@ class CompanyLayers(_Layers):
     def real_stages(self) -> DataFrame:
         """``stages`` without test companies."""
         return self.stages().where("NOT is_test")
+
+    def ended_terms(self) -> DataFrame:
+        """The paid terms of real companies that ended before the run date, with their outcome and activity."""
+        grace_days = self.settings.renewal_grace_days
+        payments = self.source.current(
+            schemas.PAYMENT, "company_seq", "contract_type", "state", "refund_amount", "license_count",
+            "contract_begin_date", "contract_end_date",
+        )
+        charges = self.source.current(schemas.PAY_SCHEDULE, "company_seq", "status", "pay_date")
+        real = self.marked_companies().where("NOT is_test")
+        terms = revenue.ended_terms(payments, real, self.settings.yesterday, grace_days)
+        return revenue.with_term_activity(terms, self.trips("is_admin_created"), charges, grace_days)

@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame
 
 from tenantry.queries import (
     accounts,
+    acquisition,
     companies,
     conversion,
     extracts,
     feed_checks,
     identity,
     monthly,
+    reconciliation,
     retention,
+    revenue,
     search,
     signups,
     source_checks,
 )
 
 _MODULES = (
-    accounts, monthly, identity, signups, conversion, search,
-    companies, retention, source_checks, feed_checks, extracts,
+    accounts, monthly, identity, signups, acquisition, conversion, search,
+    companies, retention, revenue, source_checks, feed_checks, reconciliation, extracts,
 )
 
 

@@ -12,7 +12,7 @@ from tenantry.jobs.company_daily import store_company_day
 from tenantry.plans import adoption, companies, events
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
-from tenantry.sources.schemas import DEPARTMENT, PAY_SCHEDULE, PAYMENT, PURPOSE, TRIP, USER
+from tenantry.sources.schemas import PAY_SCHEDULE, PAYMENT, PURPOSE, TRIP
 from tenantry.sources.warehouse import open_source, results_warehouse
 
 
@@ -40,13 +40,7 @@ def company_login_summary(spark: SparkSession, data_dir: str, settings: Settings
 
 def company_user_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's users, mail domains, departments and seat use; also a view, with ``is_admin`` for SQL."""
-    layers = CompanyLayers.open(spark, data_dir, settings)
-    summary = companies.user_summary(
-        layers.with_pay_state(layers.companies(), "license_count"),
-        layers.source.current(USER, "company_seq", "role_seq", "enabled_state", "email_domain", "created_at"),
-        layers.source.current(DEPARTMENT, "company_seq", "depth"),
-        settings,
-    ).select(
+    summary = CompanyLayers.open(spark, data_dir, settings).user_summary().select(
         "company_seq", "users_total", *companies.USER_STATES, "admins", "members", "members_active",
         "first_user_at", "last_user_at", "users_added_90d", "email_domains", "free_mail_users", "is_free_mail_only",
         "has_member", "departments", "max_depth", "seat_fill_rate", "members_per_admin", "pending_rate",

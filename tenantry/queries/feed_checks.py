@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, first_match
 from tenantry.operators.joins import stack_labelled
+from tenantry.operators.profiling import profile_columns
 from tenantry.plans import feed_checks as checks
 from tenantry.settings import DEFAULTS, Settings
-from tenantry.sources.schemas import DAILY_FEEDS, FULL, SNAPSHOT_FLAGS, SnapshotFeed
+from tenantry.sources.schemas import DAILY_FEEDS, FULL, SNAPSHOT_COLUMNS, SNAPSHOT_FLAGS, SnapshotFeed
+from tenantry.sources.snapshots import conform, daily
 from tenantry.sources.warehouse import open_source, results_warehouse
 
 
@@ -29,6 +33,30 @@ def snapshot_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.value_anomalies(_both_feeds(open_source(spark, data_dir).snapshots))
 
 
+def snapshot_column_profile(
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[str] = tuple(feed.name for feed in DAILY_FEEDS),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Every column of the snapshot feeds day by day, to expose fields that go blank, get stuck or leave their range.
+
+    The rows are those that a load keeps, but columns keep their landed names and flags stay integers.
+    """
+    known = [feed.name for feed in DAILY_FEEDS]
+    if not feeds or not set(feeds) <= set(known):
+        raise ValueError(f"Name one or more of the feeds {known}, not {feeds!r}")
+    source = open_source(spark, data_dir)
+    unconverted = [SnapshotFeed(name, SNAPSHOT_COLUMNS) for name in feeds]
+    rows = stack_labelled("feed", {feed.name: daily(conform(source.uploads(feed), feed)) for feed in unconverted})
+    if first_day:
+        rows = rows.where(F.col("snapshot_date") >= first_day)
+    if last_day:
+        rows = rows.where(F.col("snapshot_date") <= last_day)
+    return profile_columns(rows.drop("source_dt"), ["feed", "snapshot_date"])
+
+
 def population_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that appear in or vanish from the full feed; tests are marked, so they are not taken for churn."""
     source = open_source(spark, data_dir)

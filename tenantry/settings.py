@@ -66,6 +66,8 @@ class Settings:
     returning_gap_days: int = 30
     # Milestones reached within this many days of signup count as early adoption.
     activation_days: int = 30
+    # A term counts as renewed if the next one begins within this many days of its end.
+    renewal_grace_days: int = 30
 
     free_mail_domains: tuple[str, ...] = ("freemail.example", "postbox.example", "webmail.example")
     admin_url_prefix: str = "https://admin.example/company?seq="

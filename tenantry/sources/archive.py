@@ -25,7 +25,7 @@ DATASETS = {
     "login_feed": (schemas.LOGIN_ADMIN, schemas.LOGIN_APP),
     "payment_feed": (schemas.PAYMENT, schemas.PAY_SCHEDULE),
 }
-_DATASET_OF = {feed: dataset for dataset, feeds in DATASETS.items() for feed in feeds}
+_DATASET_OF = {feed.name: dataset for dataset, feeds in DATASETS.items() for feed in feeds}
 
 # Companies are archived as the source has them, before personal data is cut down.
 _UNCUT_COMPANY = {
@@ -79,9 +79,9 @@ class Archive(Source):
         return current_rows(deliveries, table.key, table.keep).drop("source_dt")
 
     def _raw(self, feed: Feed) -> DataFrame:
-        if feed not in _DATASET_OF:
+        if feed.name not in _DATASET_OF:
             raise ValueError(f"The archive does not hold the feed {feed.name!r}")
-        dataset = _DATASET_OF[feed]
+        dataset = _DATASET_OF[feed.name]
         rows = self._dataset(dataset, _UNCUT_COMPANY if feed is COMPANY else feed.columns)
         return (rows.where(f"feed = '{feed.name}'") if len(DATASETS[dataset]) > 1 else rows).drop("feed")
 

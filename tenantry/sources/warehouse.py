@@ -72,6 +72,11 @@ class Warehouse(Source):
         """The synced manual overrides."""
         return ReplacedTable(self.spark, self.table_path("manual_override"))
 
+    @property
+    def history_table(self) -> ReplacedTable:
+        """Each company's plans and contracts over time."""
+        return ReplacedTable(self.spark, self.table_path("company_state_history"))
+
     def uploads(self, feed: Feed) -> DataFrame:
         return self.landing.read(feed, date.min, date.max)
 
