@@ -14,6 +14,7 @@ from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.csv_files import report_folder, write_report
 from tenantry.sources.schemas import COMPANY, PAY_SCHEDULE, PAY_STATE, PAYMENT
+from tenantry.sources.source import MissingData
 from tenantry.sources.warehouse import open_source, results_warehouse
 
 
@@ -56,6 +57,8 @@ def company_state_history(
 ) -> DataFrame:
     """Rebuild and store each company's plans and contracts from the change folders up to ``last_dt``; also a view."""
     source = open_source(spark, data_dir)
+    if source.uploads(COMPANY).isEmpty() and not source.current(COMPANY, "company_seq").isEmpty():
+        raise MissingData(f"{data_dir} has companies but none of the change folders that they came from")
     landed = F.col("dt") <= (last_dt or date.max)
     runs = history.state_history(source.uploads(COMPANY).where(landed), source.uploads(PAY_STATE).where(landed))
     stored = results_warehouse(spark, data_dir, warehouse_dir).history_table.replace(runs)

@@ -9,7 +9,8 @@ booked AS (
   FROM ledger_first_payments JOIN ledger_weeks ON paid_date BETWEEN ledger_week AND ledger_week + 6)
 SELECT week_start, company_code,
   if(snapshot_date IS NULL, 'ledger_only', if(ledger_date IS NULL, 'snapshot_only', 'both')) AS status,
-  snapshot_date, snapshot_vehicles, ledger_date, ledger_vehicles, amount, (snapshot_date - ledger_date)::INT AS lag_days,
+  snapshot_date, snapshot_vehicles, ledger_date, ledger_vehicles, amount,
+  (snapshot_date - ledger_date)::INT AS lag_days,
   EXISTS (FROM loaded_snapshots s WHERE feed = 'full' AND is_paid AND s.company_code = sides.company_code
     AND s.snapshot_date < least(sides.snapshot_date, ledger_date)) AS was_paid_before
 FROM (FROM inferred FULL JOIN booked USING (week_start, company_code)) sides

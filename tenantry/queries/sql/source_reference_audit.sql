@@ -1,11 +1,12 @@
 -- uses: current_companies, current_pay_states, current_users, current_setups, current_trips, current_payments
 WITH logins AS (
-  FROM (SELECT *, first_value(updated_at) OVER (PARTITION BY feed, login_id ORDER BY dt) AS first_version FROM login_feed)
+  FROM (SELECT *, first_value(updated_at) OVER (PARTITION BY feed, login_id ORDER BY dt) AS first_version
+    FROM login_feed)
   QUALIFY row_number() OVER (PARTITION BY feed, login_id
     ORDER BY CASE WHEN feed = 'login_admin' AND first_version IS NOT NULL THEN updated_at END DESC NULLS LAST, dt) = 1),
 declared(table_name, column_name, target) AS (
-  SELECT unnest(['company_pay_state', 'user', 'purpose', 'department', 'trip', 'login_admin', 'payment', 'pay_schedule']),
-    'company_seq', 'company'
+  SELECT unnest(['company_pay_state', 'user', 'purpose', 'department', 'trip', 'login_admin', 'payment',
+    'pay_schedule']), 'company_seq', 'company'
   UNION ALL SELECT unnest(['trip', 'login_admin', 'login_app']), 'user_uid', 'user'
   UNION ALL SELECT unnest(['user', 'trip']), 'department_seq', 'department'
   UNION ALL SELECT 'department', 'parent_department_seq', 'department'),

@@ -30,7 +30,13 @@ def filled(spark, sample_archive, tmp_path_factory) -> str:
     return root
 
 
-@pytest.mark.parametrize("name", ["monthly_signup_summary", "weekly_year_to_date", "adoption_stages", "payment_events"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_signup_summary", "weekly_year_to_date", "adoption_stages", "payment_events",
+        "reconcile_trip_totals", "contract_renewals", "source_reference_audit",
+    ],
+)
 def test_reports_from_stored_tables_equal_those_from_the_archive(spark, filled, sample_archive, tmp_path, name):
     main(["report", name, "--data", filled, *TODAY, "--save", str(tmp_path / name)])
     saved = spark.read.parquet(str(tmp_path / name)).toArrow()
