@@ -8,7 +8,7 @@ from tenantry.functions.columns import derive, named
 
 
 def by_channel(latest: DataFrame) -> DataFrame:
-    """Signups, first trips and payments per month, channel and source, from the view ``accounts_latest``.
+    """Signups, first trips and payments per month, channel and source, from rows like ``accounts_latest``.
 
     Withdrawn accounts stay, so that a channel is not flattered by those who left.
     """
@@ -29,7 +29,7 @@ def by_channel(latest: DataFrame) -> DataFrame:
 
 
 def first_trips(judged: DataFrame) -> DataFrame:
-    """Per signup month, how many accounts made a first trip and how soon, from one day of ``all_accounts_judged``.
+    """Per signup month, how many of one day's accounts, judged by company key, made a first trip and how soon.
 
     The 30-day rate covers only accounts that are that old. The exact median keeps one count per distinct number
     of days, so its state does not grow with the accounts.

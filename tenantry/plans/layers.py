@@ -52,6 +52,15 @@ class AccountLayers(_Layers):
         """Each account's newest row in the 90-day feed, with its plan and status."""
         return self._with_status(latest(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS)))
 
+    def account_lifecycles(self) -> DataFrame:
+        """``latest_accounts`` with their origin and lifecycle. They cost a pass over all history, so are stored."""
+        newest = accounts.lifecycle(
+            accounts.with_plan(self.source.snapshots(RECENT)),
+            "company_name", "signup_device", "pricing_plan", "is_trial_active", "license_count",
+            "trip_count_recent_2w", *USAGE_MEASURES,
+        )
+        return materialize(accounts.with_signup_calendar(accounts.with_attribution(self._with_status(newest))))
+
     def monthly_base(self, ranked: bool = True) -> DataFrame:
         """Every account at every month end, counted or excluded; if ``ranked``, with its place among its namesakes.
 

@@ -1,4 +1,7 @@
-"""Reports on how signups get started. Each publishes the views that it reads, so SQL can ask the same or more."""
+"""Reports on how signups get started. Each publishes the views from which SQL can ask the same or more.
+
+The account views also rank duplicates, which takes further scans. The reports show no rank and so do without.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.jobs.views import Views
-from tenantry.plans import acquisition
+from tenantry.plans import accounts, acquisition, duplicates, identity
+from tenantry.plans.layers import AccountLayers
 from tenantry.settings import DEFAULTS, Settings
+from tenantry.sources.schemas import FULL
 from tenantry.sources.warehouse import open_source
 
 
 def signups_by_channel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Deduplicated signups, first trips and payments per month, channel and source."""
-    views = Views(open_source(spark, data_dir), settings)
-    views.publish(["accounts_latest", "accounts_by_day", "accounts_monthly"])
-    return acquisition.by_channel(views.accounts_latest)
+    layers = AccountLayers.open(spark, data_dir, settings)
+    Views(layers.source, settings).publish(["accounts_latest", "accounts_by_day", "accounts_monthly"])
+    return acquisition.by_channel(duplicates.by_name(layers.account_lifecycles(), settings, ranked=False))
 
 
 def time_to_first_trip(
@@ -27,10 +32,12 @@ def time_to_first_trip(
 
     The default snapshot is that of the day before the run. A day without one gives no rows.
     """
-    views = Views(open_source(spark, data_dir), settings)
-    views.publish(["all_accounts", "all_accounts_judged"])
-    on_day = F.col("snapshot_date") == (snapshot_date or settings.yesterday)
-    return acquisition.first_trips(views.all_accounts_judged.where(on_day))
+    source = open_source(spark, data_dir)
+    Views(source, settings).publish(["all_accounts", "all_accounts_judged"])
+    snapshot = source.snapshots(FULL).where(F.col("snapshot_date") == (snapshot_date or settings.yesterday))
+    real = identity.with_identity(accounts.with_plan(snapshot), settings).where("NOT is_test")
+    judged = duplicates.by_key(real, settings, ranked=False)
+    return acquisition.first_trips(accounts.with_durations(accounts.with_signup_calendar(judged)))
 
 
 def adoption_followup_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
