@@ -6,6 +6,9 @@ digits in any case, so a change of case, punctuation or line breaks hides nothin
 
 Window sizes come from a ladder, so that items of similar length share their windows. Documents are scanned in
 strides, while an item is indexed at every offset; a verbatim copy thus always has a window at distance zero.
+
+An edit can put every window beyond any useful radius, but a leak cannot lack all of an item's heaviest shingles.
+A text that has one of those is therefore also searched exactly, so no place that reaches the threshold is lost.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
@@ -29,6 +33,8 @@ from tenantry.scratch import materialize
 
 _ITEMS = "item_id long, words array<long>, weights array<long>, shingles array<struct<shingle: long, weight: long>>"
 _LEAKS = "doc_id long, row_key long, item_id long, similarity double, start long, end long"
+# Bounds on a similarity get this much slack, so that rounding cannot rule out a tie with the threshold.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -141,8 +147,19 @@ def _scan(texts: DataFrame, finder: Broadcast) -> DataFrame:
     return map_partitions(texts, leaks, _LEAKS)
 
 
+def _anchors(shingles: np.ndarray, weights: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The heaviest of an item's shingles: so many that all the others together are no leak."""
+    lightest_first = np.argsort(weights)
+    return shingles[lightest_first][np.cumsum(weights[lightest_first]) / weights.sum() >= min_similarity - _ROUNDING]
+
+
+def _room(length: int) -> int:
+    """By how many words a place is longer than its item, on each side."""
+    return length // 8 + 1
+
+
 class _Finder:
-    """Some items of the benchmark, indexed by the fingerprints of their windows."""
+    """Some items of the benchmark, indexed by the fingerprints of their windows and by their heaviest shingles."""
 
     def __init__(self, items: list[Row], matching: Matching) -> None:
         self._matching = matching
@@ -162,11 +179,16 @@ class _Finder:
             start, item = ranges(first_words[own], counts), np.repeat(own, counts)
             index = HammingIndex(hasher.fingerprints(start, size), matching.radius, matching.blocks)
             self._ladder[size, stride] = (index, item, start - first_words[item])
+        anchors = [_anchors(*own, matching.min_similarity) for own in self._shingles]
+        hashes = np.concatenate([np.empty(0, np.int64), *anchors])
+        distinct, self._anchor_counts = np.unique(hashes, return_counts=True)
+        self._anchors, self._anchor_bounds = pd.Index(distinct), bounds_of(self._anchor_counts)
+        self._anchor_items = owners([len(own) for own in anchors])[np.argsort(hashes)]
 
     def search(self, batch: TextBatch) -> list[tuple[int, int | None, float, int, int]]:
         """The text, item id, similarity, start and end of the best place for each leaked item."""
         words, best = batch.terms(), {}
-        for text, item, first_word in sorted(self._candidates(words)):
+        for text, item, first_word in [*sorted(self._candidates(words)), *self._anchored(words)]:
             similarity, start, end = self._compare(words, text, item, first_word)
             if similarity >= self._matching.min_similarity and similarity > best.get((text, item), (0,))[0]:
                 best[text, item] = (similarity, start - batch.bounds[text], end - batch.bounds[text])
@@ -183,11 +205,40 @@ class _Finder:
             found.update(zip(text[window].tolist(), item[entry].tolist(), (start[window] - offset[entry]).tolist()))
         return found
 
+    def _anchored(self, words: Units) -> Iterator[tuple[int, int, int]]:
+        """Candidates that are sure to include the best place of each leak, from the texts that have an anchor."""
+        shingles = words.shingles(self._matching.shingle_words)
+        found = shingles.where(self._anchors.get_indexer(shingles.hashes) >= 0).distinct()
+        anchor = self._anchors.get_indexer(found.hashes)
+        for text in np.flatnonzero(found.counts).tolist():
+            own = anchor[found.bounds[text] : found.bounds[text + 1]]
+            items = np.unique(self._anchor_items[ranges(self._anchor_bounds[own], self._anchor_counts[own])])
+            hashes = shingles.hashes[shingles.bounds[text] : shingles.bounds[text + 1]]
+            order = np.argsort(hashes)
+            hashes, starts = hashes[order], order + words.bounds[text]
+            for item in items.tolist():
+                yield from ((text, item, first_word) for first_word in self._places(item, hashes, starts))
+
+    def _places(self, item: int, hashes: np.ndarray, starts: np.ndarray) -> list[int]:
+        """The first words of the places with enough of the item's weight, given a text's shingles sorted by hash."""
+        (shingles, weights), length = self._shingles[item], self._lengths[item]
+        needed = (self._matching.min_similarity - _ROUNDING) * weights.sum()
+        low, high = (np.searchsorted(hashes, shingles, side) for side in ("left", "right"))
+        if weights[high > low].sum() < needed:
+            return []
+        hits = starts[ranges(low, high - low)]
+        order = np.argsort(hits)
+        hits, sums = hits[order], np.append(0, np.cumsum(np.repeat(weights, high - low)[order]))
+        # A place loses nothing by opening at a hit, and beats the one before only if it reaches a further hit.
+        end = np.searchsorted(hits, hits + length + 2 * _room(length) - self._matching.shingle_words, "right")
+        promising = (sums[end] - sums[:-1] >= needed) & (np.diff(end, prepend=0) > 0)
+        return (hits[promising] + _room(length)).tolist()
+
     def _compare(self, words: Units, text: int, item: int, first_word: int) -> tuple[float, int, int]:
         """The exact similarity at a place, with some room for inserted words, and the span of what matches."""
         width, length = self._matching.shingle_words, self._lengths[item]
-        low = max(first_word - length // 8 - 1, words.bounds[text])
-        high = min(first_word + length + length // 8 + 1, words.bounds[text + 1])
+        low = max(first_word - _room(length), words.bounds[text])
+        high = min(first_word + length + _room(length), words.bounds[text + 1])
         start = np.arange(max(0, high - low - width + 1))
         here = range_hashes(words.hashes[low:high], start, start + width)
         shingles, weights = self._shingles[item]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -61,6 +64,41 @@ def test_lightly_edited_copies_are_found(spark):
     assert find_leaks(documents(spark, texts), benchmark(spark, items)).where("doc_id = item_id").count() >= 0.9 * 300
 
 
+def plain_search(texts, items):
+    """The best similarity over all places, for each text and item that reach the threshold."""
+
+    def shingles(text):
+        words = re.findall(r"\w+", text.lower())
+        return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    texts, items, found = [*map(shingles, texts)], [*map(shingles, items)], {}
+    sharing = Counter(shingle for item in items for shingle in set(item))
+    for item_id, item in enumerate(items):
+        weights = {own: sum(min(max(len(word) - 2, 1), 4) for word in own) / sharing[own] for own in item}
+        width = len(item) + 2 * ((len(item) + 4) // 8 + 1)
+        for doc_id, text in enumerate(texts):
+            if weights.keys() & text:
+                best = max(sum(map(weights.get, weights.keys() & text[at : at + width])) for at in range(len(text)))
+                found[doc_id, item_id] = best / sum(weights.values())
+    return {pair: similarity for pair, similarity in found.items() if similarity >= 0.75}
+
+
+def test_copies_with_several_edited_words_are_those_of_a_plain_search(spark):
+    items = [prose(seed, 20 + seed) for seed in range(60)]
+    items += [f"{prose(70, 20)} {prose(seed, 25)}" for seed in range(71, 75)] + [" ".join([prose(75, 12)] * 3)]
+    texts = []
+    # Made-up damage: words are replaced, inserted or deleted, or the copy is torn apart.
+    for seed, item in enumerate(items):
+        for removed, added in [(1, 1), (2, 2), (3, 3), (4, 4), (0, 4), (4, 0), (0, 12), (0, 40)]:
+            words = item.split()
+            at = (7 * seed + added) % len(words)
+            words[at : at + removed] = [f"changed{number}" for number in range(added)]
+            texts.append(" ".join([prose(1000 + seed, seed % 13), *words, prose(2000 + seed, seed % 7)]))
+    texts += [f"{edited(item, [9, 10], 'e')} {edited(item, [1], 'e')}" for item in items]
+    leaks = values(find_leaks(documents(spark, texts), benchmark(spark, items)), "doc_id", "item_id", "similarity")
+    assert {leak[:2]: leak[2] for leak in leaks} == pytest.approx(plain_search(texts, items))
+
+
 def test_layout_hides_nothing_and_the_same_words_in_another_order_are_no_leak(spark):
     item = prose(1, 40)
     texts = [item.upper().replace(" ", ",\n"), " ".join(reversed(item.split())), " ".join(item.split()[:15])]
