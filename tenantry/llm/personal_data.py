@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import named
-from tenantry.llm.arrays import as_lists, covered, mix, owners, ranges, repeats, tallies
+from tenantry.llm.arrays import as_lists, covered, owners, repeats, tallies
 from tenantry.llm.batches import Batch, join_findings, map_partitions, map_texts, slices, texts_of, with_new_text
 from tenantry.llm.identifiers import Identifier, find_identifiers
 from tenantry.llm.text import DIGIT, TextBatch
@@ -28,9 +28,7 @@ from tenantry.scratch import materialize
 REMOVED = "[REMOVED]"
 # A term is generalised to this many of its first characters and an asterisk.
 STEM_LENGTH = 3
-# Stands for the identifier itself among the terms around it.
-_ITSELF = 0
-_CONTEXTS = "entity long, term long, text_hash long"
+_VOCABULARIES = "text_hash long, terms array<long>, stems array<long>"
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 _SUSPECTS = "array<struct<term: long, stem: long, start: long, end: long, general: string>>"
 
@@ -39,14 +37,13 @@ _SUSPECTS = "array<struct<term: long, stem: long, start: long, end: long, genera
 class Policy:
     """When a term counts as revealing.
 
-    It must come within ``context_terms`` of the identifier in ``min_texts`` different texts and disclose
-    ``min_disclosure`` of it. ``sieve_bytes`` bounds the Bloom filter that keeps harmless terms out of the
-    shuffle; it changes the cost, never the result.
+    It must stand with the identifier, however far from it, in ``min_texts`` different texts and disclose
+    ``min_disclosure`` of it. ``sieve_bytes`` bounds each Bloom filter that keeps harmless texts or terms out of
+    the shuffle; it changes the cost, never the result.
     """
 
     min_disclosure: float = 0.9
     min_texts: int = 3
-    context_terms: int = 12
     sieve_bytes: int = 2**24
 
 
@@ -88,17 +85,20 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of every revealing ``term`` and stem, with the ``entity`` that it discloses most and how much."""
     texts = texts_of(docs).select("text", F.xxhash64("text").alias("text_hash"))
-    contexts = map_texts(texts, lambda rows, batch: _contexts(rows, batch, policy.context_terms), _CONTEXTS)
-    together = contexts.groupBy("entity", "term").agg(*named(together="count(*)", texts="count(DISTINCT text_hash)"))
-    together = materialize(together.where(F.col("texts") >= policy.min_texts))
-    entities = together.where(F.col("term") == _ITSELF).selectExpr("entity", "together AS with_entity")
+    mentions = materialize(_recurring_mentions(texts, policy.min_texts))
     counted = map_partitions(texts.select("text"), _document_frequencies, "term long, docs long")
-    terms = counted.groupBy("term").agg(F.sum("docs").alias("with_term"))
-
+    terms = counted.groupBy("term").agg(F.sum("docs").alias("with_term")).where(F.col("with_term") >= policy.min_texts)
+    held = lookup(_terms_beside(texts, mentions, policy.sieve_bytes // 8), terms, ["term"], "inner")
     information = F.log(F.lit(float(docs.count())) / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
-    pairs = lookup(lookup(together, entities, ["entity"]), terms, ["term"], "inner")
-    scored = pairs.withColumn("disclosure", disclosure)
+
+    def disclosure(together: Column) -> Column:
+        return 1 + F.try_divide(F.log(together / F.col("with_term")), information)
+
+    # A term that would disclose too little even if it were in all the identifier's documents need not be counted.
+    possible = disclosure(F.least("with_entity", "with_term")) >= policy.min_disclosure
+    pairs = held.join(mentions, "text_hash").where(possible).groupBy("entity", "term", "with_entity", "with_term")
+    pairs = pairs.agg(*named(together="sum(copies)", texts="count(*)")).where(F.col("texts") >= policy.min_texts)
+    scored = pairs.withColumn("disclosure", disclosure(F.col("together")))
     strongest = named(entity="max_by(entity, struct(disclosure, entity))", disclosure="max(disclosure)")
     return scored.where(F.col("disclosure") >= policy.min_disclosure).groupBy("term").agg(*strongest)
 
@@ -112,21 +112,45 @@ def _identifiers(batch: TextBatch) -> tuple[list[list[Identifier]], np.ndarray,
     return found, owner, spans[:, 0] + batch.bounds[owner], spans[:, 1] + batch.bounds[owner]
 
 
-def _contexts(rows: pa.RecordBatch, batch: TextBatch, reach: int) -> Batch:
-    """Each identifier with itself and with the terms and stems around it, once per document."""
-    found, owner, start, end = _identifiers(batch)
+def _mentions(rows: pa.RecordBatch, batch: TextBatch) -> Batch:
+    """The hash of each identifier, once per document."""
+    found, owner, _, _ = _identifiers(batch)
     names = (f"{match.kind}:{match.value}".encode() for own in found for match in own)
     entity = np.frombuffer(b"".join(hashlib.blake2b(name, digest_size=8).digest() for name in names), np.int64)
-    terms = batch.terms()
-    low = np.maximum(np.searchsorted(terms.end, start, "right") - reach, terms.bounds[owner])
-    high = np.minimum(np.searchsorted(terms.start, end) + reach, terms.bounds[owner + 1])
-    near, mention = ranges(low, high - low), owners(high - low)
-    stems = batch.stems(terms, STEM_LENGTH)
-    term = np.concatenate([np.full(len(entity), _ITSELF), terms.hashes[near], stems.hashes[near]])
-    mention = np.concatenate([np.arange(len(entity)), mention, mention])
-    first = ~repeats(owner[mention], mix(entity[mention]) + term.view(np.uint64))
-    mention = mention[first]
-    return {"entity": entity[mention], "term": term[first], "text_hash": rows["text_hash"].take(owner[mention])}
+    first = ~repeats(owner, entity)
+    return {"entity": entity[first], "text_hash": rows["text_hash"].take(owner[first])}
+
+
+def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``entity`` of enough different texts, with each such text, its ``copies`` and the sum of them all."""
+    found = map_texts(texts, _mentions, "entity long, text_hash long")
+    mentions = materialize(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")))
+    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts="count(*)"))
+    return lookup(mentions, entities.where(F.col("texts") >= min_texts).drop("texts"), ["entity"], "inner")
+
+
+def _terms_beside(texts: DataFrame, mentions: DataFrame, cells: int) -> DataFrame:
+    """Every distinct ``term`` and stem of each ``text_hash`` that has a mention, and of a few other texts."""
+    sieve = texts.sparkSession.sparkContext.broadcast(_sieve(mentions.selectExpr("text_hash AS term"), cells))
+
+    def sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            cell, bits = _sieve_places(rows["text_hash"].to_numpy(), cells)
+            yield rows.filter(sieve.value[cell] & bits == bits)
+
+    def vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+        for rows in slices(sifted(batches)):
+            batch = TextBatch.of(rows["text"])
+            terms = batch.terms().distinct()
+            stems = batch.stems(terms, STEM_LENGTH).distinct()
+            yield {
+                "text_hash": rows["text_hash"],
+                "terms": as_lists(terms.counts, terms.hashes),
+                "stems": as_lists(stems.counts, stems.hashes),
+            }
+
+    once_per_text = map_partitions(texts, vocabularies, _VOCABULARIES).dropDuplicates(["text_hash"])
+    return once_per_text.select("text_hash", F.explode(F.concat("terms", "stems")).alias("term"))
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:

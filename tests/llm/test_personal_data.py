@@ -72,6 +72,21 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert values(revealing_terms(documents(spark, letters())), "disclosure") == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("near", [0, 10])
+def test_a_name_counts_however_far_it_stands_from_the_address(spark, near):
+    signed = [f"Zarvath {prose(seed, 2 if seed < near else 40)} q.z@mail.example" for seed in range(20)]
+    texts = signed + [f"{prose(seed, 40)} q z mail example" for seed in range(100, 700)]
+    expected = [text.replace("q.z@mail.example", "[EMAIL]").replace("Zarvath", "[REMOVED]") for text in texts]
+    assert by_key(sanitize(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_every_document_counts_once_for_each_of_its_identifiers(spark):
+    signed = [f"Zarvath Zarvath {'and ' * length} q@mail.example q@mail.example 10.0.0.1" for length in range(20, 24)]
+    texts = [*signed, signed[0], "Zarvath", *["10.0.0.1"] * 50, *["and q mail example 10 0 1"] * 300]
+    expected = log(len(texts) * 5 / (5 * 6)) / log(len(texts) / 5)
+    assert values(revealing_terms(documents(spark, texts)), "disclosure") == pytest.approx([expected] * 2)
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = ["Quillon q@mail.example"] * 10 + [prose(seed, 10) for seed in range(50)]
     assert revealing_terms(documents(spark, texts)).count() == 0
