@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tenantry.llm.arrays import ranges, runs
+from tenantry.llm.arrays import owners, ranges, runs
 from tenantry.llm.batches import Batch, map_partitions, slices, texts_of
 from tenantry.llm.text import DIGIT, LOWER, SPACE, TextBatch, code_points
 
@@ -85,7 +85,7 @@ class Restorer:
         """The texts with their disguised words restored, in lower case, and how many each text had."""
         pieces = [[] for _ in batch.texts]
         positions = batch.bounds[:-1].tolist()
-        start, end = disguised_stretches(batch)
+        start, end = disguised_stretches(batch, self._unlikely_doubles(batch))
         for text, low, high in zip(np.searchsorted(batch.bounds, start, "right") - 1, start.tolist(), end.tolist()):
             written = batch.joined[low:high].lower()
             if (meant := self.decode(written)) != written:
@@ -125,6 +125,35 @@ class Restorer:
                 context = " "
         return context, cost
 
+    def _unlikely_doubles(self, batch: TextBatch) -> np.ndarray:
+        """The starts of the words that read better with a single letter for a double one."""
+        codes, letter = batch.lowered, batch.classes >= LOWER
+        doubled = letter & (codes == np.roll(codes, -1))
+        start, end = _runs_with(letter, doubled)
+        place, word = ranges(start, end - start + 1), owners(end - start + 1)
+        spelled, kept = np.where(letter[place], codes[place], ord(" ")), ~doubled[place]
+        gain = np.bincount(word, self._costs(spelled)) - np.bincount(word[kept], self._costs(spelled[kept]))
+        # With one double letter these are a word's only two readings, so most words need no search.
+        doubtful = (gain > _DOUBLING_COST) | (np.bincount(word[~kept]) > 1)
+        start, end = start[doubtful], end[doubtful]
+        words = (batch.joined[low:high].lower() for low, high in zip(start.tolist(), end.tolist()))
+        return start[np.array([self.decode(written) != written for written in words], bool)]
+
+    def _costs(self, codes: np.ndarray) -> np.ndarray:
+        """What ``advance`` charges for each character of some words, each of which is followed by a space."""
+        counts, inside = np.asarray(self._counts), codes != ord(" ")
+        hashes, valid = np.zeros(len(codes), np.uint32), np.ones(len(codes), bool)
+        probability = np.full(len(codes), 1 / _ALPHABET_GUESS)
+        for length in range(1, ORDER + 1):
+            context = np.roll(hashes, 1)
+            hashes = (context + codes) * np.uint32(_MULTIPLIER)
+            if length > 2:
+                valid = np.roll(valid & inside, 1)
+            chances, seen = (counts[own >> (32 - _CELL_BITS)].astype(float) for own in (context, hashes))
+            smoothed = (np.minimum(seen, chances) + _SMOOTHING * probability) / (chances + _SMOOTHING)
+            probability = np.where(valid, smoothed, probability)
+        return -np.log(probability)
+
     def _probability(self, context: str, character: str) -> float:
         """The observed share, smoothed towards that of the next shorter context."""
         fallback = self._probability(context[1:], character) if context else 1 / _ALPHABET_GUESS
@@ -151,10 +180,11 @@ def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
             yield [(character * length, 0.0)]
 
 
-def disguised_stretches(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+def disguised_stretches(batch: TextBatch, suspects: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the words that show a sign of disguise. All others mean what they say.
 
-    The signs are a look-alike against a letter, three equal letters in a row, and three lone characters in a row.
+    The signs are a look-alike against a letter, three equal letters in a row, and three lone characters in a row,
+    however far apart in their line. The positions in ``suspects`` count as signs too.
     Three equal symbols after a word are ornament, and an exclamation mark there is punctuation.
     """
     codes, letter = batch.lowered, batch.classes >= LOWER
@@ -165,11 +195,21 @@ def disguised_stretches(batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
 
     readable = letter | look_alike & (codes != ord("|"))
     lone = readable & ~np.roll(readable, 1) & ~np.roll(readable, -1)
-    gap = np.roll(lone, 1) & np.roll(lone, -1) & (codes != ord("\n"))
-    spacing = gap & (np.roll(gap, 2) | np.roll(gap, -2))
+    start, end = runs(~readable & (codes != ord("\n")))
+    gap = lone[start - 1] & lone[end]
+    start, end = start[gap], end[gap]
+    chained = (start == np.roll(end, 1) + 1) | (end + 1 == np.roll(start, -1))
+    spacing = np.zeros(len(codes), bool)
+    spacing[ranges(start[chained], (end - start)[chained])] = True
     signs |= letter & (np.roll(spacing, 1) | np.roll(spacing, -1))
+    if suspects is not None:
+        signs[suspects] = True
+    return _runs_with((batch.classes != SPACE) | spacing, signs)
+
 
-    start, end = runs((batch.classes != SPACE) | spacing)
+def _runs_with(inside: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of ``inside`` that hold a sign. Every sign must be inside."""
+    start, end = runs(inside)
     marked = np.unique(np.searchsorted(start, np.flatnonzero(signs), "right") - 1)
     return start[marked], end[marked]
 

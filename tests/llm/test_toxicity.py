@@ -29,6 +29,12 @@ DISGUISES = {
     "10ser": "loser",
     "düüümmmml1ng": "dümmling",
     "s t u p i d l o s e r": "stupid loser",
+    "stuupid": "stupid",
+    "iddiot": "idiot",
+    "Worrthlless,": "worthless,",
+    "i. d. i. o. t": "idiot",
+    "i  d  i  o  t": "idiot",
+    "l - 0 - s - 3 - r": "loser",
 }
 
 
@@ -57,6 +63,17 @@ def test_plain_text_is_left_alone(restorer):
     assert restorer.restore(TextBatch(texts))[0] == texts
 
 
+def test_usual_double_letters_and_lone_letters_on_separate_lines_are_left_alone(restorer):
+    texts = ["Worthless Dümmling", "A.\nB.\nC.", "I. D.", "I. O."]
+    assert restorer.restore(TextBatch(texts))[0] == texts
+
+
+def test_every_double_letter_gets_the_reading_of_the_decoder(restorer):
+    words = [*INSULTS, *prose(5001, 100).lower().replace(".", "").split()]
+    doubled = [word[: at + 1] + word[at:] for word in words for at in range(len(word))]
+    assert restorer.restore(TextBatch(doubled))[0] == [restorer.decode(written) for written in doubled]
+
+
 @pytest.mark.parametrize("written", ["1d10t", "b*l-l4", "w0rthle$$", "x1 1 9!"])
 def test_viterbi_finds_the_cheapest_of_all_paths(restorer, written):
     def cost(path):
