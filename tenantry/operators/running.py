@@ -2,8 +2,8 @@
 
 A window sorts each group in one task, which fails when a placeholder name or one large company holds a
 third of the rows. Groups are therefore cut into ordered slices, at rows that a hash picks. Each slice is
-scanned on its own and then corrected by what the slices before it hold. The plan is lazy, and the same at
-every size.
+scanned on its own and then corrected by what the slices before it hold. The plan is lazy, as views need it,
+and the same at every size. Jobs and reports use ``segmented.scan_segments``, which reads its source only once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import Expr, as_column, derive, flag, named
@@ -38,9 +38,14 @@ class Measure:
         return self.aggregate(as_column(self.value))
 
 
+def total(value: Expr) -> Measure:
+    """The sum of a value that is never null."""
+    return Measure(value, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
+
+
 def count(condition: Expr = "true") -> Measure:
     """The number of rows that meet the condition. As a running measure, ``count()`` is the row number."""
-    return Measure(flag(condition), F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
+    return total(flag(condition))
 
 
 def smallest(value: Expr) -> Measure:
@@ -70,7 +75,7 @@ def scan_groups(
 
     Null is a key like any other. ``per`` names further keys, such as the day, whose filters should reach the
     scans. ``order`` is ascending; end it with a column that tells rows apart, so that a run of ties can be
-    sliced too. The rows are read three times, twice with few columns.
+    sliced too. The rows appear four times in the plan, three of them with few columns.
     """
     totals = totals or {}
     placed = derive(rows, _group=F.struct(*keys), _position=F.struct(*map(as_column, order)))
@@ -78,17 +83,10 @@ def scan_groups(
     echoes = {f"_cut_{name}": name for name in per}
     sliced = _with_slices(placed, ["_group", *per], echoes)
     group = ["_group", *per, *echoes]
-    carries = _carries(sliced.where("_cuts IS NOT NULL"), group, running, totals)
-
-    own = Window.partitionBy(*group, "_slice").orderBy("_position")
-    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carry = F.col("_carry")
-    return derive(
-        derive(sliced, **echoes).join(carries, [*group, "_slice"], "left"),
-        **{name: measure.combine(measure.column().over(so_far), carry[name]) for name, measure in running.items()},
-        **{name: F.coalesce(carry[name], measure.column().over(whole)) for name, measure in totals.items()},
-    ).drop("_group", "_position", "_cuts", "_slice", "_carry", *echoes)
+    corrections = carries(sliced.where("_cuts IS NOT NULL"), group, running, totals)
+    joined = derive(sliced, **echoes).join(corrections, [*group, "_slice"], "left")
+    measures = corrected_measures(Window.partitionBy(*group, "_slice").orderBy("_position"), running, totals)
+    return derive(joined, **measures).drop("_group", "_position", "_cuts", "_slice", "_carry", *echoes)
 
 
 def with_group_totals(rows: DataFrame, key: str, **totals: Measure) -> DataFrame:
@@ -103,16 +101,34 @@ def _with_slices(placed: DataFrame, group: Sequence[str], echoes: Mapping[str, s
     drawn = placed.select(*group, "_position", F.xxhash64("_position").alias("_lot"))
     chosen = first_rows(drawn.where(F.col("_lot") % ROWS_PER_CUT == 0), group, ["_lot", "_position"], most)
     cuts = derive(chosen.groupBy(*group).agg(*named(_cuts="sort_array(collect_list(_position))")), **echoes)
+    return with_slice_number(lookup(placed, cuts, group), "_position", most)
+
+
+def with_slice_number(rows: DataFrame, value: str, most: int) -> DataFrame:
+    """Add as ``_slice`` how many of the row's sorted ``_cuts``, of which it has ``most`` at most, are not after it."""
     # A binary search, written out step by step so that it stays in generated code.
     steps, below = [], "0"
     for bit in reversed(range(most.bit_length())):
-        steps.append(f"if(get(_cuts, {below} + {2**bit - 1}) <= _position, {below} + {2**bit}, {below}) AS _step{bit}")
+        steps.append(f"{below} + if(get(_cuts, {below} + {2**bit - 1}) <= {value}, {2**bit}, 0) AS _step{bit}")
         below = f"_step{bit}"
-    searched = lookup(placed, cuts, group).selectExpr("*", *steps).withColumnRenamed(below, "_slice")
+    searched = rows.selectExpr("*", *steps, f"{below} AS _slice")
     return searched.drop(*(f"_step{bit}" for bit in range(most.bit_length())))
 
 
-def _carries(
+def corrected_measures(
+    own_slice: WindowSpec, running: Mapping[str, Measure], totals: Mapping[str, Measure]
+) -> dict[str, Column]:
+    """Each measure over the row's own slice, combined with the ``_carry`` from the others if there is one."""
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = own_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carry = F.col("_carry")
+    return {
+        **{name: measure.combine(measure.column().over(so_far), carry[name]) for name, measure in running.items()},
+        **{name: F.coalesce(carry[name], measure.column().over(whole)) for name, measure in totals.items()},
+    }
+
+
+def carries(
     sliced: DataFrame, group: Sequence[str], running: Mapping[str, Measure], totals: Mapping[str, Measure]
 ) -> DataFrame:
     """For each slice, the ``running`` measures over the slices before it and the ``totals`` over all of them."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 from tempfile import TemporaryDirectory
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,8 +27,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int | None]:
-    """``materialize``, and a count or sum in SQL that is taken while the rows are written."""
+def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """``materialize``, and a small aggregate in SQL that is taken while the rows are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, F.expr(aggregate).alias("value")))
     return stored, observation.get["value"]
