@@ -1,4 +1,4 @@
-"""Each operator over a data folder with the tables ``documents``, ``labels`` and ``benchmark``."""
+"""Each operator over a data folder with the tables ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tenantry.functions.columns import named
 from tenantry.llm import (
     decontamination,
+    fill_in_middle,
+    lexical_search,
     near_duplicates,
+    nearest_neighbours,
     packing,
     personal_data,
     quality_classifier,
@@ -128,6 +131,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.report_contamination(docs, benchmark)
 
 
+def best_documents(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The documents that score highest for each item of the benchmark."""
+    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return lexical_search.rank_documents(docs, benchmark, k)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the output and of the text restored from it."""
+    examples = fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    digests = named(output_sha256=F.sha2("output", 256), restored_sha256=F.sha2(restored, 256))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20, one_query_in: int = 20) -> DataFrame:
+    """The nearest other embeddings, by inner product, of those whose id is a multiple of ``one_query_in``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours.find_neighbours(vectors, vectors.where(F.col("vec_id") % one_query_in == 0), k)
+
+
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
     details = scored.drop("doc_id", "score").columns
