@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -10,6 +11,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# What a plan does with rows that it reads more than once: ``materialize`` or ``unstored``.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -27,6 +31,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def unstored(rows: DataFrame) -> DataFrame:
+    """The rows as they are, for views, which must start no job before they are read."""
+    return rows
+
+
 def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
     """``materialize``, and a small aggregate in SQL that is taken while the rows are written."""
     observation = Observation()
