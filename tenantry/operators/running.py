@@ -24,6 +24,9 @@ ROWS_PER_CUT = 256
 # The largest limit per group that Spark applies before the shuffle.
 _MOST_CUTS = 1000
 
+# ``scan_groups``, or ``segmented.scan_segments``, which takes the same arguments.
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -107,12 +110,11 @@ def _with_slices(placed: DataFrame, group: Sequence[str], echoes: Mapping[str, s
 def with_slice_number(rows: DataFrame, value: str, most: int) -> DataFrame:
     """Add as ``_slice`` how many of the row's sorted ``_cuts``, of which it has ``most`` at most, are not after it."""
     # A binary search, written out step by step so that it stays in generated code.
-    steps, below = [], "0"
-    for bit in reversed(range(most.bit_length())):
-        steps.append(f"{below} + if(get(_cuts, {below} + {2**bit - 1}) <= {value}, {2**bit}, 0) AS _step{bit}")
-        below = f"_step{bit}"
-    searched = rows.selectExpr("*", *steps, f"{below} AS _slice")
-    return searched.drop(*(f"_step{bit}" for bit in range(most.bit_length())))
+    searched = derive(rows, _slice="0")
+    for step in (2**bit for bit in reversed(range(most.bit_length()))):
+        searched = derive(searched, _slice=f"_slice + if(get(_cuts, _slice + {step - 1}) <= {value}, {step}, 0)")
+    # Catalyst would trace a filter or join key back through the steps, doubling it at each. A generator stops that.
+    return derive(searched, _slice="explode(array(_slice))")
 
 
 def corrected_measures(

@@ -1,8 +1,8 @@
 """Exact ranks, running aggregates and group totals from one pass over the source and one sort.
 
-All rows are put in one order, group after group, which is cut into a range of near-equal size for each task. A group
-with a third of the rows thus fills a third of the tasks. Every other group but one per edge lies inside a range and
-is finished there. Only the groups that cross an edge are corrected, by what their other segments hold.
+All rows are put in one order, group after group, which is cut into ranges of near-equal size and dealt to the tasks in
+turn. A group with a third of the rows thus reaches every task. All groups but one per edge lie inside a range and are
+finished there. Only those that cross an edge are corrected, by what their other segments hold.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from tenantry.operators.running import Measure, carries, corrected_measures, wit
 from tenantry.operators.sizing import shuffle_partitions
 from tenantry.scratch import materialize_and_measure
 
+_RANGES_PER_TASK = 4
 # The edges are quantiles of about so many rows per range, which a hash picks.
-_SAMPLES_PER_RANGE = 64
+_SAMPLES_PER_RANGE = 16
 
 
 def scan_segments(
@@ -35,27 +36,26 @@ def scan_segments(
     again after the loss of an executor sends every row to the same range.
     """
     totals, tasks = totals or {}, shuffle_partitions(rows)
+    ranges = _RANGES_PER_TASK * tasks
     stored, size = materialize_and_measure(rows, "count(*)")
     placed = derive(stored, _group=F.struct(*keys, *per), _position=F.struct(*map(as_column, order)))
     # A hash in front lets both the search and the sort decide most comparisons on one number.
     keyed = derive(derive(placed, _hash="xxhash64(_group)"), _key="struct(_hash, _group, _position)")
-    ranged = with_slice_number(derive(keyed, _cuts=_edges(keyed, size, tasks)), "_key", tasks - 1)
+    ranged = with_slice_number(derive(keyed, _cuts=_edges(keyed, size, ranges)), "_key", ranges - 1)
 
-    at_an_edge = "get(_cuts, _slice - 1)._hash = _hash OR get(_cuts, _slice)._hash = _hash"
-    crossing = derive(ranged, _crossing=f"if({at_an_edge}, _group, NULL)")
-    # At most three rows per range: its first group, its last, and all others as one, which matches no row.
-    corrections = F.broadcast(carries(crossing, ["_crossing"], running, totals).withColumnRenamed("_slice", "_range"))
-    same_segment = F.col("_slice").eqNullSafe(F.col("_range")) & F.col("_group").eqNullSafe(F.col("_crossing"))
-
-    in_ranges = ranged.drop("_cuts", "_key").repartitionById(tasks, "_slice").join(corrections, same_segment, "left")
+    crossing = ranged.where("get(_cuts, _slice - 1)._group = _group OR get(_cuts, _slice)._group = _group")
+    # At most two rows per range: its first group and its last.
+    corrections = F.broadcast(carries(crossing, ["_group"], running, totals))
+    dealt = ranged.drop("_cuts", "_key").repartitionById(tasks, "_slice")
     segment = Window.partitionBy("_hash", "_group", "_slice").orderBy("_position")
-    measured = derive(in_ranges, **corrected_measures(segment, running, totals))
-    return measured.drop("_group", "_position", "_hash", "_slice", "_crossing", "_range", "_carry")
+    measures = corrected_measures(segment, running, totals)
+    measured = derive(dealt.join(corrections, ["_group", "_slice"], "left"), **measures)
+    return measured.drop("_group", "_position", "_hash", "_slice", "_carry")
 
 
-def _edges(keyed: DataFrame, size: int, tasks: int) -> Column:
+def _edges(keyed: DataFrame, size: int, ranges: int) -> Column:
     """The sorted keys at which the second and all later ranges begin."""
-    one_in = max(1, size // (_SAMPLES_PER_RANGE * tasks))
+    one_in = max(1, size // (_SAMPLES_PER_RANGE * ranges))
     sample = keyed.where(f"xxhash64(_key) % {one_in} = 0").agg(*named(sample="sort_array(collect_set(_key))"))
-    quantiles = f"transform(sequence(0L, {tasks - 1}), task -> get(sample, int(task * size(sample) div {tasks})))"
-    return sample.selectExpr(f"slice({quantiles}, 2, {tasks})").scalar()
+    quantiles = f"transform(sequence(1L, {ranges - 1}), edge -> get(sample, int(edge * size(sample) div {ranges})))"
+    return sample.selectExpr(quantiles).scalar()
