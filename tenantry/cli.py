@@ -32,7 +32,8 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # Options that only some reports take, by the name of the report's parameter.
 _REPORT_OPTIONS = {
-    **dict.fromkeys(("snapshot_date", "report_date", "as_of", "week", "first_day", "last_day", "last_dt"), _DAY),
+    **dict.fromkeys(("snapshot_date", "published_date", "report_date", "as_of"), _DAY),
+    **dict.fromkeys(("week", "first_day", "last_day", "last_dt"), _DAY),
     **dict.fromkeys(("export_file", "out_dir", "warehouse_dir"), {}),
     "ledger_files": {"nargs": "+"},
     "feeds": {"nargs": "+", "choices": _FEEDS},
@@ -143,11 +144,14 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _dated_settings(args: argparse.Namespace) -> Settings:
-    """The settings of a command whose answer depends on the day, which is therefore never assumed."""
+    """The settings of a command whose answer depends on the day, which is therefore never assumed.
+
+    Unless the settings file says otherwise, that day must have been loaded: a scheduler would miss a mere warning.
+    """
     stated = tomllib.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
     if not args.run_date and not {"run_date", "report_date"} <= stated.keys():
         raise SystemExit("Give --run-date, or --settings with run_date and report_date")
-    return _settings(args)
+    return _settings(args).using(require_snapshots=stated.get("require_snapshots", True))
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

@@ -17,6 +17,11 @@ def is_countable() -> Column:
     return F.expr("NOT is_deleted AND coalesce(merge_parent_seq, 0) = 0 AND NOT overlap_state <=> 'REJECT'")
 
 
+def has_auto_trigger() -> Column:
+    """Whether something other than a person is known to have started the trip. Never null."""
+    return F.expr(f"(driving_type != '{MANUAL_DRIVING}') IS TRUE")
+
+
 def is_admin_sql(role: str) -> str:
     """SQL text that tells whether a role is the company's admin; an unknown role is a member."""
     return f"({role} <=> 0)"

@@ -48,10 +48,13 @@ class FrozenReport:
 
     def record_differences(self, recomputed: DataFrame, recomputed_from: date) -> DataFrame:
         """Store, beside the edition, how a recomputation differs from it, and return the differences."""
-        differences = report_diff(self.read(), recomputed, self.keys)
-        folder = f"{self._folder}/differences/{recomputed_from}-{uuid4().hex}"
-        differences.write.parquet(folder)
-        return self.warehouse.spark.read.schema(differences.schema).parquet(folder)
+        return self.record("differences", report_diff(self.read(), recomputed, self.keys), recomputed_from)
+
+    def record(self, kind: str, findings: DataFrame, recomputed_from: date) -> DataFrame:
+        """Store what a later snapshot says about the edition in a new folder beside it, and return it as stored."""
+        folder = f"{self._folder}/{kind}/{recomputed_from}-{uuid4().hex}"
+        findings.write.parquet(folder)
+        return self.warehouse.spark.read.schema(findings.schema).parquet(folder)
 
     @property
     def _folder(self) -> str:

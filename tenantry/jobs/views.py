@@ -27,7 +27,6 @@ from tenantry.sources.schemas import (
     PURPOSE,
     RECENT,
     TRIP,
-    USER,
 )
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
@@ -42,6 +41,7 @@ class Views:
     def __init__(self, source: Source, settings: Settings = DEFAULTS) -> None:
         self.source = source
         self.settings = settings
+        self._companies = CompanyLayers(source, settings, lazy=True)
 
     @classmethod
     def descriptions(cls) -> dict[str, str]:
@@ -114,12 +114,17 @@ class Views:
     @cached_property
     def company_users(self) -> DataFrame:
         """Each company's users by state and role, its mail domains, its departments and its use of seats."""
-        return CompanyLayers(self.source, self.settings).user_summary()
+        return self._companies.user_summary()
+
+    @cached_property
+    def company_logins(self) -> DataFrame:
+        """Each company's console and app logins, and whether it uses the app, is admin-only or is locked out."""
+        return self._companies.with_logins(self._companies.companies("company_code", "company_name"))
 
     @cached_property
     def company_adoption(self) -> DataFrame:
         """Each company with its plan, users, departments, logins, milestones, n-th trips and adoption stage."""
-        layers = CompanyLayers(self.source, self.settings)
+        layers = self._companies
         departments = self.source.current(DEPARTMENT, "company_seq", "depth")
         stages = layers.with_stages(companies.with_departments(self.company_details, departments))
         rows = layers.with_logins(adoption.with_nth_trips(stages, layers.trips_by_actor))

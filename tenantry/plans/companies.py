@@ -16,7 +16,9 @@ from tenantry.functions import billing, names, usage
 from tenantry.functions.columns import Expr, derive, named
 from tenantry.functions.dates import EPOCH
 from tenantry.functions.text import digits
-from tenantry.operators.joins import lookup, stack
+from tenantry.operators.joins import lookup
+from tenantry.operators.unions import union_sizes
+from tenantry.scratch import Store, materialize
 from tenantry.settings import Settings
 
 # User counts and the state letter that each one counts.
@@ -27,8 +29,6 @@ USER_STATES = {
     "users_suspended": "B",
     "users_device_change": "C",
 }
-# Up to so many devices of a uid are listed for each company that holds it.
-FEW_DEVICES = 16
 
 
 def with_rollup(
@@ -99,17 +99,30 @@ def with_departments(companies: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def login_summary(
-    companies: DataFrame, admin_logins: DataFrame, app_logins: DataFrame, users: DataFrame, settings: Settings
+    companies: DataFrame,
+    admin_logins: DataFrame,
+    app_logins: DataFrame,
+    users: DataFrame,
+    settings: Settings,
+    store: Store = materialize,
 ) -> DataFrame:
-    """Add console and app logins as of the run date, and whether a company is admin-only or locked out."""
+    """Add console and app logins as of the run date, and whether a company is admin-only or locked out.
+
+    App logins name no company. They count once for each user, or holder, that has their uid. A uid that many companies
+    share is never expanded to its logins or its devices, and each input is reduced once before it is used again.
+    """
     lately = f"created_at >= DATE '{settings.run_date - timedelta(days=30)}'"
-    # App logins name no company. They count once for each user, or holder, that has their uid.
-    holders = users.where("user_uid IS NOT NULL").groupBy("user_uid", "company_seq").agg(*named(holders="count(*)"))
-    rows = _with_app_logins(_with_console_logins(companies, admin_logins, lately), app_logins, holders, lately)
+    with_uid = users.where("user_uid IS NOT NULL")
+    holders = store(with_uid.groupBy("company_seq", "user_uid").agg(*named(holders="count(*)")))
+    per_device = store(_logins_per_device(app_logins, lately))
+    devices = union_sizes(holders.drop("holders"), per_device.select("user_uid", "device_id"), store)
+
+    rows = _with_app_logins(_with_console_logins(companies, admin_logins, lately), per_device, holders)
     never = F.lit(EPOCH if settings.idle_since_epoch else None)
     last_login = F.coalesce(F.greatest("admin_last_at", "app_last_at"), never)
     return derive(
-        _with_app_devices(rows, app_logins, holders),
+        with_rollup(rows, devices, {"app_devices": "sum(size)"}),
+        has_app_login="app_logins > 0",
         is_admin_only="admin_logins > 0 AND app_logins = 0",
         is_blocked="admin_logins > 0 AND NOT last_attempt_success",
         days_since_login=F.datediff(F.lit(settings.run_date), last_login),
@@ -134,8 +147,8 @@ def _with_console_logins(companies: DataFrame, admin_logins: DataFrame, lately:
     )
 
 
-def _with_app_logins(companies: DataFrame, app_logins: DataFrame, holders: DataFrame, lately: str) -> DataFrame:
-    per_uid = app_logins.groupBy("user_uid").agg(
+def _logins_per_device(app_logins: DataFrame, lately: str) -> DataFrame:
+    return app_logins.groupBy("user_uid", "device_id").agg(
         *named(
             first_at="min(created_at)",
             last_at="max(created_at)",
@@ -146,6 +159,13 @@ def _with_app_logins(companies: DataFrame, app_logins: DataFrame, holders: DataF
             last_versioned="max(if(app_version IS NULL, NULL, struct(created_at, login_id, app_version)))",
         )
     )
+
+
+def _with_app_logins(companies: DataFrame, per_device: DataFrame, holders: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("logins", "logins_30d", "ios", "android")}
+    per_uid = per_device.groupBy("user_uid").agg(
+        *named(first_at="min(first_at)", last_at="max(last_at)", last_versioned="max(last_versioned)", **sums)
+    )
     return with_rollup(
         companies,
         lookup(holders, per_uid, ["user_uid"], "inner"),
@@ -162,29 +182,6 @@ def _with_app_logins(companies: DataFrame, app_logins: DataFrame, holders: DataF
     )
 
 
-def _with_app_devices(companies: DataFrame, app_logins: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add the exact number of distinct devices behind a company's uids.
-
-    A uid shared by companies and used on many devices must not be expanded to every company and device. The
-    devices of such uids are listed once for all companies that hold the same set of them. Each company then
-    lists only what its other uids add.
-    """
-    devices = app_logins.select("user_uid", "device_id").dropna().distinct()
-    crowding = named(crowded=f"count(company_seq) > 1 AND count(device_id) > {FEW_DEVICES}")
-    held = lookup(holders, stack(holders, devices).groupBy("user_uid").agg(*crowding), ["user_uid"])
-    # A set is named by 128 bits of hashes, which unlike a list of its uids cannot outgrow a row.
-    set_name = named(uid_set="struct(bit_xor(xxhash64(user_uid)), bit_xor(xxhash64(1, user_uid)))")
-    sets = held.where("crowded").groupBy("company_seq").agg(*set_name)
-    held = lookup(held, sets, ["company_seq"])
-
-    set_uids = held.where("crowded").select("uid_set", "user_uid").distinct()
-    shared = devices.join(set_uids, "user_uid").select("uid_set", "device_id").distinct()
-    per_set = shared.groupBy("uid_set").agg(*named(devices="count(*)"))
-    own = held.where("NOT crowded").join(devices, "user_uid").join(shared, ["uid_set", "device_id"], "left_anti")
-    both = stack(lookup(sets, per_set, ["uid_set"]), own)
-    return with_rollup(companies, both, {"app_devices": "coalesce(sum(devices), 0) + count(DISTINCT device_id)"})
-
-
 def _user_counts() -> dict[str, Expr]:
     is_admin = usage.is_admin_sql("role_seq")
     return {

@@ -14,25 +14,27 @@ from pyspark.sql import functions as F
 from tenantry.functions.columns import as_column, derive, first_match, named
 from tenantry.functions.text import non_empty
 from tenantry.operators.joins import stack
-from tenantry.operators.running import count, descending, greatest, scan_groups, smallest, with_group_totals
+from tenantry.operators.running import Scan, count, descending, greatest, scan_groups, smallest, with_group_totals
 from tenantry.settings import Settings
 
 # What makes an account the most used of its group, in order of weight.
 USAGE_MEASURES = ("vehicle_count", "trip_count_total", "total_distance", "user_count")
+# All that the rule reads, apart from the keys.
+RULE_COLUMNS = ("company_code", "is_paid", "trip_count_recent_2w", *USAGE_MEASURES)
 
 
 def survivorship(
-    accounts: DataFrame, keys: Sequence[str], settings: Settings, *within: str, ranked: bool = True
+    accounts: DataFrame, keys: Sequence[str], settings: Settings, *within: str, ranking: Scan | None = scan_groups
 ) -> DataFrame:
-    """Add ``group_size``, ``paid_accounts``, the verdict ``is_kept`` and, if ``ranked``, each account's ``keep_rank``.
+    """Add ``group_size``, ``paid_accounts``, the verdict ``is_kept`` and, by the ``ranking`` scan, ``keep_rank``.
 
     ``within`` names the day or month that is judged on its own. The verdict is null where it hangs on an unknown
-    number of recent trips. It asks only who comes first, so without ranks one aggregation per group is enough.
+    number of recent trips. It asks only who comes first, so without a ranking one aggregation per group is enough.
     """
     order = [*map(descending, USAGE_MEASURES), "company_code"]
     totals = {"group_size": count(), "paid_accounts": count("is_paid")}
-    if ranked:
-        groups = scan_groups(accounts, keys, order, {"keep_rank": count()}, totals, per=within)
+    if ranking:
+        groups = ranking(accounts, keys, order, {"keep_rank": count()}, totals, per=within)
         most_used = F.col("keep_rank") == 1
     else:
         placed = derive(accounts, _group=F.struct(*keys, *within), _position=F.struct(*map(as_column, order)))
@@ -43,23 +45,23 @@ def survivorship(
     return derive(groups, is_kept=first_match(rules, True)).drop("_group", "_position", "_first")
 
 
-def by_name(accounts: DataFrame, settings: Settings, *within: str, ranked: bool = True) -> DataFrame:
+def by_name(accounts: DataFrame, settings: Settings, *within: str, ranking: Scan | None = scan_groups) -> DataFrame:
     """Judge accounts from ``with_status`` by ``name_norm``; a manual override has the last word.
 
     All unnamed accounts form one group, and test and withdrawn accounts take part.
     """
-    judged = derive(survivorship(accounts, ["name_norm"], settings, *within, ranked=ranked), is_kept="is_kept IS TRUE")
+    judged = survivorship(accounts, ["name_norm"], settings, *within, ranking=ranking)
     return derive(
-        judged,
+        derive(judged, is_kept="is_kept IS TRUE"),
         is_excluded="CASE manual_override WHEN 'exclude' THEN true WHEN 'keep' THEN false ELSE NOT is_kept END",
         is_duplicate_company="name_norm IS NOT NULL AND group_size > 1",
     )
 
 
-def by_key(accounts: DataFrame, settings: Settings, *within: str, ranked: bool = True) -> DataFrame:
+def by_key(accounts: DataFrame, settings: Settings, *within: str, ranking: Scan | None = scan_groups) -> DataFrame:
     """Judge each day's accounts, which carry their plan, by ``company_key``. One without it stands alone and stays."""
     apart = derive(accounts, _alone="if(company_key IS NULL, company_code, NULL)")
-    judged = survivorship(apart, ["company_key", "_alone"], settings, "snapshot_date", *within, ranked=ranked)
+    judged = survivorship(apart, ["company_key", "_alone"], settings, "snapshot_date", *within, ranking=ranking)
     return derive(
         judged.drop("_alone"), paid_accounts="if(company_key IS NULL, 0, paid_accounts)", is_excluded="NOT is_kept"
     )
@@ -71,7 +73,8 @@ def compare_rules(accounts: DataFrame, settings: Settings) -> DataFrame:
     Each account takes part once per rule, so one scan gives both verdicts and one aggregation both comparisons.
     """
     rows = derive(accounts, name_key=non_empty("name_norm"), on_name="explode(array(true, false))")
-    verdicts = by_key(derive(rows, company_key="if(on_name, name_key, company_key)"), settings, "on_name", ranked=False)
+    keyed = derive(rows, company_key="if(on_name, name_key, company_key)")
+    verdicts = by_key(keyed, settings, "on_name", ranking=None)
     complete = derive(
         rows.where("name_key IS NOT NULL AND number_norm IS NOT NULL"),
         shared="struct(on_name, if(on_name, name_key, number_norm))",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tenantry.functions import billing, usage
 from tenantry.functions.columns import derive, is_true, named
@@ -24,7 +23,7 @@ def enrich_trips(trips: DataFrame, purposes: DataFrame) -> DataFrame:
         is_countable=usage.is_countable(),
         actor="if(is_admin_created, 'admin', 'member')",
         is_gps_trip=is_true("gps_distance > 0"),
-        has_auto_trigger=is_true(F.col("driving_type") != usage.MANUAL_DRIVING),
+        has_auto_trigger=usage.has_auto_trigger(),
         has_cost_entry="coalesce(oil_amount, 0) + coalesce(toll_amount, 0) + coalesce(etc_amount, 0) > 0",
         is_in_approval_flow="approval_status IN ('N', 'X')",
         is_connected_car=is_true("connected_car_save != 'N'"),

@@ -13,12 +13,13 @@ from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive
 from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
+from tenantry.operators.segmented import scan_segments
 from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, revenue, signups
-from tenantry.plans.duplicates import USAGE_MEASURES
-from tenantry.scratch import materialize
+from tenantry.plans.duplicates import RULE_COLUMNS, USAGE_MEASURES
+from tenantry.scratch import materialize, unstored
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources import csv_files, schemas
-from tenantry.sources.schemas import FULL, RECENT, ChangeTable
+from tenantry.sources.schemas import FULL, RECENT, ChangeTable, SnapshotFeed
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
 from tenantry.sources.warehouse import open_source
@@ -64,21 +65,30 @@ class AccountLayers(_Layers):
     def monthly_base(self, ranked: bool = True) -> DataFrame:
         """Every account at every month end, counted or excluded; if ``ranked``, with its place among its namesakes.
 
-        Judging reads its rows repeatedly, and these are few beside the history behind them, so they are stored.
+        These rows are few beside the history behind them. Either way they are stored before they are judged.
         """
         month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS))
-        return monthly.account_base(materialize(self._with_status(month_ends)), self.settings, ranked)
+        rows = self._with_status(month_ends).select(
+            "ref_month", "company_name", "name_norm", "signup_date", "plan_detail", "seats", "is_test", "is_withdrawn",
+            "manual_override", *RULE_COLUMNS,
+        )
+        if ranked:
+            return monthly.account_base(rows, self.settings, ranking=scan_segments)
+        return monthly.account_base(materialize(rows), self.settings, ranking=None)
 
     def identities(self, day: date | None = None) -> DataFrame:
         """The all-accounts feed, or one day of it, with plans, company keys and test marks."""
         columns = (*_JUDGED_COLUMNS, "corporate_number", "signup_device", "first_trip_date_start")
-        rows = self.source.snapshot_of(FULL, day) if day else self.source.snapshots(FULL)
+        rows = self._snapshot_of(FULL, day) if day else self.source.snapshots(FULL)
         return identity.with_identity(accounts.with_plan(rows.select(*columns)), self.settings)
 
     def classified_by_usage(self, day: date, key_corrections: DataFrame | None = None) -> DataFrame:
         """The real accounts of one snapshot, classed under the usage policy."""
-        real = self.identities(day).where("NOT is_test AND signup_date IS NOT NULL")
-        return signups.classify_by_usage(real, key_corrections)
+        return signups.classify_by_usage(signups.real_signups(self.identities(day)), key_corrections)
+
+    def usage_accounts(self, day: date) -> DataFrame:
+        """All accounts of one snapshot with their test mark and what the usage policy reads; stored."""
+        return materialize(self.identities(day).select("is_test", *signups.USAGE_COLUMNS))
 
     @cached_property
     def report_accounts(self) -> DataFrame:
@@ -139,7 +149,7 @@ class AccountLayers(_Layers):
 
     def recent_fleets(self) -> DataFrame:
         """The 90-day feed on the report date."""
-        return self.source.snapshot_of(RECENT, self.settings.report_date)
+        return self._snapshot_of(RECENT, self.settings.report_date)
 
     def repaired_history(self) -> DataFrame:
         """Daily trial and paid states of the 90-day feed, with its known damage repaired."""
@@ -192,13 +202,20 @@ class AccountLayers(_Layers):
     def _signed_up(self) -> DataFrame:
         return self.identities(self.settings.report_date).where("signup_date IS NOT NULL")
 
+    def _snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
+        return self.source.snapshot_of(feed, day, self.settings.require_snapshots)
+
     def _with_status(self, snapshots: DataFrame) -> DataFrame:
         return accounts.with_status(snapshots, self.source.overrides(), self.settings)
 
 
+@dataclass
 class CompanyLayers(_Layers):
     """Layers over the operational tables. Each asks the source only for the columns that it reads."""
 
+    # Lazy layers start no job, as views require.
+    lazy: bool = False
+
     def events(self, table: ChangeTable, *columns: str) -> DataFrame:
         """Current trips or logins from the start of reliable history; undated ones drop out."""
         return self.source.current(table, table.key, *columns, since=self.settings.event_history_start)
@@ -250,6 +267,7 @@ class CompanyLayers(_Layers):
             app_logins=self.events(schemas.LOGIN_APP, "user_uid", "device_id", "os_type", "app_version"),
             users=self.source.current(schemas.USER, "company_seq", "user_uid"),
             settings=self.settings,
+            store=unstored if self.lazy else materialize,
         )
 
     def trips(self, *columns: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import month_label
-from tenantry.operators.running import count, scan_groups
+from tenantry.operators.running import Scan, count, scan_groups
+from tenantry.operators.segmented import scan_segments
 from tenantry.plans import accounts, duplicates
-from tenantry.scratch import materialize
 from tenantry.settings import Settings
 from tenantry.sources.snapshots import latest
 
@@ -46,9 +46,9 @@ def month_end_accounts(deliveries: DataFrame) -> DataFrame:
     return derive(chosen, ref_month=month_label("ref_date"), is_grace="snapshot_date > ref_date")
 
 
-def account_base(month_ends: DataFrame, settings: Settings, ranked: bool = True) -> DataFrame:
+def account_base(month_ends: DataFrame, settings: Settings, ranking: Scan | None = scan_groups) -> DataFrame:
     """Judge month-end rows that carry their status: ``is_counted``, or the first ``exclude_reason`` that applies."""
-    judged = duplicates.by_name(month_ends, settings, "ref_month", ranked=ranked)
+    judged = duplicates.by_name(month_ends, settings, "ref_month", ranking=ranking)
     reasons = [
         ("is_test", "test"),
         ("is_withdrawn", "withdrawn"),
@@ -99,9 +99,9 @@ def signups_by_plan(base: DataFrame) -> DataFrame:
 def excluded_signups(base: DataFrame) -> DataFrame:
     """The signups that ``signup_summary`` leaves out, numbered so that a company's accounts stand together."""
     shown = ["company_code", "company_name", "name_norm", "exclude_reason", "plan_detail", "group_size", "keep_rank"]
-    excluded = materialize(_signups(base, counted=False).select("ref_month", *shown))
+    excluded = _signups(base, counted=False).select("ref_month", *shown)
     review_order = ["exclude_reason", "name_norm", "keep_rank"]
-    listed = scan_groups(excluded, ["ref_month"], review_order, {"list_position": count()})
+    listed = scan_segments(excluded, ["ref_month"], review_order, {"list_position": count()})
     return listed.select("ref_month", "list_position", *shown)
 
 

@@ -17,7 +17,8 @@ from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import on_days, week_days, week_start
 from tenantry.functions.referral import signup_route
 from tenantry.operators.joins import MEMBERS_PER_BLOCK, expand_to_members, lookup, stack
-from tenantry.operators.running import Measure, count, greatest, scan_groups, smallest, with_group_totals
+from tenantry.operators.running import Measure, count, greatest, smallest, with_group_totals
+from tenantry.operators.segmented import scan_segments
 from tenantry.operators.sizing import shuffle_partitions
 from tenantry.plans.accounts import with_plan
 from tenantry.scratch import materialize
@@ -37,32 +38,80 @@ REPORT_ITEMS = {
     "returning": "signup_class = 'returning'",
     "duplicate": "signup_class = 'duplicate'",
 }
+# The columns of an account that the usage policy reads, and the two times per company that decide a class.
+USAGE_COLUMNS = ("company_code", "company_key", "signup_date", "first_trip_date_start")
+_COMPANY_FIRSTS = {"first_signup": smallest("moment"), "first_driving": smallest("driving_since")}
+# What can change in an account's own snapshot row and so move it in a report, in order of weight.
+_OWN_CAUSES = {"is_test": "test_changed", "signup_date": "signup_changed", "company_key": "key_changed"}
 
 
 def classify_by_usage(accounts: DataFrame, key_corrections: DataFrame | None = None) -> DataFrame:
     """The usage policy: a later account of a company is returning if an earlier one had already driven.
 
     ``key_corrections`` gives accounts, by ``company_code``, a ``company_key`` that a person has chosen.
-    The class takes only two times per company, so Catalyst drops the timeline unless ``prior_accounts`` is used.
     """
     if key_corrections is not None:
         corrected = key_corrections.selectExpr("company_code", "company_key AS _corrected")
         accounts = accounts.join(corrected, "company_code", "left")
         accounts = derive(accounts, company_key="coalesce(_corrected, company_key)")
-    members = accounts.selectExpr(
+    timeline = derive(_members(accounts), is_fact="explode(array(false, true))")
+    counted = _answer(timeline, ["company"], {"prior_accounts": count("is_fact")}, _COMPANY_FIRSTS)
+    return counted.select("company_code", "company_key", *named(signup_date="moment"), "prior_accounts", _usage_class())
+
+
+def usage_classes(accounts: DataFrame) -> DataFrame:
+    """Just the classes of ``classify_by_usage``, which take one aggregation and no sort. The rows are read twice."""
+    members = with_group_totals(_members(accounts), "company", **_COMPANY_FIRSTS)
+    return members.select("company_code", *named(signup_date="moment"), _usage_class())
+
+
+def real_signups(accounts: DataFrame) -> DataFrame:
+    """The accounts that the usage policy classes."""
+    return accounts.where("NOT is_test AND signup_date IS NOT NULL")
+
+
+def restatement_causes(published: DataFrame, recomputed: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The accounts whose week or class among a period's signups differs between two snapshots, and the ``cause``.
+
+    Each snapshot has all of its accounts, tests too. If an account's own row explains nothing, the cause is
+    ``priors_changed``: only the other accounts of its company can have moved it.
+    """
+
+    def side(accounts: DataFrame, name: str) -> DataFrame:
+        listed = usage_classes(real_signups(accounts)).where(on_days("signup_date", first_day, last_day))
+        placed = listed.select("company_code", "signup_class", week_start("signup_date").alias("week"))
+        state = F.struct("week", "signup_class", *_OWN_CAUSES).alias(name)
+        return accounts.join(placed, "company_code", "left").select("company_code", state)
+
+    both = side(published, "old").join(side(recomputed, "new"), "company_code", "full")
+    causes = [("new IS NULL", "removed"), ("old IS NULL", "appeared")]
+    causes += [(f"NOT old.{column} <=> new.{column}", cause) for column, cause in _OWN_CAUSES.items()]
+    return both.where("NOT (old.week <=> new.week AND old.signup_class <=> new.signup_class)").select(
+        "company_code",
+        *named(
+            published_week="old.week",
+            published_class="old.signup_class",
+            recomputed_week="new.week",
+            recomputed_class="new.signup_class",
+            cause=first_match(causes, "priors_changed"),
+        ),
+    )
+
+
+def _members(accounts: DataFrame) -> DataFrame:
+    """Accounts by ``company``, where one without a key stands alone, with when they signed up and began to drive."""
+    return accounts.selectExpr(
         "company_code",
         "company_key",
         "struct(company_key, if(company_key IS NULL, company_code, NULL)) AS company",
         "signup_date AS moment",
         "if(first_trip_date_start IS NULL, NULL, greatest(signup_date, first_trip_date_start)) AS driving_since",
     )
-    firsts = members.groupBy("company").agg(*named(first_signup="min(moment)", first_driving="min(driving_since)"))
-    timeline = derive(members, is_fact="explode(array(false, true))")
-    counted = _answer(timeline, ["company"], {"prior_accounts": count("is_fact")})
-    signup_class = first_match([("moment = first_signup", "new"), ("first_driving < moment", "returning")], "duplicate")
-    return lookup(counted, firsts, ["company"]).select(
-        "company_code", "company_key", *named(signup_date="moment"), "prior_accounts", *named(signup_class=signup_class)
-    )
+
+
+def _usage_class() -> Column:
+    rules = [("moment = first_signup", "new"), ("first_driving < moment", "returning")]
+    return first_match(rules, "duplicate").alias("signup_class")
 
 
 def classify(
@@ -93,7 +142,7 @@ def classify(
         "any_prior_paid": greatest("is_paid IS TRUE"),
         "last_active": greatest("if(is_fact, moment, NULL)"),
     }
-    signups = _answer(materialize(stack(questions, facts)), ["company_id", "state_date"], measures).selectExpr(
+    signups = _answer(stack(questions, facts), ["company_id", "state_date"], measures).selectExpr(
         "company_code",
         "moment AS signup_date",
         "coalesce(vehicle_count, 0) AS vehicles",
@@ -204,7 +253,7 @@ def signup_list(accounts: DataFrame, companies: DataFrame, classified: DataFrame
         .join(classified.select("company_code", "signup_class", "prior_accounts"), "company_code", "left")
     )
     by_week = derive(signups, week=week_start("signup_date"))
-    numbered = scan_groups(by_week, ["week"], ["signup_date", "company_code"], {"list_position": count()})
+    numbered = scan_segments(by_week, ["week"], ["signup_date", "company_code"], {"list_position": count()})
     return numbered.join(_prior_codes(signups, companies), "company_code", "left").select(
         "list_position",
         "company_code",
@@ -227,9 +276,10 @@ def _prior_codes(signups: DataFrame, companies: DataFrame) -> DataFrame:
     and they meet only in the task that writes that signup's line.
     """
     repeats, size = signups.where("prior_accounts > 0"), MEMBERS_PER_BLOCK
-    members = lookup(companies, repeats.select("company_id").distinct(), ["company_id"], "left_semi")
+    codes = companies.select("company_id", "company_code", "signup_date")
+    members = lookup(codes, repeats.select("company_id").distinct(), ["company_id"], "left_semi")
     blocks = (
-        scan_groups(members, ["company_id"], ["signup_date", "company_code"], {"place": count()})
+        scan_segments(members, ["company_id"], ["signup_date", "company_code"], {"place": count()})
         .groupBy("company_id", F.expr(f"(place - 1) div {size} AS block"))
         .agg(*named(codes="sort_array(collect_list(struct(place, company_code))).company_code"))
     )
@@ -242,9 +292,14 @@ def _prior_codes(signups: DataFrame, companies: DataFrame) -> DataFrame:
     return by_signup.agg(*named(prior_codes=f"concat_ws(' ', {in_order})"))
 
 
-def _answer(timeline: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _answer(
+    timeline: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    totals: Mapping[str, Measure] | None = None,
+) -> DataFrame:
     """The timeline's questions, each with the measures over the facts strictly before its ``moment``."""
-    return scan_groups(timeline, keys, ["moment", "is_fact", "company_code"], measures).where("NOT is_fact")
+    return scan_segments(timeline, keys, ["moment", "is_fact", "company_code"], measures, totals).where("NOT is_fact")
 
 
 def _state_date(settings: Settings) -> Column:

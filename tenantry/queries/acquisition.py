@@ -22,7 +22,7 @@ def signups_by_channel(spark: SparkSession, data_dir: str, settings: Settings =
     """Deduplicated signups, first trips and payments per month, channel and source."""
     layers = AccountLayers.open(spark, data_dir, settings)
     Views(layers.source, settings).publish(["accounts_latest", "accounts_by_day", "accounts_monthly"])
-    return acquisition.by_channel(duplicates.by_name(layers.account_lifecycles(), settings, ranked=False))
+    return acquisition.by_channel(duplicates.by_name(layers.account_lifecycles(), settings, ranking=None))
 
 
 def time_to_first_trip(
@@ -36,7 +36,7 @@ def time_to_first_trip(
     Views(source, settings).publish(["all_accounts", "all_accounts_judged"])
     snapshot = source.snapshots(FULL).where(F.col("snapshot_date") == (snapshot_date or settings.yesterday))
     real = identity.with_identity(accounts.with_plan(snapshot), settings).where("NOT is_test")
-    judged = duplicates.by_key(real, settings, ranked=False)
+    judged = duplicates.by_key(real, settings, ranking=None)
     return acquisition.first_trips(accounts.with_durations(accounts.with_signup_calendar(judged)))
 
 

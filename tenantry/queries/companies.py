@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantry.functions.sql import publish, register_functions
 from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.jobs.company_daily import store_company_day
-from tenantry.plans import adoption, companies, events
+from tenantry.plans import adoption, companies, events, lockouts
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
-from tenantry.sources.schemas import PAY_SCHEDULE, PAYMENT, PURPOSE, TRIP
+from tenantry.sources.schemas import LOGIN_ADMIN, PAY_SCHEDULE, PAYMENT, PURPOSE, TRIP
 from tenantry.sources.warehouse import open_source, results_warehouse
 
 
@@ -38,6 +38,13 @@ def company_login_summary(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
+def login_failure_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every run of two or more failed console logins, and whether and when the company got back in."""
+    layers = CompanyLayers.open(spark, data_dir, settings)
+    attempts = layers.events(LOGIN_ADMIN, "company_seq", "is_success", "error_message")
+    return lockouts.failure_streaks(attempts, layers.companies("is_withdrawn"))
+
+
 def company_user_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's users, mail domains, departments and seat use; also a view, with ``is_admin`` for SQL."""
     summary = CompanyLayers.open(spark, data_dir, settings).user_summary().select(

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.operators.segmented import scan_segments
 from tenantry.plans import duplicates, identity
 from tenantry.plans.layers import AccountLayers
 from tenantry.scratch import materialize
@@ -32,20 +33,21 @@ def account_identity_keys(spark: SparkSession, data_dir: str, settings: Settings
 
 def dedup_latest_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which accounts that share a name survive, judged on each account's newest state."""
-    newest = materialize(AccountLayers.open(spark, data_dir, settings).latest_accounts())
-    return duplicates.by_name(newest, settings).select("company_code", "snapshot_date", *_NAME_VERDICT)
+    newest = AccountLayers.open(spark, data_dir, settings).latest_accounts()
+    return _ranked_by_name(newest, settings).select("company_code", "snapshot_date", *_NAME_VERDICT)
 
 
 def dedup_by_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which accounts that share a name survived on each past day, judged on that day alone."""
     days = AccountLayers.open(spark, data_dir, settings).daily_accounts()
-    return duplicates.by_name(days, settings, "snapshot_date").select("snapshot_date", "company_code", *_NAME_VERDICT)
+    return _ranked_by_name(days, settings, "snapshot_date").select("snapshot_date", "company_code", *_NAME_VERDICT)
 
 
 def dedup_by_company_key(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Duplicates among the real accounts of each day of the full feed, by registration number before name."""
     real = AccountLayers.open(spark, data_dir, settings).identities().where("NOT is_test")
-    return duplicates.by_key(real, settings).select(
+    judged = real.select("snapshot_date", "company_key", *duplicates.RULE_COLUMNS)
+    return duplicates.by_key(judged, settings, ranking=scan_segments).select(
         "snapshot_date", "company_code", "company_key", "group_size", "paid_accounts", "keep_rank", "is_excluded"
     )
 
@@ -53,7 +55,8 @@ def dedup_by_company_key(spark: SparkSession, data_dir: str, settings: Settings
 def compare_identity_rules(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What changes on the report date when duplicates are found by registration number and not by name alone."""
     real = AccountLayers.open(spark, data_dir, settings).identities(settings.report_date).where("NOT is_test")
-    return duplicates.compare_rules(real, settings)
+    keys = ("snapshot_date", "company_key", "key_source", "name_norm", "number_norm")
+    return duplicates.compare_rules(materialize(real.select(*keys, *duplicates.RULE_COLUMNS)), settings)
 
 
 def account_logins(
@@ -72,3 +75,8 @@ def match_review_queue(spark: SparkSession, data_dir: str, settings: Settings =
     """Same-name pairs that no rule settles and nobody has judged, for signups of this week and the last."""
     layers = AccountLayers.open(spark, data_dir, settings)
     return layers.review_queue(settings.report_week - timedelta(weeks=1), settings.report_date)
+
+
+def _ranked_by_name(accounts: DataFrame, settings: Settings, *within: str) -> DataFrame:
+    judged = accounts.select("snapshot_date", "name_norm", "manual_override", *duplicates.RULE_COLUMNS)
+    return duplicates.by_name(judged, settings, *within, ranking=scan_segments)

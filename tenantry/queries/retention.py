@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.plans import adoption, retention, risk
+from tenantry.functions.dates import on_days
+from tenantry.plans import adoption, retention, risk, usage_cohorts
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
 
@@ -51,6 +53,18 @@ def activation_threshold_sweep(spark: SparkSession, data_dir: str, settings: Set
     return retention.activation_threshold_sweep(reached, settings.activation_days)
 
 
+def usage_retention_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each signup month's companies through all later months: who drives, lapses or returns, by early automatic use.
+
+    The report ends with the last whole month, and has the cohorts that signed up before that month.
+    """
+    layers = CompanyLayers.open(spark, data_dir, settings)
+    last_day = settings.run_date.replace(day=1) - timedelta(days=1)
+    signed_up = on_days("signup_date", settings.event_history_start, last_day.replace(day=1) - timedelta(days=1))
+    real = layers.marked_companies().where("NOT is_test").where(signed_up)
+    return usage_cohorts.retention_by_cohort(real, layers.trips("driving_type"), last_day, settings.activation_days)
+
+
 def withdrawal_risk_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each company's risk of withdrawing, from its first 30 days, by a model that never saw the company.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tenantry.plans.layers import AccountLayers
 from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.csv_files import report_folder, write_listing, write_report
-from tenantry.sources.warehouse import results_warehouse
+from tenantry.sources.warehouse import Warehouse, results_warehouse
 
 
 def weekly_first_signups(
@@ -47,9 +48,10 @@ def signup_trend_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, snapshot_date: date | None = None
 ) -> DataFrame:
     """Accounts and truly new companies per month and per week, from one snapshot under the usage policy."""
-    _check_period(settings.weekly_series_start, snapshot_date or settings.trend_date)
-    classified = classify_signups_by_usage(spark, data_dir, settings, snapshot_date)
-    return signups.trend(classified, settings.weekly_series_start)
+    snapshot_date = snapshot_date or settings.trend_date
+    _check_period(settings.weekly_series_start, snapshot_date)
+    accounts = AccountLayers.open(spark, data_dir, settings).usage_accounts(snapshot_date)
+    return signups.trend(signups.usage_classes(signups.real_signups(accounts)), settings.weekly_series_start)
 
 
 def frozen_report_diff(
@@ -65,13 +67,35 @@ def frozen_report_diff(
         weeks = trend.where("grain = 'week'").drop("grain").withColumnRenamed("period_start", "week_start")
         return weeks.where(F.col("week_start") < week_of(settings.trend_date))
 
-    warehouse = results_warehouse(spark, data_dir, warehouse_dir)
-    edition = FrozenReport(warehouse, "weekly_signup_trend", "usage", settings.trend_date, keys=("week_start",))
+    edition = _trend_edition(results_warehouse(spark, data_dir, warehouse_dir), settings.trend_date)
     if not edition.is_published():
         edition.publish(finished_weeks(settings.trend_date))
     return edition.record_differences(finished_weeks(settings.report_date), settings.report_date)
 
 
+def signup_restatement_causes(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    published_date: date | None = None,
+    snapshot_date: date | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """The accounts behind the differences between a published weekly trend and its recomputation, each with its cause.
+
+    The two snapshots are by default those of the trend date and the report date. The causes are stored beside the
+    published edition, which is not touched.
+    """
+    settings = settings.using(trend_date=published_date, report_date=snapshot_date)
+    layers = AccountLayers.open(spark, data_dir, settings)
+    days = (settings.trend_date, settings.report_date)
+    published, recomputed = side_by_side(spark, *(partial(layers.usage_accounts, day) for day in days))
+    last_day = week_of(settings.trend_date) - timedelta(days=1)
+    causes = signups.restatement_causes(published, recomputed, settings.weekly_series_start, last_day)
+    edition = _trend_edition(results_warehouse(spark, data_dir, warehouse_dir), settings.trend_date)
+    return edition.record("causes", causes, settings.report_date)
+
+
 def classify_signups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each signup of the year as new, returning or duplicate, by how earlier accounts stood just before it."""
     return AccountLayers.open(spark, data_dir, settings).classified(settings.year_start, settings.report_date)
@@ -149,6 +173,10 @@ def weekly_signup_list(
     return write_report(lines, f"{report_folder(spark, out_dir)}/signup_list", "list_position")
 
 
+def _trend_edition(warehouse: Warehouse, snapshot_date: date) -> FrozenReport:
+    return FrozenReport(warehouse, "weekly_signup_trend", "usage", snapshot_date, keys=("week_start",))
+
+
 def _check_period(first_day: date, last_day: date) -> None:
     if last_day < first_day:
         raise ValueError(f"The period {first_day} to {last_day} ends before it starts")

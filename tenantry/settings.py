@@ -26,6 +26,8 @@ class Settings:
     trend_date: date = date(2026, 10, 15)
     # Where the weekly signup series begin. It does not move with the year, so published weeks stay comparable.
     weekly_series_start: date = date(2026, 1, 1)
+    # Whether a report on a day that its feed lacks is refused, or warns and shows that day as having no accounts.
+    require_snapshots: bool = False
 
     # CSV files to read instead of the stored account export and ledger, and further answers to the review queue.
     export_file: str | None = None

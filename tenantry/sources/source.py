@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from datetime import date
 
@@ -13,6 +14,8 @@ from tenantry.operators.joins import stack
 from tenantry.sources.rulings import standing_overrides
 from tenantry.sources.schemas import DAILY_FEEDS, SIDE_TABLES, ChangeTable, Feed, SnapshotFeed, ddl
 
+logger = logging.getLogger(__name__)
+
 
 class MissingData(LookupError):
     """A report needs data that was never loaded, and would otherwise show zeros for it."""
@@ -44,12 +47,14 @@ class Source(ABC):
         For trips and logins, ``since`` keeps the events dated from that day on and adds their date column.
         """
 
-    def snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
-        """One day of ``snapshots``. That the feed has other days but not this one is an error."""
-        on_day, deliveries = F.col("snapshot_date") == day, self.deliveries(feed)
-        if deliveries.where(on_day).isEmpty() and not deliveries.isEmpty():
-            raise MissingData(f"The {feed.name} feed has no snapshot of {day}")
-        return self.snapshots(feed).where(on_day)
+    def snapshot_of(self, feed: SnapshotFeed, day: date, required: bool = False) -> DataFrame:
+        """One day of ``snapshots``. If the feed has other days but not this one, that is logged or refused."""
+        if self._lacks_day(feed, day):
+            problem = f"The {feed.name} feed has no snapshot of {day}"
+            if required:
+                raise MissingData(problem)
+            logger.warning("%s; reports on that day show no accounts", problem)
+        return self._day(feed, day)
 
     def company_names(self) -> DataFrame:
         """The ``company_name`` of every snapshot row ever uploaded."""
@@ -67,6 +72,13 @@ class Source(ABC):
         """The manual override of each account that has one."""
         return standing_overrides(self.side_table("account_rulings"))
 
+    def _lacks_day(self, feed: SnapshotFeed, day: date) -> bool:
+        keyed = self.uploads(feed).where("company_code IS NOT NULL")
+        return keyed.where(F.col("snapshot_date") == day).isEmpty() and not keyed.isEmpty()
+
+    def _day(self, feed: SnapshotFeed, day: date) -> DataFrame:
+        return self.snapshots(feed).where(F.col("snapshot_date") == day)
+
 
 def wanted_columns(table: ChangeTable, columns: tuple[str, ...], since: date | None) -> list[str]:
     """The columns that ``Source.current`` returns."""

@@ -83,13 +83,6 @@ class Warehouse(Source):
     def snapshots(self, feed: SnapshotFeed) -> DataFrame:
         return self._loaded(self.snapshot_table(feed)).read().drop(*_LOAD_STAMPS)
 
-    def snapshot_of(self, feed: SnapshotFeed, day: date) -> DataFrame:
-        """One day, without listing the files of all the others."""
-        table = self._loaded(self.snapshot_table(feed))
-        if (days := table.partitions()) and str(day) not in days:
-            raise MissingData(f"The {feed.name} feed has no snapshot of {day}")
-        return table.read([str(day)]).drop(*_LOAD_STAMPS)
-
     def deliveries(self, feed: SnapshotFeed) -> DataFrame:
         return self.snapshots(feed)
 
@@ -104,6 +97,14 @@ class Warehouse(Source):
         synced = self.override_table.read()
         return super().overrides() if synced is None else synced
 
+    def _lacks_day(self, feed: SnapshotFeed, day: date) -> bool:
+        days = self.snapshot_table(feed).partitions()
+        return bool(days) and str(day) not in days
+
+    def _day(self, feed: SnapshotFeed, day: date) -> DataFrame:
+        """One day, without listing the files of all the others."""
+        return self._loaded(self.snapshot_table(feed)).read([str(day)]).drop(*_LOAD_STAMPS)
+
     def _loaded(self, table: StoredTable) -> StoredTable:
         """The table, provided that a load has run for it. One that brought no rows will do."""
         if not paths.exists(self.spark, table.path):

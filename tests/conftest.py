@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tenantry.operators import running
 from tenantry.session import build_session
@@ -62,3 +63,16 @@ def as_if_large(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
+
+
+@pytest.fixture
+def stored_steps(monkeypatch) -> list[DataFrame]:
+    """Everything that is written as Parquet during the test, in order and with its plan."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        steps.append(writer._df)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return steps

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -69,6 +71,13 @@ def largest_task_share(rows: DataFrame) -> float:
     return sizes[-1] / sum(sizes)
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files below a folder. A rewritten partition has files with new names."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("*.parquet")}

@@ -9,7 +9,7 @@ import pytest
 
 from tenantry import Settings
 from tenantry.functions.columns import derive
-from tenantry.plans import adoption, companies, events, risk
+from tenantry.plans import adoption, companies, events, lockouts, risk, usage_cohorts
 from tenantry.queries import plain_sql, retention
 from tenantry.sources import schemas
 from tests.helpers import assert_same_table, by_key, day, frame, run_sql, values
@@ -59,6 +59,59 @@ def test_shared_uids_count_logins_per_user_and_devices_once(spark):
     ]
 
 
+def test_streaks_skip_unknown_outcomes_and_end_only_with_a_success(spark):
+    outcomes = {1: "FF S F S F?FF", 2: "S FF", 3: "FF"}
+    attempts = [
+        {
+            "company_seq": company,
+            "created_at": f"2024-02-01 09:00:{place // 2:02}",
+            "is_success": {"S": True, "F": False}.get(outcome),
+            "error_message": None if place == 8 else f"{outcome}{place}",
+        }
+        for company, history in outcomes.items()
+        for place, outcome in enumerate(history.replace(" ", ""))
+    ]
+    known = frame(spark, "company_seq bigint, is_withdrawn boolean", [(1, True), (2, None)])
+    streaks = lockouts.failure_streaks(rows_of(spark, schemas.LOGIN_ADMIN, *attempts), known)
+    assert values(streaks, *(f"second({name})" if name.endswith("_at") else name for name in streaks.columns)) == [
+        (1, 1, 0, 0, 2, "F1", None, 1, True),
+        (1, 6, 2, 4, 3, "F7", 2, None, True),
+        (2, 11, 0, 1, 2, "F2", 0, None, None),
+    ]
+
+
+def test_a_streak_that_spans_many_tasks_stays_one(spark):
+    attempts = spark.range(60_000).selectExpr(
+        "id AS login_id",
+        "1 AS company_seq",
+        "TIMESTAMP_NTZ '2024-02-01 09:00:00' AS created_at",
+        "id = 50000 AS is_success",
+        "if(id = 7, 'early', NULL) AS error_message",
+    )
+    streaks = lockouts.failure_streaks(attempts, frame(spark, "company_seq int", [(1,)]))
+    assert values(streaks, "first_login_id", "failures", "last_error") == [(0, 50_000, "early"), (50_001, 9_999, None)]
+
+
+def test_cohorts_count_lapses_returns_and_idle_months(spark):
+    signups = frame(spark, "company_seq bigint, signup_date date", [(key, "2024-01-10") for key in (1, 2, 3)])
+    driven = [
+        (1, "2024-01-09", "beacon"), (1, "2024-01-10", None), (1, "2024-03-01", "beacon"), (1, "2024-03-02", None),
+        (2, "2024-02-09", "beacon"), (2, "2024-03-31", None), (2, "2024-05-01", None),
+    ]
+    trips = (dict(company_seq=key, trip_date=at, driving_type=kind, is_deleted=False) for key, at, kind in driven)
+    cohorts = usage_cohorts.retention_by_cohort(signups, rows_of(spark, schemas.TRIP, *trips), day("2024-04-30"), 30)
+    assert values(cohorts.drop("signup_month")) == [
+        (False, 0, 2, 1, 1, 0, 0, 0.5),
+        (False, 1, 2, 0, 0, 1, 0, 0.0),
+        (False, 2, 2, 2, 1, 0, 1, 0.5),
+        (False, 3, 2, 0, 0, 1, 0, 0.0),
+        (True, 0, 1, 0, 0, 0, 0, 0.0),
+        (True, 1, 1, 1, 1, 0, 0, 1.0),
+        (True, 2, 1, 1, 1, 0, 0, 1.0),
+        (True, 3, 1, 0, 0, 1, 0, 0.0),
+    ]
+
+
 def test_each_trip_gets_its_own_companys_purpose(spark):
     meanings = [(1, "old"), (1, "commute"), (2, "delivery"), (None, "nobody's")]
     purposes = ({"company_seq": company, "purpose_code": "P", "purpose_name": name} for company, name in meanings)

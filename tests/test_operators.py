@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -11,8 +12,13 @@ from tenantry.operators import joins, running
 from tenantry.operators.calendars import fill_missing_days, sum_by_week
 from tenantry.operators.components import NotConverged, connected_components
 from tenantry.operators.diff import report_diff
+from tenantry.operators.segmented import scan_segments
+from tenantry.operators.unions import union_sizes
 from tenantry.operators.versions import Keep, current_rows
-from tests.helpers import by_key, day, frame, largest_task_share, values
+from tenantry.scratch import materialize, unstored
+from tests.helpers import by_key, day, frame, largest_task_share, plan_of, values
+
+both_scans = pytest.mark.parametrize("scan", [running.scan_groups, scan_segments])
 
 
 @pytest.mark.parametrize("keep", Keep)
@@ -41,16 +47,21 @@ def skewed_members():
     return [(member, dice.choice(teams), dice.choice(scores), dice.choice(amounts)) for member in range(300)]
 
 
-def scan(spark):
+def scanned_members(spark, scan):
     rows = frame(spark, "member int, team string, score int, value int", skewed_members())
     so_far = {"place": running.count(), "low": running.smallest("value"), "high": running.greatest("value")}
     totals = {"odd": running.count("value % 2 = 1"), "top": running.greatest("value")}
-    return running.scan_groups(rows, ["team"], [running.descending("score"), "member"], so_far, totals)
+    return scan(rows, ["team"], [running.descending("score"), "member"], so_far, totals)
 
 
-@pytest.mark.parametrize("rows_per_cut", [1, 10, 10**9])
-def test_group_scan_equals_brute_force(spark, monkeypatch, rows_per_cut):
+@pytest.mark.parametrize(
+    ("scan", "rows_per_cut", "tasks"),
+    [*((running.scan_groups, rows, 8) for rows in (1, 10, 10**9)), *((scan_segments, 1, n) for n in (1, 2, 7, 64))],
+)
+def test_group_scan_equals_brute_force(spark, monkeypatch, scan, rows_per_cut, tasks):
     monkeypatch.setattr(running, "ROWS_PER_CUT", rows_per_cut)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
     teams = defaultdict(list)
     for member, team, _, value in sorted(skewed_members(), key=lambda row: (-row[2], row[0])):
         teams[team].append((member, value))
@@ -60,20 +71,63 @@ def test_group_scan_equals_brute_force(spark, monkeypatch, rows_per_cut):
         for place, (member, _) in enumerate(members, start=1):
             seen = [value for _, value in members[:place] if value is not None] or [None]
             expected[member] = (place, min(seen), max(seen), sum(value % 2 for value in known), max(known))
-    assert by_key(scan(spark), "member", "place", "low", "high", "odd", "top") == expected
+    assert by_key(scanned_members(session, scan), "member", "place", "low", "high", "odd", "top") == expected
 
 
 @pytest.mark.parametrize("score", ["0", "id"], ids=["all tied", "all different"])
-def test_a_hot_group_is_scanned_by_many_tasks(as_if_large, score):
+@both_scans
+def test_a_hot_group_is_scanned_by_many_tasks(as_if_large, score, scan):
     rows = as_if_large.range(90_000).selectExpr("if(id % 3 = 0, NULL, id) AS team", f"{score} AS score", "id AS member")
-    hot = running.scan_groups(rows, ["team"], ["score", "member"], {"place": running.count()}).where("team IS NULL")
+    hot = scan(rows, ["team"], ["score", "member"], {"place": running.count()}).where("team IS NULL")
     assert largest_task_share(hot.where("place > 0")) < 0.4
     assert hot.where("place = member / 3 + 1").count() == 30_000
 
 
-def test_scanning_nothing_gives_nothing(spark):
+@both_scans
+def test_scanning_nothing_gives_nothing(spark, scan):
     nothing = spark.range(10).where("id < 0")
-    assert running.scan_groups(nothing, ["id"], ["id"], {"place": running.count()}).isEmpty()
+    assert scan(nothing, ["id"], ["id"], {"place": running.count()}).isEmpty()
+
+
+def test_a_segmented_scan_shuffles_once_and_is_planned_quickly_for_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 50_000)
+    scanned, started = scan_segments(session.range(10), ["id"], ["id"], {"place": running.count()}), time.monotonic()
+    plan = plan_of(scanned)
+    assert plan.count("REPARTITION_BY_NUM") == 1 and "hashpartitioning(_hash" not in plan
+    assert time.monotonic() - started < 30
+
+
+@pytest.mark.parametrize("store", [materialize, unstored])
+def test_union_sizes_equal_brute_force(spark, store):
+    dice = random.Random(4)
+    popularity = [150, 100, 70, 70, 30, 30, 9, 9, 9, *[3] * 30, *[1] * 150]
+    held = {(owner, key) for key, owners in enumerate(popularity) for owner in dice.sample(range(160), owners)}
+    sets = [set(dice.sample(range(400), dice.choice([0, 1, 5, 5, 90]))) for _ in range(len(popularity) + 5)]
+    unions = defaultdict(set)
+    for owner, key in held:
+        unions[owner] |= sets[key]
+
+    holdings = frame(spark, "team int, uid int", [*held, (None, 0), (0, None)])
+    inside = [(key, element) for key, elements in enumerate(sets) for element in elements]
+    sizes = union_sizes(holdings, frame(spark, "uid int, device int", [*inside, (0, None), (None, 0)]), store)
+    assert by_key(sizes, "team", "size") == {owner: len(union) for owner, union in unions.items() if union}
+
+
+def test_union_sizes_list_linearly_many_rows_around_sets_that_all_share(spark, stored_steps):
+    # Everyone holds one large set, half hold a second, and each pair has a small one that overlaps the first.
+    size = 8_000
+    keys = "explode(array('all', if(id % 2 = 0, 'half', NULL), 'pair' || (id div 2)))"
+    pair_devices = "explode(transform(sequence(0, 19), n -> if(n < 2, 2 * id + n, -1 - 20 * id - n)))"
+    contents = (
+        spark.range(size).selectExpr("'all'", "id")
+        .union(spark.range(size // 2, 2 * size).selectExpr("'half'", "id"))
+        .union(spark.range(size // 2).selectExpr("'pair' || id", pair_devices))
+    )
+    sizes = union_sizes(spark.range(size).selectExpr("id", keys), contents)
+    assert values(sizes.groupBy("size").count()) == [(size + 18, size // 2), (2 * size + 18, size // 2)]
+    (listed,) = stored_steps
+    assert listed.count() < 3 * size
 
 
 def awkward_graph():

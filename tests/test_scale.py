@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -27,6 +26,7 @@ from tests.helpers import (
     land,
     largest_task_share,
     loaded,
+    plan_of,
     run_sql,
     side_table,
     snapshot,
@@ -36,12 +36,6 @@ from tests.helpers import (
 REPORTS = catalog()
 
 
-def plan_of(rows, mode="formatted"):
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
-
-
 def columns_read(plan):
     return {name for fields in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", fields)}
 
@@ -49,8 +43,17 @@ def columns_read(plan):
 @pytest.mark.parametrize(
     "name", ["dedup_latest_accounts", "compare_identity_rules", "classify_signups_by_usage", "resolve_companies"]
 )
-def test_reports_are_the_same_when_hot_groups_are_sliced(spark, rough_archive, many_slices, name):
-    assert_same_table(REPORTS[name](spark, rough_archive).toArrow(), run_sql(plain_sql.statement(name), rough_archive))
+def test_reports_are_the_same_when_hot_groups_are_sliced(spark, rough_archive, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 37)
+    expected = run_sql(plain_sql.statement(name), rough_archive)
+    assert_same_table(REPORTS[name](session, rough_archive).toArrow(), expected)
+
+
+def test_a_view_is_the_same_when_hot_groups_are_sliced(spark, rough_archive, many_slices):
+    expected = run_sql(plain_sql.statement("dedup_latest_accounts"), rough_archive)
+    view = Views(Archive(spark, rough_archive)).accounts_latest
+    assert_same_table(view.select(expected.column_names).toArrow(), expected)
 
 
 @pytest.mark.parametrize(
@@ -65,8 +68,9 @@ def test_scans_read_only_the_columns_they_need(spark, sample_archive, name, colu
     assert columns_read(plan_of(REPORTS[name](spark, sample_archive))) == set(columns.split())
 
 
-def test_date_and_account_filters_reach_the_scan(spark, sample_archive):
-    assert "EqualTo(snapshot_date,2026-10-15)" in plan_of(REPORTS["signup_trend_report"](spark, sample_archive))
+def test_date_and_account_filters_reach_the_scan(spark, sample_archive, stored_steps):
+    REPORTS["signup_trend_report"](spark, sample_archive)
+    assert "EqualTo(snapshot_date,2026-10-15)" in plan_of(*stored_steps)
     assert "GreaterThanOrEqual(snapshot_date,2026-11-11)" in plan_of(
         REPORTS["weekly_new_payments"](spark, sample_archive)
     )
@@ -87,6 +91,23 @@ def test_groups_are_sliced_only_for_reports_that_show_a_rank(spark, sample_archi
     assert ("_cuts" in plan_of(REPORTS[name](spark, sample_archive))) == sliced
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dedup_latest_accounts", "dedup_by_snapshot", "dedup_by_company_key", "classify_signups_by_usage",
+        "signup_trend_report", "compare_identity_rules",
+    ],
+)
+def test_a_report_on_groups_scans_its_feed_once_and_folds_names_once(spark, sample_archive, stored_steps, name):
+    plans = "".join(map(plan_of, [REPORTS[name](spark, sample_archive), *stored_steps]))
+    assert (plans.count("account_snapshots.parquet"), plans.count("reflect(")) == (1, 1)
+
+
+def test_the_login_summary_resolves_each_feed_once(spark, sample_archive, stored_steps):
+    plans = "".join(map(plan_of, [REPORTS["company_login_summary"](spark, sample_archive), *stored_steps]))
+    assert Counter(re.findall(r"(\w+_feed)\.parquet", plans)) == {"company_feed": 1, "user_feed": 1, "login_feed": 2}
+
+
 def test_rollups_that_a_report_does_not_use_are_not_scanned(spark, sample_archive):
     plan = plan_of(REPORTS["expansion_payment_order"](spark, sample_archive))
     assert set(re.findall(r"(\w+)\.parquet", plan)) == {"company_feed", "trip_feed", "payment_feed"}
@@ -186,11 +207,12 @@ def test_a_company_with_too_many_accounts_to_pair_is_classified(spark):
     assert values(classified, "sum(prior_accounts)", "count_if(any_prior_paid)") == [(pairs, on_third_day)]
 
 
-def test_stored_tables_prune_partitions_and_keep_files_sorted(warehouse):
+def test_stored_tables_prune_partitions_and_keep_files_sorted(warehouse, stored_steps):
     for upload in ("2026-10-14", "2026-10-15"):
         rows = [snapshot(code, upload) for code in "CADB"]
         load_snapshots(warehouse, warehouse.landing, FULL, land(warehouse, FULL, upload, rows))
-    (listed,) = REPORTS["signup_trend_report"](warehouse.spark, warehouse.root).inputFiles()
+    REPORTS["signup_trend_report"](warehouse.spark, warehouse.root)
+    (listed,) = stored_steps[-1].inputFiles()
     assert "snapshot_date=2026-10-15" in listed
     plan = plan_of(REPORTS["weekly_new_payments"](warehouse.spark, warehouse.root))
     assert re.search(r"PartitionFilters: .*snapshot_date#\d+ >= 2026-11-11", plan)

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from tenantry import DEFAULTS
+from tenantry.cli import main
 from tenantry.jobs.change_merge import merge_changes
 from tenantry.jobs.snapshot_load import load_snapshots
 from tenantry.queries import catalog, companies, identity, plain_sql
@@ -51,10 +52,19 @@ def test_identity_follows_test_codes_generic_names_and_answer_files(spark, three
     assert resolved(test_codes=("A",), verdict_files=[str(answers)]) == {"B": "B", "C": "B"}
 
 
-def test_a_report_date_without_a_snapshot_is_refused(spark, three_accounts, sample_archive):
+def test_a_report_date_without_a_snapshot_is_refused_on_request(spark, three_accounts, sample_archive):
+    strict = DEFAULTS.using(report_date=day("2027-01-06"), require_snapshots=True)
     for folder in (three_accounts, sample_archive):
         with pytest.raises(MissingData, match="no snapshot of 2027-01-06"):
-            identity.resolve_companies(spark, folder, DEFAULTS.using(report_date=day("2027-01-06")))
+            identity.resolve_companies(spark, folder, strict)
+        with pytest.raises(MissingData, match="no snapshot of 2027-01-06"):
+            main(["report", "resolve_companies", "--data", folder, "--run-date", "2027-01-07"])
+
+
+@pytest.mark.parametrize(("name", "lines"), [("weekly_signup_report", 10), ("weekly_funnel", 12)])
+def test_otherwise_such_a_report_warns_and_keeps_its_lines(spark, sample_archive, caplog, name, lines):
+    assert catalog()[name](spark, sample_archive, DEFAULTS.using(report_date=day("2026-11-25"))).count() == lines
+    assert "no snapshot of 2026-11-25" in caplog.text
 
 
 def test_a_table_never_loaded_is_refused_but_an_empty_one_is_not(spark, warehouse):
@@ -65,7 +75,7 @@ def test_a_table_never_loaded_is_refused_but_an_empty_one_is_not(spark, warehous
     merge_changes(warehouse, warehouse.landing, upload)
     assert values(companies.adoption_stages(spark, warehouse.root), "stage") == [0]
     load_snapshots(warehouse, warehouse.landing, FULL, upload)
-    assert warehouse.snapshot_of(FULL, upload).isEmpty()
+    assert warehouse.snapshot_of(FULL, upload, required=True).isEmpty()
 
 
 @pytest.mark.parametrize("name", ["weekly_first_signups", "signup_trend_report"])
