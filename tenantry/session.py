@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,19 @@ def build_session(local_cores: int | None = None, conf: Mapping[str, str] | None
         options |= _ON_ONE_MACHINE
         options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("tenantry").config(map=options | dict(conf or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options of the session for a while, and then put back what they were."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,15 +1,25 @@
-"""How a landing stream is triggered and where it keeps its progress."""
+"""How a landing stream is triggered and where it keeps its progress and its state."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tenantry.session import configured
 from tenantry.sources.warehouse import Warehouse
 
+_STATE_OFF_THE_HEAP = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch uploads only the keys that it added, and whole snapshots follow in the background.
+    "rocksdb.changelogCheckpointing.enabled": "true",
+    # All stores of an executor share one memory budget and keep the rest on its disk.
+    "rocksdb.boundedMemoryUsage": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -23,6 +33,17 @@ class Pacing:
 UNTIL_CAUGHT_UP = Pacing()
 
 
+def state_off_the_heap(spark: SparkSession, partitions: int | None = None) -> AbstractContextManager[None]:
+    """Let the streams that start within this context keep their state in RocksDB, unless the session says otherwise.
+
+    A checkpoint stays with the store and the number of ``partitions`` of its first run; by default there is one per
+    shuffle task. An executor that takes over a partition restores it from the checkpoint.
+    """
+    defaults = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _STATE_OFF_THE_HEAP.items()}
+    options = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+    return configured(spark, options | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}))
+
+
 def start(
     rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], warehouse: Warehouse, name: str, pacing: Pacing
 ) -> StreamingQuery:

@@ -13,7 +13,7 @@ from tenantry.sources.schemas import RECENT, Columns, declare
 from tenantry.sources.snapshots import conform
 from tenantry.sources.table import Partitioning, StoredTable
 from tenantry.sources.warehouse import Warehouse
-from tenantry.streaming.pacing import UNTIL_CAUGHT_UP, Pacing, start
+from tenantry.streaming.pacing import UNTIL_CAUGHT_UP, Pacing, start, state_off_the_heap
 
 _NAME = "weekly_signup_counts"
 _COLUMNS = declare("week_start date, accounts bigint, first_signup timestamp_ntz, last_signup timestamp_ntz")
@@ -26,13 +26,15 @@ _TOTALS = {
 
 
 def count_weekly_signups(
-    warehouse: Warehouse, landing: LandingZone, pacing: Pacing = UNTIL_CAUGHT_UP
+    warehouse: Warehouse, landing: LandingZone, pacing: Pacing = UNTIL_CAUGHT_UP, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep the stored weekly counts current while files of the 90-day feed arrive.
 
     The stream remembers each account's signup times and passes on only new ones, so an account that is
     repeated every day costs nothing. A batch adds those to their weeks and counts just these weeks again,
     which a replay repeats without harm.
+
+    No row is ever too late, so nothing can be forgotten. The state is therefore kept on disk, not on the heap.
     """
     landed = conform(landing.stream(RECENT, pacing.files_per_batch), RECENT)
     sightings = landed.where("signup_date IS NOT NULL").select("company_code", "signup_date").distinct()
@@ -46,7 +48,8 @@ def count_weekly_signups(
             signups.replace(weeks, signups.read(weeks).unionByName(fresh).distinct())
             counts.replace(weeks, signups.read(weeks).groupBy("week_start").agg(*named(**_TOTALS)))
 
-    return start(sightings, store, warehouse, _NAME, pacing)
+    with state_off_the_heap(landing.spark, state_partitions):
+        return start(sightings, store, warehouse, _NAME, pacing)
 
 
 def weekly_signup_counts(warehouse: Warehouse) -> DataFrame:

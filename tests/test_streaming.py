@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -81,6 +83,27 @@ def test_weekly_counts_take_each_account_once_across_restarts(warehouse):
     ]
 
 
+def test_signup_state_is_off_the_heap_and_comes_back_from_its_changelog(spark, warehouse):
+    def catch_up(upload, **signups):
+        land(warehouse, RECENT, upload, [snapshot(code, upload, signup_date=at) for code, at in signups.items()])
+        stream = signup_counts.count_weekly_signups(warehouse, warehouse.landing, state_partitions=2)
+        stream.awaitTermination()
+        return stream.lastProgress.stateOperators[0]
+
+    options, recent, very_late = spark.conf.getAll, "2024-01-02 09:00:00", "2015-01-01 09:00:00"
+    first = catch_up(SECOND, A=recent)
+    assert first.numShufflePartitions == 2 and "rocksdbPutCount" in first.customMetrics
+    assert {file.suffixes[0] for file in Path(warehouse.root).glob("checkpoints/*/state/0/*/1.*")} == {".changelog"}
+    assert spark.conf.getAll == options
+
+    # As after the loss of every executor, no store is left open.
+    spark._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
+    second = catch_up(FIRST, A=recent, B=very_late)
+    assert (second.numRowsTotal, second.numRowsUpdated) == (2, 1)
+    counts = signup_counts.weekly_signup_counts(warehouse)
+    assert by_key(counts, "week_start", "accounts") == {"2015-01-01": 1, "2023-12-28": 1}
+
+
 def test_a_batch_rewrites_only_the_weeks_that_gain_a_signup(warehouse):
     def catch_up(upload, **signups):
         land(warehouse, RECENT, upload, [snapshot(code, upload, signup_date=at) for code, at in signups.items()])
