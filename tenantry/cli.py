@@ -12,7 +12,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantry.jobs import change_merge, company_daily, extract, legacy, overrides, snapshot_load
+from tenantry.jobs import change_merge, company_daily, deployment, extract, legacy, overrides, snapshot_load, upkeep
+from tenantry.jobs.compaction import TARGET_FILE_BYTES
+from tenantry.jobs.trip_tallies import tallies_for
 from tenantry.jobs.views import Views
 from tenantry.plans.layers import CompanyLayers
 from tenantry.queries import catalog
@@ -21,7 +23,7 @@ from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.archive import Archive
 from tenantry.sources.database import Database
 from tenantry.sources.landing import Uploads
-from tenantry.sources.schemas import CORE_TABLES, DAILY_FEEDS, change_table
+from tenantry.sources.schemas import CORE_TABLES, DAILY_FEEDS, LOGIN_APP, change_table
 from tenantry.sources.warehouse import Warehouse, open_source
 from tenantry.streaming import ingest, signup_counts
 from tenantry.streaming.pacing import Pacing
@@ -54,8 +56,22 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement on the views."""
-    _deliver(Views(open_source(spark, args.data), _dated_settings(args)).sql(args.statement), args)
+    """Run a SQL statement on the views: the deployed ones if there are any and no settings are given."""
+    if not args.settings and Warehouse(spark, args.data).view_definitions.read():
+        views = deployment.Deployment(spark, args.data, args.run_date)
+    else:
+        views = Views(open_source(spark, args.data), _dated_settings(args))
+    _deliver(views.sql(args.statement), args)
+
+
+def deploy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record the views, the rule functions and the settings in the warehouse, for all later sessions."""
+    print(*deployment.deploy(Warehouse(spark, args.data), _dated_settings(args)), sep="\n")
+
+
+def trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up one company's trips of a period."""
+    _deliver(open_source(spark, args.data).company_trips(args.company_seq, args.first_day, args.last_day), args)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,10 +83,21 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge one upload day of the change feeds, or a range of them."""
-    warehouse, tables = Warehouse(spark, args.data), [change_table(name) for name in args.tables]
+    warehouse, tables = Warehouse(spark, args.data), args.tables and [change_table(name) for name in args.tables]
     print(*change_merge.merge_changes(warehouse, _uploads(warehouse, args), args.dt, args.through, tables), sep="\n")
 
 
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the trip tallies, the monthly usage and the company rollups up to date with the merges."""
+    print(*upkeep.refresh_derived(Warehouse(spark, args.data), _settings(args), args.buckets), sep="\n")
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the partitions that have more files than their size needs."""
+    warehouse = Warehouse(spark, args.data)
+    _deliver(upkeep.compact_tables(warehouse, args.tables, args.target_mib * 2**20, args.everything), args)
+
+
 def extract_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract operational tables from the database into the landing zone."""
     database, landing = Database.from_toml(spark, args.database), Warehouse(spark, args.data).landing
@@ -104,8 +131,8 @@ def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the running trip totals of some days again and show what changed."""
     warehouse = Warehouse(spark, args.data)
     layers = CompanyLayers(warehouse, _settings(args))
-    changes = company_daily.restate_trip_totals(warehouse, layers.companies(), layers.trips("distance"), args.days)
-    _deliver(changes, args)
+    tallies = tallies_for(warehouse, layers, args.days)
+    _deliver(company_daily.restate_trip_totals(warehouse, layers.companies(), tallies, args.days), args)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +143,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.what == "changes":
         running = ingest.ingest_changes(warehouse, warehouse.landing, list(map(change_table, args.tables)), pacing)
     else:
-        running = signup_counts.count_weekly_signups(warehouse, warehouse.landing, pacing)
+        running = signup_counts.count_weekly_signups(warehouse, warehouse.landing, pacing, args.state_partitions)
     running.awaitTermination()
 
 
@@ -191,13 +218,21 @@ def _parser() -> argparse.ArgumentParser:
     restate_option, log_option = command("restate", restate), command("recent-loads", recent_loads)
     restate_option("days", nargs="+", **_DAY)
     log_option("--as-of", **_DAY)
-    for option in (report_option, sql_option, restate_option, log_option, command("sync-overrides", sync_overrides)):
+    trips_option, compact_option = command("trips", trips), command("compact", compact)
+    trips_option("company_seq", type=int)
+    trips_option("--first-day", required=True, **_DAY)
+    trips_option("--last-day", required=True, **_DAY)
+    compact_option("--tables", nargs="+", default=[LOGIN_APP.name])
+    compact_option("--target-mib", type=int, default=TARGET_FILE_BYTES // 2**20, help="the size that files should have")
+    compact_option("--everything", action="store_true", help="also rewrite partitions that are compact")
+    sync_option = command("sync-overrides", sync_overrides)
+    for option in (report_option, sql_option, restate_option, log_option, trips_option, compact_option, sync_option):
         option("--save", metavar="FOLDER", help="write all rows as Parquet instead of showing the first")
         option("--rows", type=int, default=50, help="how many rows to show")
 
     load_option, merge_option = command("load", load), command("merge", merge)
     load_option("feed", choices=_FEEDS)
-    merge_option("--tables", nargs="+", default=_CORE_TABLE_NAMES)
+    merge_option("--tables", nargs="+", help="by default the core tables, and history tables that have landed")
     for option in (load_option, merge_option):
         option("--dt", required=True, **_DAY)
         option("--through", help="the last upload day of a range", **_DAY)
@@ -221,6 +256,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--tables", nargs="+", default=_CORE_TABLE_NAMES)
     option("--every", metavar="INTERVAL", help="keep running and look this often, such as '10 minutes'")
     option("--files-per-batch", type=int)
+    option("--state-partitions", type=int, help="for the first run of signup-counts; by default one per shuffle task")
 
+    command("refresh", refresh)("--buckets", type=int, help="of each rollup; by default as many as before")
+    command("deploy", deploy)
     command("store-day", store_day)("day", **_DAY)
     return parser

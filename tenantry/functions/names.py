@@ -23,14 +23,19 @@ GENERIC_NAMES = ("개인택시", "개인화물", "개별화물", "개인", "무"
 GENERIC_LEGAL_FORMS = ("(주)", "(유)", "주식회사", "유한회사")
 
 
+def name_columns(rows: DataFrame) -> list[str]:
+    """``company_name`` and, if the rows come from a table that stores it, ``folded_name``."""
+    return [name for name in ("company_name", "folded_name") if name in rows.columns]
+
+
 def with_folded_name(rows: DataFrame) -> DataFrame:
     """Add ``folded_name``, the folded ``company_name``, unless the rows already have it."""
     return rows if "folded_name" in rows.columns else rows.withColumn("folded_name", fold("company_name"))
 
 
 def with_filterable_name(rows: DataFrame) -> DataFrame:
-    """Add ``folded_name`` in such a way that later filters still reach the scan."""
-    return rows.withColumn("folded_name", fold_filterably("company_name"))
+    """Like ``with_folded_name``, in such a way that later filters still reach the scan."""
+    return rows if "folded_name" in rows.columns else rows.withColumn("folded_name", fold_filterably("company_name"))
 
 
 def name_norm(folded_name: Expr, legal_forms: Sequence[str] = LEGAL_FORMS) -> Column:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.functions.billing import plan_name_sql
 from tenantry.functions.usage import is_admin_sql
 
+# The rules as SQL functions. Spark inlines them, so they cost nothing.
+FUNCTIONS = (
+    f"plan_name(plan_level BIGINT) RETURNS STRING RETURN {plan_name_sql('plan_level')}",
+    f"is_admin(role_seq BIGINT) RETURNS BOOLEAN RETURN {is_admin_sql('role_seq')}",
+)
+
 
-def register_functions(spark: SparkSession) -> None:
-    """Define ``plan_name(level)`` and ``is_admin(role)``. Spark inlines them, so they cost nothing."""
-    for definition in (
-        f"plan_name(plan_level BIGINT) RETURNS STRING RETURN {plan_name_sql('plan_level')}",
-        f"is_admin(role_seq BIGINT) RETURNS BOOLEAN RETURN {is_admin_sql('role_seq')}",
-    ):
+def register_functions(spark: SparkSession, definitions: Sequence[str] = FUNCTIONS) -> None:
+    """Define functions for this session, by default ``plan_name(level)`` and ``is_admin(role)``."""
+    for definition in definitions:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 

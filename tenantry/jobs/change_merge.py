@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from tenantry.operators.versions import Keep, contenders, current_rows
 from tenantry.scratch import materialize_and_measure
 from tenantry.sources.landing import Uploads, dt_range, nothing_landed
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
-from tenantry.sources.schemas import CORE_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
+from tenantry.sources.schemas import CORE_TABLES, HISTORY_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
 from tenantry.sources.source import apply_tombstones
 from tenantry.sources.table import StoredTable
-from tenantry.sources.warehouse import Warehouse
+from tenantry.sources.warehouse import Warehouse, id_blocks
 
 # When a delivery takes the place of the stored row.
 _REPLACES = {
@@ -37,6 +38,8 @@ _IN_DOUBT = {
     Keep.NEWEST: "first_dt < stored_dt AND (stored_version IS NULL OR standing.updated_at IS NULL)",
     Keep.LAST: "false",
 }
+# A table without blocks of ids is searched through so many ranges of ids at most.
+_ID_RANGES = 16
 
 
 def merge_changes(
@@ -44,14 +47,17 @@ def merge_changes(
     uploads: Uploads,
     first_dt: date,
     last_dt: date | None = None,
-    tables: Sequence[ChangeTable] = CORE_TABLES,
+    tables: Sequence[ChangeTable] | None = None,
 ) -> list[LogEntry]:
     """Merge one upload day, or an inclusive range, into each table, and log one entry per table.
 
-    An error is logged once, without a table name, and raised; merging again then finishes what is left.
+    The default is the core tables, and each history table that has ever landed. An error is logged once, without
+    a table name, and raised; merging again then finishes what is left.
     """
     first_dt, last_dt = dt_range(first_dt, last_dt)
     with warehouse.run_log.logging_failure(last_dt, "merge_changes", None):
+        if tables is None:
+            tables = [*CORE_TABLES, *filter(uploads.has, HISTORY_TABLES)]
         landed = {table: uploads.read(table, first_dt, last_dt) for table in tables}
         return merge_landed(warehouse, uploads, landed, "merge_changes", last_dt)
 
@@ -197,13 +203,29 @@ class _Merge:
         """The stored rows whose ids are delivered again.
 
         They are found by id and not by date, because an edit may have moved a row to another month. Only the
-        blocks of the delivered ids are scanned, of which a table has a fixed number at most.
+        blocks of the delivered ids are scanned, of which a table has a fixed number at most. A table that has no
+        folders for them is sorted by id, so ranges of ids skip its row groups instead.
         """
-        key, block = self.table.key, self.stored.partitioning[-1]
-        blocks = [row[0] for row in delivered.selectExpr(block.expression).distinct().collect()]
-        nearby = stored_rows.where(F.col(block.column).isin(blocks))
+        key, block = self.table.key, id_blocks(self.table)
+        spans = delivered.groupBy(F.expr(block.expression)).agg(F.min(key), F.max(key)).dropna().collect()
+        if block in self.stored.partitioning:
+            nearby = stored_rows.where(F.col(block.column).isin([span[0] for span in spans]))
+        else:
+            ranges = [f"{key} >= {low} AND {key} <= {high}" for low, high in _covering([span[1:] for span in spans])]
+            nearby = stored_rows.where(" OR ".join(ranges) or "false")
         return nearby.join(delivered.select(key).distinct(), key, "left_semi")
 
     def _ready_to_store(self, rows: DataFrame) -> DataFrame:
         stamped = derive(rows, loaded_at="current_timestamp()")
         return apply_tombstones(stamped, self.tombstones.known) if self.tombstones else stamped
+
+
+def _covering(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
+    """A few inclusive ranges that cover all the spans and leave out the widest gaps between them."""
+    if not spans:
+        return []
+    lows, highs = (sorted(ends) for ends in zip(*spans))
+    gaps = [(high, low) for high, low in zip(highs, lows[1:]) if high < low]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _ID_RANGES - 1]
+    ends = [lows[0], *chain(*sorted(widest)), highs[-1]]
+    return list(zip(ends[::2], ends[1::2]))

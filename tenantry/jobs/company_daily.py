@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from tenantry.jobs.trip_tallies import tallies_for
 from tenantry.plans.companies import with_departments, with_users
 from tenantry.plans.company_daily import trip_totals, with_totals
 from tenantry.plans.layers import CompanyLayers
@@ -51,13 +52,14 @@ def store_company_day(warehouse: Warehouse, layers: CompanyLayers, day: date) ->
     """Replace one day of the daily company table, even with no rows, and return that day as stored.
 
     Totals are as of ``day``, but state and user counts are today's, so this belongs right after the merge.
+    Of a warehouse's trips, only the partitions that changed since the last run are read.
     """
     table = company_daily_table(warehouse)
     with warehouse.run_log.logging_failure(day, "store_company_day", table.name):
         departments = layers.source.current(DEPARTMENT, "company_seq", "depth")
         rows = with_totals(
             with_departments(with_users(layers.profile(day), layers.users), departments),
-            trips=layers.trips("distance", "is_admin_created"),
+            tallies=tallies_for(warehouse, layers, [day]),
             users=layers.users,
             admin_logins=layers.events(LOGIN_ADMIN, "company_seq", "is_success"),
             app_logins=layers.events(LOGIN_APP, "user_uid"),
@@ -68,17 +70,17 @@ def store_company_day(warehouse: Warehouse, layers: CompanyLayers, day: date) ->
     return table.read([str(day)])
 
 
-def store_trip_totals(warehouse: Warehouse, companies: DataFrame, trips: DataFrame, days: Sequence[date]) -> None:
-    """Build the running trip totals of the given days."""
+def store_trip_totals(warehouse: Warehouse, companies: DataFrame, tallies: DataFrame, days: Sequence[date]) -> None:
+    """Build the running trip totals of the given days, from what ``tallies_for`` gives for them."""
     table = trip_totals_table(warehouse)
     with warehouse.run_log.logging_failure(max(days), "store_trip_totals", table.name):
-        _replace_days(warehouse, table, trip_totals(companies, trips, days), days, "store_trip_totals")
+        _replace_days(warehouse, table, trip_totals(companies, tallies, days), days, "store_trip_totals")
 
 
 def restate_trip_totals(
-    warehouse: Warehouse, companies: DataFrame, trips: DataFrame, days: Sequence[date]
+    warehouse: Warehouse, companies: DataFrame, tallies: DataFrame, days: Sequence[date]
 ) -> DataFrame:
-    """Build exactly the given days again from all trips known now, and return the totals that changed.
+    """Build exactly the given days again from the tallies of all trips known now, and return the totals that changed.
 
     A company that a day did not have before counts as having had no trips. A second run finds no changes,
     so they are also kept under ``reports/restatements``, before the days are replaced.
@@ -88,7 +90,7 @@ def restate_trip_totals(
     with warehouse.run_log.logging_failure(max(days), "restate_trip_totals", table.name):
         table.recover()
         before = table.read([str(day) for day in days]).toDF(*key, "trips_before", "distance_before")
-        after = trip_totals(companies, trips, days).toDF(*key, "trips_after", "distance_after")
+        after = trip_totals(companies, tallies, days).toDF(*key, "trips_after", "distance_after")
         compared = materialize(before.join(after, key, "full"))
         changed = compared.fillna(0).where("trips_before != trips_after OR distance_before != distance_after")
         changes = changed.select(*key, "trips_before", "trips_after", "distance_before", "distance_after")

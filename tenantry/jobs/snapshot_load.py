@@ -93,7 +93,7 @@ def _upsert(
     table.recover()
     stamp = F.lit(loaded_at)
     rows = derive(deliveries, first_loaded_at=stamp, loaded_at=stamp, delivered="true").unionByName(
-        derive(table.read(days), delivered="false")
+        derive(table.read(days).drop(*table.computed), delivered="false")
     )
     others = [name for name in table.columns if name not in (*_KEY, *precedence, "first_loaded_at")]
     merged = (

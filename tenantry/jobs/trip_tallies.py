@@ -1,0 +1,54 @@
+"""Stored partial trip totals, from which any day's running totals follow without reading old trips again.
+
+There are two levels. Each partition of the trip table has its totals per company and day, and each month has their
+sums per company. A merge thus costs the partitions that it rewrote, and a day's totals one row per company and month.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tenantry.operators.joins import stack
+from tenantry.plans.company_daily import TALLY_COLUMNS, add_up, tally
+from tenantry.plans.layers import CompanyLayers
+from tenantry.sources.derived import DerivedTable
+from tenantry.sources.schemas import TRIP
+from tenantry.sources.table import Partition, StoredTable
+from tenantry.sources.warehouse import Warehouse
+
+
+class TripTallies:
+    """The tallies that a warehouse keeps of a trip table."""
+
+    def __init__(self, warehouse: Warehouse, trips: StoredTable) -> None:
+        order = ["company_seq", "last_date"]
+        self.daily = DerivedTable(warehouse, "trip_tallies_daily", TALLY_COLUMNS, order, trips, depth=2)
+        self.monthly = DerivedTable(warehouse, "trip_tallies_monthly", TALLY_COLUMNS, order, self.daily.table, depth=1)
+
+    def refresh(self) -> set[Partition]:
+        """Catch up with the trip table, and return those of its partitions that had to be read."""
+        read = self.daily.refresh(lambda trips: add_up(tally(trips), "event_month", "id_block", "trip_date"))
+        self.monthly.refresh(lambda days: add_up(days, "event_month"))
+        return read
+
+    def covering(self, since: date, days: Sequence[date]) -> DataFrame:
+        """Tallies of the trips from ``since`` to the last of the days, none of which straddles one of the days."""
+        first_month = str(min(days).replace(day=1))
+        months = {month for month in self.monthly.table.partitions() if month and month <= str(max(days))}
+        whole = {month for month in months if str(since) <= month < first_month}
+        by_day = self.daily.table.read_below(months - whole, depth=1)
+        in_period = by_day.where(F.col("last_date").between(since, max(days)))
+        return stack(self.monthly.table.read(whole), in_period).select(*TALLY_COLUMNS)
+
+
+def tallies_for(warehouse: Warehouse, layers: CompanyLayers, days: Sequence[date]) -> DataFrame:
+    """Tallies for the totals of some days: the stored ones, brought up to date, or for an archive one per trip."""
+    if not isinstance(layers.source, Warehouse):
+        return tally(layers.trips("distance", "is_admin_created"))
+    tallies = TripTallies(warehouse, layers.source.loaded_table(TRIP))
+    tallies.refresh()
+    return tallies.covering(layers.settings.event_history_start, days)

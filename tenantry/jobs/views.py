@@ -13,7 +13,7 @@ from tenantry.functions.columns import derive
 from tenantry.functions.names import with_filterable_name
 from tenantry.functions.sql import register_functions
 from tenantry.functions.usage import seat_fill_rate
-from tenantry.plans import accounts, adoption, companies, duplicates, events, identity, monthly, search
+from tenantry.plans import accounts, companies, duplicates, events, identity, monthly, search
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.landing import dt_range
@@ -48,15 +48,26 @@ class Views:
         """What each view holds, by name."""
         return {name: view.__doc__ for name, view in vars(cls).items() if isinstance(view, cached_property)}
 
+    def in_dependency_order(self) -> list[str]:
+        """Plan all views and return their names, each after those that it builds on."""
+        for name in self.descriptions():
+            getattr(self, name)
+        # A view is cached only once all that it uses are.
+        return [name for name in vars(self) if name in self.descriptions()]
+
+    def shown(self, name: str) -> DataFrame:
+        """A view as its readers get it."""
+        return getattr(self, name).drop("folded_name")
+
     def publish(self, names: Iterable[str]) -> None:
         """Make the named views available to SQL in this session."""
         for name in names:
-            getattr(self, name).drop("folded_name").createOrReplaceTempView(name)
+            self.shown(name).createOrReplaceTempView(name)
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL with the rule functions and with the views that it mentions."""
         register_functions(self.source.spark)
-        self.publish(self.descriptions().keys() & set(re.findall(r"\w+", statement.lower())))
+        self.publish(self.descriptions().keys() & names_in(statement))
         return self.source.spark.sql(statement)
 
     @cached_property
@@ -92,6 +103,16 @@ class Views:
         month_ends = self._with_status(monthly.month_end_accounts(self.source.deliveries(RECENT)))
         return self._with_derived(monthly.account_base(month_ends, self.settings))
 
+    @cached_property
+    def signups_monthly(self) -> DataFrame:
+        """Per month, the real companies that signed up, the share of them paying, and their seats."""
+        return monthly.signup_summary(self.accounts_monthly)
+
+    @cached_property
+    def signups_monthly_by_plan(self) -> DataFrame:
+        """Each month's real signups by their plan at its end."""
+        return monthly.signups_by_plan(self.accounts_monthly)
+
     @cached_property
     def all_accounts(self) -> DataFrame:
         """The all-accounts feed with plans, durations, company keys and test marks."""
@@ -127,7 +148,7 @@ class Views:
         layers = self._companies
         departments = self.source.current(DEPARTMENT, "company_seq", "depth")
         stages = layers.with_stages(companies.with_departments(self.company_details, departments))
-        rows = layers.with_logins(adoption.with_nth_trips(stages, layers.trips_by_actor))
+        rows = layers.with_logins(layers.with_nth_trips(stages))
         return derive(rows, seat_fill_rate=seat_fill_rate())
 
     @cached_property
@@ -152,6 +173,11 @@ class Views:
         return accounts.with_daily_columns(judged, self.accounts_loaded, self.settings)
 
 
+def names_in(statement: str) -> set[str]:
+    """Every word of a SQL statement that could name a view."""
+    return set(re.findall(r"\w+", statement.lower()))
+
+
 def look_up_landing(spark: SparkSession, dt: date, limit: int | None = None) -> DataFrame:
     """The landed rows of one upload day. A lookup without one is refused."""
     dt, _ = dt_range(dt, None)

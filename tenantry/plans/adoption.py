@@ -13,7 +13,7 @@ from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import EPOCH
 from tenantry.operators.joins import lookup
 from tenantry.operators.ranking import first_rows
-from tenantry.plans.companies import with_rollup
+from tenantry.plans.companies import Rollup
 from tenantry.plans.events import successful_payments
 
 # The milestones that make stages 1 to 5. Each has a column <milestone>_date; stage 0 is the signup.
@@ -22,27 +22,26 @@ STAGES = ("admin_login", "admin_trip", "member_invite", "member_login", "member_
 TRIP_THRESHOLDS = (1, 3, 5, 10)
 
 
-def with_nth_trips(companies: DataFrame, trips: DataFrame, thresholds: Sequence[int] = TRIP_THRESHOLDS) -> DataFrame:
-    """Add the date of each company's n-th countable trip, and the days it took from signup."""
+def nth_trips(trips: DataFrame, thresholds: Sequence[int] = TRIP_THRESHOLDS) -> Rollup:
+    """The date of each company's n-th countable trip."""
     countable = trips.where(usage.is_countable()).select("company_seq", "trip_date")
     earliest = first_rows(countable, ["company_seq"], ["trip_date"], max(thresholds))
-    dates = {f"trip_{n}_date": f"min(if(ordinal = {n}, trip_date, NULL))" for n in thresholds}
-    spans = {f"days_to_trip_{n}": f"datediff(trip_{n}_date, signup_date)" for n in thresholds}
-    return derive(with_rollup(companies, earliest, **dates), **spans)
-
-
-def with_milestones(
-    companies: DataFrame,
-    trips: DataFrame,
-    users: DataFrame,
-    admin_logins: DataFrame,
-    app_logins: DataFrame,
-    payments: DataFrame,
-) -> DataFrame:
-    """Add the day of each adoption milestone and of the first payment, and counts of trips and members."""
-    rows = with_rollup(companies, admin_logins.where("is_success"), admin_login_date="to_date(min(created_at))")
-    rows = with_rollup(
-        rows,
+    return Rollup.of(earliest, **{f"trip_{n}_date": f"min(if(ordinal = {n}, trip_date, NULL))" for n in thresholds})
+
+
+def with_days_to_trips(companies: DataFrame, thresholds: Sequence[int] = TRIP_THRESHOLDS) -> DataFrame:
+    """Add to companies that carry their ``nth_trips`` the days that each took from signup."""
+    return derive(companies, **{f"days_to_trip_{n}": f"datediff(trip_{n}_date, signup_date)" for n in thresholds})
+
+
+def console_milestones(admin_logins: DataFrame) -> Rollup:
+    """The day of the first successful login to the admin console."""
+    return Rollup.of(admin_logins.where("is_success"), admin_login_date="to_date(min(created_at))")
+
+
+def trip_milestones(trips: DataFrame) -> Rollup:
+    """The first trip of the admin and of a member, the last trip, and how many trips and driving members there are."""
+    return Rollup.of(
         trips.where(usage.is_countable()),
         counts={
             "admin_trips": "count_if(is_admin_created)",
@@ -53,16 +52,23 @@ def with_milestones(
         member_trip_date="min(if(NOT is_admin_created, trip_date, NULL))",
         last_trip_date="max(trip_date)",
     )
+
+
+def member_milestones(users: DataFrame, app_logins: DataFrame) -> Rollup:
+    """When the first member was invited and the first logged in, and how many have logged in."""
     members = users.where(~usage.is_admin()).where("user_uid IS NOT NULL")
     first_logins = app_logins.groupBy("user_uid").agg(*named(first_login_at="min(created_at)"))
-    rows = with_rollup(
-        rows,
+    return Rollup.of(
         lookup(members, first_logins, ["user_uid"]),
         counts={"members_logged_in": "count(DISTINCT if(first_login_at IS NULL, NULL, user_uid))"},
         member_invite_date="to_date(min(created_at))",
         member_login_date="to_date(min(first_login_at))",
     )
-    return with_rollup(rows, successful_payments(payments), first_payment_date="to_date(min(created_at))")
+
+
+def payment_milestones(payments: DataFrame) -> Rollup:
+    """The day of the first successful payment."""
+    return Rollup.of(successful_payments(payments), first_payment_date="to_date(min(created_at))")
 
 
 def with_stage(companies: DataFrame, as_of: date) -> DataFrame:

@@ -6,7 +6,8 @@ the join than any other. Catalyst drops a rollup, and its scans, when a report u
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -31,14 +32,30 @@ USER_STATES = {
 }
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """Aggregates with one row per ``company_seq``. For a company without a row, ``counts`` are 0 and the rest null."""
+
+    rows: DataFrame
+    counts: Sequence[str] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, counts: Mapping[str, Expr] | None = None, **others: Expr) -> Rollup:
+        """The aggregates over each company's rows."""
+        counts = counts or {}
+        return cls(rows.groupBy("company_seq").agg(*named(**counts, **others)), list(counts))
+
+    def onto(self, companies: DataFrame) -> DataFrame:
+        """The companies with these aggregates added."""
+        joined = companies.join(self.rows, "company_seq", "left")
+        return derive(joined, **{name: f"coalesce({name}, 0)" for name in self.counts}) if self.counts else joined
+
+
 def with_rollup(
     companies: DataFrame, rows: DataFrame, counts: Mapping[str, Expr] | None = None, **others: Expr
 ) -> DataFrame:
-    """Add aggregates over each company's rows. Without rows, ``counts`` are 0 and the others null."""
-    counts = counts or {}
-    rollup = rows.groupBy("company_seq").agg(*named(**counts, **others))
-    joined = companies.join(rollup, "company_seq", "left")
-    return derive(joined, **{name: f"coalesce({name}, 0)" for name in counts}) if counts else joined
+    """Add a ``Rollup`` of the rows to the companies."""
+    return Rollup.of(rows, counts, **others).onto(companies)
 
 
 def with_test_mark(companies: DataFrame, settings: Settings) -> DataFrame:
@@ -50,10 +67,15 @@ def with_test_mark(companies: DataFrame, settings: Settings) -> DataFrame:
     ).drop("folded_name")
 
 
+def newest_pay_states(pay_states: DataFrame) -> Rollup:
+    """The columns of each company's newest pay state."""
+    columns = [name for name in pay_states.columns if name not in ("pay_state_id", "company_seq")]
+    return Rollup.of(pay_states, **{name: f"max_by({name}, pay_state_id)" for name in columns})
+
+
 def with_pay_state(companies: DataFrame, pay_states: DataFrame) -> DataFrame:
     """Add the columns of each company's newest pay state; they are null for a company without one."""
-    columns = [name for name in pay_states.columns if name not in ("pay_state_id", "company_seq")]
-    return with_rollup(companies, pay_states, **{name: f"max_by({name}, pay_state_id)" for name in columns})
+    return newest_pay_states(pay_states).onto(companies)
 
 
 def profile(companies: DataFrame, pay_states: DataFrame, as_of: date, settings: Settings) -> DataFrame:
@@ -68,9 +90,14 @@ def profile(companies: DataFrame, pay_states: DataFrame, as_of: date, settings:
     )
 
 
+def user_counts(users: DataFrame) -> Rollup:
+    """The number of each company's users in total, by state and by role."""
+    return Rollup.of(users, _user_counts())
+
+
 def with_users(companies: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the number of users in total, by state and by role."""
-    return with_rollup(companies, users, _user_counts())
+    """Add the ``user_counts``."""
+    return user_counts(users).onto(companies)
 
 
 def user_summary(companies: DataFrame, users: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:

@@ -1,7 +1,7 @@
 """Daily company state and running totals.
 
 Totals are recomputed from all events instead of added up day by day, so late, edited and deleted events
-always land on the right day.
+always land on the right day. Trips enter as tallies: partial totals of a company over one trip, a day or a month.
 """
 
 from __future__ import annotations
@@ -17,11 +17,36 @@ from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import lookup
 from tenantry.plans.companies import with_rollup
 from tenantry.plans.events import successful_payments
+from tenantry.sources.schemas import declare
+
+TALLY_COLUMNS = declare(
+    """company_seq bigint, first_date date, last_date date, trips bigint, distance bigint, admin_trips bigint,
+    member_trips bigint"""
+)
+
+
+def tally(trips: DataFrame) -> DataFrame:
+    """Each countable, dated trip as a tally of its own. Its other columns stay."""
+    return derive(
+        trips.where(usage.is_countable() & F.isnotnull("trip_date")),
+        first_date="trip_date",
+        last_date="trip_date",
+        trips="1L",
+        admin_trips="bigint(is_admin_created)",
+        member_trips="bigint(NOT is_admin_created)",
+    )
+
+
+def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    """One tally per company and further keys."""
+    sums = {name: f"sum({name})" for name in ("trips", "distance", "admin_trips", "member_trips")}
+    dates = {"first_date": "min(first_date)", "last_date": "max(last_date)"}
+    return tallies.groupBy("company_seq", *keys).agg(*named(**dates, **sums))
 
 
 def with_totals(
     companies: DataFrame,
-    trips: DataFrame,
+    tallies: DataFrame,
     users: DataFrame,
     admin_logins: DataFrame,
     app_logins: DataFrame,
@@ -32,15 +57,15 @@ def with_totals(
     so_far = F.col("created_at") < day + timedelta(days=1)
     rows = with_rollup(
         companies.withColumn("snapshot_date", F.lit(day)),
-        trips.where(usage.is_countable() & (F.col("trip_date") <= day)),
+        tallies.where(F.col("last_date") <= day),
         counts={
-            "trip_count_total": "count(*)",
+            "trip_count_total": "sum(trips)",
             "trip_distance_total": "sum(distance)",
-            "admin_trip_count_total": "count_if(is_admin_created)",
-            "member_trip_count_total": "count_if(NOT is_admin_created)",
+            "admin_trip_count_total": "sum(admin_trips)",
+            "member_trip_count_total": "sum(member_trips)",
         },
-        first_trip_date="min(trip_date)",
-        last_trip_date="max(trip_date)",
+        first_trip_date="min(first_date)",
+        last_trip_date="max(last_date)",
     )
     rows = with_rollup(
         rows,
@@ -70,16 +95,16 @@ def with_totals(
     )
 
 
-def trip_totals(companies: DataFrame, trips: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each company's running ``trips`` and ``distance`` on each of the days, from one pass over the trips.
+def trip_totals(companies: DataFrame, tallies: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each company's running ``trips`` and ``distance`` on each of the days, from one pass over the tallies.
 
     All history before the first day collapses into one row per company before it is spread over the days.
     """
     first_day = F.lit(min(days))
     steps = (
-        trips.where(usage.is_countable() & (F.col("trip_date") <= max(days)))
-        .groupBy("company_seq", F.greatest("trip_date", first_day).alias("counts_from"))
-        .agg(*named(trips="count(*)", distance="sum(distance)"))
+        tallies.where(F.col("last_date") <= max(days))
+        .groupBy("company_seq", F.greatest("last_date", first_day).alias("counts_from"))
+        .agg(*named(trips="sum(trips)", distance="sum(distance)"))
     )
     everyone = companies.select("company_seq").join(steps, "company_seq", "left")
     daily = derive(everyone, snapshot_date=F.explode(F.lit(sorted(set(days)))))

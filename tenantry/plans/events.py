@@ -8,23 +8,31 @@ from tenantry.functions import billing, usage
 from tenantry.functions.columns import derive, is_true, named
 from tenantry.operators.joins import lookup, stack_labelled
 
+# A purpose code means something only within its company.
+PURPOSE_KEY = ["company_seq", "purpose_code"]
 PURPOSE_LABELS = ("purpose_name", "purpose_type", "is_general_business")
+# What ``enrich_trips`` reads of a trip.
+ENRICHED_FROM = (
+    *PURPOSE_KEY, *usage.COUNTABLE_COLUMNS, "is_admin_created", "gps_distance", "driving_type", "oil_amount",
+    "toll_amount", "etc_amount", "approval_status", "connected_car_save",
+)
+TRIP_COST = "coalesce(oil_amount, 0) + coalesce(toll_amount, 0) + coalesce(etc_amount, 0)"
 
 
-def enrich_trips(trips: DataFrame, purposes: DataFrame) -> DataFrame:
-    """Add each trip's purpose, whether it counts, who made it and which product features it used.
+def purpose_labels(purposes: DataFrame) -> DataFrame:
+    """What each company's codes mean, by their newest definition. Deleted purposes still label their old trips."""
+    return purposes.groupBy(*PURPOSE_KEY).agg(*named(**{name: f"max_by({name}, setup_id)" for name in PURPOSE_LABELS}))
 
-    A purpose code means something only within its company. Deleted purposes still label their old trips.
-    """
-    key = ["company_seq", "purpose_code"]
-    labels = purposes.groupBy(*key).agg(*named(**{name: f"max_by({name}, setup_id)" for name in PURPOSE_LABELS}))
+
+def enrich_trips(trips: DataFrame, purposes: DataFrame) -> DataFrame:
+    """Add each trip's purpose, whether it counts, who made it and which product features it used."""
     return derive(
-        lookup(trips, labels, key),
+        lookup(trips, purpose_labels(purposes), PURPOSE_KEY),
         is_countable=usage.is_countable(),
         actor="if(is_admin_created, 'admin', 'member')",
         is_gps_trip=is_true("gps_distance > 0"),
         has_auto_trigger=usage.has_auto_trigger(),
-        has_cost_entry="coalesce(oil_amount, 0) + coalesce(toll_amount, 0) + coalesce(etc_amount, 0) > 0",
+        has_cost_entry=f"{TRIP_COST} > 0",
         is_in_approval_flow="approval_status IN ('N', 'X')",
         is_connected_car=is_true("connected_car_save != 'N'"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, first_match, named
 from tenantry.functions.dates import EPOCH
+from tenantry.functions.names import name_columns
 from tenantry.operators.calendars import fill_missing_days
 from tenantry.plans.accounts import account_history, with_previous
 from tenantry.plans.identity import with_identity
@@ -115,7 +116,7 @@ def population_change(snapshots: DataFrame, snapshot_dates: DataFrame, settings:
     both_ways = F.inline(F.array(F.struct(*appeared), F.struct(*vanished)))
     # The calendar has one row per day, however many accounts there are.
     dated = rows.join(F.broadcast(calendar), "snapshot_date")
-    changes = dated.select("company_code", "company_name", "corporate_number", both_ways).where("happened")
+    changes = dated.select("company_code", *name_columns(dated), "corporate_number", both_ways).where("happened")
     return with_identity(changes, settings).select(
         "snapshot_date", "company_code", "previous_date", "change_type", "is_test"
     )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 from typing import Self
@@ -11,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive
+from tenantry.functions.names import name_columns
 from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.operators.joins import stack
 from tenantry.operators.segmented import scan_segments
 from tenantry.plans import accounts, adoption, companies, conversion, identity, monthly, revenue, signups
+from tenantry.plans.companies import Rollup
 from tenantry.plans.duplicates import RULE_COLUMNS, USAGE_MEASURES
 from tenantry.scratch import materialize, unstored
 from tenantry.settings import DEFAULTS, Settings
@@ -22,15 +26,21 @@ from tenantry.sources import csv_files, schemas
 from tenantry.sources.schemas import FULL, RECENT, ChangeTable, SnapshotFeed
 from tenantry.sources.snapshots import latest
 from tenantry.sources.source import Source
-from tenantry.sources.warehouse import open_source
+from tenantry.sources.warehouse import Warehouse, open_source
 
-# The snapshot columns that judging an account reads.
+logger = logging.getLogger(__name__)
+
+# The snapshot columns that judging an account reads, besides its name.
 _JUDGED_COLUMNS = (
-    "snapshot_date", "source_dt", "sequence_id", "company_code", "company_name", "signup_date", "pricing_plan",
-    "is_trial_active", "license_count", "trip_count_recent_2w", *USAGE_MEASURES,
+    "snapshot_date", "source_dt", "sequence_id", "company_code", "signup_date", "pricing_plan", "is_trial_active",
+    "license_count", "trip_count_recent_2w", *USAGE_MEASURES,
 )
 
 
+def _judged(snapshots: DataFrame, *more: str) -> DataFrame:
+    return snapshots.select(*_JUDGED_COLUMNS, *name_columns(snapshots), *more)
+
+
 @dataclass
 class _Layers:
     source: Source
@@ -47,17 +57,17 @@ class AccountLayers(_Layers):
 
     def daily_accounts(self) -> DataFrame:
         """Every account and day of the 90-day feed, with its plan and status."""
-        return self._with_status(self.source.snapshots(RECENT).select(*_JUDGED_COLUMNS))
+        return self._with_status(_judged(self.source.snapshots(RECENT)))
 
     def latest_accounts(self) -> DataFrame:
         """Each account's newest row in the 90-day feed, with its plan and status."""
-        return self._with_status(latest(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS)))
+        return self._with_status(latest(_judged(self.source.deliveries(RECENT))))
 
     def account_lifecycles(self) -> DataFrame:
         """``latest_accounts`` with their origin and lifecycle. They cost a pass over all history, so are stored."""
+        planned = accounts.with_plan(self.source.snapshots(RECENT))
         newest = accounts.lifecycle(
-            accounts.with_plan(self.source.snapshots(RECENT)),
-            "company_name", "signup_device", "pricing_plan", "is_trial_active", "license_count",
+            planned, *name_columns(planned), "signup_device", "pricing_plan", "is_trial_active", "license_count",
             "trip_count_recent_2w", *USAGE_MEASURES,
         )
         return materialize(accounts.with_signup_calendar(accounts.with_attribution(self._with_status(newest))))
@@ -67,7 +77,7 @@ class AccountLayers(_Layers):
 
         These rows are few beside the history behind them. Either way they are stored before they are judged.
         """
-        month_ends = monthly.month_end_accounts(self.source.deliveries(RECENT).select(*_JUDGED_COLUMNS))
+        month_ends = monthly.month_end_accounts(_judged(self.source.deliveries(RECENT)))
         rows = self._with_status(month_ends).select(
             "ref_month", "company_name", "name_norm", "signup_date", "plan_detail", "seats", "is_test", "is_withdrawn",
             "manual_override", *RULE_COLUMNS,
@@ -78,9 +88,9 @@ class AccountLayers(_Layers):
 
     def identities(self, day: date | None = None) -> DataFrame:
         """The all-accounts feed, or one day of it, with plans, company keys and test marks."""
-        columns = (*_JUDGED_COLUMNS, "corporate_number", "signup_device", "first_trip_date_start")
         rows = self._snapshot_of(FULL, day) if day else self.source.snapshots(FULL)
-        return identity.with_identity(accounts.with_plan(rows.select(*columns)), self.settings)
+        judged = _judged(rows, "corporate_number", "signup_device", "first_trip_date_start")
+        return identity.with_identity(accounts.with_plan(judged), self.settings)
 
     def classified_by_usage(self, day: date, key_corrections: DataFrame | None = None) -> DataFrame:
         """The real accounts of one snapshot, classed under the usage policy."""
@@ -213,8 +223,32 @@ class AccountLayers(_Layers):
 class CompanyLayers(_Layers):
     """Layers over the operational tables. Each asks the source only for the columns that it reads."""
 
-    # Lazy layers start no job, as views require.
+    # Lazy layers start no job and read nothing but the tables themselves, as views require.
     lazy: bool = False
+    _fingerprints: dict[ChangeTable, str] = field(default_factory=dict, init=False, repr=False)
+
+    def rollup(self, name: str) -> Rollup:
+        """One of the ``ROLLUPS``: the warehouse's stored edition if that is current, else computed from the tables."""
+        if isinstance(self.source, Warehouse) and not self.lazy:
+            tables = self.source.rollup_tables
+            if edition := tables.editions().get(name):
+                if edition.version == self.rollup_version(name):
+                    return Rollup(tables.read(edition), edition.counts)
+                logger.info("The stored rollup %s is out of date and is not used", name)
+        return ROLLUPS[name].compute(self)
+
+    def rollup_version(self, name: str) -> str:
+        """All that a rollup of a warehouse depends on: the files of its tables, and two settings."""
+        for table in set(ROLLUPS[name].tables) - self._fingerprints.keys():
+            self._fingerprints[table] = str(sum(self.source.change_table(table).fingerprints(depth=0).values()))
+        files = map(self._fingerprints.get, ROLLUPS[name].tables)
+        return "/".join([*files, str(self.settings.event_history_start), *map(repr, self.settings.test_keywords)])
+
+    def with_rollups(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Add rollups to companies."""
+        for name in names:
+            rows = self.rollup(name).onto(rows)
+        return rows
 
     def events(self, table: ChangeTable, *columns: str) -> DataFrame:
         """Current trips or logins from the start of reliable history; undated ones drop out."""
@@ -226,8 +260,7 @@ class CompanyLayers(_Layers):
 
     def marked_companies(self) -> DataFrame:
         """All current companies with their signup time and their test and withdrawn marks."""
-        rows = self.companies("company_code", "company_name", "signup_date", "is_withdrawn")
-        return companies.with_test_mark(rows, self.settings)
+        return self.rollup("marks").rows
 
     def with_pay_state(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of the pay state to companies."""
@@ -281,23 +314,19 @@ class CompanyLayers(_Layers):
 
     def with_milestones(self, rows: DataFrame) -> DataFrame:
         """Add the adoption milestones to companies."""
-        return adoption.with_milestones(
-            rows,
-            trips=self.trips_by_actor,
-            users=self.users,
-            admin_logins=self.events(schemas.LOGIN_ADMIN, "company_seq", "is_success"),
-            app_logins=self.events(schemas.LOGIN_APP, "user_uid"),
-            payments=self.source.current(schemas.PAYMENT, "company_seq", "state", "refund_amount", "created_at"),
-        )
+        return self.with_rollups(rows, "console_logins", "trips", "members", "payments")
+
+    def with_nth_trips(self, rows: DataFrame) -> DataFrame:
+        """Add the dates of the n-th trips, and the days that they took, to companies that carry their signup time."""
+        return adoption.with_days_to_trips(self.with_rollups(rows, "nth_trips"))
 
     def stages(self) -> DataFrame:
         """Every company with its seats, users, milestones and adoption stage as of the run date."""
-        return self.with_stages(self.with_pay_state(self.marked_companies(), "license_count", "is_auto_pay"))
+        return self.with_stages(self.with_rollups(self.marked_companies(), "seats"))
 
     def with_stages(self, seated: DataFrame) -> DataFrame:
         """Add users, milestones and the adoption stage to companies that carry their signup time and seats."""
-        staffed = companies.with_users(seated, self.users)
-        return adoption.with_stage(self.with_milestones(staffed), self.settings.run_date)
+        return adoption.with_stage(self.with_milestones(self.with_rollups(seated, "users")), self.settings.run_date)
 
     def real_stages(self) -> DataFrame:
         """``stages`` without test companies."""
@@ -314,3 +343,47 @@ class CompanyLayers(_Layers):
         real = self.marked_companies().where("NOT is_test")
         terms = revenue.ended_terms(payments, real, self.settings.yesterday, grace_days)
         return revenue.with_term_activity(terms, self.trips("is_admin_created"), charges, grace_days)
+
+
+@dataclass(frozen=True)
+class RollupRule:
+    """The tables that a rollup is computed from, and how."""
+
+    tables: Sequence[ChangeTable]
+    compute: Callable[[CompanyLayers], Rollup]
+
+
+def _marks(layers: CompanyLayers) -> Rollup:
+    rows = layers.companies("company_code", "company_name", "signup_date", "is_withdrawn")
+    return Rollup(companies.with_test_mark(rows, layers.settings))
+
+
+def _seats(layers: CompanyLayers) -> Rollup:
+    pay_states = layers.source.current(schemas.PAY_STATE, "company_seq", "license_count", "is_auto_pay")
+    return companies.newest_pay_states(pay_states)
+
+
+def _console_logins(layers: CompanyLayers) -> Rollup:
+    return adoption.console_milestones(layers.events(schemas.LOGIN_ADMIN, "company_seq", "is_success"))
+
+
+def _members(layers: CompanyLayers) -> Rollup:
+    return adoption.member_milestones(layers.users, layers.events(schemas.LOGIN_APP, "user_uid"))
+
+
+def _payments(layers: CompanyLayers) -> Rollup:
+    payments = layers.source.current(schemas.PAYMENT, "company_seq", "state", "refund_amount", "created_at")
+    return adoption.payment_milestones(payments)
+
+
+# The per-company rollups behind the adoption stages, which a warehouse can store.
+ROLLUPS = {
+    "marks": RollupRule([schemas.COMPANY], _marks),
+    "seats": RollupRule([schemas.PAY_STATE], _seats),
+    "users": RollupRule([schemas.USER], lambda layers: companies.user_counts(layers.users)),
+    "console_logins": RollupRule([schemas.LOGIN_ADMIN], _console_logins),
+    "trips": RollupRule([schemas.TRIP], lambda layers: adoption.trip_milestones(layers.trips_by_actor)),
+    "nth_trips": RollupRule([schemas.TRIP], lambda layers: adoption.nth_trips(layers.trips_by_actor)),
+    "members": RollupRule([schemas.USER, schemas.LOGIN_APP], _members),
+    "payments": RollupRule([schemas.PAYMENT], _payments),
+}

@@ -7,13 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.functions.sql import publish, register_functions
-from tenantry.functions.usage import COUNTABLE_COLUMNS
 from tenantry.jobs.company_daily import store_company_day
+from tenantry.jobs.monthly_usage import USAGE_COLUMNS, monthly_usage, refresh_monthly_usage
 from tenantry.plans import adoption, companies, events, lockouts
 from tenantry.plans.layers import CompanyLayers
+from tenantry.plans.monthly_usage import usage_by_month
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.schemas import LOGIN_ADMIN, PAY_SCHEDULE, PAYMENT, PURPOSE, TRIP
-from tenantry.sources.warehouse import open_source, results_warehouse
+from tenantry.sources.warehouse import Warehouse, open_source, results_warehouse
 
 
 def company_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,21 +76,32 @@ def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its company's own purpose name, whether it counts, and the features that it used."""
     source = open_source(spark, data_dir)
     shown = ("trip_id", "company_seq", "trip_date", "distance", "purpose_code")
-    trips = source.current(
-        TRIP, *shown, *COUNTABLE_COLUMNS, "is_admin_created", "gps_distance", "driving_type", "oil_amount",
-        "toll_amount", "etc_amount", "approval_status", "connected_car_save",
-    )
-    purposes = source.current(PURPOSE, "company_seq", "purpose_code", *events.PURPOSE_LABELS)
+    trips = source.current(TRIP, *shown, *events.ENRICHED_FROM)
+    purposes = source.current(PURPOSE, *events.PURPOSE_KEY, *events.PURPOSE_LABELS)
     return events.enrich_trips(trips, purposes).select(
         *shown, *events.PURPOSE_LABELS, "is_countable", "actor", "is_gps_trip", "has_auto_trigger",
         "has_cost_entry", "is_in_approval_flow", "is_connected_car",
     )
 
 
+def company_monthly_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each company's trips, business mileage, costs and use of features per month.
+
+    A warehouse keeps this as a table, of which only the months that merges have affected are computed again.
+    """
+    source = open_source(spark, data_dir)
+    if isinstance(source, Warehouse):
+        refresh_monthly_usage(source, settings)
+        return monthly_usage(source)
+    trips = source.current(TRIP, "trip_date", "user_uid", "vehicle_seq", "distance", *events.ENRICHED_FROM)
+    purposes = source.current(PURPOSE, *events.PURPOSE_KEY, *events.PURPOSE_LABELS)
+    return usage_by_month(trips, purposes, settings.event_history_start).select(*USAGE_COLUMNS)
+
+
 def nth_trip_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """When each company made its first, third, fifth and tenth real trip: the candidate activation moments."""
     layers = CompanyLayers.open(spark, data_dir, settings)
-    reached = adoption.with_nth_trips(layers.companies("signup_date"), layers.trips())
+    reached = layers.with_nth_trips(layers.companies("signup_date"))
     return reached.drop("signup_date").selectExpr("*", "trip_5_date IS NOT NULL AS reached_five")
 
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.functions.dates import week_days
+from tenantry.functions.names import name_columns
 from tenantry.plans import accounts, conversion, weekly
 from tenantry.plans.layers import AccountLayers
 from tenantry.settings import DEFAULTS, Settings
@@ -77,7 +78,8 @@ def weekly_new_payments(
 def fixed_window_conversion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Signup weeks compared by payment within 14 and 30 days, beside how long each has been observed."""
     source = open_source(spark, data_dir)
-    lifecycles = accounts.lifecycle(accounts.with_plan(source.snapshots(RECENT)), "company_name")
+    planned = accounts.with_plan(source.snapshots(RECENT))
+    lifecycles = accounts.lifecycle(planned, *name_columns(planned))
     marked = accounts.with_test_mark(lifecycles, source.overrides(), settings)
     return weekly.fixed_window_conversion(marked, source.deliveries(RECENT))
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.functions.dates import on_days
-from tenantry.plans import adoption, retention, risk, usage_cohorts
+from tenantry.plans import retention, risk, usage_cohorts
 from tenantry.plans.layers import CompanyLayers
 from tenantry.settings import DEFAULTS, Settings
 
@@ -43,13 +43,13 @@ def segment_churn(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def activation_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How fast retained and withdrawn companies reached each activation milestone, as quartiles."""
     layers = CompanyLayers.open(spark, data_dir, settings)
-    return retention.activation_comparison(adoption.with_nth_trips(layers.real_stages(), layers.trips_by_actor))
+    return retention.activation_comparison(layers.with_nth_trips(layers.real_stages()))
 
 
 def activation_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which early trip count best separates the companies that stayed from those that withdrew."""
     layers = CompanyLayers.open(spark, data_dir, settings)
-    reached = adoption.with_nth_trips(layers.marked_companies().where("NOT is_test"), layers.trips())
+    reached = layers.with_nth_trips(layers.marked_companies().where("NOT is_test"))
     return retention.activation_threshold_sweep(reached, settings.activation_days)
 
 
@@ -83,5 +83,5 @@ def withdrawal_model_quality(spark: SparkSession, data_dir: str, settings: Setti
 
 def _risk_scores(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     layers = CompanyLayers.open(spark, data_dir, settings)
-    milestones = adoption.with_nth_trips(layers.with_milestones(layers.marked_companies()), layers.trips_by_actor)
+    milestones = layers.with_nth_trips(layers.with_milestones(layers.marked_companies()))
     return risk.score_out_of_fold(risk.early_adoption(milestones, settings))

@@ -1,22 +1,28 @@
-"""Reports on revenue, renewals and the history of contracts."""
+"""Reports on revenue, renewals, trials and the history of contracts."""
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantry.functions.dates import EPOCH
 from tenantry.functions.sql import publish
-from tenantry.plans import events, history, revenue
+from tenantry.functions.usage import COUNTABLE_COLUMNS
+from tenantry.operators.joins import stack
+from tenantry.plans import events, history, revenue, trials
 from tenantry.plans.layers import CompanyLayers
 from tenantry.scratch import materialize
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.csv_files import report_folder, write_report
-from tenantry.sources.schemas import COMPANY, PAY_SCHEDULE, PAY_STATE, PAYMENT
-from tenantry.sources.source import MissingData
+from tenantry.sources.schemas import COMPANY, PAY_SCHEDULE, PAY_STATE, PAY_STATE_HISTORY, PAYMENT, TRIAL_HISTORY, TRIP
+from tenantry.sources.source import MissingData, Source
 from tenantry.sources.warehouse import open_source, results_warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def monthly_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue per month, plan and purpose of payment, with refunds and failed or booked charges apart."""
@@ -59,9 +65,10 @@ def company_state_history(
     source = open_source(spark, data_dir)
     if source.uploads(COMPANY).isEmpty() and not source.current(COMPANY, "company_seq").isEmpty():
         raise MissingData(f"{data_dir} has companies but none of the change folders that they came from")
-    landed = F.col("dt") <= (last_dt or date.max)
+    last_dt = min(last_dt or date.max, _newest_folder(source))
+    landed = F.col("dt") <= last_dt
     runs = history.state_history(source.uploads(COMPANY).where(landed), source.uploads(PAY_STATE).where(landed))
-    stored = results_warehouse(spark, data_dir, warehouse_dir).history_table.replace(runs)
+    stored = results_warehouse(spark, data_dir, warehouse_dir).history_table.replace(runs, last_dt=last_dt)
     return publish(stored, "company_state_history")
 
 
@@ -74,10 +81,38 @@ def company_states_on_day(
 ) -> DataFrame:
     """Every company's plan and contract on a past day, by default the report date.
 
-    This reads the history as it was last stored, and builds it only if there is none.
+    A day's changes come in the next day's folder. The stored history is used if it includes that folder, and is
+    otherwise built again first, provided that newer folders have landed.
     """
-    warehouse = results_warehouse(spark, data_dir, warehouse_dir)
-    stored = warehouse.history_table.read()
-    if stored is None:
-        stored = company_state_history(spark, data_dir, warehouse_dir=warehouse.root)
-    return history.states_on(stored, as_of or settings.report_date)
+    day, warehouse = as_of or settings.report_date, results_warehouse(spark, data_dir, warehouse_dir)
+    stored_dt = warehouse.history_table.notes().get("last_dt")
+    if stored_dt is None or stored_dt <= day:
+        newest = _newest_folder(open_source(spark, data_dir))
+        if stored_dt is None or stored_dt < newest:
+            company_state_history(spark, data_dir, warehouse_dir=warehouse.root)
+        if newest <= day:
+            logger.warning("The changes of %s have not landed yet; the states are the last known ones", day)
+    return history.states_on(warehouse.history_table.read(), day)
+
+
+def trial_outcomes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Every trial ever granted, with its trips, and whether it converted, was cancelled, expired or is still open.
+
+    Archives have no history tables, so for one of those ``warehouse_dir`` must name the warehouse that stores them.
+    """
+    source, histories = open_source(spark, data_dir), open_source(spark, warehouse_dir or data_dir)
+    return trials.outcomes(
+        histories.current(TRIAL_HISTORY, "pay_state_id", "company_seq", "trial_begin_date", "trial_end_date"),
+        histories.current(PAY_STATE_HISTORY, "pay_state_id", "trial_begin_date", "trial_cancel_date"),
+        source.current(TRIP, "company_seq", "trip_date", *COUNTABLE_COLUMNS),
+        source.current(PAYMENT, "company_seq", "state", "refund_amount", "contract_begin_date"),
+        settings.yesterday,
+    )
+
+
+def _newest_folder(source: Source) -> date:
+    """The last upload day of companies or pay states; the epoch if there is none."""
+    days = stack(*(source.uploads(table).select("dt") for table in (COMPANY, PAY_STATE)))
+    return days.agg(F.max("dt")).first()[0] or EPOCH

@@ -6,7 +6,7 @@ Nothing in a report reads the clock, so the same settings and data always give t
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from pathlib import Path
@@ -106,7 +106,11 @@ class Settings:
     @classmethod
     def from_toml(cls, path: str | Path) -> Settings:
         """Read settings from a TOML file whose keys are field names; unknown keys are an error."""
-        values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        return cls.from_values(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def from_values(cls, values: Mapping[str, object]) -> Settings:
+        """Settings from plain values by field name, in which lists stand for tuples."""
         return cls(**{name: _frozen(value) for name, value in values.items()})
 
 

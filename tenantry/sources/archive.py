@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenantry.operators.versions import current_rows
 from tenantry.sources import schemas, snapshots
 from tenantry.sources.landing import dt_range
+from tenantry.sources.literals import no_rows
 from tenantry.sources.projection import DERIVED_COLUMNS, project
 from tenantry.sources.schemas import COMPANY, TRIP, TRIP_DELETED, ChangeTable, Columns, Feed, SnapshotFeed, ddl
 from tenantry.sources.source import Source, apply_tombstones, wanted_columns
@@ -54,6 +55,10 @@ class Archive(Source):
         first_dt, last_dt = dt_range(first_dt, last_dt)
         return self.uploads(feed).where(f"dt BETWEEN DATE '{first_dt}' AND DATE '{last_dt}'")
 
+    def has(self, feed: Feed) -> bool:
+        """Whether archives hold the feed."""
+        return feed.name in _DATASET_OF
+
     def deliveries(self, feed: SnapshotFeed) -> DataFrame:
         return snapshots.conform(self.uploads(feed), feed)
 
@@ -79,7 +84,7 @@ class Archive(Source):
         return current_rows(deliveries, table.key, table.keep).drop("source_dt")
 
     def _raw(self, feed: Feed) -> DataFrame:
-        if feed.name not in _DATASET_OF:
+        if not self.has(feed):
             raise ValueError(f"The archive does not hold the feed {feed.name!r}")
         dataset = _DATASET_OF[feed.name]
         rows = self._dataset(dataset, _UNCUT_COMPANY if feed is COMPANY else feed.columns)
@@ -89,3 +94,16 @@ class Archive(Source):
         schema = ddl({**columns, "dt": "date", "feed": "string"})
         rows = self.spark.read.schema(schema).parquet(self.dataset_path(name))
         return rows.where(F.col("dt") <= self.as_of) if self.as_of else rows
+
+
+class EmptyArchive(Archive):
+    """Every table with its declared columns and no rows, for planning without any data."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, "")
+
+    def side_table(self, name: str) -> DataFrame:
+        return no_rows(self.spark, schemas.SIDE_TABLES[name])
+
+    def _dataset(self, name: str, columns: Columns) -> DataFrame:
+        return no_rows(self.spark, {**columns, "dt": "date", "feed": "string"})

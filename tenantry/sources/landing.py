@@ -21,6 +21,9 @@ class Uploads(Protocol):
     def read(self, feed: Feed, first_dt: date, last_dt: date | None = None) -> DataFrame:
         """The feed's declared columns and ``dt``, for one upload day or an inclusive range of them."""
 
+    def has(self, feed: Feed) -> bool:
+        """Whether the feed has ever been uploaded here."""
+
 
 def dt_range(first_dt: date | None, last_dt: date | None) -> tuple[date, date]:
     """Check a range of upload days. There is no default, so nobody scans all history by accident."""
@@ -51,6 +54,10 @@ class LandingZone:
         """The upload days that have a folder, oldest first."""
         return [date.fromisoformat(day) for day in paths.partition_values(self.spark, self.folder(feed), "dt")]
 
+    def has(self, feed: Feed) -> bool:
+        """Whether the feed has a folder for any day."""
+        return bool(self.days(feed))
+
     def read(self, feed: Feed, first_dt: date, last_dt: date | None = None) -> DataFrame:
         """The rows of one upload day or an inclusive range. Files of other days are not even listed."""
         first_dt, last_dt = dt_range(first_dt, last_dt)

@@ -56,6 +56,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _open(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, as Spark's readers understand it."""
     file_system, location = _open(spark, path)

@@ -22,9 +22,7 @@ def project(source: DataFrame, table: ChangeTable, *also: str) -> DataFrame:
     Flags that the source keeps as Y/N or 1/0 become booleans, and null stays null.
     """
     present = set(source.columns)
-    fallbacks = dict(DERIVED_COLUMNS)
-    if table.changed_at != "updated_at":
-        fallbacks["updated_at"] = "NULL"
+    fallbacks = DERIVED_COLUMNS | dict.fromkeys(table.optional, "NULL")
     if missing := [name for name in table.columns if name not in present and name not in fallbacks]:
         raise ValueError(f"The source of table {table.name!r} lacks the declared columns {missing}")
     typed = [

@@ -127,6 +127,10 @@ class ChangeTable:
     event_time: str | None = None
     # The time by which the source tells what changed.
     changed_at: str = "updated_at"
+    # What rows are looked up by. Files are sorted by it, and only then by the id.
+    cluster_by: tuple[str, ...] = ()
+    # Columns that a source may lack, which are then null.
+    optional: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -159,9 +163,10 @@ PAY_STATE_HISTORY = ChangeTable("company_pay_state_history", {"history_id": "big
 TRIAL_HISTORY = ChangeTable(
     "trial_history",
     declare(
-        """trial_id bigint, company_seq bigint, trial_begin_date date, trial_end_date date,
+        """trial_id bigint, pay_state_id bigint, company_seq bigint, trial_begin_date date, trial_end_date date,
         license_count bigint, plan_level bigint, created_at timestamp_ntz, updated_at timestamp_ntz"""
     ),
+    optional=("pay_state_id", "plan_level"),
 )
 USER = ChangeTable(
     "user",
@@ -199,6 +204,7 @@ TRIP = ChangeTable(
         app_version string, created_at timestamp_ntz, updated_at timestamp_ntz"""
     ),
     event_time="trip_date",
+    cluster_by=("company_seq", "trip_date"),
 )
 # Tombstones: trips that the source removed for good, which no search for changed rows would find.
 TRIP_DELETED = ChangeTable(
@@ -225,6 +231,7 @@ LOGIN_APP = ChangeTable(
     keep=Keep.FIRST,
     event_time="created_at",
     changed_at="created_at",
+    optional=("updated_at",),
 )
 PAYMENT = ChangeTable(
     "payment",
@@ -258,11 +265,13 @@ VEHICLE = ChangeTable(
     ),
 )
 
-# The tables that reports read, which the daily merge covers by default.
+# The tables that the daily merge always covers.
 CORE_TABLES = (
     COMPANY, PAY_STATE, USER, PURPOSE, DEPARTMENT, TRIP, TRIP_DELETED, LOGIN_ADMIN, LOGIN_APP, PAYMENT, PAY_SCHEDULE,
 )
-CHANGE_TABLES = {table.name: table for table in (*CORE_TABLES, PAY_STATE_HISTORY, TRIAL_HISTORY, VEHICLE)}
+# It covers these too wherever they have landed.
+HISTORY_TABLES = (PAY_STATE_HISTORY, TRIAL_HISTORY)
+CHANGE_TABLES = {table.name: table for table in (*CORE_TABLES, *HISTORY_TABLES, VEHICLE)}
 
 Feed = SnapshotFeed | ChangeTable
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive
+from tenantry.functions.dates import on_days
 from tenantry.operators.joins import stack
 from tenantry.sources.rulings import standing_overrides
-from tenantry.sources.schemas import DAILY_FEEDS, SIDE_TABLES, ChangeTable, Feed, SnapshotFeed, ddl
+from tenantry.sources.schemas import DAILY_FEEDS, SIDE_TABLES, TRIP, ChangeTable, Feed, SnapshotFeed, ddl
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +23,10 @@ class MissingData(LookupError):
 
 
 class Source(ABC):
-    """A folder with the business's data. Side tables lie in it as ``<name>.parquet``."""
+    """A folder with the business's data. Side tables lie in it as ``<name>.parquet``.
+
+    Wherever a source has stored the folded form of a ``company_name``, it comes along as ``folded_name``.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -56,6 +60,12 @@ class Source(ABC):
             logger.warning("%s; reports on that day show no accounts", problem)
         return self._day(feed, day)
 
+    def company_trips(self, company_seq: int, first_day: date, last_day: date) -> DataFrame:
+        """One company's current trips of a period. It has no default, so nobody opens every month by accident."""
+        if not (first_day and last_day and first_day <= last_day):
+            raise ValueError("Looking up trips needs a first day and a last day that is not before it")
+        return self._trips_on_days(first_day, last_day).where(F.col("company_seq") == company_seq)
+
     def company_names(self) -> DataFrame:
         """The ``company_name`` of every snapshot row ever uploaded."""
         return stack(*(self.uploads(feed).select("company_name") for feed in DAILY_FEEDS))
@@ -72,6 +82,9 @@ class Source(ABC):
         """The manual override of each account that has one."""
         return standing_overrides(self.side_table("account_rulings"))
 
+    def _trips_on_days(self, first_day: date, last_day: date) -> DataFrame:
+        return self.current(TRIP).where(on_days("trip_date", first_day, last_day))
+
     def _lacks_day(self, feed: SnapshotFeed, day: date) -> bool:
         keyed = self.uploads(feed).where("company_code IS NOT NULL")
         return keyed.where(F.col("snapshot_date") == day).isEmpty() and not keyed.isEmpty()

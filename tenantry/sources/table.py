@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import named
-from tenantry.operators.sizing import cluster_for_writing
+from tenantry.operators.joins import stack
+from tenantry.operators.sizing import cluster_for_writing, shuffle_partitions
 from tenantry.sources import paths
 from tenantry.sources.literals import no_rows
+from tenantry.sources.records import Record
 from tenantry.sources.schemas import Columns, ddl
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -47,6 +49,9 @@ class StoredTable:
     partitioning: Sequence[Partitioning]
     # Files are sorted by these columns, so that lookups can skip row groups.
     cluster_by: Sequence[str]
+    # Further text columns, which every write works out from the others so that no reader has to.
+    computed: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    parquet_options: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def home_sql(self) -> str:
@@ -60,11 +65,12 @@ class StoredTable:
 
     def partitions(self) -> set[Partition]:
         """The partitions that have a folder."""
-        return set(map(_partition, paths.partition_values(self.spark, self.path, *self._partition_columns)))
+        return set(map(partition_named, paths.partition_values(self.spark, self.path, *self._partition_columns)))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows, with the partition column, of the whole table or of some partitions."""
-        columns = {**self.columns, **{level.column: level.data_type for level in self.partitioning}}
+        levels = {level.column: level.data_type for level in self.partitioning}
+        columns = {**self.columns, **dict.fromkeys(self.computed, "string"), **levels}
         stored = self.partitions()
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
@@ -72,6 +78,31 @@ class StoredTable:
         folders = [self.path] if wanted == stored else map(self._folder, wanted)
         return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*folders).selectExpr(*columns)
 
+    def read_below(self, parents: Collection[Partition], depth: int) -> DataFrame:
+        """The rows of the partitions whose first ``depth`` levels are among the ``parents``."""
+        return self.read([partition for partition in self.partitions() if _parent(partition, depth) in parents])
+
+    def sizes(self, depth: int | None = None) -> DataFrame:
+        """The ``files`` and ``bytes`` of each ``partition``, or of its first levels, from a listing that opens no file.
+
+        Spark never gives two files one name, so the ``fingerprint`` of the names changes with every write.
+        """
+        files = no_rows(self.spark, {"path": "string", "length": "bigint"})
+        if paths.exists(self.spark, self.path):
+            files = self.spark.read.option("recursiveFileLookup", True).load(self.path, "binaryFile")
+        levels = [f"regexp_extract(path, '.*/{column}=([^/]+)/', 1)" for column in self._partition_columns]
+        name = ", ".join([*levels, "substring_index(path, '/', -1)"])
+        return (
+            files.select("path", "length")
+            .coalesce(shuffle_partitions(files))
+            .groupBy(F.concat_ws("/", *map(F.expr, levels[:depth])).alias("partition"))
+            .agg(*named(files="count(*)", bytes="sum(length)", fingerprint=f"bit_xor(xxhash64({name}, length))"))
+        )
+
+    def fingerprints(self, depth: int) -> dict[Partition, int]:
+        """The fingerprints of ``sizes``. At depth 0 that is one for the whole table, unless it has no file."""
+        return {partition_named(row.partition): row.fingerprint for row in self.sizes(depth).collect()}
+
     def only(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         """Narrow what ``read`` returned to some partitions, without listing the files again."""
         names = ", ".join(f"'{_folder_name(partition)}'" for partition in partitions)
@@ -98,24 +129,38 @@ class StoredTable:
         self.recover()
         replaced = self.partitions().intersection(partitions)
         observed = self._write(rows, "overwrite", {**measures, "_written": f"collect_set({self.home_sql})"})
-        for partition in replaced.difference(map(_partition, observed.pop("_written"))):
+        for partition in replaced.difference(map(partition_named, observed.pop("_written"))):
             nothing = no_rows(self.spark, self.columns).drop(*self._partition_columns)
             nothing.write.mode("overwrite").parquet(self._folder(partition))
         return observed
 
+    def rewrite(self, files: Mapping[Partition, int]) -> None:
+        """Write partitions again with the same rows, each as at most so many files that hold a range of its order."""
+        rows = self.read(files)
+        single = [partition for partition, count in files.items() if count == 1]
+        parts = [self.only(rows, single).repartition(*self._partition_columns)] if single else []
+        for partition in files.keys() - single:
+            order = [*self._partition_columns, *self.cluster_by]
+            parts.append(self.only(rows, [partition]).repartitionByRange(files[partition], *order))
+        self._save(stack(*parts), "overwrite")
+
     def _write(self, rows: DataFrame, mode: str, measures: dict[str, str]) -> dict:
         levels = {level.column: F.expr(level.expression) for level in self.partitioning}
         # Measures are taken after the last shuffle, where a retried task is not counted twice.
         observation = Observation()
-        arranged = (
-            cluster_for_writing(rows.withColumns(levels), *levels)
-            .observe(observation, *named(rows="count(*)", **measures))
-            .selectExpr(*dict.fromkeys([*self.columns, *levels]))
-            .sortWithinPartitions(*levels, *self.cluster_by)
-        )
-        arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*levels).parquet(self.path)
+        dealt = cluster_for_writing(rows.withColumns(levels), *levels)
+        self._save(dealt.observe(observation, *named(rows="count(*)", **measures)), mode)
         return observation.get
 
+    def _save(self, dealt: DataFrame, mode: str) -> None:
+        """Let each task write one sorted file for each partition of which it has rows."""
+        levels = self._partition_columns
+        complete = dealt.selectExpr(*dict.fromkeys([*self.columns, *levels]))
+        for name, compute in self.computed.items():
+            complete = complete.withColumn(name, compute())
+        writer = complete.sortWithinPartitions(*levels, *self.cluster_by).write.mode(mode).partitionBy(*levels)
+        writer.options(partitionOverwriteMode="dynamic", **self.parquet_options).parquet(self.path)
+
     def _folder(self, partition: Partition) -> str:
         names = map("=".join, zip(self._partition_columns, _folder_name(partition).split("/"), strict=True))
         return "/".join([self.path, *names])
@@ -134,16 +179,31 @@ class ReplacedTable:
 
     def read(self) -> DataFrame | None:
         """The newest complete edition, if there is one."""
-        finished = paths.finished_folders(self.spark, f"{self.path}/edition=*")
-        return self.spark.read.parquet(max(finished)) if finished else None
+        folder = self._newest()
+        return self.spark.read.parquet(folder) if folder else None
+
+    def notes(self) -> dict:
+        """What was noted when that edition was written."""
+        folder = self._newest()
+        return Record(self.spark, f"{folder}/_notes").read() if folder else {}
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Store the rows as the next edition and return them as stored."""
         last = max(map(int, paths.partition_values(self.spark, self.path, "edition")), default=0)
         folder = f"{self.path}/edition={last + 1:08d}"
-        rows.write.parquet(folder)
+        if notes:
+            Record(self.spark, f"{folder}/_notes").write(notes)
+        rows.write.mode("append").parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _newest(self) -> str | None:
+        return max(paths.finished_folders(self.spark, f"{self.path}/edition=*"), default=None)
+
+
+def partition_named(folder_name: str) -> Partition:
+    """The partition that a value of ``home_sql`` or of ``sizes`` stands for."""
+    return None if folder_name == _NULL_FOLDER else folder_name
+
 
 def _folder_sql(values: Iterable[str]) -> str:
     return " || '/' || ".join(f"coalesce(cast({value} AS string), '{_NULL_FOLDER}')" for value in values)
@@ -153,5 +213,5 @@ def _folder_name(partition: Partition) -> str:
     return _NULL_FOLDER if partition is None else partition
 
 
-def _partition(folder_name: str) -> Partition:
-    return None if folder_name == _NULL_FOLDER else folder_name
+def _parent(partition: Partition, depth: int) -> Partition:
+    return partition_named("/".join(_folder_name(partition).split("/")[:depth]))

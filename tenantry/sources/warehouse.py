@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantry.functions.dates import on_days
+from tenantry.functions.text import fold
+from tenantry.operators.versions import Keep
 from tenantry.scratch import new_folder
 from tenantry.sources import paths
 from tenantry.sources.archive import Archive
+from tenantry.sources.bucketed import BucketedTables
 from tenantry.sources.landing import LandingZone, nothing_landed
+from tenantry.sources.records import Record
 from tenantry.sources.run_log import RunLog
-from tenantry.sources.schemas import ChangeTable, Columns, Feed, SnapshotFeed
+from tenantry.sources.schemas import CHANGE_TABLES, DAILY_FEEDS, TRIP, ChangeTable, Columns, Feed, SnapshotFeed
 from tenantry.sources.snapshots import conform
 from tenantry.sources.source import MissingData, Source, wanted_columns
 from tenantry.sources.table import Partitioning, ReplacedTable, StoredTable
@@ -25,10 +31,20 @@ _BY_DAY = [Partitioning("snapshot_date", "date", "snapshot_date")]
 # Operational tables are split by runs of ids, so that an edit or a day's new rows touch few files.
 IDS_PER_BLOCK = 2**18
 _ID_BLOCKS = 4096
+# Unicode normalisation is slow and keeps filters from reaching a scan, so names are folded once, as they are stored.
+_FOLDED_NAME = {"folded_name": partial(fold, "company_name")}
+# In a clustered table, so many rows share the statistics by which a lookup skips a row group, and a page within it.
+ROWS_PER_GROUP = 2**15
+_ROWS_PER_PAGE = 2**12
+
+
+def id_blocks(table: ChangeTable) -> Partitioning:
+    """The run of ids that a row of the table belongs to. There is a fixed number of them at most."""
+    return Partitioning("id_block", "int", f"cast(pmod({table.key} div {IDS_PER_BLOCK}, {_ID_BLOCKS}) AS int)")
 
 
 class Warehouse(Source):
-    """A root folder that holds ``landing``, ``tables``, ``run_log``, ``reports`` and stream ``checkpoints``."""
+    """A root folder that holds ``landing``, ``tables``, ``views``, ``run_log``, ``reports`` and ``checkpoints``."""
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
@@ -56,16 +72,47 @@ class Warehouse(Source):
     def snapshot_table(self, feed: SnapshotFeed) -> StoredTable:
         """A feed's typed snapshots, with the times at which each row was first and last loaded."""
         typed = conform(nothing_landed(self.spark, feed), feed)
-        return self.daily_table(feed.table_name, dict(typed.dtypes) | _LOAD_STAMPS, "company_code")
+        name, columns = feed.table_name, dict(typed.dtypes) | _LOAD_STAMPS
+        computed = _FOLDED_NAME if feed in DAILY_FEEDS else {}
+        return StoredTable(self.spark, name, self.table_path(name), columns, _BY_DAY, ["company_code"], computed)
 
     def change_table(self, table: ChangeTable) -> StoredTable:
-        """The stored copy of an operational table, with each row's upload day and load time."""
-        block = f"cast(pmod({table.key} div {IDS_PER_BLOCK}, {_ID_BLOCKS}) AS int)"
-        levels = [Partitioning("id_block", "int", block)]
-        if table.event_time:
-            levels.insert(0, Partitioning("event_month", "date", f"trunc({table.event_time}, 'month')"))
-        columns = {**table.columns, "source_dt": "date", "loaded_at": "timestamp"}
-        return StoredTable(self.spark, table.name, self.table_path(table.name), columns, levels, [table.key])
+        """The stored copy of an operational table, with each row's upload day and load time.
+
+        Folders go by month and id, which is how changes arrive; the order within files goes by what readers look up.
+        An append-only table never has a file rewritten by a merge, so it needs no blocks of ids.
+        """
+        month = Partitioning("event_month", "date", f"trunc({table.event_time}, 'month')")
+        months = [month] if table.event_time else []
+        return StoredTable(
+            self.spark,
+            table.name,
+            self.table_path(table.name),
+            columns={**table.columns, "source_dt": "date", "loaded_at": "timestamp"},
+            partitioning=months if months and table.keep is Keep.FIRST else [*months, id_blocks(table)],
+            cluster_by=[*table.cluster_by, table.key],
+            computed=_FOLDED_NAME if "company_name" in table.columns else {},
+            parquet_options=_skipping_options(table.cluster_by[0]) if table.cluster_by else {},
+        )
+
+    def loaded_table(self, table: ChangeTable) -> StoredTable:
+        """``change_table``, provided that it has been merged into."""
+        return self._loaded(self.change_table(table))
+
+    def tables(self) -> dict[str, StoredTable]:
+        """The tables that the daily loads and merges write, by name."""
+        declared = [*map(self.snapshot_table, DAILY_FEEDS), *map(self.change_table, CHANGE_TABLES.values())]
+        return {table.name: table for table in declared}
+
+    @property
+    def rollup_tables(self) -> BucketedTables:
+        """The stored rollups, with one row per company each."""
+        return BucketedTables(self.spark, self.table_path("company_rollups"), "company_seq")
+
+    @property
+    def view_definitions(self) -> Record:
+        """The deployed views."""
+        return Record(self.spark, f"{self.root}/views")
 
     @property
     def override_table(self) -> ReplacedTable:
@@ -81,29 +128,42 @@ class Warehouse(Source):
         return self.landing.read(feed, date.min, date.max)
 
     def snapshots(self, feed: SnapshotFeed) -> DataFrame:
-        return self._loaded(self.snapshot_table(feed)).read().drop(*_LOAD_STAMPS)
+        return _checked(self._loaded(self.snapshot_table(feed)).read()).drop(*_LOAD_STAMPS)
 
     def deliveries(self, feed: SnapshotFeed) -> DataFrame:
         return self.snapshots(feed)
 
     def current(self, table: ChangeTable, *columns: str, since: date | None = None) -> DataFrame:
-        rows = self._loaded(self.change_table(table)).read()
+        rows, wanted = _checked(self.loaded_table(table).read()), wanted_columns(table, columns, since)
         if since:
             rows = rows.where((F.col("event_month") >= since.replace(day=1)) & (F.col(table.event_time) >= since))
-        return rows.selectExpr(*wanted_columns(table, columns, since))
+        return rows.selectExpr(*wanted, *(_FOLDED_NAME if "company_name" in wanted else ()))
+
+    def side_table(self, name: str) -> DataFrame:
+        if not paths.exists(self.spark, self.dataset_path(name)):
+            raise MissingData(f"{self.root} has no table {name}")
+        return super().side_table(name)
 
     def overrides(self) -> DataFrame:
         """The synced override table, or the rulings themselves until there is one."""
         synced = self.override_table.read()
         return super().overrides() if synced is None else synced
 
+    def _trips_on_days(self, first_day: date, last_day: date) -> DataFrame:
+        """Only the period's months are listed. In their files, a filter on the company skips most row groups."""
+        years = range(first_day.year, last_day.year + 1)
+        starts = (date(year, month, 1) for year in years for month in range(1, 13))
+        months = {str(start) for start in starts if first_day.replace(day=1) <= start <= last_day}
+        rows = self.loaded_table(TRIP).read_below(months, depth=1)
+        return rows.where(on_days("trip_date", first_day, last_day)).select(*TRIP.columns)
+
     def _lacks_day(self, feed: SnapshotFeed, day: date) -> bool:
         days = self.snapshot_table(feed).partitions()
         return bool(days) and str(day) not in days
 
     def _day(self, feed: SnapshotFeed, day: date) -> DataFrame:
         """One day, without listing the files of all the others."""
-        return self._loaded(self.snapshot_table(feed)).read([str(day)]).drop(*_LOAD_STAMPS)
+        return _checked(self._loaded(self.snapshot_table(feed)).read([str(day)])).drop(*_LOAD_STAMPS)
 
     def _loaded(self, table: StoredTable) -> StoredTable:
         """The table, provided that a load has run for it. One that brought no rows will do."""
@@ -124,3 +184,21 @@ def results_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     warehouse = source if isinstance(source, Warehouse) and not warehouse_dir else Warehouse.at(spark, warehouse_dir)
     logger.info("Results are stored in %s", warehouse.root)
     return warehouse
+
+
+def _skipping_options(column: str) -> dict[str, object]:
+    """Small row groups and pages, whose ranges rule most of them out, and a Bloom filter for values within a range."""
+    return {
+        "parquet.block.row.count.limit": ROWS_PER_GROUP,
+        "parquet.page.row.count.limit": _ROWS_PER_PAGE,
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.expected.ndv#{column}": ROWS_PER_GROUP,
+    }
+
+
+def _checked(stored: DataFrame) -> DataFrame:
+    """Make it an error to use the ``folded_name`` of a file that has none, which would read as having no name."""
+    if "folded_name" not in stored.columns:
+        return stored
+    problem = "raise_error('A table was written without folded names; run compact --everything on it')"
+    return stored.withColumn("folded_name", F.expr(f"coalesce(folded_name, if(company_name IS NULL, NULL, {problem}))"))

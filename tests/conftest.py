@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tenantry.cli import main
 from tenantry.operators import running
 from tenantry.session import build_session
+from tenantry.sources.schemas import SIDE_TABLES
 from tenantry.sources.warehouse import Warehouse
 from tests.rough_data import roughen
 
@@ -45,6 +48,24 @@ def rough_archive(sample_archive, tmp_path_factory) -> str:
     return roughen(sample_archive, str(tmp_path_factory.mktemp("rough")))
 
 
+@pytest.fixture(scope="session")
+def replayed(spark, sample_archive, tmp_path_factory) -> str:
+    """A warehouse that has replayed the sample archive through the command line. Tests change only copies of it."""
+    root = str(tmp_path_factory.mktemp("replayed"))
+    for name in SIDE_TABLES:
+        shutil.copyfile(f"{sample_archive}/{name}.parquet", f"{root}/{name}.parquet")
+    replay = ["--data", root, "--archive", sample_archive, "--dt", "2026-01-01", "--through", "2026-11-21"]
+    for command in (["load", "recent"], ["load", "full"], ["merge"]):
+        main([*command, *replay])
+    return root
+
+
+@pytest.fixture(scope="module")
+def filled(replayed, tmp_path_factory) -> str:
+    """This module's own copy of that warehouse."""
+    return str(shutil.copytree(replayed, tmp_path_factory.mktemp("filled") / "warehouse"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

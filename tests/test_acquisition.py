@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tenantry import Settings
+from tenantry.jobs.change_merge import merge_changes
 from tenantry.plans import acquisition
 from tenantry.queries import catalog
-from tests.helpers import frame, values
+from tenantry.sources.schemas import COMPANY, PAY_STATE, TRIP, USER
+from tests.helpers import by_key, frame, land, values
 
 
 def test_channels_keep_withdrawn_accounts_and_unknown_origins(spark):
@@ -43,6 +46,26 @@ def test_the_first_trip_rate_covers_only_accounts_that_are_old_enough(spark):
     ]
 
 
+def test_the_followup_list_leaves_out_only_what_is_known_to_need_no_call(spark, warehouse):
+    kinds = {1: "stalled", 2: "invited", 3: "unknown", 4: "expanded", 5: "single seat", 6: "테스트", 7: "withdrawn"}
+    withdrawn = {**dict.fromkeys(kinds, False), 3: None, 7: True}
+    driven = {"trip_date": "2024-04-21", "is_deleted": False}
+    changes = {
+        COMPANY: [dict(company_seq=key, company_name=kinds[key], is_withdrawn=withdrawn[key]) for key in kinds],
+        PAY_STATE: [dict(pay_state_id=key, company_seq=key, license_count=1 if key == 5 else 4) for key in (1, 2, 5)],
+        USER: [dict(user_id=1, company_seq=2, user_uid="lee", enabled_state="Y", created_at="2024-04-29 09:00:00")],
+        TRIP: [dict(trip_id=key, company_seq=key, is_admin_created=key == 1, **driven) for key in (1, 4)],
+    }
+    (dt,) = {land(warehouse, table, "2024-05-01", rows) for table, rows in changes.items()}
+    merge_changes(warehouse, warehouse.landing, dt)
+    listed = catalog()["adoption_followup_list"](spark, warehouse.root, Settings(run_date=dt))
+    assert by_key(listed, "company_name", "stage", "is_stalled", "invited_but_no_trip", "seat_fill_rate") == {
+        "stalled": (2, True, False, None),
+        "invited": (3, False, True, 0.25),
+        "unknown": (0, False, False, None),
+    }
+
+
 @pytest.mark.parametrize(
     ("report", "total", "question"),
     [

@@ -127,10 +127,14 @@ def test_a_single_seat_company_is_never_stalled(spark):
     seated = derive(seats, signup_date="DATE '2024-01-01'", members_active="0")
     by_admin = {"trip_date": "2024-02-20", "is_deleted": False, "is_admin_created": True}
     trips = rows_of(spark, schemas.TRIP, *({"company_seq": company, **by_admin} for company in (1, 2, 3)))
-    nothing = (
-        rows_of(spark, table) for table in (schemas.USER, schemas.LOGIN_ADMIN, schemas.LOGIN_APP, schemas.PAYMENT)
-    )
-    stages = adoption.with_stage(adoption.with_milestones(seated, trips, *nothing), TODAY)
+    for rollup in (
+        adoption.console_milestones(rows_of(spark, schemas.LOGIN_ADMIN)),
+        adoption.trip_milestones(trips),
+        adoption.member_milestones(rows_of(spark, schemas.USER), rows_of(spark, schemas.LOGIN_APP)),
+        adoption.payment_milestones(rows_of(spark, schemas.PAYMENT)),
+    ):
+        seated = rollup.onto(seated)
+    stages = adoption.with_stage(seated, TODAY)
     assert by_key(stages, "company_seq", "stage", "stage_label", "days_stuck", "is_stalled") == {
         1: (2, "admin_trip", 10, False),
         2: (2, "admin_trip", 10, True),

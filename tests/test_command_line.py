@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import shutil
-
 import pytest
 
 from tenantry import Settings
 from tenantry.cli import main
 from tenantry.jobs.company_daily import company_daily_table
 from tenantry.queries import catalog, plain_sql
-from tenantry.sources.schemas import LEGACY, RECENT, SIDE_TABLES, USER
+from tenantry.sources.schemas import LEGACY, RECENT, USER
 from tenantry.sources.warehouse import Warehouse
 from tenantry.streaming.signup_counts import weekly_signup_counts
 from tests.helpers import assert_same_table, day, frame, land, run_sql, snapshot, values
@@ -18,18 +16,6 @@ from tests.helpers import assert_same_table, day, frame, land, run_sql, snapshot
 TODAY = ["--run-date", "2026-11-21"]
 
 
-@pytest.fixture(scope="module")
-def filled(spark, sample_archive, tmp_path_factory) -> str:
-    """A warehouse that has replayed the sample archive."""
-    root = str(tmp_path_factory.mktemp("filled"))
-    for name in SIDE_TABLES:
-        shutil.copyfile(f"{sample_archive}/{name}.parquet", f"{root}/{name}.parquet")
-    replay = ["--data", root, "--archive", sample_archive, "--dt", "2026-01-01", "--through", "2026-11-21"]
-    for command in (["load", "recent"], ["load", "full"], ["merge"]):
-        main([*command, *replay])
-    return root
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -65,6 +51,15 @@ def test_reports_store_their_results_in_the_warehouse_they_read(spark, filled):
     assert not company_daily_table(Warehouse(spark, filled)).read(["2026-11-19"]).isEmpty()
 
 
+def test_a_companys_trips_are_the_same_in_the_warehouse_and_the_archive(spark, filled, sample_archive, tmp_path):
+    (busiest,) = run_sql("SELECT mode(company_seq) FROM trip_feed", sample_archive)[0].to_pylist()
+    period = ["--first-day", "2026-09-15", "--last-day", "2026-11-02"]
+    for name, folder in (("stored", filled), ("raw", sample_archive)):
+        main(["trips", str(busiest), *period, "--data", folder, "--save", str(tmp_path / name)])
+    assert values(spark.read.parquet(str(tmp_path / "stored"))) == values(spark.read.parquet(str(tmp_path / "raw")))
+    assert set(values(spark.read.parquet(str(tmp_path / "stored")), "company_seq")) == {busiest}
+
+
 def test_the_day_of_a_report_is_never_assumed(spark, sample_archive):
     with pytest.raises(SystemExit, match="--run-date"):
         main(["report", "adoption_stages", "--data", sample_archive])

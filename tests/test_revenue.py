@@ -129,7 +129,7 @@ def test_a_pay_state_that_moves_away_uncovers_the_older_one(spark):
     ]
 
 
-def test_the_history_is_stored_and_looked_up_by_day(spark, warehouse):
+def test_the_history_is_stored_and_looked_up_by_day(spark, warehouse, caplog):
     first, last = (
         land(warehouse, COMPANY, dt, [{"company_seq": 1, "plan_level": plan, "updated_at": f"{dt} 00:00:00"}])
         for dt, plan in (("2024-05-02", 1), ("2024-05-04", 3))
@@ -140,10 +140,15 @@ def test_the_history_is_stored_and_looked_up_by_day(spark, warehouse):
         return values(company_states_on_day(spark, warehouse.root, as_of=day(when)), "plan_name")
 
     company_state_history(spark, warehouse.root, last_dt=first)
-    assert plans_on("2024-05-03") == ["free"]
+    assert plans_on("2024-05-01") == ["free"]
+    assert warehouse.history_table.notes() == {"last_dt": first}
+    assert plans_on("2024-05-03") == ["premium"]
+    assert warehouse.history_table.notes() == {"last_dt": last}
     whole = values(company_state_history(spark, warehouse.root))
     assert values(company_state_history(spark, warehouse.root)) == values(warehouse.history_table.read()) == whole
     assert list(map(plans_on, ["2024-04-30", "2024-05-02", "2024-05-03"])) == [[], ["free"], ["premium"]]
+    assert "not landed yet" not in caplog.text
+    assert plans_on("2024-05-04") == ["premium"] and "not landed yet" in caplog.text
 
 
 def test_a_warehouse_without_its_change_folders_has_no_history(spark, warehouse, tmp_path):

@@ -8,6 +8,7 @@ from tenantry.jobs import company_daily, views
 from tenantry.jobs.change_merge import merge_changes
 from tenantry.jobs.frozen_reports import FrozenReport
 from tenantry.jobs.overrides import sync_overrides
+from tenantry.plans.company_daily import tally
 from tenantry.plans.layers import CompanyLayers
 from tenantry.queries import plain_sql
 from tenantry.sources.archive import Archive
@@ -67,7 +68,7 @@ def test_a_company_day_is_replaced_even_by_nothing_and_others_stay(spark, wareho
 def test_restating_takes_in_late_trips_on_exactly_the_given_days(spark, warehouse):
     def trips(*dates):
         trip = {"company_seq": 1, "distance": 5, "is_deleted": False}
-        return frame(spark, TRIP.columns, [{**trip, "trip_date": at} for at in dates])
+        return tally(frame(spark, TRIP.columns, [{**trip, "trip_date": at} for at in dates]))
 
     companies = frame(spark, "company_seq bigint", [(1,), (2,)])
     company_daily.store_trip_totals(warehouse, companies, trips("2024-05-02"), [FIRST, SECOND])
