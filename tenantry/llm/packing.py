@@ -47,7 +47,7 @@ def pack(
     a sequence depends on how the input is split. A sequence's pieces are adjacent rows.
 
     A null or empty text is the end-of-document id alone. Every row is packed, also one that is repeated or
-    has no id. An empty table gives no pieces.
+    has no id. Of pieces that tie in length, the earlier is placed first. An empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

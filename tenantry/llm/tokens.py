@@ -44,15 +44,17 @@ _BYTE_SPELLINGS = _byte_spellings()
 class Vocabulary:
     """A tokenizer that travels to the executors with the job, and the id that ends each document.
 
-    The spelling of a special token in a text is ordinary text, so a document cannot forge one.
+    The ids are those of the tokenizer itself, which reads the spelling of a special token as that token. With
+    ``escape_special`` it is ordinary text instead, so that a document cannot forge one.
     """
 
     definition: str = field(repr=False)
     size: int
     end_id: int
+    escape_special: bool = False
 
     @classmethod
-    def load(cls, path: str | None = None, end_id: int = END_OF_DOCUMENT) -> Vocabulary:
+    def load(cls, path: str | None = None, end_id: int = END_OF_DOCUMENT, escape_special: bool = False) -> Vocabulary:
         """Read a tokenizer file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
         parsed = json.loads(definition)
@@ -60,14 +62,18 @@ class Vocabulary:
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if not plain or splitter["add_prefix_space"] or parsed["normalizer"]:
             raise ValueError("Only byte-level BPE without a normaliser or an added leading space is supported")
-        return cls(definition, max(end_id, *parsed["model"]["vocab"].values()) + 1, end_id)
+        added = parsed["added_tokens"]
+        if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip")):
+            raise ValueError("Added tokens that depend on their surroundings are not supported")
+        highest = max(end_id, *parsed["model"]["vocab"].values(), *(token["id"] for token in added))
+        return cls(definition, highest + 1, end_id, escape_special)
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Slices of the rows, the ids of their texts end to end, and the number of ids of each text.
 
         Every text ends with ``end_id``, which is all that a null or empty text has.
         """
-        encoder = _encoder(self.definition)
+        encoder = _encoder(self.definition, self.escape_special)
         for rows in slices(batches):
             ids, bounds = encoder.encode(rows["text"])
             yield rows, np.insert(ids, bounds[1:], self.end_id), np.diff(bounds) + 1
@@ -76,9 +82,13 @@ class Vocabulary:
 class _ChunkEncoder:
     """Remembers the ids of chunks of text by their 64-bit hash; looking words up is far faster than tokenising."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, escape_special: bool) -> None:
         tokenizer = Tokenizer.from_str(definition)
         self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        added = tokenizer.get_added_tokens_decoder().items()
+        self._added = {token.content.encode(): code for code, token in added if not (escape_special and token.special)}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._added_spellings = re.compile(b"|".join(map(re.escape, longest_first)))
         # A hash's low bits choose its cell, so there they can give way to the chunk's place in the records.
         self._cells = np.zeros(_CELLS, np.int64)
         # Each record is a number of ids followed by those ids.
@@ -88,12 +98,18 @@ class _ChunkEncoder:
         """The ids of the texts end to end, and where each text's ids start."""
         raw = [text or b"" for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
         data, bounds = b"".join(raw), bounds_of([len(text) for text in raw])
-        cuts = _chunk_bounds(np.frombuffer(data, np.uint8), bounds)
+        cuts = _chunk_bounds(np.frombuffer(data, np.uint8), bounds, *self._added_spans(data, bounds))
         places = self._places(data, cuts[:-1], cuts[1:])
         records = np.frombuffer(self._records, np.uint32)
         sizes = records.take(places).astype(np.int64)
         return records.take(ranges(places + 1, sizes)), bounds_of(sizes)[np.searchsorted(cuts, bounds)]
 
+    def _added_spans(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """The starts and the ends of the added tokens within the texts."""
+        texts = itertools.pairwise(bounds) if any(spelling in data for spelling in self._added) else ()
+        spans = [match.span() for start, end in texts for match in self._added_spellings.finditer(data, start, end)]
+        return np.array(spans, np.int64).reshape(-1, 2).T
+
     def _places(self, data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Where the record of each chunk is, after making those that are missing."""
         if len(self._records) > REMEMBERED_IDS:
@@ -109,21 +125,25 @@ class _ChunkEncoder:
         return places
 
     def _record(self, chunk: bytes) -> int:
-        if _ONE_WORD.fullmatch(chunk):
-            tokens = self._merge(codecs.charmap_decode(chunk, "strict", _BYTE_SPELLINGS)[0])
-        else:
-            tokens = [token for word, _ in self._split(chunk.decode(errors="replace")) for token in self._merge(word)]
-        place = len(self._records)
-        self._records.append(len(tokens))
-        self._records.fromlist([token.id for token in tokens])
+        place, ids = len(self._records), self._ids(chunk)
+        self._records.append(len(ids))
+        self._records.fromlist(ids)
         return place
 
+    def _ids(self, chunk: bytes) -> list[int]:
+        if chunk in self._added:
+            return [self._added[chunk]]
+        if _ONE_WORD.fullmatch(chunk):
+            return [token.id for token in self._merge(codecs.charmap_decode(chunk, "strict", _BYTE_SPELLINGS)[0])]
+        return [token.id for word, _ in self._split(chunk.decode(errors="replace")) for token in self._merge(word)]
+
 
-def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Byte positions at which the byte-level splitter starts a new word, whatever comes before or after.
 
     These are the end of an ASCII letter that any other ASCII character follows, and a space that comes
-    before something that cannot be white space.
+    before something that cannot be white space. An added token, from ``start`` to ``end``, is a chunk of its own,
+    and what comes before it ends as a text would.
     """
     letter = ((data | 0x20) - ord("a")) < 26
     solid = np.arange(256) > ord(" ")
@@ -131,10 +151,11 @@ def _chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
     cut[:-2] |= (data[:-1] == ord(" ")) & solid[data[1:]]
-    cut[text_bounds] = True
+    cut[ranges(start - 1, end - start + 1)] = False
+    cut[text_bounds] = cut[start] = cut[end] = True
     return np.flatnonzero(cut)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _ChunkEncoder:
-    return _ChunkEncoder(definition)
+def _encoder(definition: str, escape_special: bool) -> _ChunkEncoder:
+    return _ChunkEncoder(definition, escape_special)

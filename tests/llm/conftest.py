@@ -18,7 +18,6 @@ def vocabulary() -> Vocabulary:
 def token_ids(vocabulary):
     """A text's ids straight from the tokenizer, followed by the end-of-document id."""
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 

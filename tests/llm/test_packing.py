@@ -12,12 +12,15 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from tenantry.llm import tokens
 from tenantry.llm.packing import differencing, fill_windows, pack, with_checksums
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
-FRAGMENTS = [*" \n\t\r'aZ9.é×ÿß \u0085 　\x1c한😀", "'s", "'ll", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r'aZ9.é×ÿß \u0085 　\x1c한😀", "'s", "'ll", "  ", " the", "<|endoftext|>", "<|endof", "text|>"
+]
 
 
 def encoded(vocabulary, texts):
@@ -31,6 +34,13 @@ def test_ids_are_those_of_the_tokenizer(vocabulary, token_ids, texts):
     assert encoded(vocabulary, texts) == [token_ids(text) for text in texts]
 
 
+def test_special_tokens_count_unless_they_are_escaped(vocabulary):
+    text, escaping = "a <|endoftext|> b", Tokenizer.from_str(vocabulary.definition)
+    escaping.encode_special_tokens = True
+    assert encoded(vocabulary, [text]) == [[64, 220, 50256, 275, 1]]
+    assert encoded(vocabulary.load(escape_special=True), [text]) == [[*escaping.encode(text).ids, 1]]
+
+
 def test_forgetting_words_changes_no_ids(vocabulary, token_ids, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_IDS", 4)
     tokens._encoder.cache_clear()
@@ -51,6 +61,16 @@ def test_differencing_follows_the_textbook_example():
     assert [total for total, _ in differencing([8, 7, 6, 5, 4], 3)] == [8, 11, 11]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 1000), min_size=1, max_size=30), st.integers(1, 6))
+def test_differencing_equals_merging_whole_partitions(sizes, count):
+    partitions = [(name, [0] * (count - 1) + [size]) for name, size in enumerate(sizes)]
+    while len(partitions) > 1:
+        (name, one), (_, other), *partitions = sorted(partitions, key=lambda own: (own[1][0] - own[1][-1], own[0]))
+        partitions.append((name, sorted(map(sum, zip(one, reversed(other))))))
+    assert [total for total, _ in differencing(sizes, count)] == [total for total in partitions[0][1] if total]
+
+
 def test_the_window_count_rises_when_capacity_is_exceeded():
     assert len(fill_windows([6] * 10, capacity=10)) == 10
 
