@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tenantry.llm.arrays import mix
 from tenantry.llm.batches import Batch, map_partitions, texts_of
 from tenantry.llm.tokens import Vocabulary
+from tenantry.operators.sizing import shuffle_partitions
 from tenantry.sources import paths
 
 MANIFEST = "manifest.json"
@@ -96,7 +97,8 @@ def write_training_order(
     manifest.
 
     A null or empty text is the end-of-document id alone. Every row is written, also one that is repeated or
-    has no id. An empty table gives a manifest and no shards.
+    has no id. A very long text runs through as many sequences as it needs. No two sequences tie for a slot, even
+    with equal tokens. An empty table gives a manifest and no shards.
     """
     spark = docs.sparkSession
     if paths.exists(spark, out_dir):
@@ -110,8 +112,10 @@ def write_training_order(
 
         fragments = map_partitions(texts, lambda rows: _fragments(rows, vocabulary, census, layout, key), _FRAGMENTS)
         # Slots are dense, so the bounds of the ranges are known and need no sampling.
-        shard = F.expr(f"cast(slot div {sequences_per_shard} AS int)")
-        in_order = fragments.repartitionById(max(1, layout.shards), shard).sortWithinPartitions("slot", "offset")
+        shards = max(1, layout.shards)
+        tasks = min(shards, shuffle_partitions(docs))
+        task = F.expr(f"cast(slot div {sequences_per_shard} * {tasks} div {shards} AS int)")
+        in_order = fragments.repartitionById(tasks, task).sortWithinPartitions("slot", "offset")
         index = map_partitions(in_order, lambda rows: _write_shards(rows, out_dir, layout, vocabulary.end_id), _INDEX)
         index.write.parquet(f"{out_dir}/index")
     paths.write_bytes(spark, f"{out_dir}/{MANIFEST}", json.dumps(asdict(layout)).encode())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -21,6 +23,21 @@ def test_every_index_gets_a_slot_of_its_own(size):
     assert sorted(permute(np.arange(size), size, "key")) == list(range(size))
 
 
+def test_slots_are_those_of_a_plain_feistel_walk():
+    def scrambled(value):
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def slot(index):
+        left, right = divmod(index, 32)
+        for step_key in struct.unpack("<8Q", hashlib.blake2b(b"key").digest()):
+            left, right = right, left ^ scrambled(right ^ step_key) % 32
+        return walked if (walked := 32 * left + right) < 300 else slot(walked)
+
+    assert permute(np.arange(300), 300, "key").tolist() == list(map(slot, range(300)))
+
+
 def test_slots_depend_on_the_key_and_on_nothing_else():
     indices = np.arange(10_000)
     slots = permute(indices, 10_000, "one")
