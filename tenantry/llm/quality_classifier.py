@@ -76,7 +76,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit the discriminant on the labelled documents and return each row's ``doc_id``, ``score`` and ``log_odds``.
 
     A score depends on the text alone, so equal texts tie, and rows with a repeated or null id are scored like
-    any other. A null text scores as an empty one. Without labels every score is 0.5. No rows give no rows.
+    any other. A null text scores as an empty one, and a very long text is counted whole. Without labels every score
+    is 0.5. No rows give no rows.
     """
     statistics = materialize(document_statistics(docs))
     return QuadraticDiscriminant.fit(statistics, labels).score(statistics)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tenantry.llm.batches import Batch, filter_texts, map_partitions
 from tenantry.llm.isolation_forest import IsolationForest
 from tenantry.llm.labels import binary_labels
+from tenantry.llm.sampling import lowest_lots
 from tenantry.llm.statistics import Counts, count, counts_in, document_statistics, shares
 from tenantry.scratch import materialize
 
@@ -40,7 +41,7 @@ class QualityRules:
 
         As the method prescribes, each tree sees ``rows_per_tree`` rows drawn from the whole corpus.
         """
-        drawn = statistics.orderBy(F.xxhash64(F.lit(seed), *statistics.columns)).limit(trees * rows_per_tree)
+        drawn = lowest_lots(statistics, F.xxhash64(F.lit(seed), *statistics.columns), trees * rows_per_tree)
         forest = IsolationForest.grow(_points(counts_in(drawn.toArrow())), trees, rows_per_tree, seed)
         labelled = cls(forest).judge(statistics.join(binary_labels(labels, "quality"), "doc_id"))
         return cls(forest, _calibrate(labelled.where("NOT base_failed")))
@@ -68,7 +69,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than 50 words, as null and empty texts do, or with more than
     half of its words in repeated windows. It is kept if it passes them and is no anomaly; a score equal to
-    the threshold is none. Every row is judged by its own text, whatever its id. No rows give no rows.
+    the threshold is none. Every row is judged by its own text, whatever its id, and a very long text whole.
+    No rows give no rows.
     """
     statistics = materialize(document_statistics(docs))
     return QualityRules.fit(statistics, labels).judge(statistics)

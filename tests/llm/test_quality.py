@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tenantry.llm import queries
-from tenantry.llm.isolation_forest import IsolationForest
+from tenantry.llm.isolation_forest import IsolationForest, expected_path
 from tenantry.llm.quality_classifier import features, score_quality
 from tenantry.llm.quality_rules import drop_low_quality, judge_quality
+from tenantry.llm.sampling import lowest_lots
 from tenantry.llm.statistics import count
 from tenantry.llm.text import TextBatch
 from tests.helpers import by_key, values
@@ -45,6 +47,29 @@ def test_the_forest_isolates_outliers_first():
     assert centre < 0.45 and centre < edge < far and far > 0.7
 
 
+def test_scores_are_those_of_splitting_the_points_again():
+    points = np.random.default_rng(1).integers(0, 6, size=(40, 2)).astype(float)
+    forest = IsolationForest.grow(points, trees=7, rows_per_tree=40, seed=0)
+
+    def path(point, tree):
+        node, steps, company = 0, 0, points
+        while steps < 6 and np.ptp(company, axis=0).any():
+            feature, threshold = forest.feature[tree, node], forest.threshold[tree, node]
+            right = point[feature] > threshold
+            node, steps, company = 2 * node + 1 + right, steps + 1, company[(company[:, feature] > threshold) == right]
+        return steps + expected_path(len(company))
+
+    means = np.array([np.mean([path(point, tree) for tree in range(7)]) for point in points])
+    assert forest.scores(points) == pytest.approx(2 ** (-means / expected_path(40)))
+
+
+@pytest.mark.parametrize("value", ["id", "if(id % 10 = 0, id, -1)"], ids=["distinct", "mostly one value"])
+def test_a_sample_is_that_of_a_full_sort_but_sorts_few_rows(spark, stored_steps, value):
+    rows, lot = spark.range(50_000, numPartitions=8).selectExpr(f"{value} AS value"), F.xxhash64("value")
+    assert lowest_lots(rows, lot, 100).collect() == rows.orderBy(lot).limit(100).collect()
+    assert stored_steps[-1].count() < 400
+
+
 @pytest.mark.parametrize("rows", [0, 1, 300])
 def test_a_forest_of_equal_points_finds_nothing_unusual(rows):
     forest = IsolationForest.grow(np.ones((rows, 2)), trees=5, rows_per_tree=256, seed=0)
@@ -67,6 +92,14 @@ def test_the_calibrated_forest_rejects_unlabelled_junk(spark, mixed):
     assert values(drop_low_quality(documents(spark, texts, partitions=5), marked), "doc_id") == kept
 
 
+def test_no_threshold_misjudges_fewer_labelled_rows(spark, mixed):
+    texts, marked = mixed
+    rows = judge_quality(documents(spark, texts), marked).join(marked, "doc_id").where("NOT base_failed").collect()
+    scores, good = np.array([row.anomaly_score for row in rows]), np.array([row.quality == 1 for row in rows])
+    fewest = min(((scores <= step / 10_000) != good).sum() for step in range(10_001))
+    assert sum(row.kept != row.quality for row in rows) == fewest
+
+
 def test_the_base_rules_at_their_limits(spark):
     def text(fresh, repeated):
         return " ".join([f"w{number}" for number in range(fresh)] + ["again"] * repeated)
