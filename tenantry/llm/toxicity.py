@@ -21,16 +21,14 @@ from tenantry.llm.arrays import as_lists, owners, tallies
 from tenantry.llm.batches import Batch, map_partitions, slices, texts_of
 from tenantry.llm.deobfuscation import Restorer, count_characters
 from tenantry.llm.labels import binary_labels
+from tenantry.llm.sampling import lowest_lots
 from tenantry.llm.text import TextBatch
 from tenantry.scratch import materialize
 
 MAX_TRAINING_ROWS = 100_000
-MAX_CUES = 20_000
 STEM_LENGTHS = (4, 6)
 # A cue needs this log-likelihood ratio against chance, about that of four toxic texts out of four.
 _MIN_EVIDENCE = 7.0
-# Training looks at this many of a toxic text's strongest cues, which bounds its memory.
-_CUES_PER_TEXT = 64
 # Each cue is assumed to be in this many more harmless texts, which makes cues that only accompany others fade.
 _PRIOR_HARMLESS = 2
 _FITTING_STEPS = 300
@@ -47,10 +45,8 @@ class ToxicityModel:
     leak: float
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, max_cues: int = MAX_CUES
-    ) -> ToxicityModel:
-        """Count characters in all documents, and learn up to ``max_cues`` cues from the ``toxic`` labels.
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> ToxicityModel:
+        """Count characters in all documents, and learn every cue that the ``toxic`` labels give evidence for.
 
         At most ``max_training_rows`` labels are used, chosen by a hash of the id. That bound lets them be
         broadcast, so no text is shuffled.
@@ -58,11 +54,11 @@ class ToxicityModel:
         characters = docs.sparkSession.sparkContext.broadcast(count_characters(docs))
         texts = texts_of(docs).select("doc_id", "text")
         present = binary_labels(labels, "toxic").join(texts.select("doc_id"), "doc_id", "left_semi")
-        sample = materialize(present.orderBy(F.xxhash64("doc_id")).limit(max_training_rows))
+        sample = materialize(lowest_lots(materialize(present), F.xxhash64("doc_id"), max_training_rows))
         toxic, labelled = sample.selectExpr("count_if(label = 1)", "count(*)").first()
         base_rate = (toxic + 0.1) / (labelled + 1)
 
-        candidates = _candidate_cues(texts.join(F.broadcast(sample), "doc_id"), characters, base_rate, max_cues)
+        candidates = _candidate_cues(texts.join(F.broadcast(sample), "doc_id"), characters, base_rate)
         cues, seen, seen_toxic = (candidates[name].to_numpy() for name in ("cue", "seen", "seen_toxic"))
         toxic_texts = texts.join(F.broadcast(sample.where("label = 1")), "doc_id")
         found = _cues_per_text(toxic_texts, characters, cues)
@@ -94,7 +90,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_training_rows: int =
 
     A score depends on the text alone, so equal texts tie, and rows with a repeated or null id are scored like
     any other. Null and empty texts get the score of a text without cues; without labels that is 0.1 for all.
-    No rows give no rows.
+    A very long text is restored and scored whole. No rows give no rows.
     """
     return ToxicityModel.fit(docs, labels, max_training_rows).score(docs)
 
@@ -117,7 +113,7 @@ def _restored_cues(
         yield rows, restored, owner, hashes & ~1
 
 
-def _candidate_cues(labelled: DataFrame, characters: Broadcast, base_rate: float, max_cues: int) -> pa.Table:
+def _candidate_cues(labelled: DataFrame, characters: Broadcast, base_rate: float) -> pa.Table:
     """The words and stems that are in toxic texts more often than chance explains, strongest first."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
@@ -131,13 +127,13 @@ def _candidate_cues(labelled: DataFrame, characters: Broadcast, base_rate: float
     outcomes = [(toxic, base_rate * seen), (seen - toxic, (1 - base_rate) * seen)]
     evidence = sum(F.zeroifnull(observed * F.log(observed / expected)) for observed, expected in outcomes)
     telling = totals.where((toxic > base_rate * seen) & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()
+    return telling.orderBy(evidence.desc(), "cue").toArrow()
 
 
 def _cues_per_text(toxic: DataFrame, characters: Broadcast, cues: np.ndarray) -> pa.ListArray:
-    """For each toxic document, the positions in ``cues`` of its strongest ones."""
+    """For each toxic document, the positions in ``cues`` of all that it has."""
 
-    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
         known = pd.Index(cues)
         for rows, _, owner, hashes in _restored_cues(batches, characters):
             cue = known.get_indexer(hashes)
@@ -145,8 +141,8 @@ def _cues_per_text(toxic: DataFrame, characters: Broadcast, cues: np.ndarray) ->
             found = as_lists(np.bincount(owner, minlength=len(rows)), cue[np.lexsort([cue, owner])])
             yield {"doc_id": rows["doc_id"], "cues": found}
 
-    found = map_partitions(toxic, strongest, "doc_id long, cues array<int>")
-    once_per_id = found.groupBy("doc_id").agg(F.max(F.slice("cues", 1, _CUES_PER_TEXT)).alias("cues"))
+    found = map_partitions(toxic, positions, "doc_id long, cues array<int>")
+    once_per_id = found.groupBy("doc_id").agg(F.max("cues").alias("cues"))
     return once_per_id.toArrow().sort_by("doc_id")["cues"].combine_chunks()
 
 

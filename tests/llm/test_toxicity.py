@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import product
+from math import prod
 
 import pytest
 
@@ -89,6 +90,29 @@ def test_disguises_that_training_never_saw_are_caught_in_long_texts(spark, model
     assert [score >= 0.3 for score in scores.values()] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_every_cue_of_a_long_rant_is_fitted_and_scored_as_in_plain_python(spark):
+    words = ["".join(letters) for letters in product("bdfgk", "aeiou", "lmnr")]
+    marked = [(words[10:], 1)] * 6 + [(words[:10], 1)] * 9 + [(words[:10], 0)] + [(["the"], 0)] * 79 + [(["the"], 1)]
+    base_rate = 16.1 / 97
+    seen = {word: [label for own, label in marked if word in own] for word in words}
+    chances, leak = {word: (sum(own) - base_rate * len(own)) / (len(own) + 1) for word, own in seen.items()}, base_rate
+
+    def score(own):
+        return 1 - (1 - leak) * prod(1 - chances.get(word, 0) for word in own)
+
+    for _ in range(300):
+        blame = [(own, 1 / score(own)) for own, label in marked if label]
+        explained = {word: chances[word] * sum(share for own, share in blame if word in own) for word in words}
+        chances = {word: explained[word] / (len(seen[word]) + 2) for word in words}
+        leak = (leak * sum(share for _, share in blame) + 0.1) / 97
+
+    docs = documents(spark, [" ".join(own) for own, _ in marked])
+    fitted = ToxicityModel.fit(docs, labels(spark, "toxic", [(key, own[1]) for key, own in enumerate(marked)]))
+    probes = [[word] for word in words] + [words[10:], words[3:6], ["the"]]
+    scores = by_key(fitted.score(documents(spark, [" ".join(own) for own in probes])), "doc_id", "score")
+    assert list(scores.values()) == pytest.approx(list(map(score, probes)))
+
+
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     tested = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
