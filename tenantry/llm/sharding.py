@@ -11,41 +11,36 @@ from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, named
 from tenantry.llm.batches import doc_id
-from tenantry.operators.joins import lookup
+from tenantry.operators.running import greatest, smallest, with_group_totals
 from tenantry.operators.sizing import shuffle_partitions
-from tenantry.scratch import materialize, materialize_and_measure
+from tenantry.scratch import materialize
 
 # What a record takes besides its text: an id and a length.
 RECORD_OVERHEAD = 16
 BLOCK_BYTES = 2**28
 
 
-def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None, slack_percent: int = 1) -> DataFrame:
     """Each row's ``doc_id``, ``size``, ``shard``, its ``slot`` and ``byte_offset`` there, and any ``payload``.
 
-    Rows are ordered by a hash of the text and then by id, which mixes sources and makes equal texts
-    neighbours. A row goes to the shard that holds its middle byte, so a shard misses its equal share by at
-    most the size of the largest document. Equal texts move as one unless they are together larger than that.
+    Rows are ordered by a hash of the text and then by id, which mixes sources and makes equal texts neighbours.
+    Every cut moves from its target to the nearest edge of such a group if that is within ``slack_percent`` of a
+    shard's share, and otherwise to the nearest edge of a row. So a cut misses its target by at most that slack or
+    half a document, and equal texts stay together unless they take more than twice the slack.
 
-    A null text has no bytes. Every row gets a slot of its own, also one that is repeated or has no id. With
-    fewer rows than shards some shards stay empty, and no rows give no rows.
+    A null text has no bytes, and a very long one is never split. Every row gets a slot of its own, also one that
+    is repeated or has no id. With fewer rows than shards some shards stay empty, and no rows give no rows.
     """
-    if shards < 1:
-        raise ValueError("There must be at least one shard")
+    if shards < 1 or not 0 <= slack_percent <= 50:
+        raise ValueError("There must be at least one shard, and a slack of at most half a shard")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     carried = {} if payload is None else {"payload": payload}
     size = F.octet_length(text).cast("long") + RECORD_OVERHEAD
     # Rows are numbered before they are stored, so a task that runs again sends each to the same range.
     columns = named(doc_id=doc_id(), size=size, digest=F.xxhash64(text), row=F.monotonically_increasing_id(), **carried)
-    measured, largest = materialize_and_measure(docs.select(*columns), "max(size)")
-    groups = measured.groupBy("digest").agg(F.sum("size").alias("group_size"))
-    oversized = groups.where(F.col("group_size") > (largest or 0))
-    # The rows of a unit stay together. In an oversized group each row is a unit.
-    member = F.when(F.col("group_size").isNotNull(), F.struct("doc_id", "row"))
-    units = derive(lookup(measured, oversized, ["digest"]), member=member).drop("group_size", "row")
-
-    middle = "cast(2 * unit_end - unit_size AS decimal(38))"
-    placed = materialize(derive(_positions(units), shard=f"cast({middle} * {shards} div (2 * total) AS int)"))
+    positions = materialize(_positions(materialize(docs.select(*columns))))
+    grouped = with_group_totals(positions, "digest", group_start=smallest("start"), group_end=greatest("start + size"))
+    placed = materialize(derive(grouped, shard=_shard(shards, slack_percent)))
     # One row per shard.
     firsts = placed.groupBy("shard").agg(*named(first_row="min(position)", first_byte="min(start)"))
     in_shard = named(slot="position - first_row", byte_offset="start - first_byte")
@@ -66,11 +61,27 @@ def write_shards(docs: DataFrame, shards: int, out_dir: str, block_bytes: int =
     in_order.write.partitionBy("shard").parquet(out_dir)
 
 
-def _positions(units: DataFrame) -> DataFrame:
-    """Add each row's global ``position`` and ``start`` byte, its unit's size and end, and the ``total`` of bytes."""
-    count = shuffle_partitions(units)
+def _shard(shards: int, slack_percent: int) -> str:
+    """How many targets are not after a row's middle byte, once that is kept a slack away from its group's ends.
+
+    A target within the slack of an end then lies on one side of the whole group. Places are whole numbers, in units
+    of which a shard has 200 times the total of bytes.
+    """
+
+    def between(start: str, end: str) -> str:
+        return f"cast({start} + {end} AS decimal(38)) * {100 * shards}"
+
+    slack, group_middle = f"cast(total AS decimal(38)) * {2 * slack_percent}", between("group_start", "group_end")
+    lowest = f"least({between('group_start', 'group_start')} + {slack}, {group_middle})"
+    highest = f"greatest({between('group_end', 'group_end')} - {slack}, {group_middle})"
+    return f"cast(least(greatest({between('start', 'start + size')}, {lowest}), {highest}) div total div 200 AS int)"
+
+
+def _positions(measured: DataFrame) -> DataFrame:
+    """Add each row's global ``position`` and ``start`` byte, and the ``total`` of bytes."""
+    count, order = shuffle_partitions(measured), ["digest", "doc_id", "row"]
     # The bounds of the ranges come from a sample, so the ranges are stored for both of their readers to agree.
-    ranged = materialize(units.repartitionByRange(count, "digest", "member").withColumn("part", F.spark_partition_id()))
+    ranged = materialize(measured.repartitionByRange(count, *order).withColumn("part", F.spark_partition_id()))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     everything = before.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # One row per range.
@@ -81,12 +92,9 @@ def _positions(units: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("bytes").over(before)).alias("bytes_before"),
         F.sum("bytes").over(everything).alias("total"),
     )
-    by_unit = Window.partitionBy("part").orderBy("digest", "member")
-    by_row = by_unit.orderBy("digest", "member", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_row = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return derive(
         ranged.repartitionById(count, "part").join(F.broadcast(offsets), "part"),
         position=F.col("rows_before") + F.row_number().over(by_row) - 1,
         start=F.col("bytes_before") + F.sum("size").over(by_row) - F.col("size"),
-        unit_end=F.col("bytes_before") + F.sum("size").over(by_unit),
-        unit_size=F.sum("size").over(by_unit.rangeBetween(Window.currentRow, Window.currentRow)),
-    ).drop("part", "digest", "member", "rows_before", "bytes_before")
+    ).drop("part", "row", "rows_before", "bytes_before")

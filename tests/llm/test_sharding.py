@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
-from itertools import groupby
+from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,17 +15,19 @@ from tests.helpers import values
 from tests.llm.corpus import documents, prose
 
 
-def sequential(docs, shards):
+def sequential(docs, shards, slack_percent=1):
     rows = values(docs, "xxhash64(coalesce(text, ''))", "doc_id", "octet_length(coalesce(text, '')) + 16")
-    total, largest = sum(row[2] for row in rows), max(row[2] for row in rows)
-    placed, position, slots, offsets = Counter(), 0, Counter(), Counter()
-    for _, group in groupby(rows, lambda row: row[0]):
-        group = list(group)
-        for unit in [group] if len(group) * group[0][2] <= largest else [[row] for row in group]:
-            shard = (2 * position + len(unit) * unit[0][2]) * shards // (2 * total)
-            for _, doc_id, size in unit:
-                placed[doc_id, size, shard, slots[shard], offsets[shard]] += 1
-                position, slots[shard], offsets[shard] = position + size, slots[shard] + 1, offsets[shard] + size
+    edges = [0, *accumulate(row[2] for row in rows)]
+    group_edges = [0, *(edges[at] for at in range(1, len(rows)) if rows[at][0] != rows[at - 1][0]), edges[-1]]
+    share, cuts = Fraction(edges[-1], shards), []
+    for target in (share * number for number in range(1, shards)):
+        of_group, of_row = (min(own, key=lambda edge: abs(edge - target)) for own in (group_edges, edges))
+        cuts.append(of_group if 100 * abs(of_group - target) <= slack_percent * share else of_row)
+    placed, slots, offsets = Counter(), Counter(), Counter()
+    for (_, doc_id, size), start in zip(rows, edges):
+        shard = bisect_right(cuts, start)
+        placed[doc_id, size, shard, slots[shard], offsets[shard]] += 1
+        slots[shard], offsets[shard] = slots[shard] + 1, offsets[shard] + size
     return placed
 
 
@@ -37,6 +41,14 @@ def test_shards_are_balanced_although_one_text_is_a_third_of_the_rows(spark, par
     assert len(sizes) == 40 and all(abs(size - sum(sizes) / 40) <= largest for size in sizes)
 
 
+@pytest.mark.parametrize("unrelated", [[], [prose(-1, 400)]], ids=["alone", "beside a long text"])
+def test_small_groups_stay_whole_whatever_else_there_is(spark, unrelated):
+    docs = documents(spark, [prose(seed // 3, 20) for seed in range(3000)] + unrelated)
+    assigned = assign_shards(docs, 40, slack_percent=3)
+    assert Counter(values(assigned)) == sequential(docs, 40, slack_percent=3)
+    assert len(set(values(assigned.where("doc_id < 3000"), "doc_id div 3", "shard"))) == 1000
+
+
 def test_exact_repeats_of_a_row_are_spread_too(spark):
     assigned = assign_shards(documents(spark, [(1, "same")] * 12), 4)
     assert values(assigned, "shard", "slot") == [(shard, slot) for shard in range(4) for slot in range(3)]
