@@ -4,11 +4,12 @@ Windows of about an item's size slide over every document. A window whose SimHas
 of an item is a candidate, and an exact comparison of weighted shingles decides. Words are runs of letters and
 digits in any case, so a change of case, punctuation or line breaks hides nothing.
 
-Window sizes come from a ladder, so that items of similar length share their windows. Documents are scanned in
-strides, while an item is indexed at every offset; a verbatim copy thus always has a window at distance zero.
+Window sizes come from a ladder, so that items of similar length share their windows. Documents and items are both
+fingerprinted at every word. A verbatim copy thus always has a window at distance zero, and an edited one has many
+chances to come within the radius. Windows of half an item find the copies that a long insertion has torn in two.
 
-An edit can put every window beyond any useful radius, but a leak cannot lack all of an item's heaviest shingles.
-A text that has one of those is therefore also searched exactly, so no place that reaches the threshold is lost.
+An edit can still put every window beyond it. But a leak cannot lack all of an item's heaviest shingles, so on request
+the texts that have one of those are also searched exactly.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ class Matching:
     """What counts as a leak, and how far to look for one.
 
     ``radius`` is in bits of 64 and is searched through ``blocks`` tables. The benchmark is broadcast
-    ``words_per_pass`` words at a time, with one pass over the corpus for each such part.
+    ``words_per_pass`` words at a time, with one pass over the corpus for each such part. ``exhaustive`` adds
+    the exact search, after which no place that reaches the threshold is missed.
     """
 
     shingle_words: int = 5
@@ -50,6 +52,7 @@ class Matching:
     radius: int = 8
     blocks: int = 3
     words_per_pass: int = 100_000
+    exhaustive: bool = False
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -58,7 +61,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     ``benchmark`` has ``item_id`` and ``text``. The similarity is the share of the item's shingle weight that the
     place has; a tie with the threshold is a leak. A shingle weighs as much as its words, long ones more, divided
     among the items that have it, so the wording of a shared template counts for little. ``start`` and ``end`` are
-    code points. Items and texts with fewer words than a shingle, null ones included, match nothing.
+    code points. An item with fewer words than a shingle is one shingle, which must occur whole. Items and texts
+    without words, null ones included, match nothing. Very long ones are searched whole.
     """
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
     found = []
@@ -89,10 +93,21 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return join_findings(docs, leaking, "left_anti")
 
 
-def window_for(words: int) -> tuple[int, int]:
-    """The longest window of the ladder 1, 2, 3, 4, 6, 8, 12, ... that its stride cannot carry past such an item."""
-    sizes = (size for power in range(words.bit_length()) for size in (2**power, 3 * 2**power))
-    return max((size, stride) for size in sizes if size + (stride := max(1, size // 4)) - 1 <= words)
+def window_for(words: int) -> int:
+    """The longest window of the ladder 1, 2, 3, 4, 6, 8, 12, ... that has one place in such an item per four words.
+
+    A window that could not move within the item would get only one chance with an edited copy.
+    """
+    return max(size for size in _ladder(words) if words - size + 1 >= max(1, size // 4))
+
+
+def _windows(words: int, shingle_words: int) -> set[int]:
+    """An item's window, and the longest that fits into half of it if that is longer than a shingle."""
+    return {window_for(words), *(size for size in _ladder(words // 2)[-1:] if size > shingle_words)}
+
+
+def _ladder(most: int) -> list[int]:
+    return sorted(size for power in range(most.bit_length()) for size in (2**power, 3 * 2**power) if size <= most)
 
 
 def _word_weights(words: Units) -> np.ndarray:
@@ -105,7 +120,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
     def describe(rows: pa.RecordBatch, batch: TextBatch) -> Batch:
         words = batch.terms()
-        weights, shingles = _word_weights(words), words.shingles(matching.shingle_words).distinct()
+        weights, shingles = _word_weights(words), words.shingles(matching.shingle_words, short_too=True).distinct()
         sums = bounds_of(weights)
         weighted = [shingles.hashes, sums[shingles.end] - sums[shingles.start]]
         return {
@@ -166,19 +181,19 @@ class _Finder:
         self._ids = [item.item_id for item in items]
         self._lengths = np.array([len(item.words) for item in items], np.int64)
         self._shingles = [tuple(map(np.array, zip(*item.shingles))) for item in items]
-        windows = [window_for(len(item.words)) for item in items]
-        self._longest = max(windows, default=(1, 1))[0]
+        windows = [_windows(len(item.words), matching.shingle_words) for item in items]
+        self._longest = max(map(max, windows), default=1)
         words = np.array([word for item in items for word in item.words], np.int64)
         weights = np.array([weight for item in items for weight in item.weights], np.int64)
         hasher, first_words = WindowHasher(words, weights, self._longest), bounds_of(self._lengths)
-        # By size and stride: the index, and the item and offset of each window in it.
-        self._ladder: dict[tuple[int, int], tuple[HammingIndex, np.ndarray, np.ndarray]] = {}
-        for size, stride in set(windows):
-            own = np.flatnonzero([window == (size, stride) for window in windows])
+        # By size: the index, and the item and offset of each window in it.
+        self._ladder: dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]] = {}
+        for size in set().union(*windows):
+            own = np.flatnonzero([size in sizes for sizes in windows])
             counts = self._lengths[own] - size + 1
             start, item = ranges(first_words[own], counts), np.repeat(own, counts)
             index = HammingIndex(hasher.fingerprints(start, size), matching.radius, matching.blocks)
-            self._ladder[size, stride] = (index, item, start - first_words[item])
+            self._ladder[size] = (index, item, start - first_words[item])
         anchors = [_anchors(*own, matching.min_similarity) for own in self._shingles]
         hashes = np.concatenate([np.empty(0, np.int64), *anchors])
         distinct, self._anchor_counts = np.unique(hashes, return_counts=True)
@@ -188,7 +203,8 @@ class _Finder:
     def search(self, batch: TextBatch) -> list[tuple[int, int | None, float, int, int]]:
         """The text, item id, similarity, start and end of the best place for each leaked item."""
         words, best = batch.terms(), {}
-        for text, item, first_word in [*sorted(self._candidates(words)), *self._anchored(words)]:
+        anchored = self._anchored(words) if self._matching.exhaustive else ()
+        for text, item, first_word in [*sorted(self._candidates(words)), *anchored]:
             similarity, start, end = self._compare(words, text, item, first_word)
             if similarity >= self._matching.min_similarity and similarity > best.get((text, item), (0,))[0]:
                 best[text, item] = (similarity, start - batch.bounds[text], end - batch.bounds[text])
@@ -197,10 +213,9 @@ class _Finder:
     def _candidates(self, words: Units) -> set[tuple[int, int, int]]:
         """A text, an item and the word at which the item would start, for each close pair of windows."""
         hasher, found = WindowHasher(words.hashes, _word_weights(words), self._longest), set()
-        for (size, stride), (index, item, offset) in self._ladder.items():
-            counts = np.maximum((words.counts - size) // stride + 1, 0)
-            text = owners(counts)
-            start = words.bounds[text] + stride * ranges(np.zeros_like(counts), counts)
+        for size, (index, item, offset) in self._ladder.items():
+            counts = np.maximum(words.counts - size + 1, 0)
+            text, start = owners(counts), ranges(words.bounds[:-1], counts)
             window, entry = index.search(hasher.fingerprints(start, size))
             found.update(zip(text[window].tolist(), item[entry].tolist(), (start[window] - offset[entry]).tolist()))
         return found
@@ -236,7 +251,8 @@ class _Finder:
 
     def _compare(self, words: Units, text: int, item: int, first_word: int) -> tuple[float, int, int]:
         """The exact similarity at a place, with some room for inserted words, and the span of what matches."""
-        width, length = self._matching.shingle_words, self._lengths[item]
+        length = self._lengths[item]
+        width = min(self._matching.shingle_words, length)
         low = max(first_word - _room(length), words.bounds[text])
         high = min(first_word + length + _room(length), words.bounds[text + 1])
         start = np.arange(max(0, high - low - width + 1))

@@ -38,10 +38,10 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius, bloc
     assert set(zip(*HammingIndex(stored, radius, blocks).search(probes))) == set(zip(*close))
 
 
-def test_windows_are_most_of_an_item_and_cannot_stride_past_it():
+def test_windows_are_most_of_an_item_and_can_move_within_it():
     for words in range(1, 2000):
-        size, stride = window_for(words)
-        assert words / 2 < size and size + stride - 1 <= words
+        size = window_for(words)
+        assert words / 2 < size and size + max(1, size // 4) - 1 <= words
 
 
 @pytest.mark.parametrize("words_per_pass", [900, 100_000])
@@ -83,20 +83,45 @@ def plain_search(texts, items):
     return {pair: similarity for pair, similarity in found.items() if similarity >= 0.75}
 
 
-def test_copies_with_several_edited_words_are_those_of_a_plain_search(spark):
-    items = [prose(seed, 20 + seed) for seed in range(60)]
-    items += [f"{prose(70, 20)} {prose(seed, 25)}" for seed in range(71, 75)] + [" ".join([prose(75, 12)] * 3)]
+# Made-up damage, as words removed and added: they are replaced, inserted or deleted, or the copy is torn apart.
+EDITS = [(1, 1), (2, 2), (3, 3), (4, 4), (0, 4), (4, 0), (0, 12), (0, 40)]
+
+
+def damaged_copies(items):
     texts = []
-    # Made-up damage: words are replaced, inserted or deleted, or the copy is torn apart.
     for seed, item in enumerate(items):
-        for removed, added in [(1, 1), (2, 2), (3, 3), (4, 4), (0, 4), (4, 0), (0, 12), (0, 40)]:
+        for removed, added in EDITS:
             words = item.split()
             at = (7 * seed + added) % len(words)
             words[at : at + removed] = [f"changed{number}" for number in range(added)]
             texts.append(" ".join([prose(1000 + seed, seed % 13), *words, prose(2000 + seed, seed % 7)]))
-    texts += [f"{edited(item, [9, 10], 'e')} {edited(item, [1], 'e')}" for item in items]
-    leaks = values(find_leaks(documents(spark, texts), benchmark(spark, items)), "doc_id", "item_id", "similarity")
-    assert {leak[:2]: leak[2] for leak in leaks} == pytest.approx(plain_search(texts, items))
+    return texts
+
+
+def test_the_exhaustive_search_finds_what_a_plain_search_does(spark):
+    items = [prose(seed, 20 + seed) for seed in range(60)]
+    items += [f"{prose(70, 20)} {prose(seed, 25)}" for seed in range(71, 75)] + [" ".join([prose(75, 12)] * 3)]
+    texts = damaged_copies(items) + [f"{edited(item, [9, 10], 'e')} {edited(item, [1], 'e')}" for item in items]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), Matching(exhaustive=True))
+    similarities = {leak[:2]: leak[2] for leak in values(leaks, "doc_id", "item_id", "similarity")}
+    assert similarities == pytest.approx(plain_search(texts, items))
+
+
+def test_fingerprints_alone_find_nine_in_ten_copies_of_each_kind_of_edit(spark):
+    items = [prose(seed, 20 + seed % 60) for seed in range(300)]
+    texts = damaged_copies(items)
+    found = set(values(find_leaks(documents(spark, texts), benchmark(spark, items)), "doc_id", "item_id"))
+    expected = plain_search(texts, items).keys()
+    assert found <= expected
+    for kind in range(len(EDITS)):
+        assert np.mean([pair in found for pair in expected if pair[0] % len(EDITS) == kind]) >= 0.9
+
+
+def test_an_item_of_under_five_words_must_occur_whole(spark):
+    items = ["Zarvath", "pale green", "who wrote the iliad"]
+    texts = ["So, WHO wrote the Iliad?", "who wrote the odyssey", "green pale zarvaths", "Zarvath", "a pale, green sea"]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert values(leaks.drop("row_key")) == [(0, 2, 1.0, 4, 23), (3, 0, 1.0, 0, 7), (4, 1, 1.0, 2, 13)]
 
 
 def test_layout_hides_nothing_and_the_same_words_in_another_order_are_no_leak(spark):
@@ -115,8 +140,8 @@ def test_a_template_that_items_share_is_no_leak(spark):
 
 def test_odd_rows_and_items(spark, odd_docs):
     last_words = " ".join(prose(8, 120_000).split()[-30:])
-    too_short = [(1, None), (2, ""), (3, "the")]
-    items = benchmark(spark, [*too_short, (None, prose(7, 60)), *[(4, prose(6, 70))] * 2, (5, last_words)])
+    wordless = [(1, None), (2, ""), (3, "?!")]
+    items = benchmark(spark, [*wordless, (None, prose(7, 60)), *[(4, prose(6, 70))] * 2, (5, last_words)])
     flagged = report_contamination(odd_docs, items).where("contaminated")
     assert values(flagged, "doc_id", "leaks.item_id") == [(None, [None]), (5, [4]), (7, [5])]
     clean = [row for row in values(odd_docs) if row[0] != 7 and row[1] not in (prose(7, 60), prose(6, 70))]
