@@ -22,7 +22,8 @@ from tenantry.llm.arrays import as_lists, covered, owners, repeats, tallies
 from tenantry.llm.batches import Batch, join_findings, map_partitions, map_texts, slices, texts_of, with_new_text
 from tenantry.llm.identifiers import Identifier, find_identifiers
 from tenantry.llm.text import DIGIT, TextBatch
-from tenantry.operators.joins import lookup
+from tenantry.operators.joins import expand_to_members, lookup
+from tenantry.operators.running import count, with_group_totals
 from tenantry.scratch import materialize
 
 REMOVED = "[REMOVED]"
@@ -55,7 +56,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     without any identifier a lone term is as likely a namesake, so there it takes two that reveal the same one.
 
     Null and empty texts have no spans. Every row gets the spans of its own text, whatever its id. Repeated rows
-    count as one text towards ``min_texts``. No rows give no rows.
+    count as one text towards ``min_texts``. A very long text is searched whole. A disclosure that ties with the
+    threshold reveals, and a term that reveals two identifiers equally counts for the one with the greater hash.
+    No rows give no rows.
     """
     texts = texts_of(docs)
     revealing = materialize(revealing_terms(docs, policy))
@@ -96,7 +99,9 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     # A term that would disclose too little even if it were in all the identifier's documents need not be counted.
     possible = disclosure(F.least("with_entity", "with_term")) >= policy.min_disclosure
-    pairs = held.join(mentions, "text_hash").where(possible).groupBy("entity", "term", "with_entity", "with_term")
+    asking = lookup(held, mentions.select("text_hash", "in_text").distinct(), ["text_hash"], "inner")
+    pairs = expand_to_members(asking, mentions, ["text_hash"], member="entity", size="in_text")
+    pairs = pairs.where(possible).groupBy("entity", "term", "with_entity", "with_term")
     pairs = pairs.agg(*named(together="sum(copies)", texts="count(*)")).where(F.col("texts") >= policy.min_texts)
     scored = pairs.withColumn("disclosure", disclosure(F.col("together")))
     strongest = named(entity="max_by(entity, struct(disclosure, entity))", disclosure="max(disclosure)")
@@ -122,11 +127,18 @@ def _mentions(rows: pa.RecordBatch, batch: TextBatch) -> Batch:
 
 
 def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
-    """Each ``entity`` of enough different texts, with each such text, its ``copies`` and the sum of them all."""
+    """Each ``entity`` of enough different texts, with each such text, its ``copies`` and the sum of them all.
+
+    Identifiers that occur in exactly the same texts, as those of a directory do, are disclosed alike by every term.
+    The greatest of them, which would win each tie, stands for all. ``in_text`` counts the entities of the text.
+    """
     found = map_texts(texts, _mentions, "entity long, text_hash long")
     mentions = materialize(found.groupBy("entity", "text_hash").agg(F.count("*").alias("copies")))
-    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts="count(*)"))
-    return lookup(mentions, entities.where(F.col("texts") >= min_texts).drop("texts"), ["entity"], "inner")
+    places = "struct(bit_xor(text_hash), bit_xor(xxhash64(text_hash)))"
+    entities = mentions.groupBy("entity").agg(*named(with_entity="sum(copies)", texts="count(*)", places=places))
+    alike = entities.where(F.col("texts") >= min_texts).groupBy("places", "with_entity")
+    standing = lookup(mentions, alike.agg(*named(entity="max(entity)")).drop("places"), ["entity"], "inner")
+    return with_group_totals(materialize(standing), "text_hash", in_text=count())
 
 
 def _terms_beside(texts: DataFrame, mentions: DataFrame, cells: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from math import log
 
@@ -87,6 +88,33 @@ def test_every_document_counts_once_for_each_of_its_identifiers(spark):
     assert values(revealing_terms(documents(spark, texts)), "disclosure") == pytest.approx([expected] * 2)
 
 
+def test_disclosures_equal_counting_every_term_with_every_identifier(spark):
+    chance, terms = random.Random(0), [first + second for first in "bcdfghjk" for second in "aeiou"]
+    held = []
+    for _ in range(300):
+        people = chance.sample(range(10), chance.choice([0, 0, 1, 2]))
+        own_words = {terms[3 * person + n] for person in people for n in range(3) if chance.random() < 0.8}
+        held.append((people, own_words | set(chance.sample(terms[20:], 2))))
+    texts = [" ".join([*own, *(f"9.9.9.{n} 8.8.8.{n}" for n in ids), "!" * at]) for at, (ids, own) in enumerate(held)]
+
+    def disclosure(person, term):
+        with_term = [people for (people, _), text in zip(held, texts) if term in re.findall(r"\w+", text)]
+        together, with_person = (sum(person in own for own in docs) for docs in (with_term, [own[0] for own in held]))
+        return log(300 * together / (with_person * len(with_term))) / log(300 / with_person) if together >= 3 else 0
+
+    strongest = [max(disclosure(person, term) for person in range(10)) for term in [*terms, *"0123456789"]]
+    found = values(revealing_terms(documents(spark, texts), Policy(min_disclosure=0.6)), "disclosure")
+    # Each of these short terms is also its own stem.
+    assert found == pytest.approx(sorted(2 * [value for value in strongest if value >= 0.6]))
+
+
+def test_the_addresses_of_a_directory_are_counted_as_one(spark, stored_steps):
+    pages = [" ".join([f"edition{page}", *(f"p{n}@mail.example" for n in range(3000))]) for page in range(3)]
+    revealing = revealing_terms(documents(spark, pages + [prose(seed, 10) for seed in range(50)]))
+    assert stored_steps[-1].count() == len(pages)
+    assert revealing.count() > 3000
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     texts = ["Quillon q@mail.example"] * 10 + [prose(seed, 10) for seed in range(50)]
     assert revealing_terms(documents(spark, texts)).count() == 0
