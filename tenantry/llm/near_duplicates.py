@@ -6,11 +6,14 @@
 4. Proposed pairs are confirmed on their full sets and joined into components.
 5. Two members can be alike although neither is like the hub. Where a bucket still spans several components,
    an exact prefix filter (Xiao, Wang, Lin and Yu, 2008) finds the links between them.
+6. Pages from one template would all meet in that filter. They first get further stars, with fresh hubs, for as
+   long as those keep merging them; members of one component are never compared again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +28,12 @@ from tenantry.llm.text import TextBatch, Units
 from tenantry.operators.components import connected_components
 from tenantry.operators.joins import MEMBERS_PER_BLOCK, lookup
 from tenantry.operators.sizing import shuffle_partitions
-from tenantry.scratch import materialize
+from tenantry.scratch import materialize, materialize_and_measure
 
 _SKETCHES = "doc_id long, row_key long, digest binary, size long, buckets array<long>"
 _SETS = "node long, digest binary, own_digest binary, shingles array<long>"
+# Fresh stars are tried again only if they merged at least one in so many of their nodes.
+_WORTH_ANOTHER_TRY = 100
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     A component is named after its smallest id, and that document is the one kept.
 
     Null, empty and blank texts are linked with nothing and kept. Rows that repeat an id are grouped each by its
-    own text. A row without an id is kept only if no row of its component has one. No rows give no rows.
+    own text. A row without an id is kept only if no row of its component has one. A very long text is
+    compared by its whole set. No rows give no rows.
     """
     texts = texts_of(docs)
     sketches = materialize(map_texts(texts, lambda rows, batch: _sketch(rows, batch, likeness), _SKETCHES))
@@ -66,10 +72,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     members = materialize(_bucket_members(nodes))
     sets = materialize(_shingle_sets(texts, nodes.join(members, "node", "left_semi"), likeness))
-    starred = materialize(connected_components(_confirmed(_stars(members), sets, likeness)))
-    labelled = sets.join(starred, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    unsettled = labelled.join(_in_mixed_buckets(members, starred), "node", "left_semi")
-    bridges = _confirmed(_prefix_candidates(unsettled, likeness.min_percent), sets, likeness)
+    starred, prefixes = _link_by_stars(members, sets, likeness)
+    bridges = _confirmed(_prefix_candidates(prefixes), sets, likeness)
     components = materialize(connected_components(starred.toDF("a", "b").union(bridges)))
 
     linked = nodes.join(components, "node", "left").select("digest", "first_id", F.coalesce("component", "node"))
@@ -133,6 +137,40 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> Dat
     return sets.select("node", "shingles").dropDuplicates(["node"])
 
 
+def _link_by_stars(members: DataFrame, sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """The components that stars can find, and the ``_prefixes`` of the nodes that could still join two of them."""
+    edges, merged_before, contested = _confirmed(_stars(members), sets, likeness), 0, 0
+    for attempt in count():
+        components, merged = materialize_and_measure(connected_components(edges), "count_if(node != component)")
+        labelled = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        unsettled = labelled.join(_in_mixed_buckets(members, components), "node", "left_semi")
+        prefixes = materialize(_prefixes(unsettled, likeness.min_percent))
+        if (merged - merged_before) * _WORTH_ANOTHER_TRY < contested:
+            break
+        nodes, contested = materialize_and_measure(_contested(prefixes, likeness.bands), "count(*)")
+        if not contested:
+            break
+        fresh = _confirmed(_fresh_stars(members.join(nodes, "node"), attempt), sets, likeness)
+        edges, merged_before = components.toDF("a", "b").union(fresh), merged
+    return components, prefixes
+
+
+def _contested(prefixes: DataFrame, pairs_per_node: int) -> DataFrame:
+    """Each ``node`` and its ``component`` if one of its shingles would give the exact filter more pairs than that."""
+    sides = prefixes.where("reach >= size").groupBy("shingle", "component").agg(*named(nodes="double(count(*))"))
+    pairs = "(sum(nodes) * sum(nodes) - sum(nodes * nodes)) / 2"
+    costly = sides.groupBy("shingle").agg(*named(costly=f"{pairs} > {pairs_per_node} * sum(nodes)")).where("costly")
+    return lookup(prefixes, costly, ["shingle"], "left_semi").select("node", "component").distinct()
+
+
+def _fresh_stars(members: DataFrame, attempt: int) -> DataFrame:
+    """Pairs of a member ``a`` and a hub ``b`` from another component. Each bucket and attempt draws its own hub."""
+    lot = F.xxhash64("node", "bucket", F.lit(attempt))
+    hubs = members.groupBy("bucket").agg(F.max_by(F.struct("node", "component"), lot).alias("hub"))
+    spokes = lookup(members, hubs, ["bucket"]).where("component != hub.component")
+    return spokes.selectExpr("node AS a", "hub.node AS b").distinct()
+
+
 def _stars(members: DataFrame) -> DataFrame:
     """Pairs of a member ``a`` and its bucket's hub ``b``.
 
@@ -179,18 +217,17 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def _prefix_candidates(sets: DataFrame, min_percent: int) -> DataFrame:
+def _prefix_candidates(prefixes: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` from different components that include every link between them, ``b`` being the smaller.
 
     A node is first matched against a summary of each other component, so the members of a large component
     never meet each other. It then meets only the components that it could reach, in blocks of bounded size.
     """
-    prefixes = materialize(_prefixes(sets, min_percent))
     smaller = prefixes.where("reach >= size").toDF("shingle", "other", "b", "b_size", "b_reach")
     summaries = smaller.groupBy("shingle", "other").agg(
         *named(least_size="min(b_size)", most_reach="max(b_reach)", blocks=f"ceil(count(*) / {MEMBERS_PER_BLOCK})")
     )
-    tasks, cell = shuffle_partitions(sets), ["shingle", "other", "block"]
+    tasks, cell = shuffle_partitions(prefixes), ["shingle", "other", "block"]
     asking = (
         lookup(prefixes, summaries, ["shingle"], "inner")
         .where("component != other AND least_size <= least(size, reach) AND size <= most_reach")

@@ -70,6 +70,19 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     assert from_stars < Likeness().bands * len(texts) and from_prefixes < len(texts)
 
 
+def test_pages_from_one_template_are_merged_by_further_stars(spark, monkeypatch):
+    chance, template, candidates, left = random.Random(3), prose(2, 100), near_duplicates._prefix_candidates, []
+
+    def counting(prefixes):
+        left.append(candidates(prefixes).count())
+        return candidates(prefixes)
+
+    monkeypatch.setattr(near_duplicates, "_prefix_candidates", counting)
+    pages = [edited(template, [at for at in range(5, 95, 6) if chance.random() < 0.5], "") for _ in range(1200)]
+    assert grouped(documents(spark, pages)) == brute_force(pages)
+    assert sum(left) < Likeness().bands * len(pages)
+
+
 @pytest.mark.parametrize("words", [12, 2000])
 def test_signatures_agree_as_often_as_the_sets_overlap(words):
     longer = [prose(seed, words + 4).split() for seed in range(60)]
