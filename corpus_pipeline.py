@@ -21,12 +21,20 @@ from tenantry.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or anomalous. Null and empty texts are too short."""
+    """Drop documents that are too short, repetitive or anomalous.
+
+    Null and empty texts are too short, and very long ones are judged whole. Repeated rows share their verdict, and
+    a score that ties with the threshold stays.
+    """
     return quality_rules.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines seen earlier and bring ``n_chars`` up to date. A document that loses all its words goes."""
+    """Cut out runs of lines seen earlier and bring ``n_chars`` up to date. A document that loses all its words goes.
+
+    Null and empty texts pass as they are, and very long ones are searched whole. Exact repeats of a row are cut
+    alike, and of texts that tie, the one with the smallest id keeps its lines.
+    """
     trimmed = repeated_lines.drop_repeated_runs(docs)
     if "n_chars" not in docs.columns:
         return trimmed
@@ -34,17 +42,29 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and all texts without words."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts all stay, and very long ones are compared whole. Of exact repeats of a row one stays, and
+    a similarity that ties with the threshold links.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark. Null and empty texts hold none."""
+    """Drop documents that hold an item of the benchmark.
+
+    Null and empty texts hold none, and very long ones are searched whole. Repeated rows share their verdict, and
+    a similarity that ties with the threshold is a leak.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is just the id that ends a document, and a very long one fills several sequences. Repeated
+    rows are all packed, and pieces that tie in length are placed in their order.
+    """
     return packing.with_checksums(packing.pack(docs, Vocabulary.load()))
 
 
