@@ -39,7 +39,8 @@ def find_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     go only where the lines on both sides of them go.
 
     A null id is earlier than all others. Different texts under one id are ordered by their hash, and exact
-    repeats of a row are one document. Null and empty texts have no runs, and no rows give no rows.
+    repeats of a row are one document. Null and empty texts have no runs, a very long text is searched whole,
+    and no rows give no rows.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")
