@@ -32,7 +32,9 @@ from tenantry.scratch import materialize, materialize_and_measure
 
 _SKETCHES = "doc_id long, row_key long, digest binary, size long, buckets array<long>"
 _SETS = "node long, digest binary, own_digest binary, shingles array<long>"
-# Fresh stars are tried again only if they merged at least one in so many of their nodes.
+# A family takes several sets of fresh stars, so they begin only where the exact filter would cost more than so many.
+_USUAL_TRIES = 4
+# They are tried again only if they merged at least one in so many of their nodes.
 _WORTH_ANOTHER_TRY = 100
 
 
@@ -72,7 +74,10 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     members = materialize(_bucket_members(nodes))
     sets = materialize(_shingle_sets(texts, nodes.join(members, "node", "left_semi"), likeness))
-    starred, prefixes = _link_by_stars(members, sets, likeness)
+    starred, merged = _components(_confirmed(_stars(members), sets, likeness))
+    unsettled = _labelled(sets, starred).join(_in_mixed_buckets(members, starred), "node", "left_semi")
+    prefixes = materialize(_prefixes(unsettled, likeness.min_percent))
+    starred, prefixes = _merge_families(starred, merged, prefixes, members, sets, likeness)
     bridges = _confirmed(_prefix_candidates(prefixes), sets, likeness)
     components = materialize(connected_components(starred.toDF("a", "b").union(bridges)))
 
@@ -137,21 +142,30 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> Dat
     return sets.select("node", "shingles").dropDuplicates(["node"])
 
 
-def _link_by_stars(members: DataFrame, sets: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
-    """The components that stars can find, and the ``_prefixes`` of the nodes that could still join two of them."""
-    edges, merged_before, contested = _confirmed(_stars(members), sets, likeness), 0, 0
+def _components(links: DataFrame) -> tuple[DataFrame, int]:
+    """The stored components, and how many nodes they merge into others."""
+    return materialize_and_measure(connected_components(links), "count_if(node != component)")
+
+
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _merge_families(
+    components: DataFrame, merged: int, prefixes: DataFrame, members: DataFrame, sets: DataFrame, likeness: Likeness
+) -> tuple[DataFrame, DataFrame]:
+    """The components and the prefixes after fresh stars. Merging never lengthens a prefix, so they are only renamed."""
     for attempt in count():
-        components, merged = materialize_and_measure(connected_components(edges), "count_if(node != component)")
-        labelled = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        unsettled = labelled.join(_in_mixed_buckets(members, components), "node", "left_semi")
-        prefixes = materialize(_prefixes(unsettled, likeness.min_percent))
-        if (merged - merged_before) * _WORTH_ANOTHER_TRY < contested:
-            break
-        nodes, contested = materialize_and_measure(_contested(prefixes, likeness.bands), "count(*)")
+        pairs_per_node = likeness.bands * (1 if attempt else _USUAL_TRIES)
+        nodes, contested = materialize_and_measure(_contested(prefixes, pairs_per_node), "count(*)")
         if not contested:
             break
-        fresh = _confirmed(_fresh_stars(members.join(nodes, "node"), attempt), sets, likeness)
-        edges, merged_before = components.toDF("a", "b").union(fresh), merged
+        proposed, own_sets = _fresh_stars(members.join(nodes, "node"), attempt), sets.join(nodes, "node", "left_semi")
+        links, merged_before = components.toDF("a", "b").union(_confirmed(proposed, own_sets, likeness)), merged
+        components, merged = _components(links)
+        prefixes = materialize(_labelled(prefixes.drop("component"), components).select(prefixes.columns))
+        if (merged - merged_before) * _WORTH_ANOTHER_TRY < contested:
+            break
     return components, prefixes
 
 
