@@ -33,6 +33,7 @@ from tenantry.scratch import materialize, materialize_and_measure
 _SKETCHES = "doc_id long, row_key long, digest binary, size long, buckets array<long>"
 _SETS = "node long, digest binary, own_digest binary, shingles array<long>"
 # A family takes several sets of fresh stars, so they begin only where the exact filter would cost more than so many.
+# Later sets skip what has merged and cost a fraction of the first, so they go on well below that.
 _USUAL_TRIES = 4
 # They are tried again only if they merged at least one in so many of their nodes.
 _WORTH_ANOTHER_TRY = 100
@@ -156,7 +157,7 @@ def _merge_families(
 ) -> tuple[DataFrame, DataFrame]:
     """The components and the prefixes after fresh stars. Merging never lengthens a prefix, so they are only renamed."""
     for attempt in count():
-        pairs_per_node = likeness.bands * (1 if attempt else _USUAL_TRIES)
+        pairs_per_node = likeness.bands // _USUAL_TRIES if attempt else likeness.bands * _USUAL_TRIES
         nodes, contested = materialize_and_measure(_contested(prefixes, pairs_per_node), "count(*)")
         if not contested:
             break
