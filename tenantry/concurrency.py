@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,5 @@ Result = TypeVar("Result")
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """The result of each job, in order. All of them finish before the first error is raised."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]

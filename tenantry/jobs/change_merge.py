@@ -19,7 +19,7 @@ from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import stack, stack_labelled
 from tenantry.operators.versions import Keep, contenders, current_rows
-from tenantry.scratch import materialize_and_measure
+from tenantry.scratch import materialize_and_measure, temporary_steps
 from tenantry.sources.landing import Uploads, dt_range, nothing_landed
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
 from tenantry.sources.schemas import CORE_TABLES, HISTORY_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
@@ -62,6 +62,7 @@ def merge_changes(
         return merge_landed(warehouse, uploads, landed, "merge_changes", last_dt)
 
 
+@temporary_steps()
 def merge_landed(
     warehouse: Warehouse,
     uploads: Uploads,
@@ -72,6 +73,7 @@ def merge_landed(
     """Merge each table's landed rows as if all folders came one by one, in order. An unchanged table is logged EMPTY.
 
     ``uploads`` is where the rows came from. It is read again only for ids whose order of arrival is in doubt.
+    Nothing stays in scratch space, so a stream can merge batch after batch without filling it.
     """
 
     def rows_of(table: ChangeTable) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -11,9 +13,46 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tenantry.sources import paths
+
 # What a plan does with rows that it reads more than once: ``materialize`` or ``unstored``.
 Store = Callable[[DataFrame], DataFrame]
 
+_recorded: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("recorded steps")
+
+
+class Steps:
+    """Folders that ``materialize`` has made, noted so that they can go once nothing reads them any more."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[SparkSession, str]] = []
+
+    @contextmanager
+    def recording(self) -> Iterator[None]:
+        """Note what this block stores, unless a block within it does. Unrelated threads are not affected."""
+        token = _recorded.set(self._made)
+        try:
+            yield
+        finally:
+            _recorded.reset(token)
+
+    def release(self) -> None:
+        """Remove the noted folders. Rows that come from them can no longer be read."""
+        while self._made:
+            file_system, location = paths.locate(*self._made.pop())
+            file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Release what a block, or a decorated job, has stored on the way when it ends, also with an error."""
+    steps = Steps()
+    try:
+        with steps.recording():
+            yield
+    finally:
+        steps.release()
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
@@ -28,6 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path)
+    _recorded.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether the file or folder exists."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder unless it exists."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         file_system.mkdirs(location)
 
@@ -26,7 +26,7 @@ def partition_values(spark: SparkSession, folder: str, *columns: str) -> list[st
 
     With several columns the folders are nested, and their values are joined by slashes.
     """
-    file_system, pattern = _open(spark, "/".join([folder, *(f"{column}=*" for column in columns)]))
+    file_system, pattern = locate(spark, "/".join([folder, *(f"{column}=*" for column in columns)]))
     # The listing comes over as one "{path,path}" string; walking a Java array from Python is slow.
     apache = spark._jvm.org.apache
     children = apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
@@ -37,38 +37,39 @@ def partition_values(spark: SparkSession, folder: str, *columns: str) -> list[st
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern that a Spark job has written completely, oldest first."""
-    file_system, location = _open(spark, f"{pattern}/_SUCCESS")
+    file_system, location = locate(spark, f"{pattern}/_SUCCESS")
     markers = sorted(file_system.globStatus(location) or [], key=lambda marker: marker.getModificationTime())
     return [marker.getPath().getParent().toString() for marker in markers]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not in use."""
-    file_system, location = _open(spark, source)
-    if not file_system.rename(location, _open(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under a path that is not in use."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and host, as Spark's readers understand it."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
