@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantry.jobs import change_merge, company_daily, deployment, extract, legacy, overrides, snapshot_load, upkeep
 from tenantry.jobs.compaction import TARGET_FILE_BYTES
-from tenantry.jobs.trip_tallies import tallies_for
+from tenantry.jobs.tallies import tallies_for
 from tenantry.jobs.views import Views
 from tenantry.plans.layers import CompanyLayers
 from tenantry.queries import catalog

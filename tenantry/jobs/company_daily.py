@@ -5,15 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tenantry.jobs.trip_tallies import tallies_for
+from tenantry.concurrency import side_by_side
+from tenantry.jobs.tallies import tallies_for
 from tenantry.plans.companies import with_departments, with_users
 from tenantry.plans.company_daily import trip_totals, with_totals
 from tenantry.plans.layers import CompanyLayers
-from tenantry.scratch import materialize
+from tenantry.scratch import materialize, temporary_steps
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry
 from tenantry.sources.schemas import DEPARTMENT, LOGIN_ADMIN, LOGIN_APP, PAYMENT, declare
 from tenantry.sources.table import StoredTable
@@ -52,17 +54,19 @@ def store_company_day(warehouse: Warehouse, layers: CompanyLayers, day: date) ->
     """Replace one day of the daily company table, even with no rows, and return that day as stored.
 
     Totals are as of ``day``, but state and user counts are today's, so this belongs right after the merge.
-    Of a warehouse's trips, only the partitions that changed since the last run are read.
+    Of a warehouse's trips and logins, only the partitions that changed since the last run are read.
     """
     table = company_daily_table(warehouse)
     with warehouse.run_log.logging_failure(day, "store_company_day", table.name):
         departments = layers.source.current(DEPARTMENT, "company_seq", "depth")
+        refreshes = [partial(tallies_for, warehouse, layers, [day], kind) for kind in (TRIP, LOGIN_ADMIN, LOGIN_APP)]
+        trips, admin_logins, app_logins = side_by_side(warehouse.spark, *refreshes)
         rows = with_totals(
             with_departments(with_users(layers.profile(day), layers.users), departments),
-            tallies=tallies_for(warehouse, layers, [day]),
+            trips=trips,
             users=layers.users,
-            admin_logins=layers.events(LOGIN_ADMIN, "company_seq", "is_success"),
-            app_logins=layers.events(LOGIN_APP, "user_uid"),
+            admin_logins=admin_logins,
+            app_logins=app_logins,
             payments=layers.source.current(PAYMENT, "company_seq", "state", "amount", "refund_amount", "created_at"),
             day=day,
         )
@@ -77,6 +81,7 @@ def store_trip_totals(warehouse: Warehouse, companies: DataFrame, tallies: DataF
         _replace_days(warehouse, table, trip_totals(companies, tallies, days), days, "store_trip_totals")
 
 
+@temporary_steps()
 def restate_trip_totals(
     warehouse: Warehouse, companies: DataFrame, tallies: DataFrame, days: Sequence[date]
 ) -> DataFrame:

@@ -10,19 +10,21 @@ from tenantry.concurrency import side_by_side
 from tenantry.jobs.compaction import TARGET_FILE_BYTES, compact
 from tenantry.jobs.monthly_usage import refresh_monthly_usage
 from tenantry.jobs.rollups import refresh_rollups
-from tenantry.jobs.trip_tallies import TripTallies
+from tenantry.jobs.tallies import Tallies
 from tenantry.operators.joins import stack_labelled
+from tenantry.plans.company_daily import TALLY_RULES
+from tenantry.scratch import temporary_steps
 from tenantry.settings import DEFAULTS, Settings
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry
-from tenantry.sources.schemas import TRIP
 from tenantry.sources.warehouse import Warehouse
 
 
+@temporary_steps()
 def refresh_derived(warehouse: Warehouse, settings: Settings = DEFAULTS, buckets: int | None = None) -> list[LogEntry]:
-    """Refresh the trip tallies, the monthly usage and the rollups. One that was current is logged EMPTY."""
+    """Refresh the tallies, the monthly usage and the rollups. One that was current is logged EMPTY."""
     with warehouse.run_log.logging_failure(None, "refresh_derived", None):
         jobs = {
-            "trip_tallies": TripTallies(warehouse, warehouse.loaded_table(TRIP)).refresh,
+            **{f"{table.name}_tallies": Tallies(warehouse, table).refresh for table in TALLY_RULES},
             "company_monthly_usage": lambda: refresh_monthly_usage(warehouse, settings),
             "company_rollups": lambda: refresh_rollups(warehouse, settings, buckets),
         }

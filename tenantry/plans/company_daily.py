@@ -1,15 +1,18 @@
 """Daily company state and running totals.
 
 Totals are recomputed from all events instead of added up day by day, so late, edited and deleted events
-always land on the right day. Trips enter as tallies: partial totals of a company over one trip, a day or a month.
+always land on the right day. Trips and logins enter as tallies: partial totals of their owner over one event, a day or
+a month. App logins are owned by a uid, so their tallies stay right when a user moves to another company. Payments are
+read as they are, since a company makes about one a month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions import billing, usage
@@ -17,12 +20,13 @@ from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import lookup
 from tenantry.plans.companies import with_rollup
 from tenantry.plans.events import successful_payments
-from tenantry.sources.schemas import declare
+from tenantry.sources.schemas import LOGIN_ADMIN, LOGIN_APP, TRIP, Columns, declare
 
 TALLY_COLUMNS = declare(
     """company_seq bigint, first_date date, last_date date, trips bigint, distance bigint, admin_trips bigint,
     member_trips bigint"""
 )
+_LOGIN_TALLY = "first_date date, last_date date, logins bigint"
 
 
 def tally(trips: DataFrame) -> DataFrame:
@@ -37,27 +41,56 @@ def tally(trips: DataFrame) -> DataFrame:
     )
 
 
-def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
-    """One tally per company and further keys."""
-    sums = {name: f"sum({name})" for name in ("trips", "distance", "admin_trips", "member_trips")}
+def tally_logins(logins: DataFrame) -> DataFrame:
+    """Each dated login as a tally of its own. Its other columns stay."""
+    dated = logins.where("created_at IS NOT NULL")
+    return derive(dated, first_date="to_date(created_at)", last_date="to_date(created_at)", logins="1L")
+
+
+@dataclass(frozen=True)
+class TallyRule:
+    """The ``columns`` of a table's tallies, owner first; how events become tallies, and which columns that reads."""
+
+    columns: Columns
+    tally: Callable[[DataFrame], DataFrame]
+    reads: Sequence[str]
+
+
+TALLY_RULES = {
+    TRIP: TallyRule(TALLY_COLUMNS, tally, ["company_seq", *usage.COUNTABLE_COLUMNS, "distance", "is_admin_created"]),
+    LOGIN_ADMIN: TallyRule(
+        declare(f"company_seq bigint, {_LOGIN_TALLY}"),
+        lambda attempts: tally_logins(attempts.where("is_success")),
+        ["company_seq", "is_success"],
+    ),
+    LOGIN_APP: TallyRule(declare(f"user_uid string, {_LOGIN_TALLY}"), tally_logins, ["user_uid"]),
+}
+
+
+def add_up(tallies: DataFrame, *keys: str | Column, columns: Columns = TALLY_COLUMNS) -> DataFrame:
+    """One tally per owner and further keys."""
+    owner, *measures = columns
     dates = {"first_date": "min(first_date)", "last_date": "max(last_date)"}
-    return tallies.groupBy("company_seq", *keys).agg(*named(**dates, **sums))
+    return tallies.groupBy(owner, *keys).agg(*named(**{name: dates.get(name, f"sum({name})") for name in measures}))
 
 
 def with_totals(
     companies: DataFrame,
-    tallies: DataFrame,
+    trips: DataFrame,
     users: DataFrame,
     admin_logins: DataFrame,
     app_logins: DataFrame,
     payments: DataFrame,
     day: date,
 ) -> DataFrame:
-    """Add ``snapshot_date`` and the count and first and last date of trips, logins and payments up to it."""
-    so_far = F.col("created_at") < day + timedelta(days=1)
+    """Add ``snapshot_date`` and the count and first and last date of trips, logins and payments up to it.
+
+    ``trips`` and both kinds of logins are tallies, none of which may straddle the day.
+    """
+    so_far = F.col("last_date") <= day
     rows = with_rollup(
         companies.withColumn("snapshot_date", F.lit(day)),
-        tallies.where(F.col("last_date") <= day),
+        trips.where(so_far),
         counts={
             "trip_count_total": "sum(trips)",
             "trip_distance_total": "sum(distance)",
@@ -69,26 +102,22 @@ def with_totals(
     )
     rows = with_rollup(
         rows,
-        admin_logins.where("is_success").where(so_far),
-        counts={"admin_login_count_total": "count(*)"},
-        admin_first_login_date="to_date(min(created_at))",
-        admin_last_login_date="to_date(max(created_at))",
-    )
-    per_uid = (
-        app_logins.where(so_far)
-        .groupBy("user_uid")
-        .agg(*named(logins="count(*)", first_at="min(created_at)", last_at="max(created_at)"))
+        admin_logins.where(so_far),
+        counts={"admin_login_count_total": "sum(logins)"},
+        admin_first_login_date="min(first_date)",
+        admin_last_login_date="max(last_date)",
     )
+    per_uid = add_up(app_logins.where(so_far), columns=TALLY_RULES[LOGIN_APP].columns)
     rows = with_rollup(
         rows,
         lookup(users, per_uid, ["user_uid"], "inner"),
         counts={"app_login_count_total": "sum(logins)"},
-        app_first_login_date="to_date(min(first_at))",
-        app_last_login_date="to_date(max(last_at))",
+        app_first_login_date="min(first_date)",
+        app_last_login_date="max(last_date)",
     )
     return with_rollup(
         rows,
-        successful_payments(payments).where(so_far),
+        successful_payments(payments).where(F.col("created_at") < day + timedelta(days=1)),
         counts={"payment_count_total": "count(*)", "payment_amount_total": F.sum(billing.net_amount())},
         first_payment_date="to_date(min(created_at))",
         last_payment_date="to_date(max(created_at))",

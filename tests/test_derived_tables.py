@@ -1,4 +1,4 @@
-"""Trip tallies and monthly usage equal a fresh computation, and are rebuilt only where merges wrote."""
+"""Tallies and monthly usage equal a fresh computation, and are rebuilt only where merges wrote."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ import pytest
 from tenantry import DEFAULTS
 from tenantry.jobs.change_merge import merge_changes
 from tenantry.jobs.monthly_usage import USAGE_COLUMNS, monthly_usage, refresh_monthly_usage
-from tenantry.jobs.trip_tallies import TripTallies
-from tenantry.plans.company_daily import add_up, tally
+from tenantry.jobs.tallies import Tallies
+from tenantry.plans.company_daily import TALLY_RULES, add_up, tally
 from tenantry.plans.monthly_usage import usage_by_month
-from tenantry.sources.schemas import PURPOSE, TRIP, TRIP_DELETED
+from tenantry.sources.schemas import LOGIN_ADMIN, LOGIN_APP, PURPOSE, TRIP, TRIP_DELETED
 from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import IDS_PER_BLOCK
 from tests.helpers import by_key, data_files, day, land, values
@@ -50,7 +50,7 @@ def test_tallies_follow_late_moved_and_deleted_trips_by_reading_only_their_parti
 
     dates = {1: "2024-01-05", 2: "2024-01-20", 3: "2024-02-10", 4: "2024-03-10", 5: "2024-04-02", 6: "2024-04-20"}
     merge({TRIP: [*map(trip, dates, dates.values()), trip(7, None), trip(IDS_PER_BLOCK, "2024-03-11", company=2)]})
-    tallies = TripTallies(warehouse, warehouse.change_table(TRIP))
+    tallies = Tallies(warehouse, TRIP)
     assert len(tallies.refresh()) == 6
     assert tallies.refresh() == set()
 
@@ -66,6 +66,49 @@ def test_tallies_follow_late_moved_and_deleted_trips_by_reading_only_their_parti
     assert_equal_to_all_trips("2024-01-10", "2024-06-30")
 
 
+def login_totals(tallies, table, since, until):
+    stored = tallies.covering(day(since), [day(until)])
+    assert not any(f"/tables/{table.name}/" in file for file in stored.inputFiles())
+    totals = add_up(stored, columns=TALLY_RULES[table].columns).collect()
+    return {owner: (str(first), str(last), logins) for owner, first, last, logins in totals}
+
+
+def test_console_tallies_follow_attempts_that_are_corrected_or_moved(warehouse, merge):
+    def attempt(key, at, is_success=True, company=1):
+        return {"login_id": key, "company_seq": company, "created_at": at, "is_success": is_success}
+
+    times = ["2024-01-05 08:00:00", "2024-02-05 08:00:00", "2024-03-05 23:59:59", "2024-03-06 00:00:00", None]
+    failed = [attempt(5, times[0], False), attempt(6, times[0], None, company=2)]
+    merge({LOGIN_ADMIN: [*map(attempt, range(5), times), *failed]})
+    tallies = Tallies(warehouse, LOGIN_ADMIN)
+    tallies.refresh()
+    assert login_totals(tallies, LOGIN_ADMIN, "2016-01-01", "2024-03-05") == {1: ("2024-01-05", "2024-03-05", 3)}
+
+    merge({LOGIN_ADMIN: [attempt(1, "2024-04-01 00:00:00", company=2), attempt(3, times[3], False)]})
+    assert tallies.refresh() == {f"{FEBRUARY}/0", f"{MARCH}/0", f"{APRIL}/0"}
+    assert login_totals(tallies, LOGIN_ADMIN, "2024-01-06", "2024-05-01") == {
+        1: ("2024-03-05", "2024-03-05", 1),
+        2: ("2024-04-01", "2024-04-01", 1),
+    }
+
+
+def test_app_tallies_take_in_late_logins_by_reading_only_their_month(warehouse, merge):
+    def login(key, on, uid="kim"):
+        return {"login_id": key, "user_uid": uid, "created_at": on and f"{on} 12:00:00"}
+
+    merge({LOGIN_APP: [login(1, "2024-01-05"), login(2, "2024-01-05"), login(3, "2024-03-09"), login(4, None)]})
+    tallies = Tallies(warehouse, LOGIN_APP)
+    assert tallies.refresh() == {JANUARY, MARCH, None}
+
+    merge({LOGIN_APP: [login(3, "2024-04-01"), login(5, "2024-01-02"), login(6, "2024-01-31", "lee")]})
+    assert tallies.refresh() == {JANUARY}
+    assert tallies.refresh() == set()
+    assert login_totals(tallies, LOGIN_APP, "2016-01-01", "2024-03-09") == {
+        "kim": ("2024-01-02", "2024-03-09", 4),
+        "lee": ("2024-01-31", "2024-01-31", 1),
+    }
+
+
 def test_a_refresh_of_usage_replaces_only_the_months_that_trips_or_purposes_affect(warehouse, merge):
     first_trips = [trip(1, "2024-01-05"), trip(2, "2024-02-05", purpose="errand"), trip(3, "2024-03-05")]
     merge({TRIP: first_trips, PURPOSE: [purpose(1, "work", True), purpose(2, "errand", False)]})
