@@ -10,6 +10,9 @@ chances to come within the radius. Windows of half an item find the copies that
 
 An edit can still put every window beyond it. But a leak cannot lack all of an item's heaviest shingles, so on request
 the texts that have one of those are also searched exactly.
+
+The corpus is read once, whatever the size of the benchmark. That pass sets aside the texts that a ``LeakSieve`` cannot
+rule out, and only those meet the Hamming indexes, of which a large benchmark needs many.
 """
 
 from __future__ import annotations
@@ -27,12 +30,14 @@ from pyspark.sql import functions as F
 from tenantry.functions.columns import named
 from tenantry.llm.arrays import as_lists, bounds_of, owners, range_hashes, ranges
 from tenantry.llm.batches import Batch, join_findings, map_partitions, map_texts, slices, texts_of
+from tenantry.llm.leak_sieve import LeakSieve
 from tenantry.llm.simhash import HammingIndex, WindowHasher
 from tenantry.llm.text import TextBatch, Units
 from tenantry.operators.joins import lookup, stack
 from tenantry.scratch import materialize
 
 _ITEMS = "item_id long, words array<long>, weights array<long>, shingles array<struct<shingle: long, weight: long>>"
+_SUSPECTS = "doc_id long, row_key long, text string"
 _LEAKS = "doc_id long, row_key long, item_id long, similarity double, start long, end long"
 # Bounds on a similarity get this much slack, so that rounding cannot rule out a tie with the threshold.
 _ROUNDING = 1e-6
@@ -42,9 +47,10 @@ _ROUNDING = 1e-6
 class Matching:
     """What counts as a leak, and how far to look for one.
 
-    ``radius`` is in bits of 64 and is searched through ``blocks`` tables. The benchmark is broadcast
-    ``words_per_pass`` words at a time, with one pass over the corpus for each such part. ``exhaustive`` adds
-    the exact search, after which no place that reaches the threshold is missed.
+    ``radius`` is in bits of 64 and is searched through ``blocks`` tables. ``exhaustive`` adds the exact search, after
+    which no place that reaches the threshold is missed. Two bounds on what is broadcast change the cost, never the
+    result: the sieve has at most ``sieve_bytes``, and the texts that it admits are searched for ``words_per_pass``
+    words of the benchmark at a time.
     """
 
     shingle_words: int = 5
@@ -53,6 +59,7 @@ class Matching:
     blocks: int = 3
     words_per_pass: int = 100_000
     exhaustive: bool = False
+    sieve_bytes: int = 2**26
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -64,11 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     code points. An item with fewer words than a shingle is one shingle, which must occur whole. Items and texts
     without words, null ones included, match nothing. Very long ones are searched whole.
     """
-    context, texts = docs.sparkSession.sparkContext, texts_of(docs)
-    found = []
-    for items in _passes(materialize(_weighted_items(benchmark, matching)).toLocalIterator(), matching.words_per_pass):
-        finder = context.broadcast(_Finder(items, matching))
-        found.append(materialize(_scan(texts, finder)))
+    items = materialize(_weighted_items(benchmark, matching))
+    suspects, found = _suspects(texts_of(docs), items, matching), []
+    for part in _passes(items.toLocalIterator(), matching.words_per_pass):
+        finder = docs.sparkSession.sparkContext.broadcast(_Finder(part, matching))
+        found.append(materialize(_scan(suspects, finder)))
         finder.destroy()
     return stack(*found)
 
@@ -135,10 +142,25 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     entries = items.select("item", F.inline("shingles"))
     sharing = entries.groupBy("shingle").agg(F.count("*").alias("items"))
     shingles = lookup(entries, sharing, ["shingle"]).groupBy("item")
-    shingles = shingles.agg(*named(shingles="sort_array(collect_list(struct(shingle, weight / items)))"))
+    shingles = shingles.agg(*named(shingles="sort_array(collect_list(struct(shingle, weight / items AS weight)))"))
     return items.drop("shingles").join(shingles, "item").hint("rebalance")
 
 
+def _suspects(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """The stored rows of the texts that could hold one of the items."""
+    sieve = texts.sparkSession.sparkContext.broadcast(LeakSieve.of(items, matching.shingle_words, matching.sieve_bytes))
+
+    def admitted(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
+        place = sieve.value.longest + 2 * _room(sieve.value.longest)
+        for rows in slices(batches):
+            words = TextBatch.of(rows["text"]).terms()
+            yield rows.filter(sieve.value.admits(words, place, matching.min_similarity - _ROUNDING))
+
+    suspects = materialize(map_partitions(texts, admitted, _SUSPECTS))
+    sieve.destroy()
+    return suspects
+
+
 def _passes(items: Iterable[Row], words_per_pass: int) -> Iterator[list[Row]]:
     """At least one list of items; each has at most ``words_per_pass`` words, or is a single item."""
     chosen, words = [], 0

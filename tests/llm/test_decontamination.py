@@ -117,6 +117,24 @@ def test_fingerprints_alone_find_nine_in_ten_copies_of_each_kind_of_edit(spark):
         assert np.mean([pair in found for pair in expected if pair[0] % len(EDITS) == kind]) >= 0.9
 
 
+def test_the_sieve_changes_no_result_however_crowded_it_is(spark):
+    items = [prose(seed, 1 + seed) for seed in range(60)]
+    docs, sizes = documents(spark, damaged_copies(items)), [1, 2**11, 2**26]
+    found = [values(find_leaks(docs, benchmark(spark, items), Matching(sieve_bytes=size))) for size in sizes]
+    assert found[0] == found[1] == found[2] != []
+
+
+def test_a_benchmark_of_many_parts_costs_one_pass_over_the_corpus(spark, tmp_path, stored_steps):
+    items, folder = [prose(seed, 40) for seed in range(40)], str(tmp_path / "corpus")
+    texts = [f"{prose(100 + seed, 50)} {item}" for seed, item in enumerate(items)]
+    documents(spark, texts + [prose(seed, 300) for seed in range(1000, 1500)]).write.parquet(folder)
+    stored_steps.clear()
+    leaks = find_leaks(spark.read.parquet(folder), benchmark(spark, items), Matching(words_per_pass=400))
+    assert values(leaks, "doc_id", "item_id") == [(number, number) for number in range(40)]
+    assert sum(any(folder in file for file in step.inputFiles()) for step in stored_steps) == 1
+    assert spark.read.parquet(*stored_steps[-1].inputFiles()).count() == len(texts)
+
+
 def test_an_item_of_under_five_words_must_occur_whole(spark):
     items = ["Zarvath", "pale green", "who wrote the iliad"]
     texts = ["So, WHO wrote the Iliad?", "who wrote the odyssey", "green pale zarvaths", "Zarvath", "a pale, green sea"]
