@@ -21,6 +21,7 @@ from tenantry.functions.columns import named
 from tenantry.llm.arrays import as_lists, covered, owners, repeats, tallies
 from tenantry.llm.batches import Batch, join_findings, map_partitions, map_texts, slices, texts_of, with_new_text
 from tenantry.llm.identifiers import Identifier, find_identifiers
+from tenantry.llm.near_duplicates import Likeness, group_near_duplicates
 from tenantry.llm.text import DIGIT, TextBatch
 from tenantry.operators.joins import expand_to_members, lookup
 from tenantry.operators.running import count, with_group_totals
@@ -29,7 +30,7 @@ from tenantry.scratch import materialize
 REMOVED = "[REMOVED]"
 # A term is generalised to this many of its first characters and an asterisk.
 STEM_LENGTH = 3
-_VOCABULARIES = "text_hash long, terms array<long>, stems array<long>"
+_VOCABULARIES = "text_hash long, in_text long, family long, terms array<long>, stems array<long>"
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
 _SUSPECTS = "array<struct<term: long, stem: long, start: long, end: long, general: string>>"
 
@@ -38,14 +39,16 @@ _SUSPECTS = "array<struct<term: long, stem: long, start: long, end: long, genera
 class Policy:
     """When a term counts as revealing.
 
-    It must stand with the identifier, however far from it, in ``min_texts`` different texts and disclose
-    ``min_disclosure`` of it. ``sieve_bytes`` bounds each Bloom filter that keeps harmless texts or terms out of
-    the shuffle; it changes the cost, never the result.
+    It must stand with the identifier, however far from it, in ``min_texts`` independent texts and disclose
+    ``min_disclosure`` of it. Near duplicates by ``likeness`` are one text, or every rare word of a page that is
+    mirrored with an address would seem to give that address away. ``sieve_bytes`` bounds each Bloom filter that keeps
+    harmless texts or terms out of the shuffle; it changes the cost, never the result.
     """
 
     min_disclosure: float = 0.9
     min_texts: int = 3
     sieve_bytes: int = 2**24
+    likeness: Likeness = Likeness()
 
 
 def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -55,10 +58,10 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A term is generalised to its stem unless that is revealing too, in which case it is removed. In a text
     without any identifier a lone term is as likely a namesake, so there it takes two that reveal the same one.
 
-    Null and empty texts have no spans. Every row gets the spans of its own text, whatever its id. Repeated rows
-    count as one text towards ``min_texts``. A very long text is searched whole. A disclosure that ties with the
-    threshold reveals, and a term that reveals two identifiers equally counts for the one with the greater hash.
-    No rows give no rows.
+    Null and empty texts have no spans. Every row gets the spans of its own text, whatever its id. Repeated rows and
+    near copies count as one text towards ``min_texts``. A very long text is searched whole. A disclosure that ties
+    with the threshold reveals, and a term that reveals two identifiers equally counts for the one with the greater
+    hash. No rows give no rows.
     """
     texts = texts_of(docs)
     revealing = materialize(revealing_terms(docs, policy))
@@ -91,7 +94,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = materialize(_recurring_mentions(texts, policy.min_texts))
     counted = map_partitions(texts.select("text"), _document_frequencies, "term long, docs long")
     terms = counted.groupBy("term").agg(F.sum("docs").alias("with_term")).where(F.col("with_term") >= policy.min_texts)
-    held = lookup(_terms_beside(texts, mentions, policy.sieve_bytes // 8), terms, ["term"], "inner")
+    witnesses = materialize(_mentioning(texts, mentions, policy.sieve_bytes // 8))
+    held = lookup(_vocabularies(witnesses, policy.likeness), terms, ["term"], "inner")
     information = F.log(F.lit(float(docs.count())) / F.col("with_entity"))
 
     def disclosure(together: Column) -> Column:
@@ -99,11 +103,10 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     # A term that would disclose too little even if it were in all the identifier's documents need not be counted.
     possible = disclosure(F.least("with_entity", "with_term")) >= policy.min_disclosure
-    asking = lookup(held, mentions.select("text_hash", "in_text").distinct(), ["text_hash"], "inner")
-    pairs = expand_to_members(asking, mentions, ["text_hash"], member="entity", size="in_text")
+    pairs = expand_to_members(held, mentions, ["text_hash"], member="entity", size="in_text")
     pairs = pairs.where(possible).groupBy("entity", "term", "with_entity", "with_term")
-    pairs = pairs.agg(*named(together="sum(copies)", texts="count(*)")).where(F.col("texts") >= policy.min_texts)
-    scored = pairs.withColumn("disclosure", disclosure(F.col("together")))
+    pairs = pairs.agg(*named(together="sum(copies)", texts="count(DISTINCT family)"))
+    scored = pairs.where(F.col("texts") >= policy.min_texts).withColumn("disclosure", disclosure(F.col("together")))
     strongest = named(entity="max_by(entity, struct(disclosure, entity))", disclosure="max(disclosure)")
     return scored.where(F.col("disclosure") >= policy.min_disclosure).groupBy("term").agg(*strongest)
 
@@ -141,8 +144,8 @@ def _recurring_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
     return with_group_totals(materialize(standing), "text_hash", in_text=count())
 
 
-def _terms_beside(texts: DataFrame, mentions: DataFrame, cells: int) -> DataFrame:
-    """Every distinct ``term`` and stem of each ``text_hash`` that has a mention, and of a few other texts."""
+def _mentioning(texts: DataFrame, mentions: DataFrame, cells: int) -> DataFrame:
+    """Each different ``text`` that has a mention, with its ``text_hash`` and its number of entities, ``in_text``."""
     sieve = texts.sparkSession.sparkContext.broadcast(_sieve(mentions.selectExpr("text_hash AS term"), cells))
 
     def sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,19 +153,24 @@ def _terms_beside(texts: DataFrame, mentions: DataFrame, cells: int) -> DataFram
             cell, bits = _sieve_places(rows["text_hash"].to_numpy(), cells)
             yield rows.filter(sieve.value[cell] & bits == bits)
 
-    def vocabularies(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
-        for rows in slices(sifted(batches)):
-            batch = TextBatch.of(rows["text"])
-            terms = batch.terms().distinct()
-            stems = batch.stems(terms, STEM_LENGTH).distinct()
-            yield {
-                "text_hash": rows["text_hash"],
-                "terms": as_lists(terms.counts, terms.hashes),
-                "stems": as_lists(stems.counts, stems.hashes),
-            }
-
-    once_per_text = map_partitions(texts, vocabularies, _VOCABULARIES).dropDuplicates(["text_hash"])
-    return once_per_text.select("text_hash", F.explode(F.concat("terms", "stems")).alias("term"))
+    once_per_text = map_partitions(texts, sifted, "text_hash long, text string").distinct()
+    return once_per_text.join(mentions.select("text_hash", "in_text").distinct(), "text_hash")
+
+
+def _vocabularies(witnesses: DataFrame, likeness: Likeness) -> DataFrame:
+    """Every distinct ``term`` and stem of each text, with the ``family`` of near duplicates that the text is in."""
+    carried = ["text_hash", "in_text", "family"]
+
+    def vocabulary(rows: pa.RecordBatch, batch: TextBatch) -> Batch:
+        terms = batch.terms().distinct()
+        stems = batch.stems(terms, STEM_LENGTH).distinct()
+        lists = {"terms": as_lists(terms.counts, terms.hashes), "stems": as_lists(stems.counts, stems.hashes)}
+        return {name: rows[name] for name in carried} | lists
+
+    groups = group_near_duplicates(witnesses.selectExpr("text_hash AS doc_id", "text"), likeness)
+    related = witnesses.join(groups.selectExpr("doc_id AS text_hash", "component_id AS family"), "text_hash")
+    listed = map_texts(related, vocabulary, _VOCABULARIES)
+    return listed.select(*carried, F.explode(F.concat("terms", "stems")).alias("term"))
 
 
 def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:

@@ -15,7 +15,7 @@ from tenantry.llm import queries
 from tenantry.llm.identifiers import find_identifiers
 from tenantry.llm.personal_data import Policy, find_personal_data, revealing_terms, sanitize
 from tests.helpers import by_key, values
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, with_clashing_columns
 
 NUMBERS = ["255", "256", "0007", "1.2.3.4", "4111111111111111", "4111 1111", "+1 555 0100"]
 FRAGMENTS = [*"a@.-+ ()10é", "x.y", "@b.c", *NUMBERS]
@@ -82,7 +82,7 @@ def test_a_name_counts_however_far_it_stands_from_the_address(spark, near):
 
 
 def test_every_document_counts_once_for_each_of_its_identifiers(spark):
-    signed = [f"Zarvath Zarvath {'and ' * length} q@mail.example q@mail.example 10.0.0.1" for length in range(20, 24)]
+    signed = [f"Zarvath Zarvath {f'and{mark} ' * 20} q@mail.example q@mail.example 10.0.0.1" for mark in ",;:!"]
     texts = [*signed, signed[0], "Zarvath", *["10.0.0.1"] * 50, *["and q mail example 10 0 1"] * 300]
     expected = log(len(texts) * 5 / (5 * 6)) / log(len(texts) / 5)
     assert values(revealing_terms(documents(spark, texts)), "disclosure") == pytest.approx([expected] * 2)
@@ -109,9 +109,10 @@ def test_disclosures_equal_counting_every_term_with_every_identifier(spark):
 
 
 def test_the_addresses_of_a_directory_are_counted_as_one(spark, stored_steps):
-    pages = [" ".join([f"edition{page}", *(f"p{n}@mail.example" for n in range(3000))]) for page in range(3)]
+    addresses = [f"p{n}@mail.example" for n in range(3000)]
+    pages = [" ".join(random.Random(page).sample(addresses, len(addresses))) for page in range(3)]
     revealing = revealing_terms(documents(spark, pages + [prose(seed, 10) for seed in range(50)]))
-    assert stored_steps[-1].count() == len(pages)
+    assert [step.count() for step in stored_steps if {"entity", "in_text"} <= set(step.columns)] == [len(pages)]
     assert revealing.count() > 3000
 
 
@@ -120,6 +121,14 @@ def test_copies_of_one_text_are_no_evidence(spark):
     assert revealing_terms(documents(spark, texts)).count() == 0
 
 
+def test_near_copies_of_a_page_with_an_address_keep_their_ordinary_words(spark):
+    page = prose(900, 302)
+    mirrors = [f"{edited(page, [50 * copy], f'm{copy}')} shop@mail.example" for copy in range(5)]
+    texts = [page, *mirrors, *(prose(seed, 40) for seed in range(300))]
+    expected = [text.replace("shop@mail.example", "[EMAIL]") for text in texts]
+    assert by_key(sanitize(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
+
+
 def test_the_report_lists_spans_by_kind_and_start(spark, tmp_path):
     texts = ["😀 +1 (555) 010-0199 or 10.0.0.1, a@b.example, 4111-1111-1111-1111, 1.2.3.256", None]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
