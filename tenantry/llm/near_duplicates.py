@@ -103,6 +103,25 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return join_findings(docs, copies, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
+def linked_pairs(docs: DataFrame, pairs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Those of the stored pairs ``(a, b)`` of row keys whose documents ``group_near_duplicates`` would link directly.
+
+    Sizes are compared first, so a very long text is not sent to each of the short ones that it is paired with.
+    """
+
+    def expand(rows: pa.RecordBatch, batch: TextBatch) -> Batch:
+        own = likeness.shingles(batch)
+        return {"node": rows["row_key"], "size": own.counts, "shingles": as_lists(own.counts, own.hashes)}
+
+    paired = materialize(pairs.selectExpr("explode(array(a, b)) AS row_key").distinct())
+    texts = texts_of(docs).join(paired, "row_key", "left_semi")
+    sets = materialize(map_texts(texts, expand, "node long, size long, shingles array<long>").dropDuplicates(["node"]))
+    for side in "ab":
+        pairs = lookup(pairs, sets.selectExpr(f"node AS {side}", f"size AS {side}_size"), [side], "inner")
+    possible = pairs.where(f"100 * least(a_size, b_size) >= {likeness.min_percent} * greatest(a_size, b_size, 1)")
+    return _confirmed(possible.select("a", "b"), sets.drop("size"), likeness)
+
+
 def _sketch(rows: pa.RecordBatch, batch: TextBatch, likeness: Likeness) -> Batch:
     shingles = likeness.shingles(batch)
     keys = minhash.band_keys(minhash.signatures(shingles, likeness.bands * likeness.bins_per_band), likeness.bands)

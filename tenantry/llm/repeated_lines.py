@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tenantry.llm.arrays import as_lists, bounds_of, range_hashes
 from tenantry.llm.batches import Batch, join_findings, map_partitions, map_texts, texts_of, with_new_text
+from tenantry.llm.near_duplicates import Likeness, linked_pairs
 from tenantry.llm.text import TextBatch, Units
 from tenantry.operators.joins import lookup
 from tenantry.scratch import materialize
@@ -28,7 +29,7 @@ from tenantry.scratch import materialize
 MIN_WORDS = 30
 _EXTENSION = "struct<extension: long, first_line: int, end_line: int, next_line: int>"
 _POSITIONS = f"doc_id long, row_key long, fingerprint long, extensions array<{_EXTENSION}>"
-_RUNS = "doc_id long, row_key long, runs array<struct<first_line: int, end_line: int>>"
+_RUNS = "doc_id long, row_key long, runs array<struct<first_line: int, end_line: int>>, sources array<long>"
 
 
 def find_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -36,7 +37,8 @@ def find_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 
     A run counts from ``min_words`` words on, be that one line or many. Earlier means in a document with a smaller
     id, or higher up in the same one. Lines are compared by their words. Lines without words are skipped, and
-    go only where the lines on both sides of them go.
+    go only where the lines on both sides of them go. ``sources`` are the row keys of the other documents in which
+    the runs come first.
 
     A null id is earlier than all others. Different texts under one id are ordered by their hash, and exact
     repeats of a row are one document. Null and empty texts have no runs, a very long text is searched whole,
@@ -52,7 +54,8 @@ def find_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     origins = matched.groupBy(*match).agg(F.min(position).alias("origin"), F.count("*").alias("copies"))
     later = lookup(matched, origins.where("copies > 1"), match, "inner").where(position > F.col("origin"))
     extents = F.collect_set(F.array("first_line", "end_line", "next_line")).alias("extents")
-    return materialize(map_partitions(later.groupBy("doc_id", "row_key").agg(extents), _merge_extents, _RUNS))
+    sources = F.expr("collect_set(nullif(origin.row_key, row_key))").alias("sources")
+    return materialize(map_partitions(later.groupBy("doc_id", "row_key").agg(extents, sources), _merge_extents, _RUNS))
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -60,7 +63,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     A document without such runs keeps its text exactly, null included. One that is all repeats becomes empty.
     """
-    joined = _with_runs(texts_of(docs).drop("row_key"), min_words)
+    joined = _with_runs(texts_of(docs).drop("row_key"), find_repeated_runs(docs, min_words))
     return joined.select(
         "doc.doc_id",
         _remaining_text().alias("text"),
@@ -69,11 +72,20 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     )
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with their repeated runs cut out, and without those that thereby lose all their words."""
-    joined = _with_runs(docs, min_words)
-    has_words_left = F.col("found.runs").isNull() | _remaining_text().rlike(r"\S")
-    return joined.where(has_words_left).select(*with_new_text(docs, _remaining_text()))
+def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, near_copies: Likeness | None = None) -> DataFrame:
+    """The documents with their repeated runs cut out, and without those that thereby lose all their words.
+
+    Cutting a near copy leaves just its edited lines, in which no later step could recognise the original. With
+    ``near_copies``, a document that is so alike to the source of one of its runs therefore goes whole.
+    """
+    runs = find_repeated_runs(docs, min_words)
+    worth_keeping = _remaining_text().rlike(r"\S")
+    if near_copies:
+        linked = linked_pairs(docs, runs.selectExpr("row_key AS a", "explode(sources) AS b"), near_copies)
+        runs = runs.join(materialize(linked.selectExpr("a AS row_key", "true AS copied").distinct()), "row_key", "left")
+        worth_keeping &= F.col("found.copied").isNull()
+    kept = _with_runs(docs, runs).where(F.col("found.runs").isNull() | worth_keeping)
+    return kept.select(*with_new_text(docs, _remaining_text()))
 
 
 def window_minima(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -84,9 +96,9 @@ def window_minima(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.
     return ascending[np.minimum.reduceat(ranks, np.column_stack([start, end]).ravel())[::2]]
 
 
-def _with_runs(docs: DataFrame, min_words: int) -> DataFrame:
+def _with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """The runs grow with the corpus, so they are never broadcast. A hash join spares the texts a sort."""
-    return join_findings(docs, find_repeated_runs(docs, min_words).hint("shuffle_hash"), "left")
+    return join_findings(docs, runs.hint("shuffle_hash"), "left")
 
 
 def _winnow(rows: pa.RecordBatch, batch: TextBatch, min_words: int) -> Batch:
@@ -138,7 +150,7 @@ def _merge_extents(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
         merged = [first_line[by_start][opens], end_line[by_end][np.roll(opens, -1)]]
         runs = pa.StructArray.from_arrays(merged, ["first_line", "end_line"])
         counts = np.diff(np.searchsorted(starts[opens], origins))
-        yield {"doc_id": rows["doc_id"], "row_key": rows["row_key"], "runs": as_lists(counts, runs)}
+        yield {name: rows[name] for name in ("doc_id", "row_key", "sources")} | {"runs": as_lists(counts, runs)}
 
 
 def _remaining_text() -> Column:

@@ -8,9 +8,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from tenantry.llm.near_duplicates import Likeness
 from tenantry.llm.repeated_lines import drop_repeated_runs, remove_repeated_runs, window_minima
 from tests.helpers import by_key, values
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, prose, words_of
 
 
 def brute_force(texts, min_words):
@@ -64,6 +65,21 @@ def test_a_shared_passage_stays_only_where_it_is_first(spark):
     assert all(runs == [(1, 11)] for doc_id, (_, runs) in cleaned.items() if doc_id)
 
 
+def test_a_near_copy_of_its_source_goes_whole_and_other_documents_are_only_cut(spark):
+    def shingles(text):
+        words = words_of(text.lower())
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    originals = [prose(seed, 300, 30) for seed in range(15)]
+    copies = [edited(text, range(3, 4 + 8 * edits, 8), f"e{edits}") for edits, text in enumerate(originals)]
+    texts = [*originals, *copies, "\n".join([prose(99, 40)] * 2)]
+    sets = zip(map(shingles, originals), map(shingles, copies))
+    alike = {doc_id for doc_id, (one, other) in enumerate(sets, 15) if 4 * len(one & other) >= 3 * len(one | other)}
+    expected = {doc_id: text for doc_id, (text, _) in brute_force(texts, 30).items() if doc_id not in alike}
+    assert 0 < len(alike) < len(copies)
+    assert by_key(drop_repeated_runs(documents(spark, texts), near_copies=Likeness()), "doc_id", "text") == expected
+
+
 def test_odd_rows(spark, odd_docs):
     expected = documents(spark, [(doc_id, "" if doc_id == 4 else text) for doc_id, text in ODD_ROWS])
     assert values(remove_repeated_runs(odd_docs), "doc_id", "text") == values(expected)
