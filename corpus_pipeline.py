@@ -2,8 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the data folder. Its result
 is stored as Parquet in the shared scratch folder before the next one starts, so a lost executor never costs more
-than one stage. All stages but the last return the columns they were given, whatever their names, and no
-documents give no rows.
+than one stage; its input and its inner steps are then released. All stages but the last return the columns they were
+given, whatever their names, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenantry.llm import decontamination, near_duplicates, packing, quality_rules, repeated_lines
 from tenantry.llm.queries import read_table
 from tenantry.llm.tokens import Vocabulary
-from tenantry.scratch import materialize
+from tenantry.scratch import Steps, materialize
 from tenantry.session import build_session
 
 
@@ -30,12 +30,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines seen earlier and bring ``n_chars`` up to date. A document that loses all its words goes.
+    """Cut out runs of lines seen earlier and bring ``n_chars`` up to date.
 
+    A document goes if it loses all its words, or if it is a near copy of the one that had those lines first.
     Null and empty texts pass as they are, and very long ones are searched whole. Exact repeats of a row are cut
     alike, and of texts that tie, the one with the smallest id keeps its lines.
     """
-    trimmed = repeated_lines.drop_repeated_runs(docs)
+    trimmed = repeated_lines.drop_repeated_runs(docs, near_copies=near_duplicates.Likeness())
     if "n_chars" not in docs.columns:
         return trimmed
     return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -79,9 +80,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, needed = read_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with needed.recording():
+            result = stage(spark, docs, sf_dir)
+        output = Steps()
+        with output.recording():
+            docs = materialize(result)
+        needed.release()
+        needed = output
     return docs
 
 
