@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tenantry import scratch
 from tenantry.scratch import materialize
 from tests.helpers import values
 from tests.llm.corpus import ODD_ROWS, documents, edited, labels, prose, with_clashing_columns
@@ -28,6 +29,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
         203: texts[100],
         204: edited(texts[101], [50], "near"),
         205: f"{prose(205, 100)} {ITEM}",
+        206: prose(206, 200, 50),
+        207: edited(prose(206, 200, 50), [20, 120], "near"),
     }
     docs = with_clashing_columns(documents(spark, [*texts.items(), *ODD_ROWS])).withColumn("n_chars", F.length("text"))
     folder, schema, dropped = data_folder(spark, tmp_path, docs), docs.dtypes, []
@@ -35,12 +38,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == schema
         dropped.append(set(values(before, "doc_id")) - set(values(docs, "doc_id")))
-    assert dropped == [{1, 2, 3, 6, 8, 200}, {4, 203}, {204}, {205}]
+    assert dropped == [{1, 2, 3, 6, 8, 200}, {4, 203, 207}, {204}, {205}]
     assert values(docs.where("doc_id = 202"), "text", "n_chars") == [(prose(202, 100), len(prose(202, 100)))]
 
     packed = corpus_pipeline.run(spark, folder)
     assert sum(values(packed, "length")) == sum(len(token_ids(text)) for text in values(docs, "text"))
 
 
+def test_only_the_result_stays_in_scratch_space(spark, tmp_path, monkeypatch):
+    folder = data_folder(spark, tmp_path, documents(spark, [prose(seed, 80) for seed in range(5)]))
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: folder)
+    packed = corpus_pipeline.run(spark, folder)
+    (kept,) = tmp_path.glob("step-*")
+    assert values(packed, "doc_id") == values(spark.read.parquet(str(kept)), "doc_id") == [0, 1, 2, 3, 4]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path, no_docs):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, no_docs)).count() == 0
