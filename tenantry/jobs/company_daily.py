@@ -17,7 +17,7 @@ from tenantry.plans.company_daily import trip_totals, with_totals
 from tenantry.plans.layers import CompanyLayers
 from tenantry.scratch import materialize, temporary_steps
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry
-from tenantry.sources.schemas import DEPARTMENT, LOGIN_ADMIN, LOGIN_APP, PAYMENT, declare
+from tenantry.sources.schemas import DEPARTMENT, LOGIN_ADMIN, LOGIN_APP, PAYMENT, TRIP, declare
 from tenantry.sources.table import StoredTable
 from tenantry.sources.warehouse import Warehouse
 
