@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenantry.functions.columns import derive, named
 from tenantry.functions.dates import week_start
-from tenantry.scratch import materialize
+from tenantry.scratch import materialize, temporary_steps
 from tenantry.sources.landing import LandingZone
 from tenantry.sources.schemas import RECENT, Columns, declare
 from tenantry.sources.snapshots import conform
@@ -40,6 +40,7 @@ def count_weekly_signups(
     sightings = landed.where("signup_date IS NOT NULL").select("company_code", "signup_date").distinct()
     signups, counts = _table(warehouse, "weekly_signup_accounts", _SIGNUPS), _table(warehouse, _NAME, _COLUMNS)
 
+    @temporary_steps()
     def store(batch: DataFrame, _batch_id: int) -> None:
         fresh = materialize(derive(batch, week_start=week_start("signup_date")))
         # One row per calendar week comes back.
