@@ -21,12 +21,13 @@ from tenantry.sources.warehouse import Warehouse
 
 @temporary_steps()
 def refresh_derived(warehouse: Warehouse, settings: Settings = DEFAULTS, buckets: int | None = None) -> list[LogEntry]:
-    """Refresh the tallies, the monthly usage and the rollups. One that was current is logged EMPTY."""
+    """Refresh the tallies, the monthly usage, the rollups and the spellings. One that was current is logged EMPTY."""
     with warehouse.run_log.logging_failure(None, "refresh_derived", None):
         jobs = {
             **{f"{table.name}_tallies": Tallies(warehouse, table).refresh for table in TALLY_RULES},
             "company_monthly_usage": lambda: refresh_monthly_usage(warehouse, settings),
             "company_rollups": lambda: refresh_rollups(warehouse, settings, buckets),
+            "name_spellings": warehouse.spellings.refresh,
         }
         rebuilt = dict(zip(jobs, side_by_side(warehouse.spark, *jobs.values())))
     entries = [LogEntry(None, "refresh_derived", name, SUCCESS if parts else EMPTY) for name, parts in rebuilt.items()]

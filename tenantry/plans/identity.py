@@ -26,7 +26,7 @@ SIGNUP_TYPES = {"PC": "pc", "PC(데모)": "pc", "Mobile": "mobile", "AOS": "aos"
 def name_forms(rows: DataFrame, settings: Settings) -> DataFrame:
     """One row per spelling of ``company_name``, with its comparable forms and its placeholder and test marks."""
     spellings = derive(
-        names.with_folded_name(rows.select("company_name").dropna().distinct()),
+        names.with_folded_name(rows.select(*names.name_columns(rows)).dropna().distinct()),
         name_norm=names.name_norm("folded_name"),
         full_name_norm=names.name_norm("folded_name", names.FULL_FEED_LEGAL_FORMS),
     )

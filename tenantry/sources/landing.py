@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantry.functions.columns import named
+from tenantry.operators.sizing import shuffle_partitions
 from tenantry.sources import paths
 from tenantry.sources.literals import no_rows
 from tenantry.sources.schemas import Feed, ddl
@@ -61,12 +64,26 @@ class LandingZone:
     def read(self, feed: Feed, first_dt: date, last_dt: date | None = None) -> DataFrame:
         """The rows of one upload day or an inclusive range. Files of other days are not even listed."""
         first_dt, last_dt = dt_range(first_dt, last_dt)
-        folders = [self.folder(feed, day) for day in self.days(feed) if first_dt <= day <= last_dt]
+        return self.read_days(feed, (day for day in self.days(feed) if first_dt <= day <= last_dt))
+
+    def read_days(self, feed: Feed, days: Iterable[date]) -> DataFrame:
+        """The rows of some of the upload days that have a folder."""
+        folders = [self.folder(feed, day) for day in days]
         if not folders:
             return nothing_landed(self.spark, feed)
         files = self.spark.read.schema(ddl(feed.columns)).option("recursiveFileLookup", True).parquet(*folders)
         return files.selectExpr("*", _DT_OF_FILE)
 
+    def fingerprints(self, feed: Feed) -> dict[date, int]:
+        """For each upload day with files, a hash of their names, sizes and times. No file is opened."""
+        folders = [self.folder(feed, day) for day in self.days(feed)]
+        if not folders:
+            return {}
+        files = self.spark.read.option("recursiveFileLookup", True).load(folders, "binaryFile")
+        described = "xxhash64(substring_index(path, '/dt=', -1), length, modificationTime) AS file"
+        listed = files.selectExpr(_DT_OF_FILE, described).coalesce(shuffle_partitions(files))
+        return dict(listed.groupBy("dt").agg(*named(fingerprint="bit_xor(file)")).collect())
+
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's files as a stream, oldest first."""
         paths.make_folder(self.spark, self.folder(feed))

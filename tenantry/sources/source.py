@@ -67,7 +67,7 @@ class Source(ABC):
         return self._trips_on_days(first_day, last_day).where(F.col("company_seq") == company_seq)
 
     def company_names(self) -> DataFrame:
-        """The ``company_name`` of every snapshot row ever uploaded."""
+        """Every ``company_name`` ever uploaded in a snapshot, at least once."""
         return stack(*(self.uploads(feed).select("company_name") for feed in DAILY_FEEDS))
 
     def side_table(self, name: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tenantry.sources.run_log import RunLog
 from tenantry.sources.schemas import CHANGE_TABLES, DAILY_FEEDS, TRIP, ChangeTable, Columns, Feed, SnapshotFeed
 from tenantry.sources.snapshots import conform
 from tenantry.sources.source import MissingData, Source, wanted_columns
+from tenantry.sources.spellings import Spellings
 from tenantry.sources.table import Partitioning, ReplacedTable, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -100,9 +101,17 @@ class Warehouse(Source):
         return self._loaded(self.change_table(table))
 
     def tables(self) -> dict[str, StoredTable]:
-        """The tables that the daily loads and merges write, by name."""
+        """The tables that take in the daily uploads, by name."""
         declared = [*map(self.snapshot_table, DAILY_FEEDS), *map(self.change_table, CHANGE_TABLES.values())]
-        return {table.name: table for table in declared}
+        return {table.name: table for table in [*declared, self.spellings.table]}
+
+    @property
+    def spellings(self) -> Spellings:
+        """The dictionary of the company names in the landing zone."""
+        name, columns = "name_spellings", {"company_name": "string", "source_dt": "date"}
+        by_month = [Partitioning("source_month", "date", "trunc(source_dt, 'month')")]
+        table = StoredTable(self.spark, name, self.table_path(name), columns, by_month, ["company_name"], _FOLDED_NAME)
+        return Spellings(self.landing, table)
 
     @property
     def rollup_tables(self) -> BucketedTables:
@@ -139,6 +148,9 @@ class Warehouse(Source):
             rows = rows.where((F.col("event_month") >= since.replace(day=1)) & (F.col(table.event_time) >= since))
         return rows.selectExpr(*wanted, *(_FOLDED_NAME if "company_name" in wanted else ()))
 
+    def company_names(self) -> DataFrame:
+        return self.spellings.read()
+
     def side_table(self, name: str) -> DataFrame:
         if not paths.exists(self.spark, self.dataset_path(name)):
             raise MissingData(f"{self.root} has no table {name}")
