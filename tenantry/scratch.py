@@ -22,7 +22,7 @@ _recorded: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("recorded ste
 
 
 class Steps:
-    """Folders that ``materialize`` has made, noted so that they can go once nothing reads them any more."""
+    """Folders that ``step_folder`` has given out, noted so that they can go once nothing reads them any more."""
 
     def __init__(self) -> None:
         self._made: list[tuple[SparkSession, str]] = []
@@ -59,15 +59,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A ``new_folder`` for an intermediate result. It goes with the steps being recorded, even if half written."""
+    path = new_folder(spark, "step")
+    _recorded.get([]).append((spark, path))
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into shared storage and return them without their lineage.
 
     Unlike a checkpoint, Parquet lets each reader prune columns and gives the planner the true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = step_folder(spark)
     rows.write.parquet(path)
-    _recorded.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -36,6 +36,13 @@ def test_a_block_releases_its_own_steps_and_those_of_its_jobs_even_after_an_erro
     assert values(earlier, "id") == [0, 1]
 
 
+def test_a_step_that_fails_while_it_is_written_is_released_too(spark, shared):
+    failing = spark.range(3, numPartitions=1).selectExpr("if(id = 2, raise_error('stopped on purpose'), id) AS id")
+    with pytest.raises(Exception, match="stopped on purpose"), temporary_steps():
+        materialize(failing)
+    assert list(shared.iterdir()) == []
+
+
 def test_steps_of_an_inner_block_or_of_an_unrelated_thread_outlive_a_block(spark, shared):
     inner = Steps()
     with temporary_steps(), ThreadPoolExecutor() as pool:
