@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tenantry.concurrency import side_by_side
 from tenantry.functions import billing, names, usage
 from tenantry.functions.columns import Expr, derive, named
 from tenantry.functions.dates import EPOCH
@@ -140,8 +141,11 @@ def login_summary(
     """
     lately = f"created_at >= DATE '{settings.run_date - timedelta(days=30)}'"
     with_uid = users.where("user_uid IS NOT NULL")
-    holders = store(with_uid.groupBy("company_seq", "user_uid").agg(*named(holders="count(*)")))
-    per_device = store(_logins_per_device(app_logins, lately))
+    holders, per_device = side_by_side(
+        companies.sparkSession,
+        lambda: store(with_uid.groupBy("company_seq", "user_uid").agg(*named(holders="count(*)"))),
+        lambda: store(_logins_per_device(app_logins, lately)),
+    )
     devices = union_sizes(holders.drop("holders"), per_device.select("user_uid", "device_id"), store)
 
     rows = _with_app_logins(_with_console_logins(companies, admin_logins, lately), per_device, holders)
