@@ -16,7 +16,7 @@ from tenantry.llm.batches import Batch, map_partitions
 from tenantry.operators.ranking import first_rows
 from tenantry.operators.running import total
 from tenantry.operators.segmented import scan_segments
-from tenantry.scratch import materialize_and_measure, new_folder
+from tenantry.scratch import materialize_and_measure, step_folder
 from tenantry.sources import paths
 
 # The matches of so many tasks are merged before they meet the rest, so that no task gets those of all.
@@ -63,7 +63,7 @@ def search_in_blocks(
     One block of queries is broadcast at a time. Their sizes add up to less than ``block_size`` plus one query.
     A block's matches are stored before the next one starts, so a lost executor costs only its running tasks.
     """
-    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "matches")
+    spark, folder = rows.sparkSession, step_folder(rows.sparkSession)
     lined_up = scan_segments(derive(queries, line="0", size=size), ["line"], ["query"], {"size_so_far": total("size")})
     numbered = lined_up.select(*queries.columns, F.expr(f"(size_so_far - size) div {block_size} AS block"))
     stored, blocks = materialize_and_measure(numbered, "sort_array(collect_set(block))")
