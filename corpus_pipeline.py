@@ -32,11 +32,13 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out runs of lines seen earlier and bring ``n_chars`` up to date.
 
-    A document goes if it loses all its words, or if it is a near copy of the one that had those lines first.
-    Null and empty texts pass as they are, and very long ones are searched whole. Exact repeats of a row are cut
-    alike, and of texts that tie, the one with the smallest id keeps its lines.
+    A document goes if the cut leaves it too short for the quality rules, or if it is a near copy of the one that had
+    those lines first. Null and empty texts pass as they are, and very long ones are searched whole. Exact repeats of
+    a row are cut alike, and of texts that tie, the one with the smallest id keeps its lines.
     """
-    trimmed = repeated_lines.drop_repeated_runs(docs, near_copies=near_duplicates.Likeness())
+    trimmed = repeated_lines.drop_repeated_runs(
+        docs, near_copies=near_duplicates.Likeness(), min_words_left=quality_rules.MIN_WORDS
+    )
     if "n_chars" not in docs.columns:
         return trimmed
     return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -72,14 +72,18 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     )
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, near_copies: Likeness | None = None) -> DataFrame:
-    """The documents with their repeated runs cut out, and without those that thereby lose all their words.
+def drop_repeated_runs(
+    docs: DataFrame, min_words: int = MIN_WORDS, near_copies: Likeness | None = None, min_words_left: int = 1
+) -> DataFrame:
+    """The documents with their repeated runs cut out, and without those that this leaves under ``min_words_left``.
+
+    A document from which nothing is cut stays, however short it is.
 
     Cutting a near copy leaves just its edited lines, in which no later step could recognise the original. With
     ``near_copies``, a document that is so alike to the source of one of its runs therefore goes whole.
     """
     runs = find_repeated_runs(docs, min_words)
-    worth_keeping = _remaining_text().rlike(r"\S")
+    worth_keeping = _remaining_text().rlike(rf"\A(?:\s*+\S++){{{min_words_left}}}")
     if near_copies:
         linked = linked_pairs(docs, runs.selectExpr("row_key AS a", "explode(sources) AS b"), near_copies)
         runs = runs.join(materialize(linked.selectExpr("a AS row_key", "true AS copied").distinct()), "row_key", "left")

@@ -31,6 +31,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
         205: f"{prose(205, 100)} {ITEM}",
         206: prose(206, 200, 50),
         207: edited(prose(206, 200, 50), [20, 120], "near"),
+        208: f"{prose(208, 49)}\n{PASSAGE}",
+        209: f"{prose(209, 50)}\n{PASSAGE}",
     }
     docs = with_clashing_columns(documents(spark, [*texts.items(), *ODD_ROWS])).withColumn("n_chars", F.length("text"))
     folder, schema, dropped = data_folder(spark, tmp_path, docs), docs.dtypes, []
@@ -38,7 +40,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, toke
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == schema
         dropped.append(set(values(before, "doc_id")) - set(values(docs, "doc_id")))
-    assert dropped == [{1, 2, 3, 6, 8, 200}, {4, 203, 207}, {204}, {205}]
+    assert dropped == [{1, 2, 3, 6, 8, 200}, {4, 203, 207, 208}, {204}, {205}]
     assert values(docs.where("doc_id = 202"), "text", "n_chars") == [(prose(202, 100), len(prose(202, 100)))]
 
     packed = corpus_pipeline.run(spark, folder)
