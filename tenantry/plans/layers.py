@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -245,9 +245,9 @@ class CompanyLayers(_Layers):
         return "/".join([*files, str(self.settings.event_history_start), *map(repr, self.settings.test_keywords)])
 
     def with_rollups(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Add rollups to companies."""
-        for name in names:
-            rows = self.rollup(name).onto(rows)
+        """Add rollups to companies. The listings that show whether they are current run side by side."""
+        for rollup in side_by_side(self.source.spark, *(partial(self.rollup, name) for name in names)):
+            rows = rollup.onto(rows)
         return rows
 
     def events(self, table: ChangeTable, *columns: str) -> DataFrame:
