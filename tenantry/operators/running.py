@@ -19,7 +19,7 @@ from tenantry.operators.joins import lookup
 from tenantry.operators.ranking import first_rows
 from tenantry.operators.sizing import shuffle_partitions
 
-# On average one row in so many starts a new slice, until its group has a few slices for every task.
+# On average one row in so many starts a new slice, until there are a few slices for every task.
 ROWS_PER_CUT = 256
 # The largest limit per group that Spark applies before the shuffle.
 _MOST_CUTS = 1000
@@ -79,15 +79,18 @@ def scan_groups(
     Null is a key like any other. ``per`` names further keys, such as the day, whose filters should reach the
     scans. ``order`` is ascending; end it with a column that tells rows apart, so that a run of ties can be
     sliced too. The rows appear four times in the plan, three of them with few columns.
+
+    They are shuffled only once: all groups of one value of ``per`` share a fixed number of cuts, so the cuts and the
+    corrections are broadcast. ``per`` is therefore for periods and the like, whose number does not grow with the rows.
     """
     totals = totals or {}
     placed = derive(rows, _group=F.struct(*keys), _position=F.struct(*map(as_column, order)))
     # Catalyst carries a filter across only one join, so the cuts answer to the filter under names of their own.
     echoes = {f"_cut_{name}": name for name in per}
-    sliced = _with_slices(placed, ["_group", *per], echoes)
+    sliced = _with_slices(placed, per, echoes)
     group = ["_group", *per, *echoes]
     corrections = carries(sliced.where("_cuts IS NOT NULL"), group, running, totals)
-    joined = derive(sliced, **echoes).join(corrections, [*group, "_slice"], "left")
+    joined = derive(sliced, **echoes).join(F.broadcast(corrections), [*group, "_slice"], "left")
     measures = corrected_measures(Window.partitionBy(*group, "_slice").orderBy("_position"), running, totals)
     return derive(joined, **measures).drop("_group", "_position", "_cuts", "_slice", "_carry", *echoes)
 
@@ -98,13 +101,15 @@ def with_group_totals(rows: DataFrame, key: str, **totals: Measure) -> DataFrame
     return lookup(rows, groups, [key])
 
 
-def _with_slices(placed: DataFrame, group: Sequence[str], echoes: Mapping[str, str]) -> DataFrame:
+def _with_slices(placed: DataFrame, per: Sequence[str], echoes: Mapping[str, str]) -> DataFrame:
     """Add the sorted ``_cuts`` of each row's group, and as ``_slice`` how many of them are not after the row."""
     most = min(4 * shuffle_partitions(placed) - 1, _MOST_CUTS)
-    drawn = placed.select(*group, "_position", F.xxhash64("_position").alias("_lot"))
-    chosen = first_rows(drawn.where(F.col("_lot") % ROWS_PER_CUT == 0), group, ["_lot", "_position"], most)
+    group, by_lot = ["_group", *per], ["_lot", "_group", "_position"]
+    lots = placed.select(*group, "_position", F.xxhash64("_group", "_position").alias("_lot"))
+    drawn = lots.where(F.col("_lot") % ROWS_PER_CUT == 0)
+    chosen = first_rows(drawn, per, by_lot, most) if per else drawn.orderBy(*by_lot).limit(most)
     cuts = derive(chosen.groupBy(*group).agg(*named(_cuts="sort_array(collect_list(_position))")), **echoes)
-    return with_slice_number(lookup(placed, cuts, group), "_position", most)
+    return with_slice_number(placed.join(F.broadcast(cuts), group, "left"), "_position", most)
 
 
 def with_slice_number(rows: DataFrame, value: str, most: int) -> DataFrame:

@@ -2,7 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The column in which dealt rows carry the number of their task.
+SHARE = "_share"
+# So many wide rows are sorted in a few hundred MB. A task for fewer than the second number is not worth starting.
+ROWS_PER_SHARE = 2**19
+_FEWEST_ROWS = 2**13
+# Groups whose numbers are equal modulo this are dealt as one; null counts as 0.
+_SLOTS = 4096
+# An approximate distinct count is hardly ever too low by this factor.
+_ESTIMATE_MARGIN = 1.25
+
+
+@dataclass(frozen=True)
+class Shares:
+    """A division of counted rows into tasks of bounded size, however many shuffle partitions the session has.
+
+    A group, such as a day or a block of ids, stays in one task unless it is too large for one; then it is cut by the
+    hash of a key. Aggregating or joining dealt rows by that key and ``SHARE`` needs no further shuffle.
+    """
+
+    share_sql: str
+    tasks: int
+    # False if single keys may be too large for a task. Their rows are then not moved, so that an aggregation can
+    # reduce them before a shuffle of its own.
+    are_even: bool
+
+    @classmethod
+    def counting(cls, rows: DataFrame, group: str, key: str, version: Sequence[str] = ()) -> Shares:
+        """The shares of these rows. ``group`` is SQL for an integer. A fixed number of counts comes back at most.
+
+        Where a key can have any number of rows, ``version`` names the columns that normally tell them apart.
+        """
+        different = F.approx_count_distinct(F.xxhash64(key, *version)) if version else F.count("*")
+        slot_sql = f"pmod(coalesce({group}, 0), {_SLOTS})"
+        counts = sorted(rows.groupBy(F.expr(slot_sql)).agg(F.count("*"), different).collect())
+        per_core = sum(size for _, size, _ in counts) / rows.sparkSession.sparkContext.defaultParallelism
+        firsts, parts, tasks, room = {}, {}, 0, 0
+        for slot, size, _ in counts:
+            parts[slot] = ceil(size / ROWS_PER_SHARE)
+            if size > room:
+                tasks, room = tasks + parts[slot], min(ROWS_PER_SHARE, max(_FEWEST_ROWS, per_core))
+            firsts[slot], room = tasks - parts[slot], room - size
+
+        def of_slot(values: dict[int, int]) -> str:
+            listed = ",".join(str(values.get(slot, "")) for slot in range(max(values, default=0) + 1))
+            return f"get(try_cast(split('{listed}', ',') AS array<int>), {slot_sql})"
+
+        are_even = all(size - _ESTIMATE_MARGIN * versions < ROWS_PER_SHARE for _, size, versions in counts)
+        return cls(f"{of_slot(firsts)} + pmod(hash({key}), {of_slot(parts)})", max(tasks, 1), are_even)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Add ``SHARE`` to counted rows and, if the shares are even, send them to their tasks."""
+        labelled = rows.withColumn(SHARE, F.expr(f"coalesce({self.share_sql}, 0)"))
+        return labelled.repartitionById(self.tasks, SHARE) if self.are_even else labelled
+
+    def deal_matching(self, rows: DataFrame) -> DataFrame:
+        """``deal`` rows that are joined to the counted ones, except those of other groups, which can match none."""
+        return self.deal(rows.where(f"{self.share_sql} IS NOT NULL"))
 
 
 def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:

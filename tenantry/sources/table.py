@@ -117,18 +117,21 @@ class StoredTable:
             self._write(dataclasses.replace(self, path=folder).read(), "overwrite", {})
             paths.move(self.spark, f"{folder}/_SUCCESS", f"{folder}/_RECOVERED")
 
-    def append(self, rows: DataFrame, **measures: str) -> dict:
-        """Add rows and return the given SQL aggregates over them."""
-        return self._write(rows, "append", measures)
+    def append(self, rows: DataFrame, dealt: bool = False, **measures: str) -> dict:
+        """Add rows and return the given SQL aggregates over them.
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame, **measures: str) -> dict:
+        Rows that are ``dealt`` already have each partition in as few tasks as it fits, and are written from there.
+        """
+        return self._write(rows, "append", measures, dealt)
+
+    def replace(self, partitions: Collection[Partition], rows: DataFrame, dealt: bool = False, **measures: str) -> dict:
         """Make the rows the whole content of their partitions and return the SQL aggregates over them.
 
         Each of ``partitions`` that gets no row ends up empty. Any other partition stays untouched.
         """
         self.recover()
         replaced = self.partitions().intersection(partitions)
-        observed = self._write(rows, "overwrite", {**measures, "_written": f"collect_set({self.home_sql})"})
+        observed = self._write(rows, "overwrite", {**measures, "_written": f"collect_set({self.home_sql})"}, dealt)
         for partition in replaced.difference(map(partition_named, observed.pop("_written"))):
             nothing = no_rows(self.spark, self.columns).drop(*self._partition_columns)
             nothing.write.mode("overwrite").parquet(self._folder(partition))
@@ -144,12 +147,13 @@ class StoredTable:
             parts.append(self.only(rows, [partition]).repartitionByRange(files[partition], *order))
         self._save(stack(*parts), "overwrite")
 
-    def _write(self, rows: DataFrame, mode: str, measures: dict[str, str]) -> dict:
+    def _write(self, rows: DataFrame, mode: str, measures: dict[str, str], dealt: bool = False) -> dict:
         levels = {level.column: F.expr(level.expression) for level in self.partitioning}
         # Measures are taken after the last shuffle, where a retried task is not counted twice.
         observation = Observation()
-        dealt = cluster_for_writing(rows.withColumns(levels), *levels)
-        self._save(dealt.observe(observation, *named(rows="count(*)", **measures)), mode)
+        placed = rows.withColumns(levels)
+        together = placed if dealt else cluster_for_writing(placed, *levels)
+        self._save(together.observe(observation, *named(rows="count(*)", **measures)), mode)
         return observation.get
 
     def _save(self, dealt: DataFrame, mode: str) -> None:
@@ -159,7 +163,7 @@ class StoredTable:
         for name, compute in self.computed.items():
             complete = complete.withColumn(name, compute())
         writer = complete.sortWithinPartitions(*levels, *self.cluster_by).write.mode(mode).partitionBy(*levels)
-        writer.options(partitionOverwriteMode="dynamic", **self.parquet_options).parquet(self.path)
+        writer.options(partitionOverwriteMode="dynamic", compression="zstd", **self.parquet_options).parquet(self.path)
 
     def _folder(self, partition: Partition) -> str:
         names = map("=".join, zip(self._partition_columns, _folder_name(partition).split("/"), strict=True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from contextlib import redirect_stdout
@@ -98,3 +99,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     ]
     ours, theirs = (Counter(zip(*table.to_pydict().values())) for table in (actual, expected))
     assert not (ours - theirs or theirs - ours), f"extra {list(ours - theirs)[:3]}, missing {list(theirs - ours)[:3]}"
+
+
+def shuffles_of(rows: DataFrame, column: str) -> list[str]:
+    """How each shuffle in the plan that carries a column, given as a pattern, partitions its rows."""
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan_of(rows))
+    return [partitioning for carried, partitioning in exchanges if re.search(rf"\b({column})#", carried)]
