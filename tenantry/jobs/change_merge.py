@@ -2,6 +2,9 @@
 
 A day's changes are tiny beside a table. The table is therefore only scanned for the ids and versions that
 the changes meet, and only partitions in which something really changes are written again.
+
+Rows are dealt to tasks by their block of ids. That one shuffle brings together both the versions of an id and the
+rows of a partition, and it leaves no task more than a bounded number of rows to sort.
 """
 
 from __future__ import annotations
@@ -9,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import stack, stack_labelled
+from tenantry.operators.sizing import SHARE, Shares
 from tenantry.operators.versions import Keep, contenders, current_rows
 from tenantry.scratch import materialize_and_measure, temporary_steps
 from tenantry.sources.landing import Uploads, dt_range, nothing_landed
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
 from tenantry.sources.schemas import CORE_TABLES, HISTORY_TABLES, TRIP, TRIP_DELETED, ChangeTable, change_table
 from tenantry.sources.source import apply_tombstones
-from tenantry.sources.table import StoredTable
+from tenantry.sources.table import Partition, StoredTable
 from tenantry.sources.warehouse import Warehouse, id_blocks
 
 # When a delivery takes the place of the stored row.
@@ -135,14 +139,16 @@ class _Merge:
         return self._upsert()
 
     def _append_unseen(self) -> int:
-        key = self.table.key
-        known = self._met(self.stored.read(), self.deliveries)
-        unseen = current_rows(self.deliveries, key, self.table.keep).join(known, key, "left_anti")
-        return self.stored.append(self._ready_to_store(unseen))["rows"]
+        key, shares = self.table.key, self._delivered_shares
+        unseen = current_rows(shares.deal(self.deliveries), key, self.table.keep, within=[SHARE])
+        if self.stored.partitions():
+            known = self._met(self.stored.read(), self.deliveries).select(key)
+            unseen = unseen.join(shares.deal(known), [key, SHARE], "left_anti")
+        return self.stored.append(self._ready_to_store(unseen), self._suits_writing(shares))["rows"]
 
     def _upsert(self) -> tuple[int, int]:
         """Rewrite the partitions that rows enter, leave or get marked in."""
-        key, stored, everything = self.table.key, self.stored, self.stored.read()
+        stored, everything = self.stored, self.stored.read()
         changes = self._settled_changes(everything)
         partitions = f"posexplode(array_prepend(leaves, {stored.destination_sql})) AS (place, partition)"
         touches = changes.selectExpr("is_new", partitions)
@@ -157,15 +163,30 @@ class _Merge:
         )
 
         if touched := {row.partition for row in per_partition}:
-            staying = stored.only(everything, touched).join(changes.select(key), key, "left_anti")
-            if self.tombstones:
-                staying = apply_tombstones(staying, self.tombstones.arriving)
-            stored.replace(touched, stack(staying, changes).selectExpr(*stored.columns))
+            self._rewrite(touched, stored.only(everything, touched), changes)
         return sum(row.inserted for row in per_partition), sum(row.updated for row in per_partition)
 
+    def _rewrite(self, partitions: set[Partition], before: DataFrame, changes: DataFrame) -> None:
+        """Replace the partitions by the changes and by those of their rows that stay, marked by new tombstones."""
+        key, columns = self.table.key, self.stored.columns
+        parts = [before.selectExpr(*columns, "false AS _is_change"), changes.selectExpr(*columns, "true AS _is_change")]
+        rows = stack(*parts)
+        counted = stack(rows, self.tombstones.arriving.select(key)) if self.tombstones else rows
+        shares = Shares.counting(counted, id_blocks(self.table).expression, key)
+
+        def ids_of(others: DataFrame) -> DataFrame:
+            # These ids were counted, so they fit into a hash table, which saves sorting the wide rows for the join.
+            return shares.deal(others.select(key)).hint("shuffle_hash")
+
+        met = shares.deal(rows).join(derive(ids_of(changes), _has_change="true"), [key, SHARE], "left")
+        after = met.where("_is_change OR _has_change IS NULL")
+        if self.tombstones:
+            after = apply_tombstones(after, ids_of(self.tombstones.arriving), [SHARE])
+        self.stored.replace(partitions, after.selectExpr(*columns), self._suits_writing(shares))
+
     def _settled_changes(self, everything: DataFrame, consult_history: bool = True) -> DataFrame:
         """``_changes``, stored, after deciding any ids in doubt by all that was ever uploaded for them."""
-        found = self._ready_to_store(self._changes(everything))
+        found = self._ready_to_store(self._changes(everything)).drop(SHARE)
         changes, doubts = materialize_and_measure(found, "count_if(in_doubt)")
         if not (doubts and consult_history):
             return changes
@@ -179,22 +200,23 @@ class _Merge:
 
         If a stopped run left an id in two months, the older copy makes it change again, which heals the table.
         """
-        key = self.table.key
+        key, shares = self.table.key, self._delivered_shares
         homes = f"collect_list({self.stored.home_sql})"
         matches = (
-            self._met(everything, self.deliveries)
-            .groupBy(key)
+            shares.deal(self._met(everything, self.deliveries))
+            .groupBy(key, SHARE)
             .agg(*named(stored_version="min(updated_at)", stored_dt="min(source_dt)", homes=homes))
         )
         columns = [name for name in self.deliveries.columns if name != key]
         winners = (
-            contenders(self.deliveries, key, self.table.keep, columns)
-            .join(matches, key, "left")
+            contenders(shares.deal(self.deliveries), key, self.table.keep, columns, [SHARE])
+            .join(matches, [key, SHARE], "left")
             .withColumn("in_doubt", F.expr(_IN_DOUBT[self.table.keep]))
             .where(f"homes IS NULL OR in_doubt OR {_REPLACES[self.table.keep]}")
         )
         return derive(winners, row="if(homes IS NULL OR in_doubt, standing, challenger)").selectExpr(
             key,
+            SHARE,
             *(f"row.`{name}`" for name in columns),
             "homes IS NULL AS is_new",
             "in_doubt",
@@ -217,9 +239,20 @@ class _Merge:
             nearby = stored_rows.where(" OR ".join(ranges) or "false")
         return nearby.join(delivered.select(key).distinct(), key, "left_semi")
 
-    def _ready_to_store(self, rows: DataFrame) -> DataFrame:
-        stamped = derive(rows, loaded_at="current_timestamp()")
-        return apply_tombstones(stamped, self.tombstones.known) if self.tombstones else stamped
+    @cached_property
+    def _delivered_shares(self) -> Shares:
+        return Shares.counting(self.deliveries, id_blocks(self.table).expression, self.table.key, ["source_dt"])
+
+    def _suits_writing(self, shares: Shares) -> bool:
+        """Whether shares are made of the table's folders, and are enough to keep half of the cores writing."""
+        cores = self.stored.spark.sparkContext.defaultParallelism
+        return shares.are_even and id_blocks(self.table) in self.stored.partitioning and 2 * shares.tasks >= cores
+
+    def _ready_to_store(self, dealt: DataFrame) -> DataFrame:
+        stamped = derive(dealt, loaded_at="current_timestamp()")
+        if not self.tombstones:
+            return stamped
+        return apply_tombstones(stamped, self._delivered_shares.deal_matching(self.tombstones.known), [SHARE])
 
 
 def _covering(spans: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -22,7 +22,9 @@ class Keep(Enum):
     LAST = "last"
 
 
-def contenders(deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[str]) -> DataFrame:
+def contenders(
+    deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
     """Reduce deliveries, ordered by ``source_dt``, to the two per key that can still matter.
 
     ``standing`` is the row that ends up stored if the key is new. ``challenger`` is the one to set
@@ -30,7 +32,8 @@ def contenders(deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[st
     since nothing can ever replace such a row. Both are structs that hold ``columns``.
     ``first_dt`` is the day of that first delivery.
 
-    Applying folders one after another thus becomes one aggregation with a map-side partial step.
+    Applying folders one after another thus becomes one aggregation with a map-side partial step. Deliveries that are
+    already partitioned by columns that follow from the key name them as ``within``, and are not shuffled again.
     """
     version = ["updated_at AS _version"] if keep is Keep.NEWEST else []
     arrival = "unix_date(source_dt)" if keep is Keep.LAST else "-unix_date(source_dt)"
@@ -39,17 +42,21 @@ def contenders(deliveries: DataFrame, key: str, keep: Keep, columns: Sequence[st
     if keep is Keep.NEWEST:
         unversioned = "max(if(delivery._version IS NULL, delivery, NULL))"
         standing = f"if({unversioned}._arrival = max(delivery._arrival), {unversioned}, {challenger})"
-    packed = deliveries.selectExpr(key, "source_dt", f"struct({fields}) AS delivery")
-    return packed.groupBy(key).agg(*named(standing=standing, challenger=challenger, first_dt="min(source_dt)"))
+    packed = deliveries.selectExpr(key, *within, "source_dt", f"struct({fields}) AS delivery")
+    reduced = named(standing=standing, challenger=challenger, first_dt="min(source_dt)")
+    return packed.groupBy(key, *within).agg(*reduced)
 
 
-def current_rows(deliveries: DataFrame, key: str, keep: Keep = Keep.NEWEST, columns: Sequence[str] = ()) -> DataFrame:
+def current_rows(
+    deliveries: DataFrame, key: str, keep: Keep = Keep.NEWEST, columns: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
     """One row per key: what an empty table holds after all deliveries.
 
     Catalyst cannot prune inside the aggregated struct, so name the ``columns`` that are needed.
     """
-    others = [name for name in columns or deliveries.columns if name != key]
-    return contenders(deliveries, key, keep, others).selectExpr(key, *(f"standing.`{name}`" for name in others))
+    others = [name for name in columns or deliveries.columns if name not in (key, *within)]
+    reduced = contenders(deliveries, key, keep, others, within)
+    return reduced.selectExpr(key, *within, *(f"standing.`{name}`" for name in others))
 
 
 def standing_periods(uploads: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,8 +100,11 @@ def wanted_columns(table: ChangeTable, columns: tuple[str, ...], since: date | N
     return list(dict.fromkeys([table.key, *(columns or table.columns), *event_time]))
 
 
-def apply_tombstones(trips: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """Mark the trips that the source has removed as deleted. No row goes, and an unknown mark stays unknown."""
-    removed = tombstones.selectExpr("trip_id", "true AS _removed").distinct()
-    joined = trips.join(removed, "trip_id", "left")
+def apply_tombstones(trips: DataFrame, tombstones: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Mark the trips that the source has removed as deleted. No row goes, and an unknown mark stays unknown.
+
+    ``within`` names columns that follow from the id, and by which both sides are already partitioned.
+    """
+    removed = tombstones.selectExpr("trip_id", *within, "true AS _removed").distinct()
+    joined = trips.join(removed, ["trip_id", *within], "left")
     return derive(joined, is_deleted="if(_removed AND NOT is_deleted, true, is_deleted)").drop("_removed")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tenantry.cli import main
-from tenantry.operators import running
+from tenantry.operators import running, sizing
 from tenantry.session import build_session
 from tenantry.sources.schemas import SIDE_TABLES
 from tenantry.sources.warehouse import Warehouse
@@ -86,6 +86,14 @@ def as_if_large(spark):
     return session
 
 
+@pytest.fixture
+def large_warehouse(as_if_large, tmp_path, monkeypatch) -> Warehouse:
+    """An empty warehouse in that session, where ten rows fill a task and plans are shown with all their columns."""
+    monkeypatch.setattr(sizing, "ROWS_PER_SHARE", 10)
+    as_if_large.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    return Warehouse(as_if_large, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def stored_steps(monkeypatch) -> list[DataFrame]:
     """Everything that is written as Parquet during the test, in order and with its plan."""

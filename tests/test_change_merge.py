@@ -10,7 +10,7 @@ import pytest
 from tenantry.jobs.change_merge import merge_changes, merge_report
 from tenantry.sources.schemas import CHANGE_TABLES, LOGIN_APP, PAYMENT, TRIP, TRIP_DELETED, USER
 from tenantry.sources.warehouse import IDS_PER_BLOCK
-from tests.helpers import by_key, data_files, day, frame, land, values
+from tests.helpers import by_key, data_files, day, frame, land, shuffles_of, values
 
 FIRST, SECOND, THIRD = "2024-05-01", "2024-05-02", "2024-05-03"
 TRIPS = (TRIP, TRIP_DELETED)
@@ -144,3 +144,26 @@ def test_a_failure_is_logged_once_without_a_table_name(warehouse):
     land(warehouse, USER, FIRST, [{"user_id": 1}])
     merge(warehouse, [USER, PAYMENT], FIRST)
     assert [warehouse.current(table).count() for table in (USER, PAYMENT)] == [1, 1]
+
+
+def trips_in_blocks(offsets, trip_date, hour=1):
+    return [trip(block * IDS_PER_BLOCK + offset, trip_date, hour) for block in range(5) for offset in offsets]
+
+
+def test_rewritten_partitions_pass_through_one_shuffle_and_keep_one_file(large_warehouse, stored_steps):
+    table = large_warehouse.change_table(TRIP)
+    table.append(frame(table.spark, table.columns, [*trips_in_blocks(range(4), "2024-01-15"), trip(None, None)]))
+    land(large_warehouse, TRIP, SECOND, trips_in_blocks([0, 4], "2024-02-15", 2))
+    land(large_warehouse, TRIP_DELETED, SECOND, [{"trip_id": IDS_PER_BLOCK + offset} for offset in (0, 1, 9)])
+    assert merge(large_warehouse, TRIPS, SECOND)["trip"] == ("SUCCESS", 5, 5)
+
+    rewrite = [step for step in stored_steps if {"event_month", "is_merge_parent"} <= set(step.columns)][-1]
+    assert len(shuffles_of(rewrite, "company_seq")) == 1
+    assert values(large_warehouse.current(TRIP).groupBy("trip_date", "is_deleted").count()) == [
+        (None, False, 1),
+        ("2024-01-15", False, 14),
+        ("2024-01-15", True, 1),
+        ("2024-02-15", False, 9),
+        ("2024-02-15", True, 1),
+    ]
+    assert len(data_files(table.path)) == 11
