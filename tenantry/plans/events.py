@@ -26,8 +26,18 @@ def purpose_labels(purposes: DataFrame) -> DataFrame:
 
 def enrich_trips(trips: DataFrame, purposes: DataFrame) -> DataFrame:
     """Add each trip's purpose, whether it counts, who made it and which product features it used."""
+    return with_features(with_purposes(trips, purposes))
+
+
+def with_purposes(rows: DataFrame, purposes: DataFrame) -> DataFrame:
+    """Add the ``PURPOSE_LABELS`` to trips, or to their totals per purpose."""
+    return lookup(rows, purpose_labels(purposes), PURPOSE_KEY)
+
+
+def with_features(trips: DataFrame) -> DataFrame:
+    """Add the part of ``enrich_trips`` that follows from the trip alone."""
     return derive(
-        lookup(trips, purpose_labels(purposes), PURPOSE_KEY),
+        trips,
         is_countable=usage.is_countable(),
         actor="if(is_admin_created, 'admin', 'member')",
         is_gps_trip=is_true("gps_distance > 0"),

@@ -10,17 +10,9 @@ from pyspark.sql import functions as F
 from tenantry.functions import usage
 from tenantry.functions.columns import derive, named
 from tenantry.functions.dates import month_label
-from tenantry.plans.events import TRIP_COST, enrich_trips
+from tenantry.plans.events import TRIP_COST, with_features, with_purposes
 
-MEASURES = {
-    "trips": "count(*)",
-    # A month's days fit into the bits of one number, which saves a third distinct count.
-    "active_days": "bigint(bit_count(bit_or(shiftleft(1L, day(trip_date)))))",
-    "drivers": "count(DISTINCT user_uid)",
-    "vehicles": "count(DISTINCT vehicle_seq)",
-    "distance_total": "zeroifnull(sum(distance))",
-    "business_distance": "zeroifnull(sum(if(is_general_business, distance, 0)))",
-    "cost_total": f"sum({TRIP_COST})",
+_TRIP_COUNTS = {
     "member_trips": "count_if(NOT is_admin_created)",
     "gps_trips": "count_if(is_gps_trip)",
     "auto_trips": "count_if(has_auto_trigger)",
@@ -28,14 +20,37 @@ MEASURES = {
     "approval_trips": "count_if(is_in_approval_flow)",
     "connected_trips": "count_if(is_connected_car)",
 }
+_SUMS = {
+    "trips": "count(*)",
+    "distance_total": "zeroifnull(sum(distance))",
+    "cost_total": f"sum({TRIP_COST})",
+    **_TRIP_COUNTS,
+}
+MEASURES = (
+    "trips", "active_days", "drivers", "vehicles", "distance_total", "business_distance", "cost_total", *_TRIP_COUNTS,
+)
+_KEY = ["company_seq", "event_month"]
 
 
 def usage_by_month(trips: DataFrame, purposes: DataFrame, since: date) -> DataFrame:
     """The measures of each company and month with countable trips from a day on, those in the future included.
 
-    The month is given both as the label ``trip_month`` and as its first day, ``event_month``.
+    The month is given both as the label ``trip_month`` and as its first day, ``event_month``. Stored trips lie
+    together by month and company, so they are added up where they are read, and only totals meet their purposes.
     """
-    counted = trips.where(usage.is_countable() & F.isnotnull("company_seq") & (F.col("trip_date") >= since))
-    labelled = enrich_trips(counted, purposes)
-    months = labelled.groupBy("company_seq", *named(event_month="trunc(trip_date, 'month')")).agg(*named(**MEASURES))
-    return derive(months, trip_month=month_label("event_month"))
+    dated = derive(trips, event_month="trunc(trip_date, 'month')")
+    counted = dated.where(usage.is_countable() & F.isnotnull("company_seq") & (F.col("trip_date") >= since))
+    # A month's days fit into the bits of one number, which saves a third distinct count.
+    totals = named(days="bit_or(shiftleft(1L, day(trip_date)))", **_SUMS)
+    per_purpose = with_purposes(with_features(counted).groupBy(*_KEY, "purpose_code").agg(*totals), purposes)
+    months = per_purpose.groupBy(*_KEY).agg(
+        *named(
+            active_days="bigint(bit_count(bit_or(days)))",
+            business_distance="sum(if(is_general_business, distance_total, 0))",
+            **{name: f"sum({name})" for name in _SUMS},
+        )
+    )
+    fleets = counted.groupBy(*_KEY).agg(
+        *named(drivers="count(DISTINCT user_uid)", vehicles="count(DISTINCT vehicle_seq)")
+    )
+    return derive(months.join(fleets, _KEY).select(*_KEY, *MEASURES), trip_month=month_label("event_month"))

@@ -69,18 +69,17 @@ class StoredTable:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows, with the partition column, of the whole table or of some partitions."""
-        levels = {level.column: level.data_type for level in self.partitioning}
-        columns = {**self.columns, **dict.fromkeys(self.computed, "string"), **levels}
         stored = self.partitions()
         wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
-            return no_rows(self.spark, columns)
-        folders = [self.path] if wanted == stored else map(self._folder, wanted)
-        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*folders).selectExpr(*columns)
+        return self._read_folders([self.path] if wanted and wanted == stored else list(map(self._folder, wanted)))
 
     def read_below(self, parents: Collection[Partition], depth: int) -> DataFrame:
-        """The rows of the partitions whose first ``depth`` levels are among the ``parents``."""
-        return self.read([partition for partition in self.partitions() if _parent(partition, depth) in parents])
+        """The rows of the partitions whose first ``depth`` levels are among the ``parents``.
+
+        Spark is given the parents' folders, since it starts a listing task for each folder that it is given.
+        """
+        stored = paths.partition_values(self.spark, self.path, *self._partition_columns[:depth])
+        return self._read_folders([self._folder(name, depth) for name in stored if partition_named(name) in parents])
 
     def sizes(self, depth: int | None = None) -> DataFrame:
         """The ``files`` and ``bytes`` of each ``partition``, or of its first levels, from a listing that opens no file.
@@ -147,6 +146,13 @@ class StoredTable:
             parts.append(self.only(rows, [partition]).repartitionByRange(files[partition], *order))
         self._save(stack(*parts), "overwrite")
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        levels = {level.column: level.data_type for level in self.partitioning}
+        columns = {**self.columns, **dict.fromkeys(self.computed, "string"), **levels}
+        if not folders:
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.path).parquet(*folders).selectExpr(*columns)
+
     def _write(self, rows: DataFrame, mode: str, measures: dict[str, str], dealt: bool = False) -> dict:
         levels = {level.column: F.expr(level.expression) for level in self.partitioning}
         # Measures are taken after the last shuffle, where a retried task is not counted twice.
@@ -165,8 +171,8 @@ class StoredTable:
         writer = complete.sortWithinPartitions(*levels, *self.cluster_by).write.mode(mode).partitionBy(*levels)
         writer.options(partitionOverwriteMode="dynamic", compression="zstd", **self.parquet_options).parquet(self.path)
 
-    def _folder(self, partition: Partition) -> str:
-        names = map("=".join, zip(self._partition_columns, _folder_name(partition).split("/"), strict=True))
+    def _folder(self, partition: Partition, depth: int | None = None) -> str:
+        names = map("=".join, zip(self._partition_columns[:depth], _folder_name(partition).split("/"), strict=True))
         return "/".join([self.path, *names])
 
     @property
@@ -215,7 +221,3 @@ def _folder_sql(values: Iterable[str]) -> str:
 
 def _folder_name(partition: Partition) -> str:
     return _NULL_FOLDER if partition is None else partition
-
-
-def _parent(partition: Partition, depth: int) -> Partition:
-    return partition_named("/".join(_folder_name(partition).split("/")[:depth]))
