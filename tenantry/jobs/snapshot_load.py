@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantry.functions.columns import derive, named
+from tenantry.operators.sizing import SHARE, Shares
 from tenantry.sources import paths
 from tenantry.sources.landing import Uploads, dt_range
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry
@@ -89,16 +90,20 @@ def upsert_snapshots(
 def _upsert(
     table: StoredTable, deliveries: DataFrame, days: set[str | None], loaded_at: datetime, precedence: Sequence[str]
 ) -> tuple[int, int]:
-    """Merge the deliveries into the given days; return how many keys were new and how many were stored."""
+    """Merge the deliveries into the given days; return how many keys were new and how many were stored.
+
+    Rows are shuffled once, by day, so the task that decides which of them stand also writes them.
+    """
     table.recover()
     stamp = F.lit(loaded_at)
     rows = derive(deliveries, first_loaded_at=stamp, loaded_at=stamp, delivered="true").unionByName(
         derive(table.read(days).drop(*table.computed), delivered="false")
     )
     others = [name for name in table.columns if name not in (*_KEY, *precedence, "first_loaded_at")]
+    dealt = Shares.counting(rows, "unix_date(snapshot_date)", "company_code").deal(rows)
     merged = (
-        derive(rows, row=f"struct({', '.join([*precedence, *others])})")
-        .groupBy(*_KEY)
+        derive(dealt, row=f"struct({', '.join([*precedence, *others])})")
+        .groupBy(*_KEY, SHARE)
         .agg(
             *named(
                 row="max(row)",
@@ -110,7 +115,9 @@ def _upsert(
         .selectExpr(*_KEY, "row.*", "first_loaded_at", "touched", "is_new")
         .withColumn("loaded_at", F.when(F.col("touched"), stamp).otherwise(F.col("loaded_at")))
     )
-    counts = table.replace(days, merged, inserted="count_if(is_new)", updated="count_if(touched AND NOT is_new)")
+    counts = table.replace(
+        days, merged, dealt=True, inserted="count_if(is_new)", updated="count_if(touched AND NOT is_new)"
+    )
     return counts["inserted"], counts["updated"]
 
 

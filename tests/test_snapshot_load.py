@@ -9,7 +9,7 @@ import pytest
 from tenantry.jobs import legacy
 from tenantry.jobs.snapshot_load import effect_by_day, load_snapshots
 from tenantry.sources.schemas import FULL, LEGACY, LEGACY_DETAIL_COLUMNS, RECENT
-from tests.helpers import by_key, data_files, day, frame, land, snapshot, values
+from tests.helpers import by_key, data_files, day, frame, land, shuffles_of, snapshot, values
 
 FIRST, SECOND, THIRD = "2024-01-01", "2024-01-02", "2024-01-03"
 
@@ -131,3 +131,20 @@ def test_a_detail_file_is_copied_whole_and_typed_leniently(spark, warehouse, tmp
         typed = legacy.load_legacy_detail(warehouse, str(tmp_path / name))
     assert dict(typed.dtypes) == LEGACY_DETAIL_COLUMNS
     assert values(typed, *good) == [(None, None, None), *[("2024-01-01 09:00:00", 7, True)] * 2]
+
+
+def test_a_backfill_shuffles_its_rows_once_and_keeps_one_file_a_day(large_warehouse, stored_steps):
+    land(large_warehouse, RECENT, FIRST, [snapshot(code, FIRST, vehicle_count=1) for code in "ABC"])
+    later = [snapshot(code, on, vehicle_count=2) for on in (FIRST, SECOND, None) for code in "BCDD"]
+    land(large_warehouse, RECENT, SECOND, later)
+    load(large_warehouse, FIRST)
+    backfill = load(large_warehouse, FIRST, SECOND)
+
+    written = [step for step in stored_steps if "first_loaded_at" in step.columns]
+    assert [len(shuffles_of(step, "company_code")) for step in written] == [1, 1]
+    assert values(effect_by_day(large_warehouse, RECENT, backfill)) == [
+        (None, 0, 3, 0, 3, 6),
+        (FIRST, 3, 1, 3, 4, 7),
+        (SECOND, 0, 3, 0, 3, 6),
+    ]
+    assert len(data_files(large_warehouse.snapshot_table(RECENT).path)) == 3
