@@ -22,7 +22,7 @@ from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import stack, stack_labelled
 from tenantry.operators.sizing import SHARE, Shares
-from tenantry.operators.versions import Keep, contenders, current_rows
+from tenantry.operators.versions import Keep, contenders, current_rows, current_rows_in_place
 from tenantry.scratch import materialize_and_measure, temporary_steps
 from tenantry.sources.landing import Uploads, dt_range, nothing_landed
 from tenantry.sources.run_log import EMPTY, SUCCESS, LogEntry, as_rows
@@ -140,7 +140,8 @@ class _Merge:
 
     def _append_unseen(self) -> int:
         key, shares = self.table.key, self._delivered_shares
-        unseen = current_rows(shares.deal(self.deliveries), key, self.table.keep, within=[SHARE])
+        current = current_rows_in_place if shares.are_even else current_rows
+        unseen = current(shares.deal(self.deliveries), key, self.table.keep, within=[SHARE])
         if self.stored.partitions():
             known = self._met(self.stored.read(), self.deliveries).select(key)
             unseen = unseen.join(shares.deal(known), [key, SHARE], "left_anti")

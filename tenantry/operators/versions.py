@@ -59,6 +59,24 @@ def current_rows(
     return reduced.selectExpr(key, *within, *(f"standing.`{name}`" for name in others))
 
 
+def current_rows_in_place(deliveries: DataFrame, key: str, keep: Keep, within: Sequence[str]) -> DataFrame:
+    """``current_rows`` for deliveries that are partitioned by ``within``, and have no key too large for a task.
+
+    No shuffle follows that an aggregation could shrink, so the row is picked by its rank, which packs none of them.
+    """
+    version = [F.desc("updated_at")] if keep is Keep.NEWEST else []
+    arrival = F.desc("source_dt") if keep is Keep.LAST else F.asc_nulls_last("source_dt")
+    others = [F.desc(name) for name in deliveries.columns if name not in (key, *within)]
+    best_first = Window.partitionBy(key, *within).orderBy(*version, arrival, *others)
+    standing = F.lit(1)
+    if keep is Keep.NEWEST:
+        whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        first_unversioned = F.expr("min(if(updated_at IS NULL, source_dt, NULL))").over(whole)
+        after_versioned = F.count("updated_at").over(whole) + 1
+        standing = F.when(first_unversioned == F.min("source_dt").over(whole), after_versioned).otherwise(1)
+    return derive(deliveries, _stands=F.row_number().over(best_first) == standing).where("_stands").drop("_stands")
+
+
 def standing_periods(uploads: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Each delivery that was ever stored under ``Keep.NEWEST``, from its folder ``from_dt`` until ``until_dt``.
 
