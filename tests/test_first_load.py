@@ -43,3 +43,12 @@ def test_versions_and_tombstones_meet_in_the_task_that_writes(large_warehouse, s
     assert len(shuffles_of(load(large_warehouse, stored_steps), WIDE)) == 1
     stored = large_warehouse.current(TRIP, "source_dt", "is_deleted").groupBy("source_dt", "is_deleted").count()
     assert values(stored) == [(FIRST, False, 26), (FIRST, True, 2), (SECOND, False, 2), (SECOND, True, 1)]
+
+
+def test_a_block_with_more_deliveries_than_a_task_takes_is_cut_between_ids(large_warehouse, stored_steps):
+    for upload in (FIRST, SECOND):
+        land(large_warehouse, TRIP, upload, trips(range(30), upload))
+    load(large_warehouse, stored_steps)
+    stored = large_warehouse.change_table(TRIP).read()
+    assert values(stored, "trip_id", "source_dt") == [(key, SECOND) for key in range(30)]
+    assert values(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")[-1] <= 10
