@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tenantry.concurrency import side_by_side
 from tenantry.functions.columns import derive, named
 from tenantry.operators.joins import stack, stack_labelled
-from tenantry.operators.sizing import SHARE, Shares
+from tenantry.operators.sizing import SHARE, Shares, having_keys
 from tenantry.operators.versions import Keep, contenders, current_rows, current_rows_in_place
 from tenantry.scratch import materialize_and_measure, temporary_steps
 from tenantry.sources.landing import Uploads, dt_range, nothing_landed
@@ -232,13 +232,13 @@ class _Merge:
         folders for them is sorted by id, so ranges of ids skip its row groups instead.
         """
         key, block = self.table.key, id_blocks(self.table)
-        spans = delivered.groupBy(F.expr(block.expression)).agg(F.min(key), F.max(key)).dropna().collect()
+        spans = delivered.groupBy(F.expr(block.expression)).agg(F.min(key), F.max(key), F.count(key)).dropna().collect()
         if block in self.stored.partitioning:
             nearby = stored_rows.where(F.col(block.column).isin([span[0] for span in spans]))
         else:
-            ranges = [f"{key} >= {low} AND {key} <= {high}" for low, high in _covering([span[1:] for span in spans])]
+            ranges = [f"{key} >= {low} AND {key} <= {high}" for low, high in _covering([span[1:3] for span in spans])]
             nearby = stored_rows.where(" OR ".join(ranges) or "false")
-        return nearby.join(delivered.select(key).distinct(), key, "left_semi")
+        return having_keys(nearby, delivered, block.expression, key, at_most=sum(span[3] for span in spans))
 
     @cached_property
     def _delivered_shares(self) -> Shares:

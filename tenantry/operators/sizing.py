@@ -68,6 +68,20 @@ class Shares:
         return self.deal(rows.where(f"{self.share_sql} IS NOT NULL"))
 
 
+def having_keys(rows: DataFrame, others: DataFrame, group: str, key: str, at_most: int) -> DataFrame:
+    """The rows whose key is among those of ``others``, of which there are ``at_most`` so many.
+
+    The rows stream past a hash table of one share of keys and are never sorted, so a task's memory does not depend
+    on their number. ``group`` is SQL for an integer that follows from the key.
+    """
+    keys = others.select(key).distinct()
+    if at_most <= ROWS_PER_SHARE:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    shares = Shares.counting(keys, group, key)
+    dealt_keys = shares.deal(keys).hint("shuffle_hash")
+    return shares.deal_matching(rows).join(dealt_keys, [key, SHARE], "left_semi").drop(SHARE)
+
+
 def cluster_for_writing(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring each partition's rows together, so that a small partition gets one file and a large one many."""
     return rows.hint("rebalance", *columns)

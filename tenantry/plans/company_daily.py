@@ -127,7 +127,8 @@ def with_totals(
 def trip_totals(companies: DataFrame, tallies: DataFrame, days: Sequence[date]) -> DataFrame:
     """Each company's running ``trips`` and ``distance`` on each of the days, from one pass over the tallies.
 
-    All history before the first day collapses into one row per company before it is spread over the days.
+    All history before the first day collapses into one step, so a company has at most one step per day. It is spread
+    over the days only after the last aggregation, so no task holds a row for each of its companies and days.
     """
     first_day = F.lit(min(days))
     steps = (
@@ -136,6 +137,11 @@ def trip_totals(companies: DataFrame, tallies: DataFrame, days: Sequence[date])
         .agg(*named(trips="sum(trips)", distance="sum(distance)"))
     )
     everyone = companies.select("company_seq").join(steps, "company_seq", "left")
-    daily = derive(everyone, snapshot_date=F.explode(F.lit(sorted(set(days)))))
-    totals = {name: f"coalesce(sum(if(counts_from <= snapshot_date, {name}, 0)), 0)" for name in ("trips", "distance")}
-    return daily.groupBy("snapshot_date", "company_seq").agg(*named(**totals))
+    listed = everyone.groupBy("company_seq").agg(*named(steps="collect_list(struct(counts_from, trips, distance))"))
+    daily = derive(listed, snapshot_date=F.explode(F.lit(sorted(set(days)))))
+    so_far = "filter(steps, step -> step.counts_from <= snapshot_date)"
+    totals = {
+        name: f"aggregate({so_far}, 0L, (total, step) -> total + coalesce(step.{name}, 0))"
+        for name in ("trips", "distance")
+    }
+    return daily.select("snapshot_date", "company_seq", *named(**totals))
