@@ -134,9 +134,12 @@ class _Merge:
     def run(self) -> tuple[int, int]:
         """Merge, and return the numbers of inserted and updated rows."""
         self.stored.recover()
+        shares = self._delivered_shares
+        # A flood of copies in one block would otherwise keep all blocks from being dealt.
+        merge = self if shares.are_even else replace(self, deliveries=shares.without_copies(self.deliveries))
         if self.table.keep is Keep.FIRST or not self.stored.partitions():
-            return self._append_unseen(), 0
-        return self._upsert()
+            return merge._append_unseen(), 0
+        return merge._upsert()
 
     def _append_unseen(self) -> int:
         key, shares = self.table.key, self._delivered_shares

@@ -30,9 +30,13 @@ class Shares:
 
     share_sql: str
     tasks: int
-    # False if single keys may be too large for a task. Their rows are then not moved, so that an aggregation can
-    # reduce them before a shuffle of its own.
-    are_even: bool
+    # SQL for the groups in which single keys may be too large for a task, if there are any.
+    crowded_sql: str | None
+
+    @property
+    def are_even(self) -> bool:
+        """Whether no group is crowded. If one is, rows are not moved, so that an aggregation can reduce them first."""
+        return self.crowded_sql is None
 
     @classmethod
     def counting(cls, rows: DataFrame, group: str, key: str, version: Sequence[str] = ()) -> Shares:
@@ -55,8 +59,14 @@ class Shares:
             listed = ",".join(str(values.get(slot, "")) for slot in range(max(values, default=0) + 1))
             return f"get(try_cast(split('{listed}', ',') AS array<int>), {slot_sql})"
 
-        are_even = all(size - _ESTIMATE_MARGIN * versions < ROWS_PER_SHARE for _, size, versions in counts)
-        return cls(f"{of_slot(firsts)} + pmod(hash({key}), {of_slot(parts)})", max(tasks, 1), are_even)
+        crowded = [str(slot) for slot, size, versions in counts if size - _ESTIMATE_MARGIN * versions >= ROWS_PER_SHARE]
+        crowded_sql = f"{slot_sql} IN ({', '.join(crowded)})" if crowded else None
+        return cls(f"{of_slot(firsts)} + pmod(hash({key}), {of_slot(parts)})", max(tasks, 1), crowded_sql)
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """The rows of uneven shares, each only once in the crowded groups. Copies are hashed and take no memory."""
+        crowded = F.expr(self.crowded_sql)
+        return rows.where(~crowded).unionByName(rows.where(crowded).distinct())
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Add ``SHARE`` to counted rows and, if the shares are even, send them to their tasks."""

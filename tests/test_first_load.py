@@ -5,7 +5,7 @@ from __future__ import annotations
 from tenantry.jobs.change_merge import merge_changes
 from tenantry.sources.schemas import TRIP, TRIP_DELETED
 from tenantry.sources.warehouse import IDS_PER_BLOCK
-from tests.helpers import data_files, day, land, shuffles_of, values
+from tests.helpers import data_files, day, land, plan_of, shuffles_of, values
 
 FIRST, SECOND = "2024-05-01", "2024-05-02"
 # A trip's columns cross a shuffle as they are, or packed into the buffer of an aggregation.
@@ -52,3 +52,14 @@ def test_a_block_with_more_deliveries_than_a_task_takes_is_cut_between_ids(large
     stored = large_warehouse.change_table(TRIP).read()
     assert values(stored, "trip_id", "source_dt") == [(key, SECOND) for key in range(30)]
     assert values(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")[-1] <= 10
+
+
+def test_a_flood_of_copies_does_not_keep_the_blocks_from_being_dealt(large_warehouse, stored_steps):
+    ids = [block * IDS_PER_BLOCK + n for block in range(6) for n in range(8)]
+    land(large_warehouse, TRIP, FIRST, trips([*ids, *[ids[0]] * 30, *[None] * 30]))
+    land(large_warehouse, TRIP, SECOND, trips([ids[0]] * 30, SECOND))
+    written = load(large_warehouse, stored_steps)
+    assert "SortAggregate" not in plan_of(written)
+    assert any(", 6), REPARTITION_BY_NUM" in shuffle for shuffle in shuffles_of(written, WIDE))
+    stored = large_warehouse.change_table(TRIP).read()
+    assert values(stored, "trip_id", "source_dt") == [(None, FIRST), (0, SECOND), *((key, FIRST) for key in ids[1:])]
